@@ -44,8 +44,9 @@ def hour_start(moment: Column) -> Column:
 
 
 def wall_clock_micros(moment: Column) -> Column:
-    """Microseconds on the wall clock since 1970, whatever the session's time zone."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), moment)
+    """Microseconds on the wall clock since 1970. ``timestamp_diff`` would apply daylight saving."""
+    elapsed = moment - F.lit("1970-01-01").cast("timestamp_ntz")
+    return (elapsed.cast("decimal(18,6)") * MICROS_PER_SECOND).cast("long")
 
 
 def time_slot(micros: Column, width: int) -> Column:

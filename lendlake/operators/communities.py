@@ -29,19 +29,19 @@ def find_communities(
     set text or a school account from pulling everything together, and since only one side moves
     at a time, modularity never falls. Sweeps end when one gains less than ``min_gain``.
     """
-    readings, total = scratch.save_and_count(readings)
+    total = readings.count()
+    plain = readings
     for side in ("user_id", "book_id"):
-        degrees = readings.groupBy(side).agg(F.count("*").alias(f"{side}_links"))
+        degrees = plain.groupBy(side).agg(F.count("*").alias(f"{side}_links"))
         readings = skew_join(readings, degrees, side)
     readings = scratch.save(readings)
 
     members, modularity = scratch.save(_seed(readings, total)), -math.inf
     for _ in range(max_sweeps):
         books = scratch.save(_move(readings, "book_id", members, "user_id", total))
-        members, measured = scratch.save_and_measure(
-            _move(readings, "user_id", books, "book_id", total), surplus=F.sum("surplus")
-        )
-        before, modularity = modularity, (measured["surplus"] or 0.0) / max(total, 1)
+        members = scratch.save(_move(readings, "user_id", books, "book_id", total))
+        surplus = members.agg(F.sum("surplus")).first()[0] or 0.0
+        before, modularity = modularity, surplus / max(total, 1)
         if modularity - before < min_gain:
             break
     return Communities(members.drop("surplus"), books.drop("surplus"), modularity)

@@ -33,15 +33,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     even a long chain, by a constant factor per iteration.
     """
     with Scratch(edges.sparkSession) as scratch:
-        edges, remaining = scratch.save_and_count(_simple(edges))
-        if not remaining:
-            return materialize(edges.select(F.col("a"), F.col("a"), F.col("a")).toDF("item", "component", "size"))
-        merges = []
-        while remaining:
+        edges, merges = scratch.save(_simple(edges)), []
+        while not merges or not edges.isEmpty():
             merges.append(scratch.save(_merge_targets(edges, seed=len(merges))))
             for end in ("a", "b"):
                 edges = _relabel(edges, end, merges[-1])
-            edges, remaining = scratch.save_and_count(_simple(edges))
+            edges = scratch.save(_simple(edges))
 
         labels = merges.pop()
         while merges:
@@ -60,18 +57,18 @@ def hop_distances(links: DataFrame, sources: DataFrame) -> DataFrame:
     so only two levels are consulted to tell which are new.
     """
     with Scratch(links.sparkSession) as scratch:
-        frontier, found = scratch.save_and_count(sources.select("item").distinct())
+        frontier = scratch.save(sources.select("item").distinct())
         previous, levels = frontier, []
         for distance in count():
             levels.append(frontier.withColumn("distance", F.lit(distance)))
-            if not found:
+            if frontier.isEmpty():
                 return materialize(union_all(levels))
             if len(levels) == _LEVELS_PER_SAVE:
                 levels = [scratch.save(union_all(levels))]
             groups = matching(links, frontier, "item").select("group").distinct()
             neighbours = matching(links, groups, "group").select("item").distinct()
             fresh = neighbours.join(frontier.union(previous), "item", "left_anti")
-            previous, (frontier, found) = frontier, scratch.save_and_count(fresh)
+            previous, frontier = frontier, scratch.save(fresh)
 
 
 def page_rank(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
@@ -95,8 +92,8 @@ def page_rank(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
         for _ in range(math.ceil(most_steps / _RANK_STEPS_PER_SAVE)):
             for _ in range(_RANK_STEPS_PER_SAVE):
                 ranks = _rank_step(ranks, channels, damping, momentum)
-            ranks, measured = scratch.save_and_measure(ranks, worst=F.max(F.abs("residual")))
-            if (measured["worst"] or 0.0) <= tolerance:
+            ranks = scratch.save(ranks)
+            if ranks.filter(F.abs("residual") > tolerance).isEmpty():
                 break
         return materialize(ranks.select("item", (F.col("earlier") + F.col("residual")).alias("rank")))
 

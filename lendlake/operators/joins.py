@@ -21,7 +21,7 @@ def skew_join(
     Use a plain join where both sides have few rows per key: it can reuse their partitioning.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    detached = {key: F.greatest(key, F.lit(None)) for key in keys}
+    detached = {key: F.expr(f"greatest(`{key}`, NULL)") for key in keys}
     joined = rows.withColumns(detached).join(other.withColumns(detached), keys, how)
     return joined.withColumns(detached)
 

@@ -11,7 +11,6 @@ from lendlake.operators.constraints import (
     require_all_accepted,
 )
 from lendlake.operators.keys import issue_keys
-from lendlake.plans.relations import narrowed_to
 from lendlake.plans.side_by_side import side_by_side
 from lendlake.policy import LOAN_LIMIT
 from lendlake.sources.database import Database
@@ -48,13 +47,15 @@ class LoanDesk:
         With ``strict``, one refusal fails the call before anything is written.
         """
         self._carry_out_decisions()
+        fresh = self.decisions.unrecorded(requests, "request_id")
+        if self.decisions.exists and fresh.isEmpty():
+            return
         with Scratch(self._db.spark) as scratch:
             if self._tally.exists:
                 tally = self._tally.read()
             else:
                 tally = scratch.save(_tally(self._db["book_loans"]))
-            fresh = self.decisions.unrecorded(requests.distinct(), "request_id")
-            judged = self._judge(fresh, tally, scratch)
+            judged = self._judge(fresh.distinct(), tally, scratch)
             if strict:
                 require_all_accepted(judged)
             self._tally.append(tally, batch="stored-loans")
@@ -63,8 +64,8 @@ class LoanDesk:
         self._carry_out_decisions()
 
     def _judge(self, requests: DataFrame, tally: DataFrame, scratch: Scratch) -> DataFrame:
-        db = narrowed_to(self._db, requests)
-        screened = scratch.save(screen_requests(requests, db["book_instances"], db["users"]))
+        copies, users = self._db["book_instances"], self._db["users"]
+        screened = scratch.save(screen_requests(requests, copies, users))
         held = (
             tally.join(screened.select("user_id").distinct(), "user_id", "left_semi")
             .groupBy("user_id")

@@ -63,11 +63,12 @@ def append_rows(
     _carry_out(journal, db, output)
     with Scratch(spark) as scratch:
         batch = scratch.save(journal.unrecorded(db["staged_rows"].distinct(), "row_id"))
-        decisions = _decide(batch, db.with_working_copies(output, *STAGING_TARGETS), scratch)
-        if strict:
-            constraints.require_all_accepted(decisions)
-        journal.record(decisions)
-    _carry_out(journal, db, output)
+        if not (journal.exists and batch.isEmpty()):
+            decisions = _decide(batch, db.with_working_copies(output, *STAGING_TARGETS), scratch)
+            if strict:
+                constraints.require_all_accepted(decisions)
+            journal.record(decisions)
+            _carry_out(journal, db, output)
     return journal.read().select("row_id", "table_name", "status", "row_key")
 
 

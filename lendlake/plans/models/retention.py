@@ -3,8 +3,8 @@
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.sources.database import Database, Source, open_database
@@ -27,18 +27,26 @@ def predict_member_return(
     the period just before. No loan on or after ``first_day`` affects a probability.
     """
     db = open_database(spark, source)
-    members = _histories(db, first_day, last_day)
-    probability = F.lit(0.5)
     period = last_day - first_day + timedelta(days=1)
+    log_odds = F.lit(0.0)
     with Scratch(spark) as scratch:
         for shift in (max(timedelta(days=365), period), period):
-            examples, count = scratch.save_and_count(_histories(db, first_day - shift, last_day - shift))
-            if count:
-                labelled = examples.withColumn("label", F.col("returned").cast("double"))
-                model = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-4).fit(labelled)
-                members, probability = model.transform(members), vector_to_array("probability")[1]
+            examples = scratch.save(_histories(db, first_day - shift, last_day - shift))
+            if not examples.isEmpty():
+                log_odds = _learn_log_odds(examples)
                 break
-    return members.select("user_id", "returned", probability.alias("return_probability"))
+    probability = (1 / (1 + F.exp(-log_odds))).alias("return_probability")
+    return _histories(db, first_day, last_day).select("user_id", "returned", probability)
+
+
+def _learn_log_odds(examples: DataFrame) -> Column:
+    """Fit the model and return it as a plain expression over ``features``."""
+    labelled = examples.select(
+        array_to_vector("features").alias("features"), F.col("returned").cast("int").alias("label")
+    )
+    model = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-4).fit(labelled)
+    weights = enumerate(model.coefficients.toArray().tolist())
+    return sum((F.col("features")[index] * weight for index, weight in weights), model.intercept)
 
 
 def _histories(db: Database, first_day: date, last_day: date) -> DataFrame:
@@ -61,5 +69,5 @@ def _histories(db: Database, first_day: date, last_day: date) -> DataFrame:
         )
         .filter(F.col("earlier_loans") > 0)
         .join(db["users"], "user_id")
-        .select("user_id", array_to_vector("features").alias("features"), "returned")
+        .select("user_id", "features", "returned")
     )

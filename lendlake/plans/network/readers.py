@@ -39,7 +39,8 @@ def reading_communities(spark: SparkSession, source: Source) -> DataFrame:
     """
     db = open_database(spark, source)
     with Scratch(spark) as scratch:
-        found = find_communities(matching(book_readers(db), db["users"], "user_id"), scratch)
+        readings = scratch.save(matching(book_readers(db), db["users"], "user_id"))
+        found = find_communities(readings, scratch)
         nodes = union_all(
             side.select(
                 F.lit(kind).alias("kind"),

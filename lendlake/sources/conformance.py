@@ -4,18 +4,22 @@ Spark fills a declared column that a file lacks with nulls, which would turn a b
 quietly wrong report.
 """
 
+from functools import lru_cache
+from urllib.parse import unquote
+
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from py4j.protocol import Py4JJavaError
 
 from lendlake.errors import SchemaError
+from lendlake.sources import files
 
 
 def require_first_file(spark: SparkSession, path: str, declared: StructType) -> None:
     """Compare the footer of one file under the path with the declared schema."""
-    _compare(spark.read.parquet(path).schema, declared, path)
+    _compare(_footer_schema(spark, path, files.modified_at(spark, path)), declared, path)
 
 
 def require_every_file(spark: SparkSession, paths: list[str], declared: StructType) -> None:
@@ -24,26 +28,31 @@ def require_every_file(spark: SparkSession, paths: list[str], declared: StructTy
     Merging the footers exposes conflicting types but hides a column that only some files lack.
     Such a column reads as null throughout its file, so only those files are opened one by one.
     """
-    if len(paths) < 2:
+    table = spark.read.schema(declared).parquet(*paths)
+    if len(table.inputFiles()) < 2:
         return
     try:
         merged = spark.read.option("mergeSchema", True).parquet(*paths).schema
     except (PySparkException, Py4JJavaError) as error:
         if "CANNOT_MERGE" not in str(error):
             raise
-        raise SchemaError(f"The files beside {paths[0]} disagree on a column's type") from error
+        raise SchemaError(f"The files in {paths[0]} disagree on a column's type") from error
     _compare(merged, declared, paths[0])
 
     fewest_values = F.least(F.count("*"), *(F.count(name) for name in declared.names))
     suspects = (
-        spark.read.schema(declared)
-        .parquet(*paths)
-        .groupBy(F.col("_metadata.file_path").alias("uri"))
+        table.groupBy(F.col("_metadata.file_path").alias("uri"))
         .agg(fewest_values.alias("fewest_values"))
         .filter(F.col("fewest_values") == 0)
     )
     for suspect in suspects.toLocalIterator():
-        require_first_file(spark, suspect.uri, declared)
+        require_first_file(spark, unquote(suspect.uri), declared)
+
+
+@lru_cache(maxsize=256)
+def _footer_schema(spark: SparkSession, path: str, modified_at: int) -> StructType:
+    """Reading a footer is a Spark job, so it is repeated only once the path has changed."""
+    return spark.read.parquet(path).schema
 
 
 def _compare(found: StructType, declared: StructType, path: str) -> None:

@@ -55,7 +55,7 @@ class Database:
         """The table, after checking the columns of every file instead of only the first."""
         table = self[name]
         if name in self._locations:
-            require_every_file(self.spark, table.inputFiles(), table.schema)
+            require_every_file(self.spark, self._locations[name], table.schema)
         return table
 
     def create_views(self) -> None:

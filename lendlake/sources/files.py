@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system and path objects for a path."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -19,6 +19,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isDirectory()
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    file_system, location = locate(spark, path)
+    return file_system.getFileStatus(location).getModificationTime()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as an absolute URI."""
     file_system, location = locate(spark, path)

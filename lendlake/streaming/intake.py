@@ -7,6 +7,7 @@ from lendlake.operators.admission import date_fault
 from lendlake.operators.constraints import ACCEPTED
 from lendlake.operators.joins import flag_matching, matching, not_matching
 from lendlake.plans.lending.desk import LoanDesk
+from lendlake.plans.relations import narrowed_to
 from lendlake.plans.staging import rows_for
 from lendlake.policy import LOAN_LIMIT
 from lendlake.sources.database import Source, open_database
@@ -53,12 +54,16 @@ def admit_loan_stream(
     """
     output = output or new_folder(spark, "admitted")
     db = open_database(spark, source)
-    desk = LoanDesk(db, output, limit)
+
+    def judge(requests: DataFrame, batch: str) -> None:
+        LoanDesk(narrowed_to(db, requests), output, limit).submit(requests)
+
     feed = read_stream(db, "loan_requests", pacing)
-    run_stream(feed, lambda rows, _: desk.submit(rows), f"{output}/checkpoints/admission", pacing)
+    run_stream(feed, judge, f"{output}/checkpoints/admission", pacing)
     status = F.col("status")
     return (
-        desk.decisions.read()
+        LoanDesk(db, output, limit)
+        .decisions.read()
         .groupBy("user_id")
         .agg(
             F.count_if(status == ACCEPTED).alias("accepted_count"),
