@@ -91,7 +91,8 @@ def grant_under_concurrent_limit(valid: DataFrame, stored: DataFrame, limit: int
 
     def take_turn(state: Column, entry: Column) -> Column:
         still_out = F.filter(state.due_dates, lambda due_date: due_date >= entry.loan_date)
-        due_dates = F.slice(F.sort_array(F.array_append(still_out, entry.due_date), False), 1, limit)
+        latest_first = F.sort_array(F.array_append(still_out, entry.due_date), asc=False)
+        due_dates = F.slice(latest_first, 1, limit)
         granted = F.array_append(state.granted, entry.request_id)
         return (
             F.when(entry.request_id.isNull(), _member_state(due_dates, state.granted))
@@ -147,7 +148,7 @@ def grant_free_copies(valid: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _with_stored_loans(valid: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The requests that have the key, plus the stored loans that may still be out, with null ids."""
+    """Requests and, with null ids, the stored loans that may still be out; none lack the key."""
     first_day = valid.select(F.min("loan_date")).scalar()
     still_out = stored.filter(~is_reversed() & (F.col("due_date") >= first_day))
     period = [key, "loan_date", "due_date"]

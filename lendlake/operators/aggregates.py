@@ -1,6 +1,7 @@
 """Aggregations that Spark's one-line forms would make needlessly expensive."""
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,34 +21,29 @@ def join_sorted(
     return counted.groupBy(*keys).agg(F.array_join(repeated, separator).alias(name))
 
 
-def cube_cells(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """Repeat each row for every subset of the dimensions, with the others set to null.
+def cube_distinct(
+    rows: DataFrame, dimensions: Sequence[str], id_column: str, name: str
+) -> DataFrame:
+    """For every cell of a cube, its ``row_count`` and the exact number of distinct ids.
 
-    ``rolled_up`` has one bit for each dimension left out, the first being the highest. Unlike
-    ``DataFrame.cube``, this keeps the partitioning of the other columns.
+    ``rolled_up`` is the cell's grouping id. Ids are packed 64 to a word, one bit each. Words merge
+    with OR, so subtotals are built from the finest cells instead of from the rows, and the
+    coarser a cell is, the more ids travel in one word.
     """
-    subsets = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(dimensions) - 1)))
-    return rows.withColumn("rolled_up", subsets).withColumns(
-        {
-            name: F.when(F.getbit("rolled_up", F.lit(bit)) == 0, F.col(name))
-            for bit, name in enumerate(reversed(dimensions))
-        }
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(id_column, 64).cast("int"))
+    finest = rows.groupBy(F.shiftright(id_column, 6).alias("word"), *dimensions).agg(
+        F.count("*").alias("row_count"), F.bit_or(F.zeroifnull(bit)).alias("bits")
     )
-
-
-def cube_distinct(rows: DataFrame, dimensions: Sequence[str], column: str, name: str) -> DataFrame:
-    """For every cell of a cube, its ``row_count`` and the exact distinct values of a column.
-
-    A plain cube shuffles each value once per subset of the dimensions. Here the finest cells are
-    partitioned by the counted value, so every subset is deduplicated in place and only counts
-    are shuffled after that. A frequent value is at most one row per finest cell.
-    """
-    finest = rows.groupBy(*dimensions, column).count().repartition(column)
-    cell = ["rolled_up", *dimensions]
-    return (
-        cube_cells(finest, dimensions)
-        .groupBy(*cell, column)
-        .agg(F.sum("count").alias("count"))
-        .groupBy(*cell)
-        .agg(F.sum("count").alias("row_count"), F.count(column).alias(name))
+    subsets = [
+        ["word", *subset]
+        for size in range(len(dimensions) + 1)
+        for subset in combinations(dimensions, size)
+    ]
+    words = finest.groupingSets(subsets, "word", *dimensions).agg(
+        F.grouping_id().cast("int").alias("rolled_up"),
+        F.sum("row_count").alias("row_count"),
+        F.bit_count(F.bit_or("bits")).alias(name),
+    )
+    return words.groupBy("rolled_up", *dimensions).agg(
+        F.sum("row_count").alias("row_count"), F.sum(name).alias(name)
     )

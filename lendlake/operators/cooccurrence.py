@@ -28,11 +28,11 @@ def tiled_pairs(links: DataFrame) -> DataFrame:
     own_tile = F.pmod(F.xxhash64("item"), tiles)
     every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
     link = F.struct(*(name for name in links.columns if name not in ("group", "group_size")))
-    left = links.select("group", own_tile.alias("row"), every_tile.alias("column"), link.alias("a"))
-    right = links.select("group", every_tile.alias("row"), own_tile.alias("column"), link.alias("b"))
+    tile = ["group", "row", "column"]
+    left = links.select("group", own_tile, every_tile, link).toDF(*tile, "a")
+    right = links.select("group", every_tile, own_tile, link).toDF(*tile, "b")
     # The output dwarfs the input, so the input's size must not decide the number of tasks.
     tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tile = ["group", "row", "column"]
     joined = left.repartition(tasks, *tile).join(right, tile)
     return joined.filter(F.col("a.item") < F.col("b.item")).select("a", "b")
 

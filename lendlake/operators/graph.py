@@ -2,10 +2,11 @@
 
 Networks here come from shared groups, such as the authors of a book. They are given as ``links``,
 distinct rows of ``item`` and ``group``, and are never expanded into the pairs within a group.
-Each iteration is saved to shared scratch space, so a lost executor costs one iteration at most.
+Progress is saved to shared scratch space, so a lost executor costs one saved step at most.
 """
 
 import math
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from lendlake.operators.joins import matching, skew_join, union_all
 from lendlake.sources.scratch import Scratch, materialize
 
 _LEVELS_PER_SAVE = 32
-_RANK_STEPS_PER_SAVE = 6
+_RANK_STEPS_PER_SAVE = 4
 
 
 def group_stars(links: DataFrame) -> DataFrame:
@@ -26,19 +27,21 @@ def group_stars(links: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``item`` on an edge between ``a`` and ``b``, with its ``component`` and its ``size``.
+    """Each ``item`` that an edge joins to another, with its ``component`` and that one's ``size``.
 
-    A component is named after its lowest item. Works by randomised contraction (Bögeholz, Brand
-    and Todor, 2020): items merge into a neighbour chosen by hash, which shrinks every component,
-    even a long chain, by a constant factor per iteration.
+    A component is named after its lowest item. The graph is contracted until no edge is left:
+    each item merges into its neighbour with the lowest hash. Hashes are in random order, so every
+    component, even a long chain of rising ids, shrinks by a constant factor per iteration.
     """
     with Scratch(edges.sparkSession) as scratch:
         edges, merges = scratch.save(_simple(edges)), []
         while not merges or not edges.isEmpty():
-            merges.append(scratch.save(_merge_targets(edges, seed=len(merges))))
-            for end in ("a", "b"):
-                edges = _relabel(edges, end, merges[-1])
-            edges = scratch.save(_simple(edges))
+            choices = scratch.save(_lowest_neighbours(edges))
+            # Following the choices four deep merges most chains of them at once.
+            two_deep = _relabel(choices, "target", choices)
+            merges.append(scratch.save(_relabel(two_deep, "target", two_deep)))
+            contracted = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
+            edges = scratch.save(_simple(contracted))
 
         labels = merges.pop()
         while merges:
@@ -62,40 +65,39 @@ def hop_distances(links: DataFrame, sources: DataFrame) -> DataFrame:
         for distance in count():
             levels.append(frontier.withColumn("distance", F.lit(distance)))
             if frontier.isEmpty():
-                return materialize(union_all(levels))
+                break
             if len(levels) == _LEVELS_PER_SAVE:
                 levels = [scratch.save(union_all(levels))]
             groups = matching(links, frontier, "item").select("group").distinct()
             neighbours = matching(links, groups, "group").select("item").distinct()
             fresh = neighbours.join(frontier.union(previous), "item", "left_anti")
             previous, frontier = frontier, scratch.save(fresh)
+        return materialize(union_all(levels))
 
 
-def page_rank(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
+def page_rank(
+    links: DataFrame, damping: float, tolerance: float, max_steps: int = 400
+) -> DataFrame:
     """The ``rank`` of each item that shares a group, with edges weighted by the groups shared.
 
     Ranks solve ``rank = 1 + damping * inflow``, on which scale an item without neighbours has
-    rank 1; dividing by their total gives the usual scores. Items send their rank to their groups,
-    and take back each group's sum less their own part, so a step is linear in the links.
-
-    The network is undirected, which permits Richardson's second-order iteration: about a third
-    of the steps of plain power iteration. It ends once no equation is off by more than
-    ``tolerance``, which bounds the relative error of every rank by the same figure.
+    rank 1; dividing by their total gives the usual scores. Iteration ends once every item's
+    equation holds to within ``tolerance`` of its rank.
     """
-    momentum = 2 / (1 + math.sqrt(1 - damping**2)) - 1
-    # Where rounding keeps a huge rank's residual above the tolerance, this many steps are ample.
-    most_steps = math.log(tolerance * (1 - damping)) / math.log(max(damping, 0.5))
     with Scratch(links.sparkSession) as scratch:
         channels = scratch.save(_rank_channels(links))
-        start = F.lit(1 / (1 - damping))
-        ranks = channels.filter("private").select("item", start.alias("rank"), start.alias("earlier"))
-        for _ in range(math.ceil(most_steps / _RANK_STEPS_PER_SAVE)):
+        step = _rank_step(channels, damping)
+        mean_rank = F.lit(1 / (1 - damping))
+        ranks = channels.filter("private").select("item").withColumns(
+            {"rank": mean_rank, "earlier": mean_rank}
+        )
+        for _ in range(0, max_steps, _RANK_STEPS_PER_SAVE):
             for _ in range(_RANK_STEPS_PER_SAVE):
-                ranks = _rank_step(ranks, channels, damping, momentum)
+                ranks = step(ranks)
             ranks = scratch.save(ranks)
-            if ranks.filter(F.abs("residual") > tolerance).isEmpty():
-                break
-        return materialize(ranks.select("item", (F.col("earlier") + F.col("residual")).alias("rank")))
+            if ranks.filter(F.abs("residual") > tolerance * F.col("rank")).isEmpty():
+                return materialize(ranks.select("item", "rank"))
+    raise RuntimeError(f"Ranks did not reach a tolerance of {tolerance} in {max_steps} steps")
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -103,13 +105,11 @@ def _simple(edges: DataFrame) -> DataFrame:
     return ordered.filter(F.col("a") != F.col("b")).distinct()
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     """For each item, the ``target`` with the lowest hash among itself and its neighbours."""
     ends = F.explode(F.array("a", "b"))
     options = edges.select(ends.alias("item"), "a", "b").select("item", ends.alias("target"))
-    return options.groupBy("item").agg(
-        F.min_by("target", F.xxhash64("target", F.lit(seed))).alias("target")
-    )
+    return options.groupBy("item").agg(F.min_by("target", F.xxhash64("target")).alias("target"))
 
 
 def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
@@ -134,26 +134,30 @@ def _rank_channels(links: DataFrame) -> DataFrame:
     return public.unionByName(private)
 
 
-def _rank_step(ranks: DataFrame, channels: DataFrame, damping: float, momentum: float) -> DataFrame:
-    groups = (
-        skew_join(channels, ranks, "item")
-        .groupBy("group", "private")
-        .agg(
-            F.sum(F.col("rank") / F.col("strength")).alias("flow"),
-            F.sum("rank").alias("rank"),
-            F.sum("earlier").alias("earlier"),
-        )
-    )
+def _rank_step(channels: DataFrame, damping: float) -> Callable[[DataFrame], DataFrame]:
+    """Items send their rank to their groups and take back each sum less their own part.
+
+    The network is undirected, which permits Richardson's second-order iteration: adding momentum
+    from the ``earlier`` rank takes about a third of the steps of plain power iteration.
+    """
+    momentum = 2 / (1 + math.sqrt(1 - damping**2)) - 1
     private = F.col("private")
+    per_group = [
+        F.sum(F.col("rank") / F.col("strength")).alias("flow"),
+        F.sum("rank").alias("rank"),
+        F.sum("earlier").alias("earlier"),
+    ]
     inflow = F.sum(F.when(private, -F.col("groups")).otherwise(1) * F.col("flow"))
     rank, earlier = (F.sum(F.when(private, F.col(name))) for name in ("rank", "earlier"))
     residual = 1 + damping * inflow - rank
-    return (
-        skew_join(channels, groups, ["group", "private"])
-        .groupBy("item")
-        .agg(
-            (rank + (1 + momentum) * residual + momentum * (rank - earlier)).alias("rank"),
-            rank.alias("earlier"),
-            residual.alias("residual"),
-        )
-    )
+    per_item = [
+        (rank + (1 + momentum) * residual + momentum * (rank - earlier)).alias("rank"),
+        rank.alias("earlier"),
+        residual.alias("residual"),
+    ]
+
+    def step(ranks: DataFrame) -> DataFrame:
+        groups = skew_join(channels, ranks, "item").groupBy("group", "private").agg(*per_group)
+        return skew_join(channels, groups, ["group", "private"]).groupBy("item").agg(*per_item)
+
+    return step

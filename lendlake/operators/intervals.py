@@ -9,11 +9,13 @@ ever paired with another or expanded into its days.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lendlake.functions.dates import is_reversed
-from lendlake.operators.ranking import id_block
+from lendlake.operators.joins import flag_matching
+from lendlake.operators.ranking import id_block, preceding
+from lendlake.sources.scratch import materialize
 
 _WORD_BITS = 64
 
@@ -61,41 +63,47 @@ def spells(loans: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def earlier_overlaps(loans: DataFrame, key: str) -> DataFrame:
+def earlier_overlaps(loans: DataFrame, key: str, crowded_above: int = 50_000) -> DataFrame:
     """For each loan, the earlier loans of its key that were still out when it began.
 
     Earlier means by ``loan_date``, then ``loan_id``. Returns ``loan_id``, the key, ``clash_count``
-    and ``out_until``, the latest due date among them, for the loans that have any. The sweep runs
-    over slots, a block of ids within a day, so that even a flood of loans on one day is split.
+    and ``out_until``, the latest due date among them, for the loans that have any.
+
+    This needs an answer per loan, so it is one pass over each key's starts and ends. A key with
+    more than ``crowded_above`` loans is cut into parts, a block of ids within a day, and each
+    part is told what the parts before it leave open.
     """
-    slot = [key, "day", "block"]
-    valid = loans.filter(F.col(key).isNotNull() & ~is_reversed()).select(
-        key, F.col("loan_date").alias("day"), id_block("loan_id").alias("block"), "loan_id", "due_date"
+    valid = loans.filter(F.col(key).isNotNull() & ~is_reversed())
+    crowded = materialize(valid.groupBy(key).count().filter(F.col("count") > crowded_above))
+
+    # Sorting by change puts the ends of a day before its starts.
+    start = _event(F.col("loan_date"), change=1, until=F.col("due_date"))
+    end = _event(F.date_add("due_date", 1), change=-1, until=None)
+    cut = F.array(F.unix_date("day"), "change", id_block("loan_id"))
+    events = (
+        flag_matching(valid, crowded, key, "is_crowded")
+        .select(key, "is_crowded", "loan_id", F.inline(F.array(start, end)))
+        .withColumn("part", F.when(F.col("is_crowded"), cut))
     )
 
-    # An end has no block. Nulls sort first, so it is counted before the starts of its day.
-    start = _event(F.col("day"), block=F.col("block"), change=1, due_date=F.col("due_date"))
-    end = _event(F.date_add("due_date", 1), block=None, change=-1, due_date=None)
-    earlier_slots = _strictly_before([key], ["day", "block"])
+    earlier_parts = preceding([key], ["part"])
     carried = (
-        valid.select(key, F.inline(F.array(start, end)))
-        .groupBy(*slot)
-        .agg(F.sum("change").alias("change"), F.max("due_date").alias("due_date"))
-        .select(
-            *slot,
-            F.zeroifnull(F.sum("change").over(earlier_slots)).alias("carried_loans"),
-            F.max("due_date").over(earlier_slots).alias("carried_until"),
-        )
+        events.filter("is_crowded")
+        .groupBy(key, "part")
+        .agg(F.sum("change").alias("change"), F.max("until").alias("until"))
+        .withColumn("change", F.sum("change").over(earlier_parts))
+        .withColumn("until", F.max("until").over(earlier_parts))
     )
 
-    # If any earlier loan is still out, so is the one that is due last.
-    earlier_in_slot = _strictly_before(slot, ["loan_id"])
-    clash_count = F.col("carried_loans") + F.count("*").over(earlier_in_slot)
-    out_until = F.greatest("carried_until", F.max("due_date").over(earlier_in_slot))
+    # A carried row has no day, so it sorts first. If any earlier loan is still out, so is the one
+    # that is due last.
+    earlier = preceding([key, "part"], ["day", "change", "loan_id"])
     return (
-        valid.join(carried, slot)
-        .select("loan_id", key, clash_count.alias("clash_count"), out_until.alias("out_until"))
-        .filter(F.col("clash_count") > 0)
+        events.unionByName(carried, allowMissingColumns=True)
+        .withColumn("clash_count", F.sum("change").over(earlier))
+        .withColumn("out_until", F.max("until").over(earlier))
+        .filter(F.col("loan_id").isNotNull() & (F.col("change") > 0) & (F.col("clash_count") > 0))
+        .select("loan_id", key, "clash_count", "out_until")
     )
 
 
@@ -123,9 +131,5 @@ def _event(day: Column, **fields) -> Column:
     return F.struct(day.alias("day"), *(F.lit(value).alias(name) for name, value in fields.items()))
 
 
-def _days_so_far(keys: Sequence[str]):
+def _days_so_far(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-
-
-def _strictly_before(partition: Sequence[str], order: Sequence[str]):
-    return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # Ids are numbered within blocks of 2^16, blocks within sections of 2^24 blocks, and then the at
@@ -27,6 +27,12 @@ def top_per_group(
     return rows.withColumn(place, F.row_number().over(window)).filter(F.col(place) <= k)
 
 
+def preceding(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    """The window of all rows before the current one."""
+    ordered = Window.partitionBy(*partition).orderBy(*order)
+    return ordered.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def id_block(unique_id: str) -> Column:
     """A run of neighbouring ids, small enough for one task."""
     return F.shiftright(unique_id, _BLOCK_BITS)
@@ -73,5 +79,4 @@ def expand_range(rows: DataFrame, first: Column, last: Column, number: str = "nu
 
 
 def _rows_before(partition: Sequence[str], order: Sequence[str]) -> Column:
-    so_far = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return F.sum("_rows").over(so_far) - F.col("_rows")
+    return F.zeroifnull(F.sum("_rows").over(preceding(partition, order)))

@@ -42,7 +42,7 @@ def similar_sets(links: DataFrame, threshold: float, min_size: int) -> DataFrame
 
 
 def one_edit_patterns(word: Column) -> Column:
-    """An array of patterns of which two words share one exactly if they are within one edit.
+    """An array of patterns of which two non-empty words share one just if within one edit.
 
     A pattern is the text before and after a gap that stands for one character or none. All words
     with a pattern in common match each other, so they can be grouped without being compared.
@@ -53,10 +53,9 @@ def one_edit_patterns(word: Column) -> Column:
         before, after = F.left(word, position), F.substr(word, position + width + 1)
         return F.struct(before.alias("before"), after.alias("after"))
 
-    positions = F.sequence(F.lit(0), length)
-    between_characters = F.transform(positions, lambda position: around_gap(position, 0))
-    over_characters = F.transform(F.slice(positions, 1, length), lambda position: around_gap(position, 1))
-    return F.concat(between_characters, over_characters)
+    between = F.transform(F.sequence(F.lit(0), length), lambda position: around_gap(position, 0))
+    over = F.transform(F.sequence(F.lit(0), length - 1), lambda position: around_gap(position, 1))
+    return F.concat(between, over)
 
 
 def _mark_prefixes(links: DataFrame, threshold: float, min_size: int) -> DataFrame:

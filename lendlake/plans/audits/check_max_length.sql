@@ -1,9 +1,9 @@
 WITH limits (table_name, column_name, max_length) AS (
     VALUES ('genders', 'gender_name', 30), ('book_types', 'type_name', 50),
            ('countries', 'country_name', 255), ('libraries', 'library_name', 255),
-           ('users', 'user_name', 255), ('authors', 'author_name', 255), ('authors', 'surname', 255),
-           ('books', 'title', 255), ('authorship', 'authorship_type', 20),
-           ('book_instances', 'instance_code', 20)
+           ('authors', 'author_name', 255), ('authors', 'surname', 255),
+           ('users', 'user_name', 255), ('books', 'title', 255),
+           ('authorship', 'authorship_type', 20), ('book_instances', 'instance_code', 20)
 ), staged_texts AS (
     UNPIVOT staged_rows
     ON gender_name, type_name, country_name, library_name, user_name, author_name, surname, title,

@@ -1,6 +1,7 @@
 WITH required (table_name, column_name) AS (
     VALUES ('genders', 'gender_name'), ('book_types', 'type_name'),
-           ('countries', 'country_name'), ('countries', 'population'), ('countries', 'average_salary'),
+           ('countries', 'country_name'), ('countries', 'population'),
+           ('countries', 'average_salary'),
            ('libraries', 'library_name'), ('libraries', 'start_time'), ('libraries', 'end_time'),
            ('authors', 'author_name'), ('authors', 'surname'), ('authors', 'date_of_birth'),
            ('books', 'title'), ('books', 'publication_date'),

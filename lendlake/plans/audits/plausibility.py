@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.operators.intervals import earlier_overlaps
-from lendlake.operators.joins import skew_join
+from lendlake.operators.joins import skew_join, union_all
+from lendlake.operators.ranking import top_per_group
 from lendlake.plans.relations import credited_books, with_book
+from lendlake.policy import LOAN_LIMIT
 from lendlake.sources.database import Source, open_database
+from lendlake.sources.schemas import TABLES, TableSpec
 
 
 def audit_chronology(spark: SparkSession, source: Source) -> DataFrame:
@@ -28,6 +31,47 @@ def double_lent_copies(spark: SparkSession, source: Source) -> DataFrame:
     return earlier_overlaps(open_database(spark, source)["book_loans"], "instance_id")
 
 
+def repeated_entries(spark: SparkSession, source: Source) -> DataFrame:
+    """Loans and credits that equal one with a lower key in every other column.
+
+    No rule stops a row from being entered twice, and the standard reports then count, bill and
+    rank it twice. ``first_key`` is the entry that it repeats.
+    """
+    db = open_database(spark, source)
+    return union_all(_repeats(db[name], TABLES[name]) for name in ("book_loans", "authorship"))
+
+
+def members_over_limit(
+    spark: SparkSession, source: Source, *, limit: int = LOAN_LIMIT
+) -> DataFrame:
+    """Members with more stored loans than the limit allows, and the loan that first broke it.
+
+    The desk checks only new loans, so rows older than the rule show up here and nowhere else.
+    """
+    loans = open_database(spark, source)["book_loans"].filter(F.col("user_id").isNotNull())
+    earliest = top_per_group(loans, ["user_id"], ["loan_id"], limit + 1)
+    breaches = earliest.filter(F.col("place") > limit).select(
+        "user_id", F.col("loan_id").alias("first_excess_loan_id"), F.col("loan_date").alias("since")
+    )
+    return loans.groupBy("user_id").agg(F.count("*").alias("loan_count")).join(breaches, "user_id")
+
+
+def _repeats(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    # Nulls inside a struct are equal, so a loan without a member can repeat too.
+    content = F.struct(*(column.name for column in spec.values))
+    entries = rows.select(F.col(spec.key).alias("row_key"), content.alias("content"))
+    repeated = (
+        entries.groupBy("content")
+        .agg(F.min("row_key").alias("first_key"), F.count("*").alias("entries"))
+        .filter(F.col("entries") > 1)
+    )
+    return (
+        skew_join(entries, repeated, "content")
+        .filter(F.col("row_key") != F.col("first_key"))
+        .select(F.lit(spec.name).alias("table_name"), "row_key", "first_key")
+    )
+
+
 def _too_early(rows: DataFrame, rule: str, key: str, happened: str, earliest: str) -> DataFrame:
     return rows.filter(F.col(happened) < F.col(earliest)).select(
         F.lit(rule).alias("rule"),

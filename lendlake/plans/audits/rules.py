@@ -14,7 +14,7 @@ from lendlake.operators.constraints import is_missing, is_off_list, is_too_long,
 from lendlake.operators.joins import not_matching, skew_join, union_all
 from lendlake.plans.staging import given_keys, stored_keys
 from lendlake.sources.database import Database, Source, open_database
-from lendlake.sources.schemas import STAGING_TARGETS, TABLES
+from lendlake.sources.schemas import STAGING_TARGETS, TABLES, ColumnSpec, TableSpec
 
 # The table that a test is for, the condition that is true of a violation, and what to say of it.
 Test = tuple[str, Column, list[Column]]
@@ -48,15 +48,18 @@ def check_primary_key(spark: SparkSession, source: Source) -> DataFrame:
 def check_foreign_key(spark: SparkSession, source: Source) -> DataFrame:
     """Every stored foreign key that is set but matches no row of its parent table."""
     db = open_database(spark, source)
-    return union_all(
-        not_matching(db[table.name].dropna(subset=column.name), db[column.parent], column.name).select(
+
+    def orphans(table: TableSpec, column: ColumnSpec) -> DataFrame:
+        referring = db[table.name].dropna(subset=column.name)
+        return not_matching(referring, db[column.parent], column.name).select(
             F.lit(table.name).alias("table_name"),
             F.lit(column.name).alias("column_name"),
             F.col(table.key).alias("row_key"),
             F.col(column.name).alias("missing_id"),
         )
-        for table in TABLES.values()
-        for column in table.references
+
+    return union_all(
+        orphans(table, column) for table in TABLES.values() for column in table.references
     )
 
 
@@ -128,7 +131,6 @@ def _violations(rows: DataFrame, key: str, tests: Iterable[Test]) -> DataFrame:
         F.when((F.col("table_name") == name) & broken, F.struct(*details))
         for name, broken, details in tests
     ]
-    return (
-        rows.filter(F.coalesce(*outcomes).isNotNull())
-        .select("table_name", F.col(key).alias("row_key"), F.inline(F.array_compact(F.array(*outcomes))))
-    )
+    failing = rows.filter(F.coalesce(*outcomes).isNotNull())
+    each_failure = F.inline(F.array_compact(F.array(*outcomes)))
+    return failing.select("table_name", F.col(key).alias("row_key"), each_failure)

@@ -108,7 +108,8 @@ def overdue_aging(spark: SparkSession, source: Source, *, as_of: date = REPORT_D
 def top_books_per_library(spark: SparkSession, source: Source, *, k: int = 5) -> DataFrame:
     """Each library's ``k`` most borrowed books of each year, with their loans a year earlier."""
     db = open_database(spark, source)
-    year_before = Window.partitionBy("library_id", "book_id").orderBy("loan_year").rangeBetween(-1, -1)
+    by_year = Window.partitionBy("library_id", "book_id").orderBy("loan_year")
+    year_before = by_year.rangeBetween(-1, -1)
     counts = (
         skew_join(db["book_loans"], stocked_copies(db), "instance_id")
         .groupBy("library_id", "book_id", F.year("loan_date").alias("loan_year"))

@@ -1,5 +1,6 @@
 WITH calendar AS (
-    SELECT library_id, DATE '2023-01-01' + unnest(range(365))::INTEGER AS calendar_date FROM libraries
+    SELECT library_id, DATE '2023-01-01' + unnest(range(365))::INTEGER AS calendar_date
+    FROM libraries
 ), loans AS (
     SELECT * FROM book_loans JOIN book_instances USING (instance_id)
 )

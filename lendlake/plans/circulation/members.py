@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.dates import month_start
 from lendlake.operators.intervals import spells
+from lendlake.operators.ranking import top_per_group
+from lendlake.plans.relations import with_library
 from lendlake.policy import LOAN_LIMIT
 from lendlake.sources.database import Source, open_database
 
@@ -39,3 +41,23 @@ def member_borrowing_spells(
     """Each member's unbroken stretches with books out, and whether more than ``limit`` at once."""
     loans = open_database(spark, source)["book_loans"].filter(F.col("user_id").isNotNull())
     return spells(loans, ["user_id"]).withColumn("over_limit", F.col("peak_loans") > limit)
+
+
+def member_home_libraries(spark: SparkSession, source: Source) -> DataFrame:
+    """The library from which each member borrows most, and its share of their loans.
+
+    Members are not registered at a branch, so this is the one to send their notices and to answer
+    for their debts. Ties go to the library used last, then to the lower id.
+    """
+    db = open_database(spark, source)
+    member = Window.partitionBy("user_id")
+    use = (
+        with_library(db["book_loans"], db)
+        .groupBy("user_id", "library_id")
+        .agg(F.count("*").alias("loan_count"), F.max("loan_date").alias("last_loan_date"))
+        .withColumn("share", F.col("loan_count") / F.sum("loan_count").over(member))
+        .withColumn("libraries_used", F.count("*").over(member))
+    )
+    preference = [F.desc("loan_count"), F.desc("last_loan_date"), "library_id"]
+    homes = top_per_group(use, ["user_id"], preference, 1).join(db["users"], "user_id")
+    return homes.select("user_id", "library_id", "loan_count", "share", "libraries_used")

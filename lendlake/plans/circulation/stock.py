@@ -24,7 +24,10 @@ def copy_utilisation(
         db["book_loans"]
         .filter((F.col("loan_date") <= last) & ~is_reversed())
         .groupBy("instance_id")
-        .agg(days_covered(first, last).alias("days_out"), F.max("loan_date").alias("last_loan_date"))
+        .agg(
+            days_covered(first, last).alias("days_out"),
+            F.max("loan_date").alias("last_loan_date"),
+        )
     )
     days_out = F.zeroifnull("days_out")
     return (

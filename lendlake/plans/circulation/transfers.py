@@ -31,27 +31,32 @@ def plan_copy_transfers(
     copies = shelved_copies(db).filter(F.col("book_id").isNotNull())
     requests = distinct_requests(db, "instance_id", "loan_date", "due_date").filter(~is_reversed())
     balances = materialize(_balances(copies, requests))
-
+    short = balances.filter(F.col("surplus") < 0)
     idle = _idle_copies(copies, requests, db, as_of - timedelta(days=idle_days))
-    offered = materialize(skew_join(idle, balances.filter(F.col("surplus") > 0), _SHELF))
-    spare = number_rows(offered, ["instance_id"], _SHELF).filter(F.col("number") <= F.col("surplus"))
-    supply = number_rows(materialize(spare), ["instance_id"], ["book_id"], "turn")
+    overstocked = balances.filter(F.col("surplus") > 0).join(short, "book_id", "left_semi")
+    moves = _supply(idle, overstocked).join(_demand(short), ["book_id", "turn"])
+    return moves.select("instance_id", "book_id", "from_library_id", "to_library_id", "shortage")
+
+
+def _supply(idle: DataFrame, overstocked: DataFrame) -> DataFrame:
+    """The idle copies that their branches can spare, each with its ``turn`` within the book."""
+    offered = materialize(skew_join(idle, overstocked, _SHELF))
+    numbered = number_rows(offered, ["instance_id"], _SHELF)
+    spare = numbered.filter(F.col("number") <= F.col("surplus")).select(
+        "instance_id", "book_id", F.col("library_id").alias("from_library_id")
+    )
+    return number_rows(materialize(spare), ["instance_id"], ["book_id"], "turn")
 
-    needs = balances.filter(F.col("surplus") < 0).select(
+
+def _demand(short: DataFrame) -> DataFrame:
+    """One row per missing copy, each with its ``turn`` within the book."""
+    needs = short.select(
         "book_id", F.col("library_id").alias("to_library_id"), (-F.col("surplus")).alias("shortage")
     )
     worst_first = Window.partitionBy("book_id").orderBy(F.desc("shortage"), "to_library_id")
     queued = needs.withColumn("last_turn", F.sum("shortage").over(worst_first))
     last_turn = F.col("last_turn")
-    demand = expand_range(queued, last_turn - F.col("shortage") + 1, last_turn, "turn")
-
-    return supply.join(demand, ["book_id", "turn"]).select(
-        "instance_id",
-        "book_id",
-        F.col("library_id").alias("from_library_id"),
-        "to_library_id",
-        "shortage",
-    )
+    return expand_range(queued, last_turn - F.col("shortage") + 1, last_turn, "turn")
 
 
 def _balances(copies: DataFrame, requests: DataFrame) -> DataFrame:

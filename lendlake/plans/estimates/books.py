@@ -38,7 +38,7 @@ def approx_frequent_books(
         .withColumn("year_loans", F.sum("loans").over(Window.partitionBy("loan_year")))
     )
     return (
-        shards.select("loan_year", "year_loans", F.inline("books").alias("book_id", "loan_estimate"))
+        shards.select("*", F.inline("books").alias("book_id", "loan_estimate"))
         .filter(F.col("loan_estimate") / F.col("year_loans") >= min_share)
         .select("loan_year", "book_id", "year_loans", "loan_estimate")
     )

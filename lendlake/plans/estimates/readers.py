@@ -56,7 +56,7 @@ def approx_reader_rollup(
 
 
 def roll_up_reader_sketches(sketches: DataFrame) -> DataFrame:
-    """Readers per library and month, per library and year, per year and in all, without the loans."""
+    """Readers per library and month, per library and year, per year and in all."""
     dimensions = _GRAINS["library_month"]
     cells = [
         F.struct(

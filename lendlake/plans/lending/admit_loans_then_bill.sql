@@ -13,8 +13,9 @@ WITH valid AS (
 SELECT user_id,
        count(*) FILTER (NOT is_new) AS stored_loans,
        count(*) FILTER (is_new) AS new_loans,
-       coalesce(sum(40 * (DATE '2024-12-31' - due_date))
-                FILTER (due_date < DATE '2024-12-31' AND library_name IS NOT NULL), 0)::BIGINT AS debt
+       coalesce(
+           sum(40 * greatest(DATE '2024-12-31' - due_date, 0)) FILTER (library_name IS NOT NULL), 0
+       )::BIGINT AS debt
 FROM users
 LEFT JOIN loans USING (user_id)
 LEFT JOIN book_instances USING (instance_id)

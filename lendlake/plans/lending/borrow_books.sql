@@ -8,7 +8,7 @@ WITH calls AS (
     SELECT *,
            CASE WHEN dangling THEN 'unknown_reference'
                 WHEN user_id IS NOT NULL
-                 AND held + row_number() OVER (PARTITION BY user_id, dangling ORDER BY request_id) > 3
+                 AND held + count(*) OVER (PARTITION BY user_id, dangling ORDER BY request_id) > 3
                 THEN 'over_limit' ELSE 'accepted' END AS status
     FROM calls
 )

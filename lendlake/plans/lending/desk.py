@@ -47,7 +47,7 @@ class LoanDesk:
         With ``strict``, one refusal fails the call before anything is written.
         """
         self._carry_out_decisions()
-        fresh = self.decisions.unrecorded(requests, "request_id")
+        fresh = self.decisions.unrecorded(requests.distinct(), "request_id")
         if self.decisions.exists and fresh.isEmpty():
             return
         with Scratch(self._db.spark) as scratch:
@@ -55,7 +55,7 @@ class LoanDesk:
                 tally = self._tally.read()
             else:
                 tally = scratch.save(_tally(self._db["book_loans"]))
-            judged = self._judge(fresh.distinct(), tally, scratch)
+            judged = self._judge(fresh, tally, scratch)
             if strict:
                 require_all_accepted(judged)
             self._tally.append(tally, batch="stored-loans")
@@ -78,12 +78,12 @@ class LoanDesk:
     def _carry_out_decisions(self) -> None:
         if not self.decisions.exists:
             return
-        derivations = {
-            self.loans: _new_loans,
-            self._tally: lambda decisions: _tally(_new_loans(decisions)),
-            self.quarantine: lambda decisions: refused_rows(decisions).drop("loan_id"),
-        }
-        side_by_side(self._db.spark, lambda item: self.decisions.forward(*item), derivations.items())
+        targets = [
+            (self.loans, _new_loans),
+            (self._tally, lambda decisions: _tally(_new_loans(decisions))),
+            (self.quarantine, lambda decisions: refused_rows(decisions).drop("loan_id")),
+        ]
+        side_by_side(self._db.spark, lambda target: self.decisions.forward(*target), targets)
 
 
 def _new_loans(decisions: DataFrame) -> DataFrame:

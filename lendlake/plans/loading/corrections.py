@@ -3,11 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.functions.text import fold_title
 from lendlake.operators import constraints
-from lendlake.operators.joins import skew_join
 from lendlake.operators.ranking import top_per_group
-from lendlake.plans.side_by_side import side_by_side
 from lendlake.plans.staging import rows_for
 from lendlake.sources.database import Database, Source, open_database
 from lendlake.sources.journal import Journal
@@ -38,36 +35,6 @@ def upsert_books(spark: SparkSession, source: Source, output: str | None = None)
     return books.read().join(outcomes, "book_id", "left").fillna({"outcome": "unchanged"})
 
 
-def merge_duplicate_books(
-    spark: SparkSession, source: Source, output: str | None = None
-) -> DataFrame:
-    """Fold books that were catalogued more than once into the record with the lowest id.
-
-    Duplicates share their publication date and their title, apart from case, white space and
-    Unicode form. Writes ``books`` without them, and ``book_instances`` and ``authorship``
-    pointing at the kept records. Returns each removed book with what was moved off it.
-    """
-    output = output or new_folder(spark, "deduplicated")
-    db = open_database(spark, source)
-    duplicates = _find_duplicates(db["books"])
-
-    def repoint(name: str) -> None:
-        rows = skew_join(db[name], duplicates, "book_id", "left")
-        repointed = rows.withColumn("book_id", F.coalesce("kept_book_id", "book_id"))
-        OutputTable(spark, f"{output}/{name}").replace(repointed.select(*db[name].columns))
-
-    # Books go last, so that a stop never leaves a copy or a credit on a removed book.
-    side_by_side(spark, repoint, ["book_instances", "authorship"])
-    kept = db["books"].join(duplicates, "book_id", "left_anti")
-    OutputTable(spark, f"{output}/books").replace(kept)
-
-    removed = duplicates
-    for name, moved in (("book_instances", "copies_moved"), ("authorship", "credits_moved")):
-        counts = db[name].groupBy("book_id").agg(F.count("*").alias(moved))
-        removed = removed.join(counts, "book_id", "left").fillna({moved: 0})
-    return removed
-
-
 def _screen_books(db: Database) -> DataFrame:
     spec = db.spec("books")
     staged = rows_for(db["staged_rows"], "books").select("row_id", "entered_at", *spec.schema.names)
@@ -94,19 +61,3 @@ def _changes(usable: DataFrame, db: Database) -> DataFrame:
         .filter(~values.eqNullSafe(F.col("stored")))
         .select(*spec.schema.names, outcome.alias("outcome"))
     )
-
-
-def _find_duplicates(books: DataFrame) -> DataFrame:
-    """``book_id`` and ``kept_book_id`` of every book that repeats one with a lower id."""
-    identity = ["publication_date", "folded_title"]
-    with Scratch(books.sparkSession) as scratch:
-        folded = scratch.save(
-            books.select("book_id", "publication_date", fold_title(F.col("title")).alias("folded_title"))
-        ).filter(F.col("folded_title") != "")
-        groups = (
-            folded.groupBy(*identity)
-            .agg(F.min("book_id").alias("kept_book_id"), F.count("*").alias("records"))
-            .filter(F.col("records") > 1)
-        )
-        members = skew_join(folded, groups, identity).select("book_id", "kept_book_id")
-        return materialize(members.filter(F.col("book_id") != F.col("kept_book_id")))

@@ -28,8 +28,8 @@ WITH judged_genders AS (
     SELECT author_id AS row_key,
            CASE WHEN greatest(length(rtrim(author_name, ' ')), length(rtrim(surname, ' '))) > 255
                 THEN 'too_long'
-                WHEN country_id IS NOT NULL
-                     AND country_id NOT IN (SELECT row_key FROM judged_countries WHERE fault IS NULL)
+                WHEN country_id IS NOT NULL AND country_id NOT IN (
+                         SELECT row_key FROM judged_countries WHERE fault IS NULL)
                   OR gender_id IS NOT NULL
                      AND gender_id NOT IN (SELECT row_key FROM judged_genders WHERE fault IS NULL)
                 THEN 'unknown_reference' END AS fault
@@ -56,8 +56,8 @@ WITH judged_genders AS (
            CASE WHEN length(rtrim(instance_code, ' ')) > 20 THEN 'too_long'
                 WHEN book_id IS NOT NULL
                      AND book_id NOT IN (SELECT row_key FROM judged_books WHERE fault IS NULL)
-                  OR library_id IS NOT NULL
-                     AND library_id NOT IN (SELECT row_key FROM judged_libraries WHERE fault IS NULL)
+                  OR library_id IS NOT NULL AND library_id NOT IN (
+                         SELECT row_key FROM judged_libraries WHERE fault IS NULL)
                 THEN 'unknown_reference' END AS fault
     FROM book_instances
 ), screened_loans AS (

@@ -79,7 +79,7 @@ def _load_table(export: Database, name: str, output: str, limit: int) -> None:
 
 
 def _screen(rows: DataFrame, spec: TableSpec, loaded: Database) -> DataFrame:
-    """Add ``fault``. An export has no order of arrival, so all rows that share a key are refused."""
+    """Add ``fault``. An export has no order of arrival, so all rows sharing a key are refused."""
     parents = {column.name: loaded[column.parent] for column in spec.references}
     flagged = constraints.flag_unknown_references(rows, parents)
 

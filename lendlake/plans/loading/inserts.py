@@ -89,9 +89,9 @@ def _decide(batch: DataFrame, db: Database, scratch: Scratch) -> DataFrame:
     keys = {name: db[name].select(TABLES[name].key) for name in STAGING_TARGETS}
     screened, admitted = [], []
     for names in generations(STAGING_TARGETS):
-        screened.append(scratch.save(union_all(_screen(batch, db.spec(name), keys) for name in names)))
-        stored = stored_keys(db).filter(F.col("table_name").isin(*names))
-        admitted.append(scratch.save(_admit(screened[-1], stored)))
+        rows = union_all(_screen(batch, db.spec(name), keys) for name in names)
+        screened.append(scratch.save(rows))
+        admitted.append(scratch.save(_admit(screened[-1], stored_keys(db, names))))
         for name in names:
             keys[name] = keys[name].union(rows_for(admitted[-1], name).select("row_key"))
 
@@ -125,7 +125,8 @@ def _screen(batch: DataFrame, spec: TableSpec, keys: dict[str, DataFrame]) -> Da
         unknown_reference=F.col("unknown_reference"),
         duplicate_key=F.col("key_stored"),
     )
-    return rows.select("row_id", "table_name", F.col(spec.key).alias("row_key"), fault.alias("fault"))
+    given_key = F.col(spec.key).alias("row_key")
+    return rows.select("row_id", "table_name", given_key, fault.alias("fault"))
 
 
 def _admit(screened: DataFrame, stored: DataFrame) -> DataFrame:
@@ -154,4 +155,5 @@ def _carry_out(journal: Journal, db: Database, output: str) -> None:
 
 def _typed_rows(decisions: DataFrame, spec: TableSpec) -> DataFrame:
     accepted = constraints.accepted_rows(rows_for(decisions, spec.name))
-    return accepted.select(F.col("row_key").alias(spec.key), *map(constraints.converted, spec.values))
+    values = map(constraints.converted, spec.values)
+    return accepted.select(F.col("row_key").alias(spec.key), *values)

@@ -41,29 +41,36 @@ def recommend_books(
         members = find_communities(readings, scratch).members
         prior = F.count("*") * prior_members / max(members.count(), 1)
         chain = scratch.save(readings.groupBy("book_id").agg(prior.alias("weight")))
-        local_readers = skew_join(readings, members, "user_id").groupBy("community", "book_id").count()
-        local = scratch.save(
-            skew_join(local_readers, chain, "book_id").select(
-                "community", "book_id", (F.col("count") + F.col("weight")).alias("weight")
-            )
-        )
+        local = scratch.save(_community_weights(readings, members, chain))
 
         slots = expand_range(members, F.lit(1), F.col("links") + k, "position")
         candidates = _fill(slots, chain, []).unionByName(_fill(slots, local, ["community"]))
-        unread = (
-            candidates.groupBy("user_id", "book_id")
-            .agg(F.max("weight").alias("weight"))
-            .join(readings, ["user_id", "book_id"], "left_anti")
-        )
-        best = top_per_group(unread, ["user_id"], [F.desc("weight"), "book_id"], k)
+        best = _best_unread(candidates, readings, k)
+
         sizes = skew_join(members, members.groupBy("community").count(), "community")
-        score = F.col("weight") / (F.col("count") + prior_members)
-        table.replace(best.join(sizes, "user_id").select("user_id", "place", "book_id", score.alias("score")))
+        score = (F.col("weight") / (F.col("count") + prior_members)).alias("score")
+        table.replace(best.join(sizes, "user_id").select("user_id", "place", "book_id", score))
     return table.read()
 
 
+def _community_weights(readings: DataFrame, members: DataFrame, chain: DataFrame) -> DataFrame:
+    """Per community and book read in it: its readers there plus its weight in the chain."""
+    readers = skew_join(readings, members, "user_id").groupBy("community", "book_id").count()
+    weight = (F.col("count") + F.col("weight")).alias("weight")
+    return skew_join(readers, chain, "book_id").select("community", "book_id", weight)
+
+
 def _fill(slots: DataFrame, books: DataFrame, group: list[str]) -> DataFrame:
     """Give each member's slot the book at that position of the ranking by ``weight``."""
     descending = books.withColumn("order", -F.col("weight"))
     ranking = number_rows(descending, ["order", "book_id"], group, "position")
     return skew_join(slots, ranking, [*group, "position"]).select("user_id", "book_id", "weight")
+
+
+def _best_unread(candidates: DataFrame, readings: DataFrame, k: int) -> DataFrame:
+    unread = (
+        candidates.groupBy("user_id", "book_id")
+        .agg(F.max("weight").alias("weight"))
+        .join(readings, ["user_id", "book_id"], "left_anti")
+    )
+    return top_per_group(unread, ["user_id"], [F.desc("weight"), "book_id"], k)

@@ -20,7 +20,7 @@ def predict_member_return(
     first_day: date = date(2023, 7, 1),
     last_day: date = date(2023, 12, 31),
 ) -> DataFrame:
-    """For each earlier borrower: the probability of a loan within a period, and whether they had one.
+    """Each earlier borrower's probability of a loan within a period, and whether they had one.
 
     A logistic regression on how recently, how often and how long a member has borrowed. It learns
     from the same period one year earlier, which has the same seasons; with a shorter history, from
@@ -50,7 +50,7 @@ def _learn_log_odds(examples: DataFrame) -> Column:
 
 
 def _histories(db: Database, first_day: date, last_day: date) -> DataFrame:
-    """Members with a loan before the period: their ``features`` then, and whether they ``returned``."""
+    """Those with a loan before the period: their ``features`` then, and if they ``returned``."""
     days_ago = F.when(F.col("loan_date") < first_day, F.datediff(F.lit(first_day), "loan_date"))
     measures = [
         F.min(days_ago),

@@ -25,15 +25,20 @@ def segment_members(
     genre_ids = sorted(row[0] for row in db["book_types"].select("book_type_id").collect())
     members = materialize(_member_profiles(db, genre_ids))
     profiles = materialize(members.groupBy("profile").agg(F.count("*").alias("members")))
-    assigned = materialize(_assign(profiles, segments, restarts))
+    placed = _with_distance(materialize(_assign(profiles, segments, restarts)), len(genre_ids))
+    segmented = skew_join(members, placed, "profile")
+    return segmented.select("user_id", "loan_count", "segment", "distance")
 
+
+def _with_distance(assigned: DataFrame, genres: int) -> DataFrame:
+    """Add each profile's ``distance`` to the mean profile of its segment's members."""
     weight = F.col("members")
-    shares = [F.col("profile")[index] for index in range(len(genre_ids))]
+    shares = [F.col("profile")[index] for index in range(genres)]
     mean = F.array(*(F.sum(share * weight) / F.sum(weight) for share in shares))
     means = assigned.groupBy("segment").agg(mean.cast("array<double>").alias("mean"))
-    gaps = (F.pow(share - F.col("mean")[index], 2) for index, share in enumerate(shares))
-    placed = skew_join(assigned, means, "segment").withColumn("distance", F.sqrt(sum(gaps, F.lit(0))))
-    return skew_join(members, placed, "profile").select("user_id", "loan_count", "segment", "distance")
+    squares = (F.pow(share - F.col("mean")[index], 2) for index, share in enumerate(shares))
+    distance = F.sqrt(sum(squares, F.lit(0)))
+    return skew_join(assigned, means, "segment").withColumn("distance", distance)
 
 
 def _member_profiles(db: Database, genre_ids: list[int]) -> DataFrame:

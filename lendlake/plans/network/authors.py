@@ -44,7 +44,7 @@ def author_influence(
 
 
 def collaboration_distance(spark: SparkSession, source: Source) -> DataFrame:
-    """The co-authorship steps from the author with the most books to each; null if none lead there."""
+    """The co-authorship steps from the author with the most books to each; null if unconnected."""
     db = open_database(spark, source)
     with Scratch(spark) as scratch:
         links = scratch.save(_credit_links(db))

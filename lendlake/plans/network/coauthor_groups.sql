@@ -1,5 +1,6 @@
 WITH RECURSIVE credits AS (
-    SELECT author_id, book_id FROM authorship JOIN authors USING (author_id) JOIN books USING (book_id)
+    SELECT author_id, book_id
+    FROM authorship JOIN authors USING (author_id) JOIN books USING (book_id)
 ), coauthors AS (
     SELECT DISTINCT one.author_id AS reached, other.author_id AS neighbour
     FROM credits one JOIN credits other USING (book_id)

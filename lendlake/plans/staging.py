@@ -1,5 +1,7 @@
 """Views of the staged-rows feed, whose wide rows each aim at one of nine tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,9 +26,9 @@ def given_keys(db: Database) -> DataFrame:
     )
 
 
-def stored_keys(db: Database) -> DataFrame:
-    """``table_name`` and ``row_key`` of every row that the targets hold."""
+def stored_keys(db: Database, tables: Sequence[str] = STAGING_TARGETS) -> DataFrame:
+    """``table_name`` and ``row_key`` of every row that the tables hold."""
     return union_all(
         db[name].select(F.lit(name).alias("table_name"), F.col(TABLES[name].key).alias("row_key"))
-        for name in STAGING_TARGETS
+        for name in tables
     )

@@ -3,7 +3,7 @@ WITH overdue AS (
     FROM book_loans LEFT JOIN book_instances USING (instance_id) LEFT JOIN books USING (book_id)
     WHERE due_date < DATE '2023-12-15'
 ), late_days AS (
-    SELECT *, due_date + unnest(generate_series(1, DATE '2023-12-15' - due_date))::INTEGER AS late_day
+    SELECT *, due_date + 1 + unnest(range(DATE '2023-12-15' - due_date))::INTEGER AS late_day
     FROM (SELECT DISTINCT due_date, reading_material FROM overdue)
 ), charges AS (
     SELECT due_date, reading_material,

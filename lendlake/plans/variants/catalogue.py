@@ -92,6 +92,5 @@ def author_wealth_by_book(spark: SparkSession, source: Source, *, k: int = 10) -
         .limit(k)
     )
     ranking = richest.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("authors"))
-    return ranking.select(F.posexplode("authors").alias("index", "author")).select(
-        (F.col("index") + 1).alias("place"), "author.author_id", "author.author_full_name", "author.wealth"
-    )
+    placed = ranking.select(F.posexplode("authors").alias("index", "author"))
+    return placed.select((F.col("index") + 1).alias("place"), "author.*").drop("order")

@@ -29,7 +29,9 @@ def monthly_loan_ledger(
     db = open_database(spark, source)
     loans = db["book_loans"].filter(in_month(F.col("loan_date"), year, month))
     lent = skew_join(loans, db["book_instances"], "instance_id")
-    ledger = skew_join(lent, db["books"], "book_id").select("book_id", "title", "loan_id", "loan_date")
+    ledger = skew_join(lent, db["books"], "book_id").select(
+        "book_id", "title", "loan_id", "loan_date"
+    )
     # One outer join would do, but Spark cannot split a much-lent book on its optional side.
     unlent = db["books"].join(lent.select("book_id").distinct(), "book_id", "left_anti")
     return ledger.unionByName(unlent.select("book_id", "title"), allowMissingColumns=True)

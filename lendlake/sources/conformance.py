@@ -8,7 +8,7 @@ from functools import lru_cache
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,8 +18,10 @@ from lendlake.sources import files
 
 
 def require_first_file(spark: SparkSession, path: str, declared: StructType) -> None:
-    """Compare the footer of one file under the path with the declared schema."""
-    _compare(_footer_schema(spark, path, files.modified_at(spark, path)), declared, path)
+    """Compare the footer of one file under the path, if it has any, with the declared schema."""
+    found = _footer_schema(spark, path, files.modified_at(spark, path))
+    if found is not None:
+        _compare(found, declared, path)
 
 
 def require_every_file(spark: SparkSession, paths: list[str], declared: StructType) -> None:
@@ -50,9 +52,14 @@ def require_every_file(spark: SparkSession, paths: list[str], declared: StructTy
 
 
 @lru_cache(maxsize=256)
-def _footer_schema(spark: SparkSession, path: str, modified_at: int) -> StructType:
+def _footer_schema(spark: SparkSession, path: str, modified_at: int) -> StructType | None:
     """Reading a footer is a Spark job, so it is repeated only once the path has changed."""
-    return spark.read.parquet(path).schema
+    try:
+        return spark.read.parquet(path).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return None
 
 
 def _compare(found: StructType, declared: StructType, path: str) -> None:

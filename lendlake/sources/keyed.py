@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendlake.sources.output import OutputTable
+from lendlake.sources.scratch import Scratch
 
 _REVISION = "_revision"
 _REMOVED = "_removed"
@@ -40,11 +41,17 @@ class KeyedTable:
         """The rows as a batch left them."""
         return _present(self._log.read_batch(batch))
 
-    def read_matching(self, other: DataFrame, on: Sequence[str]) -> DataFrame:
-        """The current rows that agree with a row of ``other`` in some of the key columns."""
-        wanted = other.select(*(F.col(key).alias(f"_{key}") for key in on))
+    def read_matching(
+        self, other: DataFrame, on: Sequence[str], recent: Column | None = None
+    ) -> DataFrame:
+        """The current rows that agree with a row of ``other`` in some of the key columns.
+
+        ``recent`` lets the scan skip old data. Once true of a row, it must stay so.
+        """
+        log = self._log.read() if recent is None else self._log.read().filter(recent)
+        wanted = other.select(*(F.col(key).alias(f"_{key}") for key in on)).distinct()
         agree = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in on]
-        return self._current(self._log.read().join(wanted, agree, "left_semi"))
+        return self._current(log.join(wanted, agree, "left_semi"))
 
     def upsert(self, rows: DataFrame, batch: str, removed: DataFrame | None = None) -> None:
         """Insert or replace ``rows`` and delete ``removed`` in one step, once per batch name."""
@@ -54,19 +61,25 @@ class KeyedTable:
         revision = F.lit(len(self.batches) + 1)
         self._log.append(changes.withColumn(_REVISION, revision), batch)
         if len(self._log.locations) > self._compact_after:
-            self._log.replace(self.read().withColumns({_REMOVED: F.lit(False), _REVISION: F.lit(0)}))
-
-    def accumulate(self, deltas: DataFrame, batch: str, **combine: Column) -> None:
-        """Add one row per key to the stored totals. ``combine`` names aggregates other than sums."""
-        if self.exists:
-            totals = [
-                combine.get(name, F.sum(name)).alias(name)
-                for name in deltas.columns
-                if name not in self.keys
-            ]
-            both = deltas.unionByName(self.read_matching(deltas, self.keys))
-            deltas = both.groupBy(*self.keys).agg(*totals)
-        self.upsert(deltas, batch)
+            self.compact()
+
+    def accumulate(
+        self, deltas: DataFrame, batch: str, recent: Column | None = None, **combine: Column
+    ) -> None:
+        """Add one row per key to the stored totals; ``combine`` names those that are not sums."""
+        if not self.exists:
+            self.upsert(deltas, batch)
+            return
+        values = deltas.drop(*self.keys).columns
+        totals = [combine.get(name, F.sum(name)).alias(name) for name in values]
+        with Scratch(deltas.sparkSession) as scratch:
+            deltas = scratch.save(deltas)
+            both = deltas.unionByName(self.read_matching(deltas, self.keys, recent))
+            self.upsert(both.groupBy(*self.keys).agg(*totals), batch)
+
+    def compact(self) -> None:
+        """Rewrite the log as one snapshot of the current rows."""
+        self._log.replace(self.read().withColumns({_REMOVED: F.lit(False), _REVISION: F.lit(0)}))
 
     def _current(self, log: DataFrame) -> DataFrame:
         if len(self._log.locations) > 1:

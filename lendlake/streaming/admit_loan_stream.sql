@@ -9,7 +9,8 @@ WITH members AS (
     FROM (SELECT DISTINCT * FROM loan_requests)
     GROUP BY user_id
 ), quotas AS (
-    SELECT *, greatest(3 - (SELECT count(*) FROM book_loans WHERE user_id = members.user_id), 0) AS quota
+    SELECT *,
+           greatest(3 - (SELECT count(*) FROM book_loans WHERE user_id = members.user_id), 0) quota
     FROM members
 )
 SELECT user_id,

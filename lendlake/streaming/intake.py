@@ -30,8 +30,9 @@ def stream_land_requests(
     quarantine = OutputTable(spark, f"{output}/quarantine/landed_requests")
 
     def land(requests: DataFrame, batch: str) -> None:
-        landed.append(requests.filter(date_fault().isNull()), batch)
-        quarantine.append(requests.withColumn("reason", date_fault()).dropna(subset="reason"), batch)
+        judged = requests.withColumn("reason", date_fault())
+        landed.append(judged.filter(F.col("reason").isNull()).drop("reason"), batch)
+        quarantine.append(judged.filter(F.col("reason").isNotNull()), batch)
 
     feed = read_stream(open_database(spark, source), "loan_requests", pacing)
     run_stream(feed.dropDuplicates(["request_id"]), land, f"{output}/checkpoints/landing", pacing)
@@ -91,12 +92,15 @@ def stream_hold_orphan_copies(
         announced = rows_for(rows, "books").select("book_id").dropna().distinct()
         staged_books.append(staged_books.unrecorded(announced, "book_id"), batch)
 
-        copies = _with_book_status(rows_for(rows, "book_instances"), db["books"], staged_books.read())
-        held.append(copies.filter(F.col("status") == "waiting"), batch)
+        arrivals = rows_for(rows, "book_instances")
+        copies = _with_book_status(arrivals, db["books"], staged_books.read())
+        is_waiting = F.col("status") == "waiting"
+        held.append(copies.filter(is_waiting), batch)
+
         # A book is journalled once, so a held copy meets it in exactly one batch.
         freed = matching(held.read(), staged_books.read_batch(batch), "book_id")
-        passing = copies.filter(F.col("status") != "waiting")
-        released.append(passing.unionByName(freed.withColumn("status", F.lit("staged_book"))), batch)
+        freed = freed.withColumn("status", F.lit("staged_book"))
+        released.append(copies.filter(~is_waiting).unionByName(freed), batch)
 
     feed = (
         read_stream(db, "staged_rows", pacing)

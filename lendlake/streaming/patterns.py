@@ -1,6 +1,6 @@
 """Streams that look for patterns among requests close in time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions.dates import MICROS_PER_MINUTE
@@ -34,7 +34,8 @@ def stream_member_visits(
         new = request_spans(requests, gap)
         spans = new.withColumn("is_new", F.lit(True))
         if visits.exists:
-            stored = visits.read_matching(requests.select("user_id").distinct(), ["user_id"])
+            recent = F.col("last_at") >= _earliest_reach(requests, gap_minutes)
+            stored = visits.read_matching(requests, ["user_id"], recent)
             spans = spans.unionByName(stored.withColumn("is_new", F.lit(False)))
         spans = with_visit_start(spans, gap)
         merged = spans.groupBy("user_id", F.col("visit_start").alias("first_at")).agg(
@@ -43,7 +44,8 @@ def stream_member_visits(
             F.bool_or("is_new").alias("changed"),
         )
         absorbed = spans.filter(~F.col("is_new") & (F.col("first_at") != F.col("visit_start")))
-        visits.upsert(merged.filter("changed").drop("changed"), batch, absorbed.select(*new.columns))
+        changed = merged.filter("changed").drop("changed")
+        visits.upsert(changed, batch, removed=absorbed.select(*changed.columns))
 
     feed = _distinct_requests(spark, source, pacing, "user_id")
     run_stream(feed, extend, f"{output}/checkpoints/visits", pacing)
@@ -71,9 +73,9 @@ def stream_contested_copies(
     def alert(requests: DataFrame, batch: str) -> None:
         pairs = rival_requests(requests, requests, gap).filter("comes_first")
         if history.exists:
-            reach = F.min("requested_at") - F.make_dt_interval(mins=F.lit(gap_minutes))
-            recent = history.read().filter(F.col("requested_at") >= requests.select(reach).scalar())
-            earlier = matching(recent, requests.select("instance_id").distinct(), "instance_id")
+            recent = F.col("requested_at") >= _earliest_reach(requests, gap_minutes)
+            copies = requests.select("instance_id").distinct()
+            earlier = matching(history.read().filter(recent), copies, "instance_id")
             pairs = pairs.unionByName(rival_requests(requests, earlier, gap))
         alerts.append(_as_alerts(pairs), batch)
         history.append(requests, batch)
@@ -87,7 +89,14 @@ def _distinct_requests(
     spark: SparkSession, source: Source, pacing: Pacing, *required: str
 ) -> DataFrame:
     feed = read_stream(open_database(spark, source), "loan_requests", pacing)
-    return feed.select("request_id", "requested_at", *required).dropna().dropDuplicates(["request_id"])
+    usable = feed.select("request_id", "requested_at", *required).dropna()
+    return usable.dropDuplicates(["request_id"])
+
+
+def _earliest_reach(requests: DataFrame, gap_minutes: int) -> Column:
+    """Nothing stored from before this time can be close to a request of the batch."""
+    gap = F.make_dt_interval(mins=F.lit(gap_minutes))
+    return requests.select(F.min("requested_at") - gap).scalar()
 
 
 def _as_alerts(pairs: DataFrame) -> DataFrame:

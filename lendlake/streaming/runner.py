@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.sources import files
+from lendlake.sources.conformance import require_first_file
 from lendlake.sources.database import Database
 from lendlake.sources.schemas import declared_schema
 from lendlake.sources.scratch import Scratch
@@ -36,12 +37,13 @@ class Pacing:
 
 def read_stream(db: Database, name: str, pacing: Pacing) -> DataFrame:
     """A table or feed, one file or a growing folder, as a stream with its declared schema."""
-    reader = db.spark.readStream.schema(declared_schema(name))
+    path, schema = db.export_path(name), declared_schema(name)
+    require_first_file(db.spark, path, schema)
+    reader = db.spark.readStream.schema(schema)
     if pacing.max_files:
         reader = reader.option("maxFilesPerTrigger", pacing.max_files)
     else:
         reader = reader.option("maxBytesPerTrigger", pacing.max_bytes)
-    path = db.export_path(name)
     if not files.is_folder(db.spark, path):
         # The file source refuses a single file, but takes a pattern that matches only that file.
         path = re.sub(r".$", r"[\g<0>]", path)

@@ -9,6 +9,9 @@ WITH gaps AS (
                OVER (PARTITION BY user_id ORDER BY requested_at) AS visit
     FROM gaps
 )
-SELECT user_id, min(requested_at) AS first_at, max(requested_at) AS last_at, count(*) AS request_count
+SELECT user_id,
+       min(requested_at) AS first_at,
+       max(requested_at) AS last_at,
+       count(*) AS request_count
 FROM numbered
 GROUP BY user_id, visit

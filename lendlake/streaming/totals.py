@@ -19,7 +19,7 @@ from lendlake.streaming.runner import Pacing, read_stream, run_stream
 def stream_hourly_library_requests(
     spark: SparkSession, source: Source, output: str | None = None, *, pacing: Pacing = Pacing()
 ) -> DataFrame:
-    """Keep the requests and distinct members per library and hour in ``<output>/hourly_requests``."""
+    """Keep requests and distinct members per library and hour in ``<output>/hourly_requests``."""
     output = output or new_folder(spark, "hourly")
     db = open_database(spark, source)
     summary = ActivitySummary(spark, f"{output}/hourly_requests", "hour_start")
@@ -44,29 +44,29 @@ def stream_high_demand_titles(
 ) -> DataFrame:
     """Keep the titles with ``min_loans`` new loans in a window in ``<output>/titles_in_demand``.
 
-    A window starts every Monday and lasts ``weeks`` weeks. Loans are totalled per week, and only
-    the windows that a batch touches are summed again.
+    A window starts every Monday and lasts ``weeks`` weeks. Loans are totalled per week, and a
+    batch sums again only the recent windows of its own titles.
     """
     output = output or new_folder(spark, "demand")
     db = open_database(spark, source)
     weekly = KeyedTable(spark, f"{output}/weekly_title_loans", ["week", "title"])
     in_demand = KeyedTable(spark, f"{output}/titles_in_demand", ["window_start", "title"])
-    span = 7 * (weeks - 1)
+    week = F.trunc("loan_date", "week")
     windows_of_week = F.explode(F.array(*(F.date_sub("week", 7 * back) for back in range(weeks))))
 
     def count(loans: DataFrame, batch: str) -> None:
+        first_window = loans.select(F.date_sub(F.min(week), 7 * (weeks - 1))).scalar()
+        recent = F.col("week") >= first_window
         new = (
             with_book(loans, narrowed_to(db, loans))
-            .groupBy(F.trunc("loan_date", "week").alias("week"), "title")
+            .groupBy(week.alias("week"), "title")
             .agg(F.count("*").alias("loan_count"))
         )
-        weekly.accumulate(new, batch)
-        titles = weekly.read_batch(batch).groupBy("title").agg(F.min("week").alias("first_changed"))
+        weekly.accumulate(new, batch, recent)
         windows = (
-            weekly.read_matching(titles, ["title"])
-            .join(titles, "title")
+            weekly.read_matching(weekly.read_batch(batch), ["title"], recent)
             .withColumn("window_start", windows_of_week)
-            .filter(F.col("window_start") >= F.date_sub("first_changed", span))
+            .filter(F.col("window_start") >= first_window)
             .groupBy("window_start", "title")
             .agg(F.sum("loan_count").alias("loan_count"))
         )

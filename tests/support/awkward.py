@@ -11,12 +11,16 @@ from decimal import Decimal
 from lendlake.policy import REPORT_DATE
 from lendlake.sources.schemas import STAGING_TARGETS, TABLES
 
-_FIRST_NAMES = ["Ana", "ana", "A na", "Željko", "Željko", " 𝔄da", "", "  ", "Ana Marija"]
-_SURNAMES = ["Babić", "Babic", "Babi", "Bab", "Xabi", "abić", "Car", "Čar", "C𝔄r", "Cra", "X", "Y", " "]
+_FIRST_NAMES = ["Ana", "ana", "A na", "Željko", "Z\u030celjko", " 𝔄da", "", "  ", "Ana Marija"]
+_SURNAMES = [*"Babić Babic Babi Bab Xabi abić Car Čar C𝔄r Cra X Y".split(), " "]
 _TITLES = ["Žuti put", "Žuti  put\n", "ŽUTI\tPUT", "Zuti put", "", " ", "O'Neil \"x\"", "𝔄" * 255]
 _ROLES = ["Main author", "MAIN AUTHOR", "co-author", "Main author ", "Editor", "", None, "x" * 21]
-_GOOD_DATES = ["2020-02-29", " 1999-12-31  ", "0001-01-01", "1582-10-10", "9999-12-31", "2019-01-01"]
-_BAD_DATES = ["2021-02-29", "0000-01-01", "2020-1-1", "2020-01-01\n", "٢٠٢٠-٠١-٠١", "+2020-01-01", ""]
+_GOOD_DATES = [
+    "2020-02-29", " 1999-12-31  ", "0001-01-01", "1582-10-10", "9999-12-31", "2019-01-01"
+]
+_BAD_DATES = [
+    "2021-02-29", "0000-01-01", "2020-1-1", "2020-01-01\n", "٢٠٢٠-٠١-٠١", "+2020-01-01", ""
+]
 _GOOD_TIMES = ["00:00:00", " 23:59:59 ", "08:30:00"]
 _BAD_TIMES = ["24:00:00", "8:30:00", "08:60:00", "08:30", "08:30:00.5", "\t08:30:00", ""]
 # Includes the wall-clock hours that daylight saving skips and repeats in Central Europe.
@@ -42,10 +46,12 @@ class _Generator(random.Random):
         self.keys |= {"genders": [0, 1, 2, 9, 7], "book_types": [1, 2, 3, 4, 5, 6, 7]}
 
     def tables(self) -> dict[str, list]:
+        salary = Decimal("1234.57")
+        user_names = [*_FIRST_NAMES, " Ivo  de  la Car ", "a\tb", "Eva Horvat"]
         values = {
-            "countries": lambda: (self._text(["Alba", "Alba", "alba", "Borea"]), 5, Decimal("1234.57")),
+            "countries": lambda: (self._text(["Alba", "Alba", "alba", "Borea"]), 5, salary),
             "libraries": lambda: (self._text(["North", "North", "South", "west"]), *self._hours()),
-            "users": lambda: (self._text([*_FIRST_NAMES, " Ivo  de  la Car ", "a\tb", "Eva Horvat"]),),
+            "users": lambda: (self._text(user_names),),
             "authors": self._author,
             "books": lambda: (self._title(), self._published(), self._key_of("book_types")),
             "authorship": self._credit,
@@ -75,7 +81,8 @@ class _Generator(random.Random):
     def _key_of(self, table: str, mostly_first: int | None = None) -> int | None:
         """A foreign key: often the same one, sometimes null or unknown."""
         keys = self.keys[table]
-        options = [keys[0], self.choice(keys[:mostly_first]), self.choice(keys), None, self._new_key()]
+        known = [keys[0], self.choice(keys[:mostly_first]), self.choice(keys)]
+        options = [*known, None, self._new_key()]
         return self.choices(options, [25, 57, 8, 5, 5])[0]
 
     def _new_key(self) -> int:
@@ -83,7 +90,8 @@ class _Generator(random.Random):
 
     def _text(self, options: list[str], limit: int = 255) -> str:
         text = self.choice(options)
-        return self.choices([text, text.ljust(limit + 5), text.ljust(limit + 1, "ž")], [92, 4, 4])[0]
+        padded, overlong = text.ljust(limit + 5), text.ljust(limit + 1, "ž")
+        return self.choices([text, padded, overlong], [92, 4, 4])[0]
 
     def _title(self) -> str:
         return unicodedata.normalize(self.choice(["NFC", "NFD"]), self._text(_TITLES))
@@ -98,7 +106,8 @@ class _Generator(random.Random):
     def _author(self) -> tuple:
         born = self.choices([date(1970, 1, 1), date(1979, 12, 31), date(2019, 1, 1)], [6, 3, 1])[0]
         gender = self.choice([None, 0, 0, self._key_of("genders")])
-        return self.choice(_FIRST_NAMES), self._text(_SURNAMES), born, self._key_of("countries"), gender
+        name = self.choice(_FIRST_NAMES), self._text(_SURNAMES)
+        return *name, born, self._key_of("countries"), gender
 
     def _credit(self) -> tuple:
         if self.random() < 0.15:
@@ -108,9 +117,11 @@ class _Generator(random.Random):
         return self._key_of("authors", 16), self._key_of("books", 24), self.choice(_ROLES)
 
     def _period(self) -> tuple[date, date]:
-        anchors = [REPORT_DATE, date(2023, 1, 1), date(2023, 6, 1), date(2021, 10, 1), date(1582, 10, 9)]
-        start = self.choices(anchors, [60, 15, 15, 9, 1])[0] + timedelta(days=self.randint(-25, 25))
-        due = start + timedelta(days=self.choices([-3, -1, 0, 1, 4, 20, 400], [2, 4, 25, 25, 25, 17, 2])[0])
+        edges = [date(2023, 1, 1), date(2023, 6, 1), date(2021, 10, 1), date(1582, 10, 9)]
+        anchor = self.choices([REPORT_DATE, *edges], [60, 15, 15, 9, 1])[0]
+        start = anchor + timedelta(days=self.randint(-25, 25))
+        length = self.choices([-3, -1, 0, 1, 4, 20, 400], [2, 4, 25, 25, 25, 17, 2])[0]
+        due = start + timedelta(days=length)
         return start, self.choices([due, date.max], [99, 1])[0]
 
     def _moment(self) -> datetime:

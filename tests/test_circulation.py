@@ -16,7 +16,8 @@ SHELF_BALANCES = """
     WITH copies AS (
         SELECT * FROM book_instances JOIN libraries USING (library_id) WHERE book_id IS NOT NULL
     ), wanted AS (
-        SELECT DISTINCT * FROM loan_requests JOIN copies USING (instance_id) WHERE due_date >= loan_date
+        SELECT DISTINCT * FROM loan_requests JOIN copies USING (instance_id)
+        WHERE due_date >= loan_date
     ), demand AS (
         SELECT book_id, library_id, count(*) AS at_once
         FROM wanted one JOIN wanted other USING (book_id, library_id)
@@ -37,9 +38,11 @@ SHELF_BALANCES = """
 
 def test_rebuilding_a_month_replaces_only_its_folder(spark, export, output):
     days = [date(2023, month, 9) for month in (1, 2, 3)]
-    loan_fact_table(spark, export(book_loans=[(day.month, None, 1, day, day) for day in days]), output)
+    original = export(book_loans=[(day.month, None, 1, day, day) for day in days])
+    loan_fact_table(spark, original, output)
     before = OutputTable(spark, f"{output}/loan_facts").locations
-    assert [folder.rsplit("=", 1)[1] for folder in before] == ["2023-01-01", "2023-02-01", "2023-03-01"]
+    names = [folder.rsplit("/", 1)[1] for folder in before]
+    assert names == [f"loan_month=2023-0{month}-01" for month in (1, 2, 3)]
 
     corrected = export(book_loans=[(day.month, None, 2, day, day) for day in days])
     facts = loan_fact_table(spark, corrected, output, months=[days[1]])
@@ -93,10 +96,10 @@ def test_transfers_move_as_many_idle_copies_as_help_and_cause_no_shortage(spark,
 
 
 def test_the_largest_shortage_gets_the_only_spare_copy(spark, export):
-    day, moment = date(2024, 1, 8), datetime(2024, 1, 8, 9)
+    day, moment, wanted = date(2024, 1, 8), datetime(2024, 1, 8, 9), [1, 1, 2, 2, 2]
     source = export(
         libraries=[(key, "Branch", 0, 1) for key in (1, 2, 3)],
         book_instances=[(key, 7, key, "c") for key in (1, 2, 3)],
-        loan_requests=[(key, moment, copy, 1, day, day) for key, copy in enumerate([1, 1, 2, 2, 2])],
+        loan_requests=[(key, moment, copy, 1, day, day) for key, copy in enumerate(wanted)],
     )
     assert_same_rows(plan_copy_transfers(spark, source), [(3, 7, 3, 2, 2)])

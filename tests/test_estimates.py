@@ -1,6 +1,7 @@
 """Estimates stay within their stated error of the exact answer."""
 
 from bisect import bisect_left, bisect_right
+from itertools import combinations, product
 
 import pytest
 
@@ -9,8 +10,9 @@ from lendlake.plans.estimates.books import approx_frequent_books
 from lendlake.plans.estimates.debts import approx_debt_quantiles
 from tests.support.compare import query, rows_of
 
-BOOK_LOANS = "book_loans JOIN book_instances USING (instance_id) JOIN books USING (book_id)"
-LIBRARY_LOANS = "book_loans JOIN book_instances USING (instance_id) JOIN libraries USING (library_id)"
+COPY_LOANS = "book_loans JOIN book_instances USING (instance_id)"
+BOOK_LOANS = f"{COPY_LOANS} JOIN books USING (book_id)"
+LIBRARY_LOANS = f"{COPY_LOANS} JOIN libraries USING (library_id)"
 
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
@@ -22,16 +24,18 @@ def by_key(result) -> dict:
     return {row[:-1]: row[-1] for row in rows_of(result)}
 
 
-def assert_errors_small(errors_and_sizes: list[tuple[int, int]], usual: float, worst: float) -> None:
-    unusual = sum(abs(error) > max(usual * size, 2) for error, size in errors_and_sizes)
-    assert unusual <= 0.01 * len(errors_and_sizes)
-    assert all(abs(error) <= max(worst * size, 5) for error, size in errors_and_sizes)
+def assert_errors_small(errors: list[tuple[int, int]], usual: float, worst: float) -> None:
+    """Each error comes with the size against which it is measured."""
+    unusual = sum(abs(error) > max(usual * size, 2) for error, size in errors)
+    assert unusual <= 0.01 * len(errors)
+    assert all(abs(error) <= max(worst * size, 5) for error, size in errors)
 
 
 def assert_counts_close(estimates: dict, exact: dict) -> None:
     assert estimates.keys() == exact.keys()
     assert all((estimates[key] == 0) == (count == 0) for key, count in exact.items())
-    assert_errors_small([(estimates[key] - count, count) for key, count in exact.items()], 0.05, 0.1)
+    errors = [(estimates[key] - count, count) for key, count in exact.items()]
+    assert_errors_small(errors, 0.05, 0.1)
 
 
 def test_readers_per_title(spark, source):
@@ -43,7 +47,8 @@ def test_readers_per_title(spark, source):
 def test_reader_rollup(spark, source):
     exact = f"""
         SELECT CASE grouping(library_id, y, m)
-                   WHEN 0 THEN 'library_month' WHEN 1 THEN 'library_year' WHEN 5 THEN 'year' ELSE 'all'
+                   WHEN 0 THEN 'library_month' WHEN 1 THEN 'library_year' WHEN 5 THEN 'year'
+                   ELSE 'all'
                END,
                library_id, y, m, count(DISTINCT user_id)
         FROM (SELECT *, year(loan_date) AS y, month(loan_date) AS m FROM {LIBRARY_LOANS})
@@ -55,10 +60,12 @@ def test_reader_rollup(spark, source):
 
 
 def test_reader_overlap(spark, source):
-    lists = f"SELECT library_id, list(user_id) FROM {LIBRARY_LOANS} WHERE user_id NOT NULL GROUP BY ALL"
+    lists = f"""
+        SELECT library_id, list(user_id) FROM {LIBRARY_LOANS} WHERE user_id IS NOT NULL GROUP BY ALL
+    """
     members = {library: set(users) for library, users in rows_of(query(source, lists))}
     pairs = rows_of(readers.approx_library_reader_overlap(spark, source))
-    assert sorted(pair[:2] for pair in pairs) == sorted((a, b) for a in members for b in members if a < b)
+    assert sorted(pair[:2] for pair in pairs) == list(combinations(sorted(members), 2))
     errors = []
     for one, other, either, shared in pairs:
         assert 0 <= shared <= either
@@ -77,7 +84,7 @@ def test_debt_quantiles(spark, source):
     """
     debts = dict(rows_of(query(source, exact)))
     quantiles = rows_of(approx_debt_quantiles(spark, source))
-    assert sorted(row[:2] for row in quantiles) == sorted((key, p) for key in debts for p in (50, 90, 99))
+    assert sorted(row[:2] for row in quantiles) == sorted(product(debts, (50, 90, 99)))
     for library, pct, debtors, debt in quantiles:
         assert debtors == len(debts[library])
         assert debt in debts[library]
@@ -89,7 +96,7 @@ def test_debt_quantiles(spark, source):
 def test_frequent_books(spark, source, min_share):
     exact = f"""
         SELECT y, book_id, (sum(loans) OVER (PARTITION BY y))::BIGINT, loans
-        FROM (SELECT year(loan_date) AS y, book_id, count(*) AS loans FROM {BOOK_LOANS} GROUP BY ALL)
+        FROM (SELECT year(loan_date) y, book_id, count(*) loans FROM {BOOK_LOANS} GROUP BY ALL)
     """
     counts = by_key(query(source, exact))
     estimates = by_key(approx_frequent_books(spark, source, min_share=min_share))

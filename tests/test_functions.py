@@ -31,7 +31,8 @@ def test_tariff_at_the_edges_of_summer_and_of_the_weekend(spark):
 
 def test_only_full_real_dates_parse(spark):
     valid = {" 2024-02-29 ": date(2024, 2, 29), "0001-01-01": date.min, "9999-12-31": date.max}
-    invalid = ["2023-02-29", "0000-01-01", "2024", "2024-1-5", "2024-01-05T10", "2024-01-05\n", "", None]
+    impossible = ["2023-02-29", "0000-01-01"]
+    invalid = [*impossible, "2024", "2024-1-5", "2024-01-05T10", "2024-01-05\n", "", None]
     check(spark, literals.parse_date, "string", valid | dict.fromkeys(invalid))
 
 
@@ -42,23 +43,28 @@ def test_only_full_times_of_day_parse(spark):
 
 
 def test_length_counts_code_points_without_trailing_spaces(spark):
-    check(spark, text.text_length, "string", {"𝔄ž": 2, " a  ": 2, "a\t": 2, "ž": 2, "  ": 0})
+    check(spark, text.text_length, "string", {"𝔄ž": 2, " a  ": 2, "a\t": 2, "z\u030c": 2, "  ": 0})
 
 
 def test_titles_fold_case_form_and_white_space_but_not_accents(spark):
-    expected = {" ŽUTI\t\r\n put ": "žuti put", "Zuti put": "zuti put", None: None}
+    expected = {" Z\u030cUTI\t\r\n put ": "žuti put", "Zuti put": "zuti put", None: None}
     check(spark, text.fold_title, "string", expected)
 
 
 def test_words_ignore_punctuation(spark):
-    check(spark, text.words, "string", {"Ana's Žaba, 2": ["ana", "s", "žaba", "2"], "?!": []})
+    expected = {"Ana's Z\u030caba, 2": ["ana", "s", "žaba", "2"], "?!": []}
+    check(spark, text.words, "string", expected)
 
 
 def test_names_split_at_the_first_space(spark):
     def parts(name):
         return F.array(names.first_word(name), names.after_first_word(name), names.initial(name))
 
-    expected = {"  𝔄na   de  la Cruz ": ["𝔄na", "de  la Cruz", "𝔄"], "a\tb": ["a\tb", "", "a"], " ": [""] * 3}
+    expected = {
+        "  𝔄na   de  la Cruz ": ["𝔄na", "de  la Cruz", "𝔄"],
+        "a\tb": ["a\tb", "", "a"],
+        " ": ["", "", ""],
+    }
     check(spark, parts, "string", expected)
 
 

@@ -47,7 +47,8 @@ def test_all_rules_hold_when_a_few_members_fight_over_a_few_copies(spark, export
         book_loans=[(key, *loan()) for key in range(10)],
         loan_requests=[(key, NOON, *loan()) for key in range(600)],
     )
-    assert_same_rows(admit_loans(spark, source, limit=limit), models.admit_one_by_one(source, limit))
+    lifetime = admit_loans(spark, source, limit=limit)
+    assert_same_rows(lifetime, models.admit_one_by_one(source, limit))
     concurrent = admit_loans_three_at_a_time(spark, source, limit=limit)
     assert_same_rows(concurrent, models.admit_while_few_are_out(source, limit))
     assert_same_rows(admit_loans_free_copy(spark, source), models.admit_if_copy_is_free(source))
@@ -73,7 +74,8 @@ def test_batches_and_stops_do_not_change_decisions_or_tables(spark, awkward, out
 
 
 def test_strict_admission_writes_nothing_if_one_request_is_refused(spark, export, output):
-    source = export(users=[(1, "Ana")], loan_requests=[(key, NOON, None, 1, DAY, DAY) for key in range(4)])
+    requests = [(key, NOON, None, 1, DAY, DAY) for key in range(4)]
+    source = export(users=[(1, "Ana")], loan_requests=requests)
     with pytest.raises(RefusedRowsError, match="1 over_limit"):
         admit_loans(spark, source, output, strict=True)
     assert not Path(output).exists()

@@ -11,9 +11,11 @@ from lendlake import Database, OutputTable
 from lendlake.errors import RefusedRowsError, SchemaError
 from lendlake.plans.audits.rules import check_foreign_key, check_max_length
 from lendlake.plans.loading import migrations
-from lendlake.plans.loading.corrections import merge_duplicate_books, upsert_books
+from lendlake.plans.loading.corrections import upsert_books
+from lendlake.plans.loading.duplicates import merge_duplicate_authors, merge_duplicate_books
 from lendlake.plans.loading.initial import create_and_load_database, load_then_report
 from lendlake.plans.loading.inserts import append_rows, assign_keys
+from lendlake.plans.network.authors import duplicate_author_clusters
 from lendlake.plans.reports.batch import numbered_reports
 from lendlake.policy import REPORT_DATE
 from lendlake.sources.schemas import TABLES, ColumnSpec
@@ -24,7 +26,7 @@ from tests.support.stops import run_with_stops
 
 
 def staged(row_id: int, table_name: str, **values) -> dict:
-    return {"row_id": row_id, "entered_at": datetime(2024, 1, 1), "table_name": table_name, **values}
+    return dict(row_id=row_id, entered_at=datetime(2024, 1, 1), table_name=table_name, **values)
 
 
 def test_a_stopped_load_resumes_and_reports_on_the_loaded_rows_only(spark, awkward, export, output):
@@ -50,10 +52,16 @@ def test_a_load_refuses_missing_and_repeated_keys_and_their_children(spark, expo
         users=[(1, "Ana"), (2, "Ivo"), (2, "Eva"), (None, "Jan"), (3, None)],
         book_loans=[(1, None, 1, day, day), (2, None, 2, day, day), (3, None, 1, day, None)],
     )
-    summary = create_and_load_database(spark, source, output).select("table_name", "status", "row_count")
-    expected = [("users", "loaded", 1), ("users", "duplicate_key", 2), ("users", "missing_value", 2)]
-    expected += [("book_loans", status, 1) for status in ("loaded", "unknown_reference", "missing_value")]
-    assert_same_rows(summary, expected)
+    expected = [
+        ("users", "loaded", 1),
+        ("users", "duplicate_key", 2),
+        ("users", "missing_value", 2),
+        ("book_loans", "loaded", 1),
+        ("book_loans", "unknown_reference", 1),
+        ("book_loans", "missing_value", 1),
+    ]
+    summary = create_and_load_database(spark, source, output)
+    assert_same_rows(summary.select("table_name", "status", "row_count"), expected)
     assert Database(spark, output)["authors"].columns == TABLES["authors"].schema.names
 
 
@@ -110,16 +118,30 @@ def test_merged_books_hand_over_their_copies_and_credits(spark, awkward, output)
     merged = Database(spark, output)
     for name in ("book_instances", "authorship"):
         rows = read_rows(awkward, name)
-        moved = [(row | {"book_id": kept.get(row["book_id"], row["book_id"])}).values() for row in rows]
-        assert_same_rows(merged[name], moved)
+        for row in rows:
+            row["book_id"] = kept.get(row["book_id"], row["book_id"])
+        assert_same_rows(merged[name], [row.values() for row in rows])
     books = [row.values() for row in read_rows(awkward, "books") if row["book_id"] not in kept]
     assert_same_rows(merged["books"], books)
     assert merge_duplicate_books(spark, merged).isEmpty()
 
 
+def test_merged_authors_hand_over_their_credits(spark, awkward, output):
+    clusters = rows_of(defined_result(duplicate_author_clusters, awkward))
+    kept = {author: cluster for author, cluster, _ in clusters if author != cluster}
+    credited = [credit["author_id"] for credit in read_rows(awkward, "authorship")]
+    expected = [(author, cluster, credited.count(author)) for author, cluster in kept.items()]
+    assert_same_rows(merge_duplicate_authors(spark, awkward, output), expected)
+    merged = Database(spark, output)
+    moved = [(kept.get(author, author),) for author in credited]
+    assert_same_rows(merged["authorship"].select("author_id"), moved)
+    assert merged["authors"].count() == len(read_rows(awkward, "authors")) - len(kept)
+
+
 def test_a_dropped_column_is_gone_from_the_files_but_not_from_the_input(spark, awkward, output):
     migrations.drop_column(spark, awkward, output)
-    assert "author_name" not in spark.read.parquet(*OutputTable(spark, f"{output}/authors").locations).columns
+    written = spark.read.parquet(*OutputTable(spark, f"{output}/authors").locations)
+    assert "author_name" not in written.columns
     assert "author_name" in read_rows(awkward, "authors")[0]
 
 
@@ -145,7 +167,10 @@ def test_an_applied_limit_is_enforced_later_and_a_refused_one_is_not_written(spa
         users=[(1, "Ana Marija")],
         staged_rows=[staged(1, "books", title="Molecules")],
     )
-    changes = [migrations.Resize("books", "title", 255, 6), migrations.Resize("users", "user_name", 255, 6)]
+    changes = [
+        migrations.Resize("books", "title", 255, 6),
+        migrations.Resize("users", "user_name", 255, 6),
+    ]
     verdicts = migrations.resize_text_column(spark, source, output, changes=changes)
     assert_same_rows(verdicts.select("table_name", "applied"), [("books", True), ("users", False)])
     assert not OutputTable(spark, f"{output}/users").exists

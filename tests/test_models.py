@@ -95,7 +95,8 @@ def test_only_genres_seen_in_training_are_predicted(spark, export):
     genres, held_out = [(4, "Biography"), (2, "Art Book")], (5, "Colours", DAY, 2)
     untrained = predict_book_genre(spark, export(book_types=genres, books=[held_out]))
     assert rows_of(untrained) == [(5, "test", None, None)]
-    trained = predict_book_genre(spark, export(book_types=genres, books=[held_out, (1, "", DAY, 4)]))
+    untitled = (1, "", DAY, 4)
+    trained = predict_book_genre(spark, export(book_types=genres, books=[held_out, untitled]))
     assert sorted(rows_of(trained)) == [(1, "train", 4, 1.0), (5, "test", 4, 1.0)]
 
 
@@ -116,7 +117,8 @@ def test_the_forecast_beats_last_years_mean_without_seeing_the_period(spark, sam
     assert (days.actual_loans == days.truth).all()
     assert (days.forecast_loans >= 0).all()
     assert np.allclose(days.forecast_loans, days.blind_forecast)
-    error, baseline_error = (((days[name] - days.truth) ** 2).sum() for name in ("forecast_loans", "baseline"))
+    error = ((days.forecast_loans - days.truth) ** 2).sum()
+    baseline_error = ((days.baseline - days.truth) ** 2).sum()
     assert error <= 0.95 * baseline_error
 
 
@@ -196,7 +198,13 @@ def test_a_history_with_one_outcome_or_none_still_gives_probabilities(spark, exp
 
 @pytest.mark.parametrize(
     "job",
-    [recommend_books, predict_book_genre, forecast_library_loans, segment_members, predict_member_return],
+    [
+        recommend_books,
+        predict_book_genre,
+        forecast_library_loans,
+        segment_members,
+        predict_member_return,
+    ],
 )
 def test_no_rows_give_no_predictions(spark, empty, job):
     assert job(spark, empty).collect() == []

@@ -43,7 +43,8 @@ def test_influence_is_the_fixed_point_of_page_rank(spark, sample):
 def test_communities_are_found_despite_a_set_text_and_a_school_account(spark, export):
     dice, day = random.Random(6), date(2023, 1, 1)
     circles, set_text, school = 6, 999, 9999
-    readings = [(set_text, member) for member in range(360)] + [(book, school) for book in range(72)]
+    readings = [(set_text, member) for member in range(360)]
+    readings += [(book, school) for book in range(72)]
     for member in range(360):
         own = range(member % circles, 72, circles)
         readings += [(book, member) for book in (*dice.sample(own, 6), dice.randrange(72))]
@@ -58,7 +59,8 @@ def test_communities_are_found_despite_a_set_text_and_a_school_account(spark, ex
     assert Counter(node.kind for node in nodes) == {"member": 361, "book": 73}
     placements = Counter((node.node_id % circles, node.community_id) for node in nodes)
     main = dict(placements.most_common(circles))
-    assert len({circle for circle, _ in main}) == len({community for _, community in main}) == circles
+    assert len({circle for circle, _ in main}) == circles
+    assert len({community for _, community in main}) == circles
     assert sum(main.values()) >= 0.95 * len(nodes)
     sizes = Counter((node.community_id, node.kind) for node in nodes)
     assert all(node.community_books == sizes[node.community_id, "book"] for node in nodes)

@@ -8,8 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lendlake.operators import cooccurrence, graph, ranking, similarity
-from tests.support.compare import assert_same_rows
+from lendlake import Database
+from lendlake.operators import cooccurrence, graph, intervals, ranking, similarity
+from lendlake.plans.audits.plausibility import double_lent_copies
+from tests.support.compare import assert_same_rows, defined_result
 
 
 def as_links(spark, links):
@@ -18,7 +20,8 @@ def as_links(spark, links):
 
 def random_links(seed: int, items: int, sizes: list[int]) -> set[tuple[int, int]]:
     dice = random.Random(seed)
-    return {(item, group) for group, size in enumerate(sizes) for item in dice.sample(range(items), size)}
+    members = [dice.sample(range(items), size) for size in sizes]
+    return {(item, group) for group, chosen in enumerate(members) for item in chosen}
 
 
 def shared_groups(links) -> Counter:
@@ -47,10 +50,16 @@ def test_numbering_matches_sorting_for_ids_of_any_size(spark):
 
 def test_a_long_range_expands_without_gaps(spark):
     numbers = ranking.expand_range(spark.range(1), F.lit(5), F.lit(200_000))
-    summary = numbers.agg(F.min("number"), F.max("number"), F.count("*"), F.count_distinct("number"))
+    summary = numbers.selectExpr("min(number)", "max(number)", "count(*)", "count(DISTINCT number)")
     assert tuple(summary.first()) == (5, 200_000, 199_996, 199_996)
 
 
+def test_cutting_crowded_copies_into_parts_changes_no_overlap(spark, awkward):
+    loans = Database(spark, awkward)["book_loans"]
+    found = intervals.earlier_overlaps(loans, "instance_id", crowded_above=8)
+    assert_same_rows(found, defined_result(double_lent_copies, awkward))
+
+
 def test_tiles_cover_each_pair_of_a_large_group_once(spark):
     group = spark.range(1200).selectExpr("id AS item", "0 AS group", "1200 AS group_size")
     counts = cooccurrence.tiled_pairs(group).agg(F.count("*"), F.count_distinct("a.item", "b.item"))
@@ -76,7 +85,8 @@ def test_top_partners_are_exact_with_hubs(spark, min_shared, hub_size):
 def test_partner_counts_are_exact_with_hubs(spark, hub_size):
     links = random_links(3, 400, [90, 60, 40] + [11] * 70 + [2, 3, 1] * 40)
     expected = Counter(item for item, _ in shared_groups(links))
-    assert_same_rows(cooccurrence.partner_counts(as_links(spark, links), hub_size), expected.items())
+    found = cooccurrence.partner_counts(as_links(spark, links), hub_size)
+    assert_same_rows(found, expected.items())
 
 
 @pytest.mark.parametrize(("threshold", "min_size"), [(0.5, 5), (0.3, 1)])
@@ -89,7 +99,8 @@ def test_similar_sets_are_all_found(spark, threshold, min_size):
     ]
     expected = [row for row in scored if row[2] >= threshold]
     assert expected
-    assert_same_rows(similarity.similar_sets(as_links(spark, HUBBY_LINKS), threshold, min_size), expected)
+    found = similarity.similar_sets(as_links(spark, HUBBY_LINKS), threshold, min_size)
+    assert_same_rows(found, expected)
 
 
 def test_words_share_a_pattern_exactly_if_within_one_edit(spark):
@@ -107,7 +118,8 @@ def test_words_share_a_pattern_exactly_if_within_one_edit(spark):
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = random.Random(4).sample(range(500), 500)
-    edges = [*zip(chain, chain[1:]), *((2000, leaf) for leaf in range(1000, 1300)), (-1, -2), (7, 7)]
+    star = [(2000, leaf) for leaf in range(1000, 1300)]
+    edges = [*zip(chain, chain[1:]), *star, (-1, -2), (7, 7)]
     expected = [(item, 0, 500) for item in chain] + [(-1, -2, 2), (-2, -2, 2)]
     expected += [(item, 1000, 301) for item in (2000, *range(1000, 1300))]
     found = graph.connected_components(spark.createDataFrame(edges, "a long, b long"))
@@ -129,6 +141,7 @@ def test_page_rank_is_within_its_tolerance_of_the_solution(spark):
     weights = shared_groups(links)
     items = sorted({item for item, _ in weights})
     matrix = np.array([[weights[a, b] for b in items] for a in items], dtype=float)
-    solution = np.linalg.solve(np.eye(len(items)) - 0.85 * matrix / matrix.sum(0), np.ones(len(items)))
+    flows = matrix / matrix.sum(0)
+    solution = np.linalg.solve(np.eye(len(items)) - 0.85 * flows, np.ones(len(items)))
     ranks = dict(graph.page_rank(as_links(spark, links), 0.85, 1e-4).collect())
     assert ranks == pytest.approx(dict(zip(items, solution)), rel=1e-4)

@@ -77,7 +77,8 @@ def test_books_that_tie_are_all_first_and_the_higher_id_is_second(spark, export)
         books=[(5, "Lower", LONG_AGO, None), (6, "Higher", LONG_AGO, None)],
         authorship=[(1, 1, 6, None), (2, 1, 5, None)],
     )
-    assert {row.title for row in catalogue.first_books(spark, source).collect()} == {"Lower", "Higher"}
+    titles = catalogue.first_books(spark, source).select("title")
+    assert_same_rows(titles, [("Lower",), ("Higher",)])
     assert_same_rows(catalogue.nth_book(spark, source), [(1, "Alba", "Higher")])
     assert_same_rows(catalogue.nth_book(spark, source, n=3), [])
 

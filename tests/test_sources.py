@@ -79,9 +79,9 @@ def test_a_named_batch_is_written_once(spark, output):
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, output):
     OutputTable(spark, output).replace(spark.range(2))
-    failing = spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("x")))
+    failing = spark.range(100).selectExpr("if(id < 99, id, raise_error('lost')) AS id")
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
-        OutputTable(spark, output).replace(failing.toDF("id"))
+        OutputTable(spark, output).replace(failing)
     assert ids(OutputTable(spark, output)) == [0, 1]
 
 
