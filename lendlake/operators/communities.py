@@ -59,12 +59,13 @@ def _seed(readings: DataFrame, total: int) -> DataFrame:
 def _move(readings: DataFrame, side: str, settled: DataFrame, other: str, total: int) -> DataFrame:
     """Give each node of one side its best community, given those of the other side."""
     volumes = settled.groupBy("community").agg(F.sum("links").alias("volume"))
-    contacts = (
-        skew_join(readings, settled.select(other, "community"), other)
-        .groupBy(side, "community", F.col(f"{side}_links").alias("links"))
+    placed = skew_join(settled.select(other, "community"), volumes, "community")
+    surplus = F.col("inside") - F.col("links") * (F.col("volume") / max(total, 1))
+    scored = (
+        skew_join(readings, placed, other)
+        .groupBy(side, F.col(f"{side}_links").alias("links"), "community", "volume")
         .agg(F.count("*").alias("inside"))
+        .withColumn("surplus", surplus)
     )
-    surplus = F.col("inside") - F.col("links") * (F.col("volume") / max(total, 1))
-    scored = skew_join(contacts, volumes, "community").withColumn("surplus", surplus)
     best = top_per_group(scored, [side], [F.desc("surplus"), "community"], 1)
     return best.select(side, "community", "links", "inside", "surplus")

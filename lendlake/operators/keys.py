@@ -1,27 +1,30 @@
-"""Dense surrogate keys for new rows."""
+"""Dense surrogate keys for new rows.
 
-from collections.abc import Sequence
+Keys follow the unique bigint column ``arrival``. They start just above the highest key in use, or
+at 1 if there is none, and have no gaps.
+"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.operators.joins import skew_join
 from lendlake.operators.ranking import number_rows
 
 
-def issue_keys(
-    rows: DataFrame, used: DataFrame, key: str, arrival: str, group: Sequence[str] = ()
-) -> DataFrame:
-    """Set ``key`` to consecutive values that start just above the highest one in ``used``.
+def issue_keys(rows: DataFrame, used: DataFrame, key: str, arrival: str) -> DataFrame:
+    """Set ``key`` on rows for one table, continuing from that column of ``used``."""
+    return _continue_from(used.select(F.max(key)).scalar(), rows, key, arrival, [])
+
+
+def issue_keys_per_table(rows: DataFrame, used: DataFrame, key: str, arrival: str) -> DataFrame:
+    """Set ``key`` on rows for several tables, each ``table_name`` with a numbering of its own."""
+    highest = used.groupBy("table_name").agg(F.max(key).alias(key))
+    by_table = highest.select(F.map_from_entries(F.collect_list(F.struct("table_name", key))))
+    own_highest = F.try_element_at(by_table.scalar(), F.col("table_name"))
+    return _continue_from(own_highest, rows, key, arrival, ["table_name"])
 
-    Keys follow the unique bigint column ``arrival`` and start at 1 if none is used. Each group
-    has a numbering of its own.
-    """
-    highest = used.groupBy(*group).agg(F.max(key).alias("_highest"))
+
+def _continue_from(
+    highest: Column, rows: DataFrame, key: str, arrival: str, group: list[str]
+) -> DataFrame:
     numbered = number_rows(rows, [arrival], group, "_number")
-    if group:
-        numbered = skew_join(numbered, highest, group, "left")
-    else:
-        numbered = numbered.withColumn("_highest", highest.scalar())
-    issued = F.zeroifnull("_highest") + F.col("_number")
-    return numbered.withColumn(key, issued).drop("_number", "_highest")
+    return numbered.withColumn(key, F.zeroifnull(highest) + F.col("_number")).drop("_number")

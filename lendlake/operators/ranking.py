@@ -33,7 +33,7 @@ def preceding(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return ordered.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def id_block(unique_id: str) -> Column:
+def id_block(unique_id: Column | str) -> Column:
     """A run of neighbouring ids, small enough for one task."""
     return F.shiftright(unique_id, _BLOCK_BITS)
 
@@ -49,8 +49,10 @@ def number_rows(
     twice.
     """
     *leading, unique_id = order
+    # Nullable join keys would give each branch its own null filters, and so its own shuffle.
+    never_null = F.coalesce(unique_id, F.lit(0))
     placed = rows.withColumns(
-        {"_section": F.shiftright(unique_id, _SECTION_BITS), "_block": id_block(unique_id)}
+        {"_section": F.shiftright(never_null, _SECTION_BITS), "_block": id_block(never_null)}
     )
     section = [*group, *leading, "_section"]
     block = [*section, "_block"]

@@ -68,7 +68,9 @@ def _load_table(export: Database, name: str, output: str, limit: int) -> None:
         return
     spec = export.spec(name)
     with Scratch(spark) as scratch:
-        judged = scratch.save(_screen(export.verify(name), spec, Database(spark, output)))
+        judged = _screen(export.verify(name), spec, Database(spark, output))
+        if spec.references:
+            judged = scratch.save(judged)
         if name == "book_loans":
             judged = scratch.save(apply_loan_limit(judged, None, limit, arrival=spec.key))
         # The table is written last, since its existence marks the step as complete.

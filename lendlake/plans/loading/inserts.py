@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lendlake.functions.literals import parse_literal
 from lendlake.operators import constraints
 from lendlake.operators.joins import flag_matching, union_all
-from lendlake.operators.keys import issue_keys
+from lendlake.operators.keys import issue_keys_per_table
 from lendlake.plans.side_by_side import side_by_side
 from lendlake.plans.staging import given_keys, rows_for, stored_keys
 from lendlake.sources.database import Database, Source, open_database
@@ -43,7 +43,7 @@ def assign_keys(spark: SparkSession, source: Source) -> DataFrame:
     rows = given_keys(db).withColumn("assigned", F.col("row_key").isNull())
     keyed = rows.filter(~F.col("assigned"))
     used = stored_keys(db).unionByName(keyed.select("table_name", "row_key"))
-    issued = issue_keys(rows.filter("assigned"), used, "row_key", "row_id", ["table_name"])
+    issued = issue_keys_per_table(rows.filter("assigned"), used, "row_key", "row_id")
     return keyed.unionByName(issued)
 
 
@@ -136,7 +136,7 @@ def _admit(screened: DataFrame, stored: DataFrame) -> DataFrame:
     keyless = faultless.filter(F.col("row_key").isNull())
     first_givers = keyed.groupBy("table_name", "row_key").agg(F.min("row_id").alias("row_id"))
     used = stored.unionByName(keyed.drop("row_id"))
-    return first_givers.unionByName(issue_keys(keyless, used, "row_key", "row_id", ["table_name"]))
+    return first_givers.unionByName(issue_keys_per_table(keyless, used, "row_key", "row_id"))
 
 
 def _carry_out(journal: Journal, db: Database, output: str) -> None:

@@ -20,11 +20,12 @@ class KeyedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 16
+        self, spark: SparkSession, path: str, keys: Sequence[str] = (), compact_after: int = 16
     ):
-        self.keys = list(keys)
+        """``keys`` are stored with the table, so they are needed only to create it."""
         self._log = OutputTable(spark, path)
         self._compact_after = compact_after
+        self.keys = list(keys or self._log.read().schema[_REVISION].metadata["keys"])
 
     @property
     def exists(self) -> bool:
@@ -58,8 +59,7 @@ class KeyedTable:
         changes = rows.withColumn(_REMOVED, F.lit(False))
         if removed is not None:
             changes = changes.unionByName(removed.withColumn(_REMOVED, F.lit(True)))
-        revision = F.lit(len(self.batches) + 1)
-        self._log.append(changes.withColumn(_REVISION, revision), batch)
+        self._log.append(self._stamped(changes, len(self.batches) + 1), batch)
         if len(self._log.locations) > self._compact_after:
             self.compact()
 
@@ -79,7 +79,10 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Rewrite the log as one snapshot of the current rows."""
-        self._log.replace(self.read().withColumns({_REMOVED: F.lit(False), _REVISION: F.lit(0)}))
+        self._log.replace(self._stamped(self.read().withColumn(_REMOVED, F.lit(False)), 0))
+
+    def _stamped(self, changes: DataFrame, revision: int) -> DataFrame:
+        return changes.select("*", F.lit(revision).alias(_REVISION, metadata={"keys": self.keys}))
 
     def _current(self, log: DataFrame) -> DataFrame:
         if len(self._log.locations) > 1:

@@ -9,10 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from lendlake import Database, OutputTable
+from lendlake import Database, KeyedTable, OutputTable
 from lendlake.errors import ConcurrentWriteError, SchemaError
 from lendlake.plans.audits.profile import scan_table
-from lendlake.sources.keyed import KeyedTable
 from lendlake.sources.schemas import TABLES, generations
 from lendlake.sources.scratch import Scratch, shared_folder
 from tests.support.compare import assert_same_rows
@@ -122,7 +121,7 @@ def test_keyed_totals_survive_replays_removals_and_compaction(spark, output):
     table().upsert(rows(("a", 10)), "three", removed=rows(("b", 1)))
     table().accumulate(rows((None, 2), ("c", 2)), "two")
     table().accumulate(rows(("a", 5), ("b", 5)), "four")
-    assert_same_rows(table().read(), [("a", 15), ("b", 5), ("c", 2), (None, 3)])
+    assert_same_rows(KeyedTable(spark, output).read(), [("a", 15), ("b", 5), ("c", 2), (None, 3)])
 
 
 def test_scratch_space_lies_in_the_shared_folder_and_is_cleared(spark):
