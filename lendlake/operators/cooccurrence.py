@@ -1,10 +1,11 @@
-"""Exact counts of the groups that items share, without pairing the members of huge groups.
+"""Exact counts of the groups that items share, without pairing the members of large groups.
 
 Input is ``links``: distinct rows of a bigint ``item`` and ``group``, such as a book and a reader.
 
-The largest groups, the hubs, are not expanded. Each gets one bit, every item gets the mask of its
-hubs, and items with equal masks are handled as one class. The hubs shared by two items are then a
-bit count. Only the remaining groups produce pairs, and no link is left out of any count.
+Large groups, the hubs, are folded into a short list on each of their items, its ``hubs``. What two
+items share there is the overlap of their lists, and items with equal lists are handled as one
+class. Only the links that stay open produce pairs: those of small groups, and those of an item
+that is in more hubs than a list holds. No link is left out of any count.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,129 +13,152 @@ from pyspark.sql import functions as F
 
 from lendlake.operators.joins import skew_join
 from lendlake.operators.ranking import top_per_group
+from lendlake.sources.scratch import Scratch, materialize
 
-HUB_SIZE = 512
-_MASK_BITS = 63
+HUB_SIZE = 256
+_HUBS_PER_ITEM = 8
 _TILE_SIZE = 512
 
 
-def tiled_pairs(links: DataFrame) -> DataFrame:
-    """Structs ``a`` and ``b`` for each two links of a group, with ``a.item`` below ``b.item``.
+def tiled_pairs(links: DataFrame, is_open: Column) -> DataFrame:
+    """Structs ``a`` and ``b`` for two links of a group, once, where at least ``a`` is open.
 
-    Links need a ``group_size``. A large group is cut into tiles and each two tiles meet under a
-    join key of their own, so its work is spread over the cluster.
+    A large group is cut into tiles and each two tiles meet under a join key of their own, so its
+    work is spread over the cluster. A group without an open link costs nothing.
     """
-    tiles = F.ceil(F.col("group_size") / _TILE_SIZE)
-    own_tile = F.pmod(F.xxhash64("item"), tiles)
-    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
-    link = F.struct(*(name for name in links.columns if name not in ("group", "group_size")))
+    grids = links.groupBy("group").agg(
+        F.ceil(F.count_if(is_open) / _TILE_SIZE).alias("rows"),
+        F.ceil(F.count("*") / _TILE_SIZE).alias("columns"),
+    )
+    gridded = skew_join(links, grids.filter(F.col("rows") > 0), "group")
+    link = F.struct(*links.drop("group").columns, is_open.alias("is_open"))
+
+    def own(tiles: str) -> Column:
+        return F.pmod(F.xxhash64("item"), F.col(tiles))
+
+    def every(tiles: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(tiles) - 1))
+
     tile = ["group", "row", "column"]
-    left = links.select("group", own_tile, every_tile, link).toDF(*tile, "a")
-    right = links.select("group", every_tile, own_tile, link).toDF(*tile, "b")
+    left = gridded.filter(is_open).select("group", own("rows"), every("columns"), link)
+    right = gridded.select("group", every("rows"), own("columns"), link)
     # The output dwarfs the input, so the input's size must not decide the number of tasks.
     tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    joined = left.repartition(tasks, *tile).join(right, tile)
-    return joined.filter(F.col("a.item") < F.col("b.item")).select("a", "b")
+    joined = left.toDF(*tile, "a").repartition(tasks, *tile).join(right.toDF(*tile, "b"), tile)
+    return joined.filter(~F.col("b.is_open") | (F.col("a.item") < F.col("b.item"))).select("a", "b")
 
 
 def top_partners(links: DataFrame, min_shared: int, k: int, hub_size: int = HUB_SIZE) -> DataFrame:
     """For each ``item``, the ``k`` ``other`` items sharing most groups, at least ``min_shared``.
 
-    Also returns ``shared`` and ``place``; ties go to the lower item. A partner that shares only
-    hubs ties with its whole class, so just the lowest ``k + 1`` items of a class can ever win.
+    Also returns ``shared`` and ``place``; ties go to the lower item.
     """
-    masks, pairs = _split(links, hub_size)
-    met = pairs.select("item", "other", (F.col("ordinary") + F.col("hubs")).alias("shared"))
-    met = _both_ways(met.filter(F.col("shared") >= min_shared))
-
-    masks = masks.filter(F.bit_count("mask") >= min_shared)
-    lowest = top_per_group(masks, ["mask"], ["item"], k + 1).select(
-        F.col("mask").alias("other_mask"), F.col("item").alias("other")
-    )
     best = [F.desc("shared"), "other"]
-    offers = skew_join(_class_pairs(masks, min_shared), lowest, "other_mask")
-    by_hubs = skew_join(masks, top_per_group(offers, ["mask"], best, k + 1), "mask")
+    with Scratch(links.sparkSession) as scratch:
+        lists = scratch.save(_hub_lists(links, hub_size))
+        shared = (F.col("in_open") + F.col("in_hubs")).alias("shared")
+        met = _open_pairs(links, lists, scratch).select("item", "other", shared)
+        met = _both_ways(met.filter(F.col("shared") >= min_shared))
+
+        # A partner met only in hubs ties with its whole class, so just the lowest few can win.
+        lists = lists.filter(F.size("hubs") >= min_shared)
+        lowest = top_per_group(lists, ["hubs"], ["item"], k + 1).select(
+            F.col("hubs").alias("other_hubs"), F.col("item").alias("other")
+        )
+        offers = skew_join(_close_classes(lists, min_shared), lowest, "other_hubs")
+        offered = skew_join(lists, top_per_group(offers, ["hubs"], best, k + 1), "hubs")
 
-    candidates = (
-        met.unionByName(by_hubs.filter(F.col("item") != F.col("other")).select(*met.columns))
-        .groupBy("item", "other")
-        .agg(F.max("shared").alias("shared"))
-    )
-    return top_per_group(candidates, ["item"], best, k)
+        candidates = (
+            met.unionByName(offered.filter(F.col("item") != F.col("other")).select(*met.columns))
+            .groupBy("item", "other")
+            .agg(F.max("shared").alias("shared"))
+        )
+        return materialize(top_per_group(candidates, ["item"], best, k))
 
 
 def partner_counts(links: DataFrame, hub_size: int = HUB_SIZE) -> DataFrame:
     """For each ``item`` that shares a group, the number of distinct ``partners`` it shares with."""
-    masks, pairs = _split(links, hub_size)
-    outside_hubs = pairs.filter(F.col("hubs") == 0).select(
-        F.explode(F.array("item", "other")).alias("item"), F.lit(1).alias("partners")
-    )
-    class_sizes = masks.groupBy(F.col("mask").alias("other_mask")).count()
-    reach = (
-        skew_join(_class_pairs(masks, 1), class_sizes, "other_mask")
-        .groupBy("mask")
-        .agg((F.sum("count") - 1).alias("partners"))
+    with Scratch(links.sparkSession) as scratch:
+        lists = scratch.save(_hub_lists(links, hub_size))
+        only_in_open = _open_pairs(links, lists, scratch).filter(F.col("in_hubs") == 0)
+        singly = only_in_open.select(F.explode(F.array("item", "other")), F.lit(1))
+        by_class = skew_join(lists, _class_reach(lists), "hubs").select("item", F.col("reach") - 1)
+        counts = singly.union(by_class).toDF("item", "partners")
+        return materialize(counts.groupBy("item").agg(F.sum("partners").alias("partners")))
+
+
+def _hub_lists(links: DataFrame, hub_size: int) -> DataFrame:
+    """Each ``item`` that is in a hub, with its largest ``hubs`` in falling order of size."""
+    hubs = links.groupBy("group").count().filter(F.col("count") > hub_size)
+    largest = top_per_group(
+        skew_join(links, hubs, "group"), ["item"], [F.desc("count"), "group"], _HUBS_PER_ITEM
     )
-    inside_hubs = skew_join(masks, reach, "mask").select("item", "partners")
-    return outside_hubs.union(inside_hubs).groupBy("item").agg(F.sum("partners").alias("partners"))
-
-
-def _split(links: DataFrame, hub_size: int) -> tuple[DataFrame, DataFrame]:
-    """The ``mask`` of each item in a hub, and the pairs that share an ``ordinary`` group."""
-    sizes = links.groupBy("group").agg(F.count("*").alias("group_size"))
-    largest = sizes.filter(F.col("group_size") > hub_size).orderBy(F.desc("group_size"), "group")
-    hubs = [row.group for row in largest.take(_MASK_BITS)]
-    is_hub = F.col("group").isin(hubs)
-    bit = F.array_position(F.lit(hubs).cast("array<bigint>"), F.col("group")) - 1
-    masks = links.filter(is_hub).groupBy("item").agg(F.bit_or(_only_bit(bit)).alias("mask"))
-
-    ordinary = skew_join(links.filter(~is_hub), sizes.filter(F.col("group_size") > 1), "group")
-    pairs = (
-        tiled_pairs(skew_join(ordinary, masks, "item", "left").fillna({"mask": 0}))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "group")))
+    return largest.groupBy("item").agg(in_order["group"].alias("hubs"))
+
+
+def _open_pairs(links: DataFrame, lists: DataFrame, scratch: Scratch) -> DataFrame:
+    """The pairs that an open link joins, with the groups shared ``in_open`` and ``in_hubs``."""
+    hubs = F.coalesce("hubs", F.array().cast("array<bigint>"))
+    listed = scratch.save(skew_join(links, lists, "item", "left").withColumn("hubs", hubs))
+    return (
+        tiled_pairs(listed, ~F.array_contains("hubs", F.col("group")))
         .groupBy(
-            F.col("a.item").alias("item"),
-            F.col("b.item").alias("other"),
-            _shared_hubs("a.mask", "b.mask").alias("hubs"),
+            F.least("a.item", "b.item").alias("item"),
+            F.greatest("a.item", "b.item").alias("other"),
+            _shared_hubs("a.hubs", "b.hubs").alias("in_hubs"),
         )
-        .agg(F.count("*").alias("ordinary"))
+        .agg(F.count("*").alias("in_open"))
     )
-    return masks, pairs
 
 
-def _class_pairs(masks: DataFrame, min_shared: int) -> DataFrame:
-    """Each ``mask`` and ``other_mask``, equal ones included, with enough ``shared`` hubs.
+def _close_classes(lists: DataFrame, min_shared: int) -> DataFrame:
+    """Each ``hubs`` and ``other_hubs``, equal ones included, with enough ``shared`` entries.
 
-    Low bits are the largest hubs. Two masks that share ``min_shared`` bits still share one when
-    each ignores its lowest ``min_shared - 1``, so those need not be searched.
+    Two lists that share ``min_shared`` hubs still share one when each ignores its largest
+    ``min_shared - 1``, so those are not searched.
     """
-    classes = masks.select("mask").distinct()
-    every_bit = F.sequence(F.lit(0), F.lit(_MASK_BITS - 1))
-    bits = F.filter(every_bit, lambda bit: F.getbit("mask", bit) == 1)
-    searched = classes.select(
-        F.col("mask").alias("item"), F.explode(F.slice(bits, min_shared, _MASK_BITS)).alias("group")
-    )
-    sizes = searched.groupBy("group").agg(F.count("*").alias("group_size"))
-    different = tiled_pairs(skew_join(searched, sizes, "group")).select(
-        F.col("a.item").alias("item"), F.col("b.item").alias("other")
-    )
+    classes = lists.select(F.col("hubs").alias("item")).distinct()
+    searched = classes.withColumn("group", F.explode(F.slice("item", min_shared, _HUBS_PER_ITEM)))
+    different = tiled_pairs(searched, F.lit(True)).select("a.item", F.col("b.item").alias("other"))
     return (
         _both_ways(different.distinct())
-        .union(classes.select("mask", "mask"))
-        .toDF("mask", "other_mask")
-        .withColumn("shared", _shared_hubs("mask", "other_mask").cast("long"))
+        .union(classes.select("item", "item"))
+        .toDF("hubs", "other_hubs")
+        .withColumn("shared", _shared_hubs("hubs", "other_hubs").cast("long"))
         .filter(F.col("shared") >= min_shared)
     )
 
 
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    forward = F.struct("item", "other")
-    backward = F.struct(F.col("other").alias("item"), F.col("item").alias("other"))
-    return pairs.select(F.inline(F.array(forward, backward)), *pairs.drop("item", "other").columns)
+def _class_reach(lists: DataFrame) -> DataFrame:
+    """For each list of ``hubs``, its ``reach``: the items whose lists overlap it.
+
+    Those in its largest hub are simply counted; only its other hubs are searched for more.
+    """
+    classes = lists.groupBy(F.col("hubs").alias("item")).agg(F.count("*").alias("members"))
+    links = classes.withColumn("group", F.explode("item"))
+    is_largest = F.col("group") == F.col("item")[0]
+    hub_sizes = links.groupBy("group").agg(F.sum("members").alias("reach"))
+    in_largest = skew_join(links.filter(is_largest), hub_sizes, "group").select("item", "reach")
+
+    met = _both_ways(tiled_pairs(links, ~is_largest).toDF("item", "other"))
+    elsewhere = (
+        met.filter(~F.array_contains("other.item", F.col("item.item")[0]))
+        .select("item.item", F.col("other.item").alias("other"), "other.members")
+        .distinct()
+        .drop("other")
+    )
+    reach = in_largest.union(elsewhere).toDF("hubs", "reach")
+    return reach.groupBy("hubs").agg(F.sum("reach").alias("reach"))
 
 
-def _only_bit(position: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int"))
+def _shared_hubs(hubs: str, other_hubs: str) -> Column:
+    """Unrolled, because ``array_intersect`` would build a hash set for every pair."""
+    found = (F.array_contains(other_hubs, F.get(hubs, index)) for index in range(_HUBS_PER_ITEM))
+    return sum(F.when(is_shared, 1).otherwise(0) for is_shared in found)
 
 
-def _shared_hubs(mask: str, other_mask: str) -> Column:
-    return F.bit_count(F.col(mask).bitwiseAND(F.col(other_mask)))
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    forward = F.struct("item", "other")
+    backward = F.struct(F.col("other").alias("item"), F.col("item").alias("other"))
+    return pairs.select(F.inline(F.array(forward, backward)), *pairs.drop("item", "other").columns)

@@ -90,7 +90,7 @@ def _candidates(rare: DataFrame, threshold: float) -> DataFrame:
     first, second = F.when(a_first, a).otherwise(b), F.when(a_first, b).otherwise(a)
     most_shared = F.col("shared") + F.col("frequent")
     return (
-        tiled_pairs(rare)
+        tiled_pairs(rare.drop("group_size"), F.lit(True))
         .filter(comparable)
         .groupBy(
             first.item.alias("item"),

@@ -29,8 +29,9 @@ def upsert_books(spark: SparkSession, source: Source, output: str | None = None)
         changes = materialize(_changes(screened.filter(F.col("reason").isNull()), db))
 
     books = OutputTable(spark, f"{output}/books")
-    untouched = db["books"].join(changes, "book_id", "left_anti")
-    books.replace(untouched.unionByName(changes.drop("outcome")))
+    if not (books.exists and changes.isEmpty()):
+        untouched = db["books"].join(changes, "book_id", "left_anti")
+        books.replace(untouched.unionByName(changes.drop("outcome")))
     outcomes = changes.select("book_id", "outcome")
     return books.read().join(outcomes, "book_id", "left").fillna({"outcome": "unchanged"})
 

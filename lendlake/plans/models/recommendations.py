@@ -30,8 +30,8 @@ def recommend_books(
     all members as if by ``prior_members`` more, so that a small community leans on the chain.
 
     A member who has read n books finds their best ``k`` among the first n + ``k`` of their
-    community's ranking and of the chain's. The lists are therefore exact, though members are
-    never scored against the whole catalogue.
+    community's ranking. The lists are therefore exact, though no member is scored against the
+    whole catalogue.
     """
     db = open_database(spark, source)
     table = OutputTable(spark, f"{output or new_folder(spark, 'recommended')}/recommendations")
@@ -39,38 +39,42 @@ def recommend_books(
     with Scratch(spark) as scratch:
         readings = scratch.save(matching(book_readers(db, loans), db["users"], "user_id"))
         members = find_communities(readings, scratch).members
-        prior = F.count("*") * prior_members / max(members.count(), 1)
-        chain = scratch.save(readings.groupBy("book_id").agg(prior.alias("weight")))
-        local = scratch.save(_community_weights(readings, members, chain))
-
-        slots = expand_range(members, F.lit(1), F.col("links") + k, "position")
-        candidates = _fill(slots, chain, []).unionByName(_fill(slots, local, ["community"]))
-        best = _best_unread(candidates, readings, k)
-
-        sizes = skew_join(members, members.groupBy("community").count(), "community")
-        score = (F.col("weight") / (F.col("count") + prior_members)).alias("score")
-        table.replace(best.join(sizes, "user_id").select("user_id", "place", "book_id", score))
+        scores = scratch.save(_community_scores(readings, members, k, prior_members))
+        candidates = _leading_books(members, scores, ["community"], k)
+        unread = candidates.join(readings, ["user_id", "book_id"], "left_anti")
+        best = top_per_group(unread, ["user_id"], ["position"], k)
+        table.replace(best.select("user_id", "place", "book_id", "score"))
     return table.read()
 
 
-def _community_weights(readings: DataFrame, members: DataFrame, chain: DataFrame) -> DataFrame:
-    """Per community and book read in it: its readers there plus its weight in the chain."""
-    readers = skew_join(readings, members, "user_id").groupBy("community", "book_id").count()
-    weight = (F.col("count") + F.col("weight")).alias("weight")
-    return skew_join(readers, chain, "book_id").select("community", "book_id", weight)
-
+def _community_scores(
+    readings: DataFrame, members: DataFrame, k: int, prior_members: float
+) -> DataFrame:
+    """The ``score`` of every book that could reach the list of one of a community's members.
 
-def _fill(slots: DataFrame, books: DataFrame, group: list[str]) -> DataFrame:
-    """Give each member's slot the book at that position of the ranking by ``weight``."""
-    descending = books.withColumn("order", -F.col("weight"))
-    ranking = number_rows(descending, ["order", "book_id"], group, "position")
-    return skew_join(slots, ranking, [*group, "position"]).select("user_id", "book_id", "weight")
+    Those are the books read in the community, and of the others only the chain's most read.
+    """
+    prior_readers = F.count("*") * prior_members / max(members.count(), 1)
+    chain = readings.groupBy("book_id").agg(prior_readers.alias("score"))
+    communities = members.groupBy("community").agg(
+        F.count("*").alias("members"), F.max("links").alias("links")
+    )
+    own_readers = skew_join(readings, members, "user_id").groupBy("community", "book_id").count()
+    read_here = skew_join(own_readers, chain, "book_id").select(
+        "community", "book_id", (F.col("count") + F.col("score")).alias("score")
+    )
+    readers = (
+        read_here.unionByName(_leading_books(communities, chain, [], k).select(*read_here.columns))
+        .groupBy("community", "book_id")
+        .agg(F.max("score").alias("readers"))
+    )
+    score = (F.col("readers") / (F.col("members") + prior_members)).alias("score")
+    return skew_join(readers, communities, "community").select("community", "book_id", score)
 
 
-def _best_unread(candidates: DataFrame, readings: DataFrame, k: int) -> DataFrame:
-    unread = (
-        candidates.groupBy("user_id", "book_id")
-        .agg(F.max("weight").alias("weight"))
-        .join(readings, ["user_id", "book_id"], "left_anti")
-    )
-    return top_per_group(unread, ["user_id"], [F.desc("weight"), "book_id"], k)
+def _leading_books(owners: DataFrame, scores: DataFrame, group: list[str], k: int) -> DataFrame:
+    """For each owner, the ``links`` + ``k`` books with the highest ``score`` in its group."""
+    descending = scores.withColumn("order", -F.col("score"))
+    ranking = number_rows(descending, ["order", "book_id"], group, "position")
+    slots = expand_range(owners, F.lit(1), F.col("links") + k, "position")
+    return skew_join(slots, ranking, [*group, "position"])

@@ -20,7 +20,7 @@ def co_borrowed_books(
     exact, also for an account that has borrowed half the catalogue.
     """
     links = materialize(book_readers(open_database(spark, source)).toDF("item", "group"))
-    audiences = links.groupBy("item").count().filter(F.col("count") >= min_shared)
+    audiences = links.groupBy("item").count()
     companions = top_partners(links, min_shared, k)
     return companions.join(audiences, "item").select(
         F.col("item").alias("book_id"),

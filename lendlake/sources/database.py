@@ -31,6 +31,13 @@ class Database:
             self._locations[name], self._tables[name] = self._open(name)
         return self._tables[name]
 
+    def __contains__(self, name: str) -> bool:
+        try:
+            self[name]
+        except FileNotFoundError:
+            return False
+        return True
+
     def with_tables(self, **tables: DataFrame) -> "Database":
         """A database in which these DataFrames, from any source, stand in for the named tables."""
         other = Database(self.spark, *self.folders)

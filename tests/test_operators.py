@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations, permutations, product
+from math import comb
 
 import numpy as np
 import pytest
@@ -31,7 +32,7 @@ def shared_groups(links) -> Counter:
     return Counter(pair for items in members.values() for pair in permutations(items, 2))
 
 
-# A few giant groups, more hubs than a mask has bits, and many small groups.
+# A few giant groups, so many middling ones that hub lists overflow, and many small groups.
 HUBBY_LINKS = random_links(1, 150, [140, 120, 100, 90] + [11] * 70 + [2, 3, 4, 1] * 30)
 
 
@@ -60,10 +61,13 @@ def test_cutting_crowded_copies_into_parts_changes_no_overlap(spark, awkward):
     assert_same_rows(found, defined_result(double_lent_copies, awkward))
 
 
-def test_tiles_cover_each_pair_of_a_large_group_once(spark):
-    group = spark.range(1200).selectExpr("id AS item", "0 AS group", "1200 AS group_size")
-    counts = cooccurrence.tiled_pairs(group).agg(F.count("*"), F.count_distinct("a.item", "b.item"))
-    assert tuple(counts.first()) == (1200 * 1199 // 2,) * 2
+@pytest.mark.parametrize("closed", [0, 600, 1200])
+def test_tiles_cover_each_pair_with_an_open_link_once(spark, closed):
+    group = spark.range(1200).selectExpr("id AS item", "0 AS group")
+    pairs = cooccurrence.tiled_pairs(group, F.col("item") >= closed)
+    ends = F.least("a.item", "b.item"), F.greatest("a.item", "b.item")
+    counts = pairs.agg(F.count("*"), F.count_distinct(*ends))
+    assert tuple(counts.first()) == (comb(1200, 2) - comb(closed, 2),) * 2
 
 
 @pytest.mark.parametrize(("min_shared", "hub_size"), [(3, 10), (3, 50), (1, 50)])
@@ -83,7 +87,8 @@ def test_top_partners_are_exact_with_hubs(spark, min_shared, hub_size):
 
 @pytest.mark.parametrize("hub_size", [10, 30])
 def test_partner_counts_are_exact_with_hubs(spark, hub_size):
-    links = random_links(3, 400, [90, 60, 40] + [11] * 70 + [2, 3, 1] * 40)
+    in_every_hub = {(item, group) for item in (0, 1, 2) for group in range(73)}
+    links = random_links(3, 400, [90, 60, 40] + [11] * 70 + [2, 3, 1] * 40) | in_every_hub
     expected = Counter(item for item, _ in shared_groups(links))
     found = cooccurrence.partner_counts(as_links(spark, links), hub_size)
     assert_same_rows(found, expected.items())
