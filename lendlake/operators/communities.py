@@ -16,7 +16,6 @@ class Communities(NamedTuple):
 
     members: DataFrame
     books: DataFrame
-    modularity: float
 
 
 def find_communities(
@@ -30,12 +29,7 @@ def find_communities(
     at a time, modularity never falls. Sweeps end when one gains less than ``min_gain``.
     """
     total = readings.count()
-    plain = readings
-    for side in ("user_id", "book_id"):
-        degrees = plain.groupBy(side).agg(F.count("*").alias(f"{side}_links"))
-        readings = skew_join(readings, degrees, side)
-    readings = scratch.save(readings)
-
+    readings = scratch.save(_with_degrees(readings))
     members, modularity = scratch.save(_seed(readings, total)), -math.inf
     for _ in range(max_sweeps):
         books = scratch.save(_move(readings, "book_id", members, "user_id", total))
@@ -44,7 +38,16 @@ def find_communities(
         before, modularity = modularity, surplus / max(total, 1)
         if modularity - before < min_gain:
             break
-    return Communities(members.drop("surplus"), books.drop("surplus"), modularity)
+    return Communities(members.drop("surplus"), books.drop("surplus"))
+
+
+def _with_degrees(readings: DataFrame) -> DataFrame:
+    """Add ``user_id_links`` and ``book_id_links``: how many readings each end has."""
+    annotated = readings
+    for side in ("user_id", "book_id"):
+        degrees = readings.groupBy(side).agg(F.count("*").alias(f"{side}_links"))
+        annotated = skew_join(annotated, degrees, side)
+    return annotated
 
 
 def _seed(readings: DataFrame, total: int) -> DataFrame:

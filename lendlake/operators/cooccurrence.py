@@ -11,7 +11,7 @@ that is in more hubs than a list holds. No link is left out of any count.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.operators.joins import skew_join
+from lendlake.operators.joins import skew_join, spread
 from lendlake.operators.ranking import top_per_group
 from lendlake.sources.scratch import Scratch, materialize
 
@@ -42,9 +42,7 @@ def tiled_pairs(links: DataFrame, is_open: Column) -> DataFrame:
     tile = ["group", "row", "column"]
     left = gridded.filter(is_open).select("group", own("rows"), every("columns"), link)
     right = gridded.select("group", every("rows"), own("columns"), link)
-    # The output dwarfs the input, so the input's size must not decide the number of tasks.
-    tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    joined = left.toDF(*tile, "a").repartition(tasks, *tile).join(right.toDF(*tile, "b"), tile)
+    joined = spread(left.toDF(*tile, "a"), *tile).join(right.toDF(*tile, "b"), tile)
     return joined.filter(~F.col("b.is_open") | (F.col("a.item") < F.col("b.item"))).select("a", "b")
 
 

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds much of the data."""
+"""Combining rows so that tasks stay balanced when one key holds much of the data."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -42,5 +42,13 @@ def flag_matching(rows: DataFrame, other: DataFrame, key: str, flag: str) -> Dat
     return skew_join(rows, found, key, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Repartition rows that are about to multiply.
+
+    The number of partitions is stated, or Spark would merge them by the small size of the input.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from lendlake.operators.joins import spread
+
 # Ids are numbered within blocks of 2^16, blocks within sections of 2^24 blocks, and then the at
 # most 2^24 sections. No window can outgrow those sizes, however many rows a group has.
 _BLOCK_BITS = 16
@@ -44,9 +46,9 @@ def number_rows(
     """Number the rows of each group 1, 2, 3, ... like ``row_number``, for groups of any size.
 
     Rows are taken in ascending ``order``. Its last column must be a bigint that is unique within
-    a group, and no group or order column may be null. The result depends on the values alone,
-    not on partitioning or sampling, so a retried task gives the same numbers. ``rows`` is read
-    twice.
+    a group, any before it should have few distinct values, and no group or order column may be
+    null. The result depends on the values alone, not on partitioning or sampling, so a retried
+    task gives the same numbers. ``rows`` is read twice.
     """
     *leading, unique_id = order
     # Nullable join keys would give each branch its own null filters, and so its own shuffle.
@@ -75,7 +77,7 @@ def expand_range(rows: DataFrame, first: Column, last: Column, number: str = "nu
     """
     block_size = 2**_BLOCK_BITS
     starts = F.explode(F.sequence(first.cast("long"), last, F.lit(block_size)))
-    blocks = rows.select("*", starts.alias("_start"), last.alias("_last")).hint("rebalance")
+    blocks = spread(rows.select("*", starts.alias("_start"), last.alias("_last")))
     numbers = F.sequence("_start", F.least(F.col("_start") + block_size - 1, "_last"))
     return blocks.select(*rows.columns, F.explode(numbers).alias(number))
 

@@ -102,7 +102,7 @@ def first_books(spark: SparkSession, source: Source) -> DataFrame:
     a ranking window would gather them in one.
     """
     db = open_database(spark, source)
-    credits = credited_books(db).select("author_id", "publication_date", "title")
+    credits = credited_books(db)
     debuts = (
         credits.groupBy("author_id")
         .agg(F.min("publication_date").alias("publication_date"))
@@ -110,8 +110,8 @@ def first_books(spark: SparkSession, source: Source) -> DataFrame:
     )
     return (
         skew_join(credits, debuts, ["author_id", "publication_date"])
+        .orderBy("author_id", "title", "authorship_id")
         .select("author_id", "author_full_name", "title")
-        .orderBy("author_id", "title")
     )
 
 

@@ -36,11 +36,12 @@ def monthly_book_loans(
         .select("book_id", "loan_date")
         .distinct()
     )
+    # Rows with equal sort keys go to one task; the id lets a very common title be split.
     return (
         db["books"]
         .join(book_days, "book_id", "left")
+        .orderBy("title", F.asc_nulls_last("loan_date"), "book_id")
         .select("title", "loan_date")
-        .orderBy("title", F.asc_nulls_last("loan_date"))
     )
 
 

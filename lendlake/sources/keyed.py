@@ -35,6 +35,11 @@ class KeyedTable:
     def batches(self) -> list[str]:
         return self._log.batches
 
+    @property
+    def locations(self) -> list[str]:
+        """The Parquet folders of the change log."""
+        return self._log.locations
+
     def read(self) -> DataFrame:
         return self._current(self._log.read())
 
@@ -60,7 +65,7 @@ class KeyedTable:
         if removed is not None:
             changes = changes.unionByName(removed.withColumn(_REMOVED, F.lit(True)))
         self._log.append(self._stamped(changes, len(self.batches) + 1), batch)
-        if len(self._log.locations) > self._compact_after:
+        if len(self.locations) > self._compact_after:
             self.compact()
 
     def accumulate(
@@ -85,7 +90,7 @@ class KeyedTable:
         return changes.select("*", F.lit(revision).alias(_REVISION, metadata={"keys": self.keys}))
 
     def _current(self, log: DataFrame) -> DataFrame:
-        if len(self._log.locations) > 1:
+        if len(self.locations) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_REVISION))
             ranked = log.withColumn(_REVISION, F.row_number().over(newest_first))
             log = ranked.filter(F.col(_REVISION) == 1)

@@ -17,7 +17,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lendlake.errors import ConcurrentWriteError
+from lendlake.errors import ConcurrentWriteError, SchemaError
 from lendlake.sources import files
 
 
@@ -71,6 +71,8 @@ class OutputTable:
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add rows, cast to the columns that the table already has."""
         if self.exists:
+            if unknown := set(rows.columns) - set(self._schema().names):
+                raise SchemaError(f"{self.path} has no column {', '.join(sorted(unknown))}")
             rows = rows.to(self._schema())
         self._write(rows, batch, self._manifest.folders, self._manifest.inherited)
 

@@ -31,8 +31,7 @@ def stream_member_visits(
     gap = gap_minutes * MICROS_PER_MINUTE
 
     def extend(requests: DataFrame, batch: str) -> None:
-        new = request_spans(requests, gap)
-        spans = new.withColumn("is_new", F.lit(True))
+        spans = request_spans(requests, gap).withColumn("is_new", F.lit(True))
         if visits.exists:
             recent = F.col("last_at") >= _earliest_reach(requests, gap_minutes)
             stored = visits.read_matching(requests, ["user_id"], recent)

@@ -76,6 +76,12 @@ def test_a_named_batch_is_written_once(spark, output):
     assert ids(OutputTable(spark, output)) == [0, 1, 2]
 
 
+def test_an_append_never_loses_a_column(spark, output):
+    OutputTable(spark, output).append(spark.range(1))
+    with pytest.raises(SchemaError, match="fee"):
+        OutputTable(spark, output).append(spark.range(1).withColumn("fee", F.lit(40)))
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, output):
     OutputTable(spark, output).replace(spark.range(2))
     failing = spark.range(100).selectExpr("if(id < 99, id, raise_error('lost')) AS id")
