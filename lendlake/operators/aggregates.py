@@ -1,11 +1,12 @@
 """Aggregations that Spark's one-line forms would make needlessly expensive."""
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.operators.joins import spread
+
 
 def join_sorted(
     rows: DataFrame, keys: Sequence[str], entry: Column, separator: str, name: str
@@ -26,24 +27,24 @@ def cube_distinct(
 ) -> DataFrame:
     """For every cell of a cube, its ``row_count`` and the exact number of distinct ids.
 
-    ``rolled_up`` is the cell's grouping id. Ids are packed 64 to a word, one bit each. Words merge
-    with OR, so subtotals are built from the finest cells instead of from the rows, and the
-    coarser a cell is, the more ids travel in one word.
+    ``rolled_up`` is the cell's grouping id. Ids are packed 64 to a word, one bit each, and words
+    merge with OR. The finest cells are partitioned by word, so all subtotals are built in place
+    and only counts are shuffled after that; ``DataFrame.cube`` would shuffle every subtotal.
     """
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(id_column, 64).cast("int"))
     finest = rows.groupBy(F.shiftright(id_column, 6).alias("word"), *dimensions).agg(
         F.count("*").alias("row_count"), F.bit_or(F.zeroifnull(bit)).alias("bits")
     )
-    subsets = [
-        ["word", *subset]
-        for size in range(len(dimensions) + 1)
-        for subset in combinations(dimensions, size)
-    ]
-    words = finest.groupingSets(subsets, "word", *dimensions).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.sum("row_count").alias("row_count"),
-        F.bit_count(F.bit_or("bits")).alias(name),
-    )
-    return words.groupBy("rolled_up", *dimensions).agg(
-        F.sum("row_count").alias("row_count"), F.sum(name).alias(name)
+    kept = {
+        dimension: F.when(F.getbit("rolled_up", F.lit(position)) == 0, F.col(dimension))
+        for position, dimension in enumerate(reversed(dimensions))
+    }
+    return (
+        spread(finest, "word")
+        .withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(dimensions))))))
+        .withColumns(kept)
+        .groupBy("word", "rolled_up", *dimensions)
+        .agg(F.sum("row_count").alias("row_count"), F.bit_count(F.bit_or("bits")).alias(name))
+        .groupBy("rolled_up", *dimensions)
+        .agg(F.sum("row_count").alias("row_count"), F.sum(name).alias(name))
     )

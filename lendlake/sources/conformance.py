@@ -24,22 +24,22 @@ def require_first_file(spark: SparkSession, path: str, declared: StructType) ->
         _compare(found, declared, path)
 
 
-def require_every_file(spark: SparkSession, paths: list[str], declared: StructType) -> None:
+def require_every_file(spark: SparkSession, path: str, declared: StructType) -> None:
     """Check all files of a table whose first file has passed.
 
     Merging the footers exposes conflicting types but hides a column that only some files lack.
     Such a column reads as null throughout its file, so only those files are opened one by one.
     """
-    table = spark.read.schema(declared).parquet(*paths)
+    table = spark.read.schema(declared).parquet(path)
     if len(table.inputFiles()) < 2:
         return
     try:
-        merged = spark.read.option("mergeSchema", True).parquet(*paths).schema
+        merged = spark.read.option("mergeSchema", True).parquet(path).schema
     except (PySparkException, Py4JJavaError) as error:
         if "CANNOT_MERGE" not in str(error):
             raise
-        raise SchemaError(f"The files in {paths[0]} disagree on a column's type") from error
-    _compare(merged, declared, paths[0])
+        raise SchemaError(f"The files in {path} disagree on a column's type") from error
+    _compare(merged, declared, path)
 
     fewest_values = F.least(F.count("*"), *(F.count(name) for name in declared.names))
     suspects = (

@@ -59,10 +59,11 @@ class Database:
         return replace(declared, values=values)
 
     def verify(self, name: str) -> DataFrame:
-        """The table, after checking the columns of every file instead of only the first."""
+        """The table, after checking every file of its export instead of only the first."""
         table = self[name]
-        if name in self._locations:
-            require_every_file(self.spark, self._locations[name], table.schema)
+        for location in self._locations.get(name, []):
+            if location.endswith(".parquet"):
+                require_every_file(self.spark, location, table.schema)
         return table
 
     def create_views(self) -> None:
@@ -106,7 +107,7 @@ class Database:
                 return written.locations, written.read()
             if files.exists(self.spark, path := f"{folder}/{name}.parquet"):
                 require_first_file(self.spark, path, schema)
-                return [path], self.spark.read.schema(schema).parquet(path)
+                return [path], self.spark.read.schema(schema).parquet(path).select(*schema.names)
         raise FileNotFoundError(f"No table {name} in {list(self.folders)}")
 
 

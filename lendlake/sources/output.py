@@ -57,11 +57,16 @@ class OutputTable:
         return [*self._manifest.inherited, *map(self._absolute, self._manifest.folders)]
 
     def read(self) -> DataFrame:
-        return self._scan(self.locations)
+        rows = self._scan(self._manifest.folders)
+        # Inherited data is read apart, since it may be laid out in partitions of its own.
+        for location in self._manifest.inherited:
+            inherited = self.spark.read.schema(rows.schema).parquet(location)
+            rows = rows.union(inherited.select(*rows.columns))
+        return rows
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that were written under a batch name."""
-        return self._scan([self._absolute(self._manifest.batches[batch])])
+        return self._scan([self._manifest.batches[batch]])
 
     def inherit(self, locations: Iterable[str], schema: StructType) -> None:
         """Start as a copy of existing Parquet data without moving it; it must then not change."""
@@ -127,12 +132,10 @@ class OutputTable:
             raise FileNotFoundError(f"No complete table has been written to {self.path}")
         return StructType.fromJson(self._manifest.schema)
 
-    def _scan(self, locations: list[str]) -> DataFrame:
+    def _scan(self, folders: list[str]) -> DataFrame:
         schema = self._schema()
-        reader = self.spark.read.schema(schema)
-        if not self._manifest.inherited:
-            reader = reader.option("basePath", self.path)
-        return reader.parquet(*locations).select(*schema.names)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*map(self._absolute, folders)).select(*schema.names)
 
     def _absolute(self, folder: str) -> str:
         return f"{self.path}/{folder}"

@@ -47,7 +47,7 @@ def read_stream(db: Database, name: str, pacing: Pacing) -> DataFrame:
     if not files.is_folder(db.spark, path):
         # The file source refuses a single file, but takes a pattern that matches only that file.
         path = re.sub(r".$", r"[\g<0>]", path)
-    return reader.parquet(path)
+    return reader.parquet(path).select(*schema.names)
 
 
 def run_stream(

@@ -65,6 +65,8 @@ def stream_high_demand_titles(
         weekly.accumulate(new, batch, recent)
         windows = (
             weekly.read_matching(weekly.read_batch(batch), ["title"], recent)
+            # A title has one row per week, and is shuffled before it fans out into windows.
+            .repartition("title")
             .withColumn("window_start", windows_of_week)
             .filter(F.col("window_start") >= first_window)
             .groupBy("window_start", "title")

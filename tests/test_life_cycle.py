@@ -10,6 +10,8 @@ from lendlake.plans.loading.inserts import append_rows
 from lendlake.plans.loading.migrations import retype_column
 from lendlake.plans.reports.catalogue import author_profiles, book_bylines
 from lendlake.plans.reports.loans import member_debts
+from lendlake.sources.schemas import TABLES
+from lendlake.streaming.intake import admit_loan_stream
 from tests.support.compare import assert_same_rows
 from tests.support.exports import write_rows
 
@@ -45,3 +47,16 @@ def test_each_job_builds_on_the_output_of_the_one_before(spark, tmp_path, output
     assert_same_rows(author_profiles(spark, db), [("Ana", "Babić", "ŽENSKI", "Alba", 900.5)])
     assert_same_rows(book_bylines(spark, db), [("Atoms", date(2020, 2, 29), "Babić, Ana.")])
     assert_same_rows(member_debts(spark, db, as_of=date(2024, 3, 8)), [("Ivo", str(3 * 2 * 40))])
+
+
+def test_exports_may_be_partitioned_into_folders(spark, export, tmp_path, output):
+    day = MORNING.date()
+    for part in (1, 2):
+        loans, requests = [(part, None, 1, day, day)], [(part, MORNING, None, 1, day, day)]
+        for name, rows in (("book_loans", loans), ("loan_requests", requests)):
+            write_rows(tmp_path / f"{name}.parquet" / f"part={part}" / "rows.parquet", name, rows)
+    source = Database(spark, tmp_path, export(users=[(1, "Ana")]))
+    assert source.verify("book_loans").columns == TABLES["book_loans"].schema.names
+    assert_same_rows(admit_loan_stream(spark, source, output), [(1, 1, 1, 0)])
+    expected = [(key, None, 1, day, day) for key in (1, 2, 3)]
+    assert_same_rows(Database(spark, output).verify("book_loans"), expected)
