@@ -3,7 +3,8 @@
 import inspect
 import pkgutil
 from collections.abc import Callable
-from importlib import import_module, resources
+from importlib import import_module
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -32,5 +33,5 @@ def all_jobs() -> dict[str, Job]:
 
 def sql_definition(job: Job) -> str | None:
     """The DuckDB query that states a job's result under its default arguments, if it has one."""
-    file = resources.files(inspect.getmodule(job).__package__) / f"{job.__name__}.sql"
+    file = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return file.read_text(encoding="utf-8") if file.is_file() else None
