@@ -1,6 +1,5 @@
 """Communities in the two-sided network of members and the books that they have read."""
 
-import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -18,27 +17,24 @@ class Communities(NamedTuple):
     books: DataFrame
 
 
-def find_communities(
-    readings: DataFrame, scratch: Scratch, max_sweeps: int = 12, min_gain: float = 0.02
-) -> Communities:
+def find_communities(readings: DataFrame, scratch: Scratch, max_sweeps: int = 500) -> Communities:
     """Partition distinct (``user_id``, ``book_id``) rows by modularity label propagation.
 
     The method is Barber and Clark's (2009). Books and members take turns to join the community
     with which they have the most links beyond what its size alone would give them. That keeps a
     set text or a school account from pulling everything together, and since only one side moves
-    at a time, modularity never falls. Sweeps end when one gains less than ``min_gain``.
+    at a time, modularity never falls. Ties go to the lower community, so the sweeps come to rest.
+    They go on until no member moves; needing more than ``max_sweeps`` is an error.
     """
     total = readings.count()
     readings = scratch.save(_with_degrees(readings))
-    members, modularity = scratch.save(_seed(readings, total)), -math.inf
+    members = scratch.save(_seed(readings))
     for _ in range(max_sweeps):
         books = scratch.save(_move(readings, "book_id", members, "user_id", total))
-        members = scratch.save(_move(readings, "user_id", books, "book_id", total))
-        surplus = members.agg(F.sum("surplus")).first()[0] or 0.0
-        before, modularity = modularity, surplus / max(total, 1)
-        if modularity - before < min_gain:
-            break
-    return Communities(members.drop("surplus"), books.drop("surplus"))
+        before, members = members, scratch.save(_move(readings, "user_id", books, "book_id", total))
+        if members.join(before, ["user_id", "community"], "left_anti").isEmpty():
+            return Communities(members, books)
+    raise RuntimeError(f"Members were still moving after {max_sweeps} sweeps")
 
 
 def _with_degrees(readings: DataFrame) -> DataFrame:
@@ -50,11 +46,13 @@ def _with_degrees(readings: DataFrame) -> DataFrame:
     return annotated
 
 
-def _seed(readings: DataFrame, total: int) -> DataFrame:
-    """Start each member with their most read book that is not read by all sorts of people."""
-    readers = F.col("book_id_links")
-    order = [readers > math.sqrt(total), readers.desc(), "book_id"]
-    return top_per_group(readings, ["user_id"], order, 1).select(
+def _seed(readings: DataFrame) -> DataFrame:
+    """Start each member with their second most read book, or their only one.
+
+    The most read one is often a set text, which says nothing about taste.
+    """
+    leading = top_per_group(readings, ["user_id"], [F.desc("book_id_links"), "book_id"], 2)
+    return leading.filter(F.col("place") == F.least("user_id_links", F.lit(2))).select(
         "user_id", F.col("book_id").alias("community"), F.col("user_id_links").alias("links")
     )
 
@@ -71,4 +69,4 @@ def _move(readings: DataFrame, side: str, settled: DataFrame, other: str, total:
         .withColumn("surplus", surplus)
     )
     best = top_per_group(scored, [side], [F.desc("surplus"), "community"], 1)
-    return best.select(side, "community", "links", "inside", "surplus")
+    return best.select(side, "community", "links", "inside")

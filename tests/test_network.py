@@ -70,3 +70,33 @@ def test_communities_are_found_despite_a_set_text_and_a_school_account(spark, ex
 @pytest.mark.parametrize("job", [author_influence, reading_communities])
 def test_no_rows_give_no_network(spark, empty, job):
     assert job(spark, empty).collect() == []
+
+
+def test_no_member_or_book_would_gain_by_moving(spark, sample):
+    sql = """
+        WITH readings AS (
+            SELECT DISTINCT user_id, book_id FROM book_loans JOIN users USING (user_id)
+            JOIN book_instances USING (instance_id) JOIN books USING (book_id)
+        ), ends (kind, node_id, other_kind, other_id) AS (
+            SELECT 'member', user_id, 'book', book_id FROM readings
+            UNION ALL SELECT 'book', book_id, 'member', user_id FROM readings
+        ), offers AS (
+            SELECT ends.kind, ends.node_id, community_id AS offer, count(*) AS inside
+            FROM ends JOIN nodes ON nodes.kind = other_kind AND nodes.node_id = other_id
+            GROUP BY ALL
+        ), scored AS (
+            SELECT *, inside - sum(inside) OVER (PARTITION BY kind, node_id)
+                             * sum(inside) OVER (PARTITION BY kind, offer)
+                             / sum(inside) OVER (PARTITION BY kind) AS surplus
+            FROM offers
+        )
+        SELECT max(best - coalesce(own, 0)), sum(own) / sum(links) FROM (
+            SELECT max(surplus) AS best, max(surplus) FILTER (offer = community_id) AS own,
+                   sum(inside) AS links
+            FROM scored JOIN nodes USING (kind, node_id) GROUP BY kind, node_id
+        )
+    """
+    nodes = reading_communities(spark, sample).toArrow()
+    [(gain, modularity)] = rows_of(query(sample, sql, nodes=nodes))
+    assert gain < 1e-9
+    assert modularity > 0.4
