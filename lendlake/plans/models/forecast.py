@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendlake.functions.dates import each_day
@@ -13,9 +13,6 @@ from lendlake.sources.scratch import materialize
 # Years are counted in whole weeks, so that each holds every weekday equally often.
 _YEAR_DAYS = 364
 _SEASON_DAYS = 14
-# A library's own pattern counts as much as the chain's once it rests on this many loans a slot.
-_PRIOR_LOANS = 500
-_MAX_YEARLY_GROWTH = 1.25
 
 
 def forecast_library_loans(
@@ -24,11 +21,14 @@ def forecast_library_loans(
     *,
     first_day: date = date(2023, 10, 1),
     last_day: date = date(2023, 12, 31),
+    prior_loans: float = 500.0,
 ) -> DataFrame:
     """Each library's forecast and actual loans for every day of a period, learned from before it.
 
-    The level is the library's mean over the last year, and growth is the chain's. Patterns are the
-    library's own as far as it has loans enough to show them, and otherwise the chain's.
+    A library is observed on every day from its first loan on. Its level is its mean over the last
+    year of those days, with the patterns taken out. Growth is the chain's, on the days that can be
+    compared with a year before. Evidence is weighed against ``prior_loans``: a library's pattern
+    counts as much as the chain's, and growth as much as none, once it rests on that many loans.
     """
     db = open_database(spark, source)
     libraries = db["libraries"].select("library_id")
@@ -42,16 +42,18 @@ def forecast_library_loans(
         .groupBy("library_id", F.col("loan_date").alias("calendar_date"))
         .agg(F.count("*").alias("loans"))
     )
-    history = daily.filter(offset < 0).withColumns({"days_ago": -offset, **slots})
-    days_known = history.agg(F.max("days_ago")).first()[0] or 1
-    years_known = days_known // _YEAR_DAYS
-    whole_years = history.filter(F.col("days_ago") <= years_known * _YEAR_DAYS)
-
-    level = _loans_in_year(1) / min(days_known, _YEAR_DAYS) * _growth(history, years_known)
-    levels = history.groupBy("library_id").agg(level.alias("level"))
-    weekdays = _pattern(history, libraries, "weekday", 7)
-    seasons = _pattern(whole_years, libraries, "season", _YEAR_DAYS // _SEASON_DAYS)
-    forecast = F.zeroifnull("level") * F.col("weekday_factor") * F.col("season_factor")
+    history = materialize(_observed_days(daily, first_day).withColumns(slots))
+    weekdays = _pattern(history, libraries, "weekday", 7, prior_loans)
+    seasons = _pattern(history, libraries, "season", _YEAR_DAYS // _SEASON_DAYS, prior_loans)
+    shape = F.col("weekday_factor") * F.col("season_factor")
+    levels = (
+        history.filter(F.col("days_ago") <= _YEAR_DAYS)
+        .join(weekdays, ["library_id", "weekday"])
+        .join(seasons, ["library_id", "season"])
+        .groupBy("library_id")
+        .agg((F.sum("loans") / F.sum(shape)).alias("level"))
+    )
+    forecast = F.zeroifnull("level") * _growth(history, prior_loans) * shape
     return (
         libraries.withColumn("calendar_date", each_day(first_day, last_day))
         .withColumns(slots)
@@ -68,29 +70,44 @@ def forecast_library_loans(
     )
 
 
-def _loans_in_year(years_ago: int) -> Column:
-    in_year = F.ceil(F.col("days_ago") / _YEAR_DAYS) == years_ago
-    return F.sum(F.when(in_year, F.col("loans")))
+def _observed_days(daily: DataFrame, first_day: date) -> DataFrame:
+    """Each library's ``loans`` on every day since its first, beside that year's daily ``mean``."""
+    days_ago = F.datediff(F.lit(first_day), "calendar_date")
+    ages = daily.filter(days_ago > 0).groupBy("library_id").agg(F.max(days_ago).alias("age"))
+    same_year = Window.partitionBy("library_id", F.ceil(F.col("days_ago") / _YEAR_DAYS))
+    return (
+        ages.withColumn("days_ago", F.explode(F.sequence(F.lit(1), "age")))
+        .withColumn("calendar_date", F.date_sub(F.lit(first_day), "days_ago"))
+        .join(daily, ["library_id", "calendar_date"], "left")
+        .fillna({"loans": 0})
+        .withColumn("mean", F.avg("loans").over(same_year))
+    )
 
 
-def _growth(history: DataFrame, years_known: int) -> float:
-    """The chain's last year against the one before, kept within what is plausible to continue."""
-    if years_known < 2:
-        return 1.0
-    ratio = history.agg(F.try_divide(_loans_in_year(1), _loans_in_year(2))).first()[0] or 1.0
-    return min(max(ratio, 1 / _MAX_YEARLY_GROWTH), _MAX_YEARLY_GROWTH)
+def _growth(history: DataFrame, prior_loans: float) -> float:
+    """The loans of the last year against those of the same libraries and days a year before."""
+    days_ago = F.col("days_ago")
+    recent = days_ago <= F.least(F.lit(_YEAR_DAYS), F.col("age") - _YEAR_DAYS)
+    earlier = days_ago.between(_YEAR_DAYS + 1, 2 * _YEAR_DAYS)
+    now, then = (
+        F.zeroifnull(F.sum(F.when(days, F.col("loans")))) + prior_loans for days in (recent, earlier)
+    )
+    return history.agg(now / then).first()[0]
 
 
-def _pattern(history: DataFrame, libraries: DataFrame, slot: str, slot_count: int) -> DataFrame:
-    """Per library and slot, how its loans compare with those of an average slot; 1 if unknown."""
-    counts = history.groupBy("library_id", slot).agg(F.sum("loans").alias("loans"))
+def _pattern(
+    history: DataFrame, libraries: DataFrame, slot: str, slot_count: int, prior_loans: float
+) -> DataFrame:
+    """Per library and slot, how its loans compare with those of as many mean days; 1 if unknown."""
+    counts = history.groupBy("library_id", slot).agg(
+        F.sum("loans").alias("loans"), F.sum("mean").alias("expected")
+    )
     grid = (
         libraries.withColumn(slot, F.explode(F.sequence(F.lit(0), F.lit(slot_count - 1))))
         .join(counts, ["library_id", slot], "left")
-        .fillna({"loans": 0})
-        .withColumn("average", F.avg("loans").over(Window.partitionBy("library_id")))
+        .fillna({"loans": 0, "expected": 0})
     )
     all_libraries = Window.partitionBy(slot)
-    chain = (F.sum("loans").over(all_libraries) + 1) / (F.sum("average").over(all_libraries) + 1)
-    factor = (F.col("loans") + _PRIOR_LOANS * chain) / (F.col("average") + _PRIOR_LOANS)
+    chain = (F.sum("loans").over(all_libraries) + 1) / (F.sum("expected").over(all_libraries) + 1)
+    factor = (F.col("loans") + prior_loans * chain) / (F.col("expected") + prior_loans)
     return grid.select("library_id", slot, factor.alias(f"{slot}_factor"))

@@ -208,3 +208,23 @@ def test_a_history_with_one_outcome_or_none_still_gives_probabilities(spark, exp
 )
 def test_no_rows_give_no_predictions(spark, empty, job):
     assert job(spark, empty).collect() == []
+
+
+@pytest.mark.parametrize(
+    ("loans_by_days_ago", "rate"),
+    [([20] * 56, 20), ([20] * 364 + [10] * 364, 40), ([40] * 364 + [20] * 182, 80)],
+    ids=["young branch", "doubled", "doubled, under two years old"],
+)
+def test_a_branch_is_forecast_near_its_own_rate(spark, export, loans_by_days_ago, rate):
+    first = date(2023, 10, 1).toordinal()
+    days = [(1, ago) for ago, loans in enumerate(loans_by_days_ago, 1) for _ in range(loans)]
+    source = export(
+        libraries=[(1, "Busy", 0, 1), (2, "Old and idle", 0, 1)],
+        book_instances=[(1, None, 1, "a"), (2, None, 2, "b")],
+        book_loans=[
+            (key, copy, None, date.fromordinal(first - ago), DAY)
+            for key, (copy, ago) in enumerate([*days, (2, 1500)])
+        ],
+    )
+    busy = forecast_library_loans(spark, source).filter("library_id = 1").toArrow()
+    assert busy["forecast_loans"].to_numpy() == pytest.approx(rate, rel=0.1)
