@@ -11,12 +11,13 @@ that is in more hubs than a list holds. No link is left out of any count.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.operators.joins import skew_join, spread
+from lendlake.operators.joins import matching, skew_join, spread
 from lendlake.operators.ranking import top_per_group
 from lendlake.sources.scratch import Scratch, materialize
 
 HUB_SIZE = 256
-_HUBS_PER_ITEM = 8
+# Bounds the width of a row. Only an item in more hubs than this pays for the further ones in pairs.
+_HUBS_PER_ITEM = 1024
 _TILE_SIZE = 512
 
 
@@ -53,6 +54,8 @@ def top_partners(links: DataFrame, min_shared: int, k: int, hub_size: int = HUB_
     """
     best = [F.desc("shared"), "other"]
     with Scratch(links.sparkSession) as scratch:
+        able = links.groupBy("item").count().filter(F.col("count") >= min_shared)
+        links = scratch.save(matching(links, able, "item"))
         lists = scratch.save(_hub_lists(links, hub_size))
         shared = (F.col("in_open") + F.col("in_hubs")).alias("shared")
         met = _open_pairs(links, lists, scratch).select("item", "other", shared)
@@ -151,9 +154,10 @@ def _class_reach(lists: DataFrame) -> DataFrame:
 
 
 def _shared_hubs(hubs: str, other_hubs: str) -> Column:
-    """Unrolled, because ``array_intersect`` would build a hash set for every pair."""
-    found = (F.array_contains(other_hubs, F.get(hubs, index)) for index in range(_HUBS_PER_ITEM))
-    return sum(F.when(is_shared, 1).otherwise(0) for is_shared in found)
+    """Most lists are equal or empty, which spares the hash set that an intersection builds."""
+    shorter = F.least(F.size(hubs), F.size(other_hubs))
+    plain = (shorter == 0) | (F.col(hubs) == F.col(other_hubs))
+    return F.when(plain, shorter).otherwise(F.size(F.array_intersect(hubs, other_hubs)))
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:

@@ -7,15 +7,15 @@ Progress is saved to shared scratch space, so a lost executor costs one saved st
 
 import math
 from collections.abc import Callable
-from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.operators.joins import matching, skew_join, union_all
+from lendlake.operators.joins import matching, not_matching, skew_join, union_all
 from lendlake.sources.scratch import Scratch, materialize
 
-_LEVELS_PER_SAVE = 32
+# Most networks are exhausted in fewer levels. What is left after them is mostly chains.
+_PLAIN_LEVELS = 8
 _RANK_STEPS_PER_SAVE = 4
 
 
@@ -56,22 +56,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def hop_distances(links: DataFrame, sources: DataFrame) -> DataFrame:
     """Each reachable ``item`` with its ``distance``: the fewest shared groups from a source item.
 
-    A breadth-first search. Neighbours of one level lie in the level before, the same or the next,
-    so only two levels are consulted to tell which are new.
+    A breadth-first search that drops the links of every item that it reaches, so each level reads
+    less than the one before. If it runs long, the rest is searched with its chains contracted.
     """
     with Scratch(links.sparkSession) as scratch:
-        frontier = scratch.save(sources.select("item").distinct())
-        previous, levels = frontier, []
-        for distance in count():
+        shared = links.groupBy("group").count().filter(F.col("count") > 1)
+        links = matching(links, shared, "group")
+        frontier, levels = scratch.save(sources.select("item").distinct()), []
+        for distance in range(_PLAIN_LEVELS):
             levels.append(frontier.withColumn("distance", F.lit(distance)))
+            groups = matching(links, frontier, "item").select("group").distinct()
+            links = scratch.save(not_matching(links, frontier, "item"))
+            frontier = scratch.save(matching(links, groups, "group").select("item").distinct())
             if frontier.isEmpty():
                 break
-            if len(levels) == _LEVELS_PER_SAVE:
-                levels = [scratch.save(union_all(levels))]
-            groups = matching(links, frontier, "item").select("group").distinct()
-            neighbours = matching(links, groups, "group").select("item").distinct()
-            fresh = neighbours.join(frontier.union(previous), "item", "left_anti")
-            previous, frontier = frontier, scratch.save(fresh)
+        else:
+            further = _contracted_distances(links, frontier, scratch)
+            levels.append(further.withColumn("distance", F.col("distance") + _PLAIN_LEVELS))
         return materialize(union_all(levels))
 
 
@@ -100,6 +101,58 @@ def page_rank(
     raise RuntimeError(f"Ranks did not reach a tolerance of {tolerance} in {max_steps} steps")
 
 
+def _contracted_distances(links: DataFrame, sources: DataFrame, scratch: Scratch) -> DataFrame:
+    """Shortest paths between the junctions of the network, and from there into its chains."""
+    starts = sources.select(_node("item").alias("end"), F.lit(0).cast("long").alias("length"))
+    walks = _walks_to_junctions(links, starts, scratch)
+    roads = scratch.save(matching(walks, walks.select(F.col("end").alias("tail")), "tail"))
+
+    def extended(known: DataFrame, ways: DataFrame) -> DataFrame:
+        joined = skew_join(ways, known.select("end", F.col("length").alias("known")), "end")
+        return joined.select("tail", F.col("known") + F.col("length")).toDF("end", "length")
+
+    best = improved = starts
+    while not improved.isEmpty():
+        old = best.select("end", "length", F.col("length").alias("old"))
+        both = old.unionByName(extended(improved, roads), allowMissingColumns=True).groupBy("end")
+        best = scratch.save(both.agg(F.min("length").alias("length"), F.min("old").alias("old")))
+        improved = best.filter(~F.col("length").eqNullSafe(F.col("old")))
+    reached = starts.union(best.drop("old")).union(extended(best, walks))
+    items = reached.filter(F.col("end.kind") == "item").groupBy(F.col("end.id").alias("item"))
+    return items.agg((F.min("length") / 2).cast("int").alias("distance"))
+
+
+def _walks_to_junctions(links: DataFrame, starts: DataFrame, scratch: Scratch) -> DataFrame:
+    """From each ``tail`` along each of its links, the first junction ``end`` and the ``length``.
+
+    Items and groups are both nodes, and a junction is a start or has other than two links. Every
+    step joins each unfinished walk to the one that continues it, which doubles its length.
+    """
+    ends = [_node("item"), _node("group")]
+    arcs = links.select(*ends).union(links.select(*reversed(ends))).toDF("tail", "end")
+    passages = arcs.groupBy("end").agg(
+        F.count("*").alias("links"), F.min("tail").alias("one"), F.max("tail").alias("other")
+    )
+    passages = passages.filter(F.col("links") == 2).join(starts, "end", "left_anti")
+    onward = F.when(F.col("tail") == F.col("one"), F.col("other")).otherwise(F.col("one"))
+    columns = ("tail", "first", "end", "onward", "length")
+    walks = skew_join(arcs, passages, "end", "left")
+    walks = walks.select("tail", "end", "end", onward, F.lit(1).cast("long")).toDF(*columns)
+    walks, before = scratch.save(walks), None
+    # A ring without a junction never finishes, and nothing reaches it.
+    while (unfinished := walks.dropna(subset="onward").count()) not in (0, before):
+        sequels = walks.toDF("end", "onward", "far_end", "far_onward", "far")
+        joined = walks.join(sequels, ["end", "onward"])
+        longer = joined.select("tail", "first", "far_end", "far_onward", F.expr("length + far"))
+        walks = scratch.save(walks.filter(F.col("onward").isNull()).union(longer))
+        before = unfinished
+    return walks.filter(F.col("onward").isNull()).select("tail", "end", "length")
+
+
+def _node(kind: str) -> Column:
+    return F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("id"))
+
+
 def _simple(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return ordered.filter(F.col("a") != F.col("b")).distinct()

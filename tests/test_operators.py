@@ -71,7 +71,8 @@ def test_tiles_cover_each_pair_with_an_open_link_once(spark, closed):
 
 
 @pytest.mark.parametrize(("min_shared", "hub_size"), [(3, 10), (3, 50), (1, 50)])
-def test_top_partners_are_exact_with_hubs(spark, min_shared, hub_size):
+def test_top_partners_are_exact_with_hubs(spark, monkeypatch, min_shared, hub_size):
+    monkeypatch.setattr(cooccurrence, "_HUBS_PER_ITEM", 8)
     partners = defaultdict(list)
     for (item, other), shared in shared_groups(HUBBY_LINKS).items():
         if shared >= min_shared:
@@ -86,7 +87,8 @@ def test_top_partners_are_exact_with_hubs(spark, min_shared, hub_size):
 
 
 @pytest.mark.parametrize("hub_size", [10, 30])
-def test_partner_counts_are_exact_with_hubs(spark, hub_size):
+def test_partner_counts_are_exact_with_hubs(spark, monkeypatch, hub_size):
+    monkeypatch.setattr(cooccurrence, "_HUBS_PER_ITEM", 8)
     in_every_hub = {(item, group) for item in (0, 1, 2) for group in range(73)}
     links = random_links(3, 400, [90, 60, 40] + [11] * 70 + [2, 3, 1] * 40) | in_every_hub
     expected = Counter(item for item, _ in shared_groups(links))
@@ -140,6 +142,22 @@ def test_distances_along_a_ring_with_a_large_group(spark):
     assert_same_rows(graph.hop_distances(links, spark.range(1).toDF("item")), expected)
 
 
+def test_a_long_chain_with_a_shortcut_costs_far_less_than_a_job_per_level(spark):
+    pairs = [(item, item + 1) for item in range(2000)] + [(50, 1500), (3000, 3001), (3001, 3000)]
+    links = as_links(spark, {(item, group) for group, pair in enumerate(pairs) for item in pair})
+    spark.sparkContext.setJobGroup("chain", "")
+    found = graph.hop_distances(links, spark.range(1).toDF("item"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert_same_rows(found, [(item, min(item, 51 + abs(item - 1500))) for item in range(2001)])
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("chain")) < 300
+
+
+def test_fifty_accounts_that_read_everything_cause_no_pairs(spark):
+    links = spark.range(50 * 4000).selectExpr("id DIV 50 AS item", "id % 50 AS group")
+    expected = [(item, int(item == 0), 50, 1) for item in range(4000)]
+    assert_same_rows(cooccurrence.top_partners(links, min_shared=3, k=1), expected)
+
+
 def test_page_rank_is_within_its_tolerance_of_the_solution(spark):
     star = {(item, 500 + leaf) for leaf in range(8) for item in (300, 301 + leaf)}
     links = random_links(5, 120, [40] + [2, 2, 3, 1] * 20) | star
