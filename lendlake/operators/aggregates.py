@@ -1,6 +1,6 @@
 """Aggregations that Spark's one-line forms would make needlessly expensive."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,29 +22,33 @@ def join_sorted(
     return counted.groupBy(*keys).agg(F.array_join(repeated, separator).alias(name))
 
 
-def cube_distinct(
-    rows: DataFrame, dimensions: Sequence[str], id_column: str, name: str
-) -> DataFrame:
-    """For every cell of a cube, its ``row_count`` and the exact number of distinct ids.
+def cube_distinct(rows: DataFrame, dimensions: Sequence[str], ids: Mapping[str, str]) -> DataFrame:
+    """For every cell of a cube, its ``row_count`` and exact numbers of distinct ids, in one pass.
 
+    ``ids`` maps the name of each count to the column that it counts.
     ``rolled_up`` is the cell's grouping id. Ids are packed 64 to a word, one bit each, and words
     merge with OR. The finest cells are partitioned by word, so all subtotals are built in place
     and only counts are shuffled after that; ``DataFrame.cube`` would shuffle every subtotal.
     """
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(id_column, 64).cast("int"))
-    finest = rows.groupBy(F.shiftright(id_column, 6).alias("word"), *dimensions).agg(
+    stacked = rows.select(*dimensions, F.posexplode(F.array(*ids.values())).alias("kind", "id"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("id", 64).cast("int"))
+    finest = stacked.groupBy("kind", F.shiftright("id", 6).alias("word"), *dimensions).agg(
         F.count("*").alias("row_count"), F.bit_or(F.zeroifnull(bit)).alias("bits")
     )
     kept = {
         dimension: F.when(F.getbit("rolled_up", F.lit(position)) == 0, F.col(dimension))
         for position, dimension in enumerate(reversed(dimensions))
     }
+
+    def total(column: str, kind: int, name: str) -> Column:
+        return F.sum(F.when(F.col("kind") == kind, F.col(column))).alias(name)
+
     return (
-        spread(finest, "word")
+        spread(finest, "kind", "word")
         .withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(dimensions))))))
         .withColumns(kept)
-        .groupBy("word", "rolled_up", *dimensions)
-        .agg(F.sum("row_count").alias("row_count"), F.bit_count(F.bit_or("bits")).alias(name))
+        .groupBy("kind", "word", "rolled_up", *dimensions)
+        .agg(F.sum("row_count").alias("rows"), F.bit_count(F.bit_or("bits")).alias("ids"))
         .groupBy("rolled_up", *dimensions)
-        .agg(F.sum("row_count").alias("row_count"), F.sum(name).alias(name))
+        .agg(total("rows", 0, "row_count"), *(total("ids", *count) for count in enumerate(ids)))
     )

@@ -32,17 +32,8 @@ def circulation_rollup(spark: SparkSession, source: Source) -> DataFrame:
     loans = skew_join(db["book_loans"], copy_details(db), "instance_id", "left").withColumn(
         "loan_year", F.year("loan_date")
     )
-    readers = cube_distinct(loans, dimensions, "user_id", "reader_count")
-    books = cube_distinct(loans, dimensions, "book_id", "book_count")
-    return (
-        readers.unionByName(books, allowMissingColumns=True)
-        .groupBy("rolled_up", *dimensions)
-        .agg(
-            F.max("row_count").alias("loan_count"),
-            F.max("reader_count").alias("reader_count"),
-            F.max("book_count").alias("book_count"),
-        )
-    )
+    cells = cube_distinct(loans, dimensions, {"reader_count": "user_id", "book_count": "book_id"})
+    return cells.withColumnRenamed("row_count", "loan_count")
 
 
 def daily_open_loans(

@@ -76,3 +76,8 @@ def test_a_hot_key_is_split_even_between_two_aggregates(large, capsys, how):
     result = digests.agg(F.count("digest"))
     assert result.collect()[0][0] == 200_001
     assert "skew=true" in plan_of(result, capsys)
+
+
+def test_the_rollup_scans_the_loans_once(large, sample, capsys):
+    plan = plan_of(JOBS["circulation_rollup"](large, sample), capsys)
+    assert len(re.findall("FileScan.*book_loans", plan)) == 1
