@@ -11,3 +11,7 @@ class RefusedRowsError(ValueError):
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer changed a table between the start and the end of this write."""
+
+
+class SourceChangedError(RuntimeError):
+    """A job was resumed on other stored rows than those that its saved state rests on."""

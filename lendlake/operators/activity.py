@@ -30,6 +30,7 @@ class ActivitySummary:
 
     def add(self, rows: DataFrame, row_id: str, batch: str) -> None:
         """Count new rows, which have ``library_id``, the period, ``user_id`` and an id."""
+        self.catch_up()
         cell = [*self._summary.keys, "user_id"]
         sightings = rows.select(*cell, row_id)
         if self._members.exists:

@@ -3,7 +3,7 @@
 Row tests are null, and so not true, for a null value: only the "required" rule minds nulls.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -46,6 +46,15 @@ def in_any(test: Callable[[ColumnSpec], Column], columns: Iterable[ColumnSpec])
     return reduce(or_, map(test, columns), F.lit(False))
 
 
+def value_faults(columns: Sequence[ColumnSpec]) -> dict[str, Column]:
+    """The faults that a row's own values can have, in the order in which they are reported."""
+    return {
+        "too_long": in_any(is_too_long, columns),
+        "missing_value": in_any(is_missing, columns),
+        "bad_value": in_any(is_off_list, columns),
+    }
+
+
 def first_fault(**faults: Column) -> Column:
     """The name of the first condition that holds; null for a row without fault."""
     return F.coalesce(*(F.when(condition, name) for name, condition in faults.items()))
@@ -76,7 +85,7 @@ def as_stored(column: ColumnSpec, value: Column | None = None) -> Column:
     value = F.col(column.name) if value is None else value
     if column.max_length is not None:
         value = F.substring(value, 1, column.max_length)
-    return value.alias(column.name, metadata=column.field.metadata)
+    return value.alias(column.name, metadata=column.rules)
 
 
 def converted(column: ColumnSpec) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql.types import DataType, StringType
 
 from lendlake.errors import RefusedRowsError, SchemaError
 from lendlake.operators.constraints import as_stored, in_any, is_missing, is_off_list, is_too_long
-from lendlake.sources.schemas import ColumnSpec
+from lendlake.sources.schemas import MAX_LENGTH, ColumnSpec
 
 
 def with_column_type(table: DataFrame, column: str, new_type: DataType | str) -> DataFrame:
@@ -17,17 +17,16 @@ def with_column_type(table: DataFrame, column: str, new_type: DataType | str) ->
     value = F.col(column).try_cast(new_type)
     unconvertible = F.col(column).isNotNull() & value.isNull()
     _refuse_if_any(table, unconvertible, f"{column} has values that are no {new_type}")
-    return table.withColumn(column, value)
+    return table.withColumn(column, value).withMetadata(column, table.schema[column].metadata)
 
 
 def with_text_limit(table: DataFrame, column: str, max_length: int) -> DataFrame:
     """Declare a new limit in a text column's metadata, provided that every value fits."""
-    require_column(table, column)
-    if not isinstance(table.schema[column].dataType, StringType):
-        raise SchemaError(f"{column} is not a text column")
+    require_text_column(table, column)
     resized = ColumnSpec(column, StringType(), max_length=max_length)
     _refuse_if_any(table, is_too_long(resized), f"{column} has text longer than {max_length}")
-    return table.select(*(as_stored(resized) if name == column else name for name in table.columns))
+    rules = {**table.schema[column].metadata, MAX_LENGTH: max_length}
+    return table.withColumn(column, as_stored(resized)).withMetadata(column, rules)
 
 
 def without_column(table: DataFrame, column: str) -> DataFrame:
@@ -36,19 +35,36 @@ def without_column(table: DataFrame, column: str) -> DataFrame:
     return table.drop(column)
 
 
-def with_new_columns(table: DataFrame, fills: Mapping[ColumnSpec, Column]) -> DataFrame:
-    """Add all the columns, filled from the existing ones, provided that they meet their rules."""
+def with_new_columns(
+    table: DataFrame, fills: Mapping[ColumnSpec, Column | str], check_stored: bool = True
+) -> DataFrame:
+    """Add all the columns with their rules, provided that the filled values meet those.
+
+    Without ``check_stored``, the filled values need only be present where they are required.
+    """
     names = [name.lower() for name in (*table.columns, *(column.name for column in fills))]
     if clashes := sorted({name for name in names if names.count(name) > 1}):
         raise SchemaError(f"Columns exist already: {', '.join(clashes)}")
-    filled = table.withColumns(
-        {column.name: fill.cast(column.data_type) for column, fill in fills.items()}
-    )
+    values = {
+        column.name: (F.expr(fill) if isinstance(fill, str) else fill).cast(column.data_type)
+        for column, fill in fills.items()
+    }
+    filled = table.withColumns(values)
+    if not check_stored:
+        _refuse_if_any(filled, in_any(is_missing, fills), "A new column would have null values")
+        ruled = (F.col(column.name).alias(column.name, metadata=column.rules) for column in fills)
+        return filled.select(*table.columns, *ruled)
     broken = in_any(is_missing, fills) | in_any(is_too_long, fills) | in_any(is_off_list, fills)
     _refuse_if_any(filled, broken, "A new column would have null, overlong or unlisted values")
     return filled.select(*table.columns, *map(as_stored, fills))
 
 
+def require_text_column(table: DataFrame, column: str) -> None:
+    require_column(table, column)
+    if not isinstance(table.schema[column].dataType, StringType):
+        raise SchemaError(f"{column} is not a text column")
+
+
 def require_column(table: DataFrame, column: str) -> None:
     if column not in table.columns:
         raise SchemaError(f"No column {column}; there are {', '.join(table.columns)}")

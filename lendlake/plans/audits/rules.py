@@ -12,7 +12,7 @@ from lendlake.functions.dates import is_reversed
 from lendlake.functions.text import text_length
 from lendlake.operators.constraints import is_missing, is_off_list, is_too_long, repeated_keys
 from lendlake.operators.joins import not_matching, skew_join, union_all
-from lendlake.plans.staging import given_keys, stored_keys
+from lendlake.plans.staging import given_keys, stored_keys, with_columns_of
 from lendlake.sources.database import Database, Source, open_database
 from lendlake.sources.schemas import STAGING_TARGETS, TABLES, ColumnSpec, TableSpec
 
@@ -26,10 +26,10 @@ def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
     tests = [
         (name, is_missing(column), [F.lit(column.name).alias("column_name")])
         for name in STAGING_TARGETS
-        for column in TABLES[name].values
+        for column in db.spec(name).values
         if column.required
     ]
-    violations = _violations(db["staged_rows"], "row_id", tests).distinct()
+    violations = _violations(_staged(db), "row_id", tests).distinct()
     return violations.withColumnRenamed("row_key", "row_id")
 
 
@@ -64,14 +64,15 @@ def check_foreign_key(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def check_domain(spark: SparkSession, source: Source) -> DataFrame:
-    """Stored and staged genders, genres and author roles that are off their value list."""
+    """Stored and staged values, such as genres and author roles, that are off their current list."""
+    db = open_database(spark, source)
     tests = [
         (name, is_off_list(column), [F.col(column.name).alias("bad_value")])
         for name in STAGING_TARGETS
-        for column in TABLES[name].values
+        for column in db.spec(name).values
         if column.allowed
     ]
-    violations = _stored_and_staged_violations(open_database(spark, source), tests)
+    violations = _stored_and_staged_violations(db, tests)
     return violations.select("source", "table_name", "row_key", "bad_value")
 
 
@@ -110,6 +111,10 @@ def check_loan_dates(spark: SparkSession, source: Source) -> DataFrame:
     return reversed_rows("book_loans", "loan_id").unionByName(requests)
 
 
+def _staged(db: Database) -> DataFrame:
+    return with_columns_of(db["staged_rows"], *map(db.spec, STAGING_TARGETS))
+
+
 def _stored_and_staged_violations(db: Database, tests: list[Test]) -> DataFrame:
     stored = union_all(
         _violations(
@@ -119,7 +124,7 @@ def _stored_and_staged_violations(db: Database, tests: list[Test]) -> DataFrame:
         )
         for name in dict.fromkeys(name for name, _, _ in tests)
     )
-    staged = _violations(db["staged_rows"], "row_id", tests).distinct()
+    staged = _violations(_staged(db), "row_id", tests).distinct()
     return stored.withColumn("source", F.lit("stored")).unionByName(
         staged.withColumn("source", F.lit("staged"))
     )

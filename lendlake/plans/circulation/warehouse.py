@@ -14,7 +14,7 @@ from lendlake.operators.activity import ActivitySummary
 from lendlake.operators.joins import matching, skew_join
 from lendlake.plans.relations import copy_details, with_library
 from lendlake.sources.database import Database, Source, open_database
-from lendlake.sources.output import OutputTable
+from lendlake.sources.published import publish
 from lendlake.sources.scratch import new_folder
 
 # An increment is named after the highest loan id that it covers, and the name is committed
@@ -35,14 +35,12 @@ def loan_fact_table(
     """
     db = open_database(spark, source)
     path = f"{output or new_folder(spark, 'facts')}/loan_facts"
-    table = OutputTable(spark, path, partition_by="loan_month")
-    if months is None:
-        table.replace(_loan_facts(db["book_loans"], db))
-    else:
+    loans, firsts = db["book_loans"], None
+    if months is not None:
         wanted = (in_month(F.col("loan_date"), day.year, day.month) for day in months)
-        loans = db["book_loans"].filter(reduce(or_, wanted, F.lit(False)))
-        table.replace_partitions(_loan_facts(loans, db), [day.replace(day=1) for day in months])
-    return table.read()
+        loans = loans.filter(reduce(or_, wanted, F.lit(False)))
+        firsts = [day.replace(day=1) for day in months]
+    return publish(_loan_facts(loans, db), path, partition_by="loan_month", only=firsts)
 
 
 def refresh_monthly_circulation(

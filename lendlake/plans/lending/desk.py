@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
+from lendlake.errors import SourceChangedError
 from lendlake.operators.admission import apply_loan_limit, screen_requests
 from lendlake.operators.constraints import (
     ACCEPTED,
@@ -16,9 +18,12 @@ from lendlake.policy import LOAN_LIMIT
 from lendlake.sources.database import Database
 from lendlake.sources.journal import Journal
 from lendlake.sources.output import OutputTable
-from lendlake.sources.schemas import TABLES
+from lendlake.sources.schemas import FEEDS, TABLES
 from lendlake.sources.scratch import Scratch
 
+# What is kept of every request, whichever way it came in. The fee is null unless it was quoted.
+_REQUEST = StructType([*FEEDS["loan_requests"], StructField("fee_per_day", IntegerType())])
+
 
 class LoanDesk:
     """Judges batches of requests and keeps these tables in its folder:
@@ -27,6 +32,8 @@ class LoanDesk:
     - ``book_loans``: a working copy of the stored loans, plus the accepted ones
     - ``quarantine/loan_requests``: the refused requests
     - ``loan_tally``: loans per member, so that the stored loans are counted only once
+
+    Opening a desk that has been used checks that the stored loans are still those it counted.
     """
 
     def __init__(self, db: Database, folder: str, limit: int = LOAN_LIMIT):
@@ -36,18 +43,21 @@ class LoanDesk:
         self.decisions = Journal(db.spark, f"{folder}/loan_decisions")
         self.quarantine = OutputTable(db.spark, f"{folder}/quarantine/loan_requests")
         self._tally = OutputTable(db.spark, f"{folder}/loan_tally")
+        if self._tally.exists:
+            self._require_same_loans()
 
     @property
     def loans(self) -> OutputTable:
         return self._db.working_copy("book_loans", self._folder)
 
-    def submit(self, requests: DataFrame, strict: bool = False) -> None:
+    def submit(self, requests: DataFrame, strict: bool = False, db: Database | None = None) -> None:
         """Judge the requests in ``request_id`` order, skipping any that were decided before.
 
-        With ``strict``, one refusal fails the call before anything is written.
+        With ``strict``, one refusal fails the call before anything is written. Copies and members
+        are looked up in ``db``, by default the desk's own.
         """
         self._carry_out_decisions()
-        fresh = self.decisions.unrecorded(requests.distinct(), "request_id")
+        fresh = self.decisions.unrecorded(requests.to(_REQUEST).distinct(), "request_id")
         if self.decisions.exists and fresh.isEmpty():
             return
         with Scratch(self._db.spark) as scratch:
@@ -55,7 +65,7 @@ class LoanDesk:
                 tally = self._tally.read()
             else:
                 tally = scratch.save(_tally(self._db["book_loans"]))
-            judged = self._judge(fresh, tally, scratch)
+            judged = self._judge(fresh, tally, db or self._db, scratch)
             if strict:
                 require_all_accepted(judged)
             self._tally.append(tally, batch="stored-loans")
@@ -63,8 +73,22 @@ class LoanDesk:
             self.decisions.record(loans.unionByName(refused_rows(judged), allowMissingColumns=True))
         self._carry_out_decisions()
 
-    def _judge(self, requests: DataFrame, tally: DataFrame, scratch: Scratch) -> DataFrame:
-        copies, users = self._db["book_instances"], self._db["users"]
+    def _require_same_loans(self) -> None:
+        """A newer export would hold loans that the tally lacks, under ids that the desk gives out."""
+        counted = self._tally.read_batch("stored-loans")
+        count, highest = counted.agg(F.zeroifnull(F.sum("loans_held")), F.max("loan_id")).first()
+        loans = self._db["book_loans"].select(*TABLES["book_loans"].schema.names)
+        is_old = F.coalesce(F.col("loan_id") <= highest, F.lit(False))
+        unknown = loans.filter(~is_old)
+        if self.decisions.exists:
+            unknown = unknown.subtract(_new_loans(self.decisions.read()))
+        if loans.filter(is_old).count() != count or not unknown.isEmpty():
+            raise SourceChangedError(f"{self._folder} was opened on other loans; use a new folder")
+
+    def _judge(
+        self, requests: DataFrame, tally: DataFrame, db: Database, scratch: Scratch
+    ) -> DataFrame:
+        copies, users = db["book_instances"], db["users"]
         screened = scratch.save(screen_requests(requests, copies, users))
         held = (
             tally.join(screened.select("user_id").distinct(), "user_id", "left_semi")

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from lendlake.operators import constraints
 from lendlake.operators.ranking import top_per_group
-from lendlake.plans.staging import rows_for
+from lendlake.plans.staging import rows_for, with_columns_of
 from lendlake.sources.database import Database, Source, open_database
 from lendlake.sources.journal import Journal
 from lendlake.sources.output import OutputTable
+from lendlake.sources.schemas import TABLES
 from lendlake.sources.scratch import Scratch, materialize, new_folder
 
 
@@ -20,11 +21,12 @@ def upsert_books(spark: SparkSession, source: Source, output: str | None = None)
     again changes nothing.
     """
     output = output or new_folder(spark, "merged")
-    db = open_database(spark, source).with_working_copies(output, "books")
+    db = open_database(spark, source).with_working_copies(output, "books", "book_types")
     with Scratch(spark) as scratch:
         screened = scratch.save(_screen_books(db))
         quarantine = Journal(spark, f"{output}/quarantine/staged_books")
-        unusable = screened.filter(F.col("reason").isNotNull()).distinct()
+        offered = screened.select("row_id", "entered_at", *TABLES["books"].schema.names, "reason")
+        unusable = offered.filter(F.col("reason").isNotNull()).distinct()
         quarantine.record(quarantine.unrecorded(unusable, "row_id"))
         changes = materialize(_changes(screened.filter(F.col("reason").isNull()), db))
 
@@ -38,15 +40,15 @@ def upsert_books(spark: SparkSession, source: Source, output: str | None = None)
 
 def _screen_books(db: Database) -> DataFrame:
     spec = db.spec("books")
-    staged = rows_for(db["staged_rows"], "books").select("row_id", "entered_at", *spec.schema.names)
+    staged = with_columns_of(rows_for(db["staged_rows"], "books"), spec)
     flagged = constraints.flag_unknown_references(staged, {"book_type_id": db["book_types"]})
     reason = constraints.first_fault(
         bad_literal=constraints.in_any(constraints.is_bad_literal, spec.columns),
-        too_long=constraints.in_any(constraints.is_too_long, spec.columns),
-        missing_value=constraints.in_any(constraints.is_missing, spec.columns),
+        **constraints.value_faults(spec.columns),
         unknown_reference=F.col("unknown_reference"),
     )
-    return flagged.select(*staged.columns, reason.alias("reason"))
+    columns = dict.fromkeys([*TABLES["books"].schema.names, *spec.schema.names])
+    return flagged.select("row_id", "entered_at", *columns, reason.alias("reason"))
 
 
 def _changes(usable: DataFrame, db: Database) -> DataFrame:

@@ -1,4 +1,10 @@
-"""Fold records that were entered more than once into the one with the lowest id."""
+"""Fold records that were entered more than once into the one with the lowest id.
+
+A merge applies to the tables as earlier jobs left them in ``output``. It is first recorded in
+``<output>/merged_<table>``, so a stopped run completes it, and the run after that finds nothing.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +14,7 @@ from lendlake.operators.joins import skew_join
 from lendlake.plans.network.authors import duplicate_author_clusters
 from lendlake.plans.side_by_side import side_by_side
 from lendlake.sources.database import Database, Source, open_database
+from lendlake.sources.journal import Journal
 from lendlake.sources.output import OutputTable
 from lendlake.sources.scratch import Scratch, materialize, new_folder
 
@@ -22,7 +29,7 @@ def merge_duplicate_books(
     """
     db = open_database(spark, source)
     moved = {"book_instances": "copies_moved", "authorship": "credits_moved"}
-    return _merge(db, "books", _duplicate_books(db["books"]), moved, output)
+    return _merge(db, "books", _duplicate_books, moved, output)
 
 
 def merge_duplicate_authors(
@@ -34,39 +41,55 @@ def merge_duplicate_authors(
     the duplicates, and ``authorship`` pointing at the kept records.
     """
     db = open_database(spark, source)
-    duplicates = (
-        duplicate_author_clusters(spark, db)
-        .filter(F.col("author_id") != F.col("cluster_id"))
-        .select("author_id", F.col("cluster_id").alias("kept_author_id"))
-    )
-    return _merge(db, "authors", duplicates, {"authorship": "credits_moved"}, output)
+    return _merge(db, "authors", _duplicate_authors, {"authorship": "credits_moved"}, output)
 
 
 def _merge(
-    db: Database, parent: str, duplicates: DataFrame, moved: dict[str, str], output: str | None
+    db: Database,
+    parent: str,
+    find: Callable[[Database], DataFrame],
+    moved: dict[str, str],
+    output: str | None,
 ) -> DataFrame:
-    """Apply rows of (removed key, kept key), and add a count of the rows moved in each child."""
+    """Apply the (removed key, kept key) rows that ``find`` gives, and count the children moved."""
     output = output or new_folder(db.spark, "deduplicated")
-    key, kept_key = duplicates.columns
+    db = db.with_working_copies(output, parent, *moved)
+    journal = Journal(db.spark, f"{output}/merged_{parent}")
+    table = OutputTable(db.spark, f"{output}/{parent}")
+    if not any(journal.pending(table)):
+        journal.record(_with_counts(find(db), db, moved))
+    [(batch, removed)] = journal.pending(table)
+    key, kept_key = removed.columns[:2]
 
     def repoint(child: str) -> None:
-        rows = skew_join(db[child], duplicates, key, "left")
+        rows = skew_join(db[child], removed.select(key, kept_key), key, "left")
         repointed = rows.withColumn(key, F.coalesce(kept_key, key)).select(*db[child].columns)
-        OutputTable(db.spark, f"{output}/{child}").replace(repointed)
+        OutputTable(db.spark, f"{output}/{child}").replace(repointed, batch)
 
     # The parent goes last, so that a stop never leaves a row pointing at a removed record.
     side_by_side(db.spark, repoint, moved)
-    remaining = db[parent].join(duplicates, key, "left_anti")
-    OutputTable(db.spark, f"{output}/{parent}").replace(remaining)
+    table.replace(db[parent].join(removed, key, "left_anti"), batch)
+    return removed
 
-    removed = duplicates
+
+def _with_counts(removed: DataFrame, db: Database, moved: dict[str, str]) -> DataFrame:
+    key = removed.columns[0]
     for child, column in moved.items():
         counts = db[child].groupBy(key).agg(F.count("*").alias(column))
         removed = removed.join(counts, key, "left").fillna({column: 0})
     return removed
 
 
-def _duplicate_books(books: DataFrame) -> DataFrame:
+def _duplicate_authors(db: Database) -> DataFrame:
+    return (
+        duplicate_author_clusters(db.spark, db)
+        .filter(F.col("author_id") != F.col("cluster_id"))
+        .select("author_id", F.col("cluster_id").alias("kept_author_id"))
+    )
+
+
+def _duplicate_books(db: Database) -> DataFrame:
+    books = db["books"]
     identity = ["publication_date", "title"]
     with Scratch(books.sparkSession) as scratch:
         folded = books.withColumn("title", fold_title(F.col("title"))).select("book_id", *identity)

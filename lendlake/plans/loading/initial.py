@@ -94,9 +94,7 @@ def _screen(rows: DataFrame, spec: TableSpec, loaded: Database) -> DataFrame:
 
     fault = constraints.first_fault(
         bad_dates=is_reversed() if spec.name == "book_loans" else F.lit(False),
-        too_long=constraints.in_any(constraints.is_too_long, spec.columns),
-        missing_value=constraints.in_any(constraints.is_missing, spec.columns),
-        bad_value=constraints.in_any(constraints.is_off_list, spec.columns),
+        **constraints.value_faults(spec.columns),
         unknown_reference=F.col("unknown_reference"),
         duplicate_key=F.col("duplicate_key"),
     )

@@ -1,7 +1,5 @@
 """Insert staged rows into the catalogue and member tables."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +8,7 @@ from lendlake.operators import constraints
 from lendlake.operators.joins import flag_matching, union_all
 from lendlake.operators.keys import issue_keys_per_table
 from lendlake.plans.side_by_side import side_by_side
-from lendlake.plans.staging import given_keys, rows_for, stored_keys
+from lendlake.plans.staging import given_keys, rows_for, stored_keys, with_columns_of
 from lendlake.sources.database import Database, Source, open_database
 from lendlake.sources.journal import Journal
 from lendlake.sources.output import OutputTable
@@ -115,13 +113,12 @@ def _decide(batch: DataFrame, db: Database, scratch: Scratch) -> DataFrame:
 def _screen(batch: DataFrame, spec: TableSpec, keys: dict[str, DataFrame]) -> DataFrame:
     """The given key and first ``fault`` of a table's rows, apart from clashes among themselves."""
     parents = {column.name: keys[column.parent] for column in spec.references}
-    rows = constraints.flag_unknown_references(rows_for(batch, spec.name), parents)
+    rows = with_columns_of(rows_for(batch, spec.name), spec)
+    rows = constraints.flag_unknown_references(rows, parents)
     rows = flag_matching(rows, keys[spec.name], spec.key, "key_stored")
     fault = constraints.first_fault(
         bad_literal=constraints.in_any(constraints.is_bad_literal, spec.values),
-        too_long=constraints.in_any(constraints.is_too_long, spec.values),
-        missing_value=constraints.in_any(constraints.is_missing, spec.values),
-        bad_value=constraints.in_any(constraints.is_off_list, spec.values),
+        **constraints.value_faults(spec.values),
         unknown_reference=F.col("unknown_reference"),
         duplicate_key=F.col("key_stored"),
     )
@@ -145,7 +142,8 @@ def _carry_out(journal: Journal, db: Database, output: str) -> None:
         return
 
     def extend(name: str) -> None:
-        journal.forward(db.working_copy(name, output), partial(_typed_rows, spec=db.spec(name)))
+        table = db.working_copy(name, output)
+        journal.forward(table, lambda rows: _typed_rows(rows, Database(db.spark, output).spec(name)))
 
     for names in generations(STAGING_TARGETS):
         side_by_side(db.spark, extend, names)
@@ -154,6 +152,6 @@ def _carry_out(journal: Journal, db: Database, output: str) -> None:
 
 
 def _typed_rows(decisions: DataFrame, spec: TableSpec) -> DataFrame:
-    accepted = constraints.accepted_rows(rows_for(decisions, spec.name))
+    accepted = with_columns_of(constraints.accepted_rows(rows_for(decisions, spec.name)), spec)
     values = map(constraints.converted, spec.values)
     return accepted.select(F.col("row_key").alias(spec.key), *values)

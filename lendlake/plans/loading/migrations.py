@@ -1,4 +1,9 @@
-"""Schema changes. Each writes the changed table to ``<output>/<table>`` or refuses the change."""
+"""Schema changes. Each rewrites the working table ``<output>/<table>`` or refuses the change.
+
+A change applies to the table as earlier jobs left it in ``output``, so no inserted row is lost.
+The rules of its columns are stored with it, where later inserts and audits find them. Repeating a
+table's latest change does nothing.
+"""
 
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
@@ -11,11 +16,42 @@ from lendlake.functions.names import after_first_word, first_word
 from lendlake.functions.text import text_length
 from lendlake.operators import evolution
 from lendlake.operators.joins import union_all
-from lendlake.sources.database import Source, open_database
+from lendlake.sources.database import Database, Source, open_database
 from lendlake.sources.output import OutputTable
 from lendlake.sources.schemas import ColumnSpec
 from lendlake.sources.scratch import materialize, new_folder
 
+# New columns, each with the column or SQL expression that fills it.
+Fills = Mapping[ColumnSpec, Column | str]
+
+
+class Add(NamedTuple):
+    """Without ``check_stored``, limits and value lists bind only later inserts."""
+
+    table_name: str
+    fills: Fills
+    check_stored: bool = True
+
+    def applied_to(self, table: DataFrame) -> DataFrame:
+        return evolution.with_new_columns(table, self.fills, self.check_stored)
+
+
+class Drop(NamedTuple):
+    table_name: str
+    column_name: str
+
+    def applied_to(self, table: DataFrame) -> DataFrame:
+        return evolution.without_column(table, self.column_name)
+
+
+class Retype(NamedTuple):
+    table_name: str
+    column_name: str
+    new_type: str
+
+    def applied_to(self, table: DataFrame) -> DataFrame:
+        return evolution.with_column_type(table, self.column_name, self.new_type)
+
 
 class Resize(NamedTuple):
     table_name: str
@@ -23,6 +59,11 @@ class Resize(NamedTuple):
     old_limit: int
     new_limit: int
 
+    def applied_to(self, table: DataFrame) -> DataFrame:
+        return evolution.with_text_limit(table, self.column_name, self.new_limit)
+
+
+Change = Add | Drop | Retype | Resize
 
 PLANNED_RESIZES = (Resize("genders", "gender_name", 10, 30), Resize("books", "title", 255, 100))
 
@@ -37,8 +78,8 @@ def retype_column(
     new_type: str = "double",
 ) -> DataFrame:
     """Change a column's type and return the rewritten table."""
-    stored = open_database(spark, source)[table]
-    return _rewrite(evolution.with_column_type(stored, column, new_type), table, output)
+    change, batch = Retype(table, column, new_type), f"change: {column} to {new_type}"
+    return apply_change(open_database(spark, source), change, output, batch)
 
 
 def drop_column(
@@ -50,8 +91,8 @@ def drop_column(
     column: str = "author_name",
 ) -> DataFrame:
     """Rewrite a table so that its files no longer hold a column, and return it."""
-    stored = open_database(spark, source)[table]
-    return _rewrite(evolution.without_column(stored, column), table, output)
+    db = open_database(spark, source)
+    return apply_change(db, Drop(table, column), output, f"change: drop {column}")
 
 
 def add_columns(
@@ -60,18 +101,15 @@ def add_columns(
     output: str | None = None,
     *,
     table: str = "users",
-    fills: Mapping[ColumnSpec, Column] | None = None,
+    fills: Fills | None = None,
 ) -> DataFrame:
     """Add filled columns to a table, all or none, and return it.
 
     Without ``fills``, members get a required first name and surname, split at the first space.
     """
-    fills = fills or {
-        ColumnSpec("first_name", StringType()): first_word(F.col("user_name")),
-        ColumnSpec("surname", StringType()): after_first_word(F.col("user_name")),
-    }
-    stored = open_database(spark, source)[table]
-    return _rewrite(evolution.with_new_columns(stored, fills), table, output)
+    fills = fills or name_parts()
+    batch = f"change: add {', '.join(column.name for column in fills)}"
+    return apply_change(open_database(spark, source), Add(table, fills), output, batch)
 
 
 def resize_text_column(
@@ -83,22 +121,37 @@ def resize_text_column(
 ) -> DataFrame:
     """Try each change of a text limit and report how the stored values fit.
 
-    A change is applied only if every value fits. The new limit is then stored with the table,
-    where later audits and inserts find it.
+    A change is applied only if every value fits.
     """
     output = output or new_folder(spark, "migrated")
     db = open_database(spark, source)
     verdicts = []
     for change in changes:
-        stored = db[change.table_name]
+        stored = db.with_working_copies(output, change.table_name)[change.table_name]
         evolution.require_column(stored, change.column_name)
         verdicts.append(materialize(_fit(stored, change)))
         if verdicts[-1].first().applied:
-            resized = evolution.with_text_limit(stored, change.column_name, change.new_limit)
-            db = db.with_tables(**{change.table_name: _rewrite(resized, change.table_name, output)})
+            apply_change(db, change, output, f"change: {change.column_name} to {change.new_limit}")
     return union_all(verdicts)
 
 
+def name_parts(max_length: int | None = None) -> Fills:
+    """A required first name and surname, split from ``user_name`` at its first space."""
+    return {
+        ColumnSpec(name, StringType(), max_length=max_length): part(F.col("user_name"))
+        for name, part in (("first_name", first_word), ("surname", after_first_word))
+    }
+
+
+def apply_change(db: Database, change: Change, output: str | None, batch: str) -> DataFrame:
+    """Change the working table once under a batch name, and return it."""
+    output, name = output or new_folder(db.spark, "migrated"), change.table_name
+    table = OutputTable(db.spark, f"{output}/{name}")
+    if not table.has(batch):
+        table.replace(change.applied_to(table.read() if table.exists else db[name]), batch)
+    return table.read()
+
+
 def _fit(table: DataFrame, change: Resize) -> DataFrame:
     length = text_length(F.col(change.column_name))
     return table.select(
@@ -107,10 +160,3 @@ def _fit(table: DataFrame, change: Resize) -> DataFrame:
         F.count_if(length > change.old_limit).alias("rows_over_old"),
         F.count_if(length > change.new_limit).alias("rows_over_new"),
     ).withColumn("applied", F.col("rows_over_new") == 0)
-
-
-def _rewrite(rows: DataFrame, name: str, output: str | None) -> DataFrame:
-    spark = rows.sparkSession
-    table = OutputTable(spark, f"{output or new_folder(spark, 'migrated')}/{name}")
-    table.replace(rows)
-    return table.read()

@@ -11,7 +11,7 @@ from lendlake.plans.reports import catalogue, loans
 from lendlake.plans.side_by_side import side_by_side
 from lendlake.policy import REPORT_DATE
 from lendlake.sources.database import Source, open_database
-from lendlake.sources.output import OutputTable
+from lendlake.sources.published import publish
 from lendlake.sources.schemas import TABLES
 from lendlake.sources.scratch import new_folder
 
@@ -43,7 +43,7 @@ def run_all_reports(
     """Write every standard report to ``<output>/<report name>`` and count the rows written.
 
     All reports see one state of the tables and one ``as_of``, whose month is the one listed by
-    the monthly report. A rerun replaces the earlier results.
+    the monthly report. Each is a plain Parquet folder, which a rerun replaces.
     """
     output = output or new_folder(spark, "reports")
     db = open_database(spark, source)
@@ -53,9 +53,7 @@ def run_all_reports(
     def write(number: int) -> DataFrame:
         report = reports[number]
         name = report.func.__name__
-        table = OutputTable(spark, f"{output}/{name}")
-        table.replace(report(spark, db))
-        return table.read().select(
+        return publish(report(spark, db), f"{output}/{name}").select(
             F.lit(number).alias("report_number"),
             F.lit(name).alias("report_name"),
             F.count("*").alias("row_count"),

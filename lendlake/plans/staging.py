@@ -7,13 +7,20 @@ from pyspark.sql import functions as F
 
 from lendlake.operators.joins import union_all
 from lendlake.sources.database import Database
-from lendlake.sources.schemas import STAGING_TARGETS, TABLES
+from lendlake.sources.schemas import STAGING_TARGETS, TABLES, TableSpec
 
 
 def rows_for(staged: DataFrame, table: str) -> DataFrame:
     return staged.filter(F.col("table_name") == table)
 
 
+def with_columns_of(rows: DataFrame, *tables: TableSpec) -> DataFrame:
+    """Add as null every column of the tables that the rows lack, such as one added since."""
+    present = set(rows.columns)
+    lacking = [column for table in tables for column in table.columns if column.name not in present]
+    return rows.withColumns({column.name: F.lit(None).cast(column.data_type) for column in lacking})
+
+
 def given_keys(db: Database) -> DataFrame:
     """Each distinct staged row with a known target and, as ``row_key``, the key that it gives."""
     table_name = F.col("table_name")

@@ -4,12 +4,11 @@ import os
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField
 
 from lendlake.sources import files
 from lendlake.sources.conformance import require_every_file, require_first_file
 from lendlake.sources.output import OutputTable
-from lendlake.sources.schemas import MAX_LENGTH, TABLES, ColumnSpec, TableSpec, declared_schema
+from lendlake.sources.schemas import TABLES, ColumnSpec, TableSpec, declared_schema
 
 
 class Database:
@@ -48,13 +47,15 @@ class Database:
         return other
 
     def spec(self, name: str) -> TableSpec:
-        """A table's declaration, with any text limit that was changed since."""
-        stored = {field.name: field for field in self[name].schema}
+        """A table's current columns and rules: its declaration, with any change made since."""
         declared = TABLES[name]
+        if name not in self._tables and not isinstance(self._find(name), OutputTable):
+            return declared
+        known = {column.name: column for column in declared.values}
         values = tuple(
-            _with_stored_limit(column, stored[column.name])
-            for column in declared.values
-            if column.name in stored
+            known.get(field.name, ColumnSpec(field.name, field.dataType, False)).as_stored_in(field)
+            for field in self[name].schema
+            if field.name != declared.key
         )
         return replace(declared, values=values)
 
@@ -92,23 +93,26 @@ class Database:
         written = {name: copy.read() for name, copy in copies.items() if copy.exists}
         return self.with_tables(**written)
 
-    def export_path(self, name: str) -> str:
-        """Where the export of a table or feed lies."""
+    def locate(self, name: str) -> OutputTable | str:
+        """A table as an earlier job wrote it, or else the path of its export."""
+        if (found := self._find(name)) is None:
+            raise FileNotFoundError(f"No table {name} in {list(self.folders)}")
+        return found
+
+    def _find(self, name: str) -> OutputTable | str | None:
         for folder in self.folders:
+            if (written := OutputTable(self.spark, f"{folder}/{name}")).exists:
+                return written
             if files.exists(self.spark, path := f"{folder}/{name}.parquet"):
                 return path
-        raise FileNotFoundError(f"No {name}.parquet in {list(self.folders)}")
+        return None
 
     def _open(self, name: str) -> tuple[list[str], DataFrame]:
-        schema = declared_schema(name)
-        for folder in self.folders:
-            written = OutputTable(self.spark, f"{folder}/{name}")
-            if written.exists:
-                return written.locations, written.read()
-            if files.exists(self.spark, path := f"{folder}/{name}.parquet"):
-                require_first_file(self.spark, path, schema)
-                return [path], self.spark.read.schema(schema).parquet(path).select(*schema.names)
-        raise FileNotFoundError(f"No table {name} in {list(self.folders)}")
+        found, schema = self.locate(name), declared_schema(name)
+        if isinstance(found, OutputTable):
+            return found.locations, found.read()
+        require_first_file(self.spark, found, schema)
+        return [found], self.spark.read.schema(schema).parquet(found).select(*schema.names)
 
 
 Source = str | os.PathLike | Database
@@ -117,7 +121,3 @@ Source = str | os.PathLike | Database
 def open_database(spark: SparkSession, source: Source) -> Database:
     """Open a folder of tables; a database that is already open is passed through."""
     return source if isinstance(source, Database) else Database(spark, source)
-
-
-def _with_stored_limit(column: ColumnSpec, stored: StructField) -> ColumnSpec:
-    return replace(column, max_length=stored.metadata.get(MAX_LENGTH, column.max_length))

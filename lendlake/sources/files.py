@@ -1,5 +1,7 @@
 """Small-file access through Hadoop, so that paths mean the same as they do to Spark."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -62,3 +64,10 @@ def rename_if_absent(spark: SparkSession, path: str, new_path: str) -> bool:
     file_system, location = locate(spark, path)
     _, new_location = locate(spark, new_path)
     return not file_system.exists(new_location) and file_system.rename(location, new_location)
+
+
+def commit_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a file whole or not at all and return true, unless there is one already."""
+    draft = f"{path}.{uuid4().hex}.draft"
+    write_text(spark, draft, text)
+    return rename_if_absent(spark, draft, path)

@@ -15,10 +15,10 @@ from lendlake.sources.output import OutputTable
 
 
 class Journal(OutputTable):
-    """An append-only table of numbered batches."""
+    """An append-only table of numbered batches. Carry out each before recording the next."""
 
     def record(self, rows: DataFrame) -> None:
-        self.append(rows, f"batch-{len(self.batches) + 1}")
+        self.append(rows, f"{self.path.rpartition('/')[2]}-{self.version + 1}")
 
     def unrecorded(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose key the journal lacks. Keys rise, so older batches are mostly skipped."""
@@ -28,11 +28,10 @@ class Journal(OutputTable):
         return rows.join(recent, key, "left_anti")
 
     def pending(self, target: OutputTable | KeyedTable) -> Iterator[tuple[str, DataFrame]]:
-        """The name and rows of each batch that has not reached the target yet."""
-        applied = set(target.batches)
-        return ((batch, self.read_batch(batch)) for batch in self.batches if batch not in applied)
+        """The name and rows of the latest batch, unless it has reached the target."""
+        return ((batch, self.read_batch(batch)) for batch in self.batches if not target.has(batch))
 
     def forward(self, target: OutputTable, derive: Callable[[DataFrame], DataFrame]) -> None:
-        """Append to the target what ``derive`` makes of each pending batch."""
+        """Append to the target what ``derive`` makes of a pending batch."""
         for batch, rows in self.pending(target):
             target.append(derive(rows), batch)

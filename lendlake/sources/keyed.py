@@ -40,6 +40,9 @@ class KeyedTable:
         """The Parquet folders of the change log."""
         return self._log.locations
 
+    def has(self, batch: str) -> bool:
+        return self._log.has(batch)
+
     def read(self) -> DataFrame:
         return self._current(self._log.read())
 
@@ -64,8 +67,8 @@ class KeyedTable:
         changes = rows.withColumn(_REMOVED, F.lit(False))
         if removed is not None:
             changes = changes.unionByName(removed.withColumn(_REMOVED, F.lit(True)))
-        self._log.append(self._stamped(changes, len(self.batches) + 1), batch)
-        if len(self.locations) > self._compact_after:
+        self._log.append(self._stamped(changes, self._log.version + 1), batch)
+        if self._log.version - self._log.base_version >= self._compact_after:
             self.compact()
 
     def accumulate(

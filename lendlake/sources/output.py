@@ -1,17 +1,21 @@
-"""Parquet output that is safe to stop and rerun.
+"""Working tables that are safe to stop and rerun.
 
 Every write goes to a new folder. Once Spark has finished it, a small numbered manifest lists the
 folders that now make up the table. Readers follow the newest manifest, so they never see half a
-write, and no file is ever overwritten or deleted. A write may be given a batch name: the manifest
-remembers it, and writing that batch again does nothing. One writer per table is assumed.
+write, and no file is ever overwritten or deleted. The data lies under a name that Parquet readers
+skip, so a plain read fails instead of mixing versions. One writer per table is assumed.
 
     <table>/_manifests/0000000002.json
-    <table>/write=<id>/[<partition column>=<value>/]part-*.parquet
+    <table>/_data/write=<id>/part-*.parquet
+
+A write may be given a batch name, and writing that batch again does nothing. Of a series of names,
+``<series>-<rising number>`` or ``<series>: <label>``, the manifest keeps only the latest.
 """
 
 import json
+import re
 from collections.abc import Iterable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,122 +24,184 @@ from pyspark.sql.types import StructType
 from lendlake.errors import ConcurrentWriteError, SchemaError
 from lendlake.sources import files
 
+# So many appended folders merge into one of the next tier. A table of n batches thus has about
+# log n folders, and each row is rewritten about log n times.
+FOLDERS_PER_TIER = 8
+
 
 @dataclass(frozen=True)
 class _Manifest:
     version: int = 0
     schema: dict | None = None
-    # Folders written by this table, relative to it.
-    folders: list[str] = field(default_factory=list)
+    # The tier of each folder written by this table, oldest first.
+    folders: dict[str, int] = field(default_factory=dict)
     # Absolute paths of the input that a working copy started from.
     inherited: list[str] = field(default_factory=list)
-    # The folder written for each named batch, oldest first.
+    # The folder written for the latest batch of each series.
     batches: dict[str, str] = field(default_factory=dict)
+    # The version that last set the whole content, and the folder of new rows that this one added.
+    base: int = 1
+    added: str | None = None
 
 
 class OutputTable:
     """A table written by a job, as it was when opened plus the writes made through this object."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = files.qualified(spark, path)
-        self.partition_by = partition_by
-        self._manifest = self._newest_manifest()
+        self.data_path = f"{self.path}/_data"
+        self._manifest = self._read_manifest(self._newest_version())
 
     @property
     def exists(self) -> bool:
-        return self._manifest.version > 0
+        return self.version > 0
+
+    @property
+    def version(self) -> int:
+        return self._manifest.version
+
+    @property
+    def base_version(self) -> int:
+        """The version since which rows have only been added."""
+        return self._manifest.base
 
     @property
     def batches(self) -> list[str]:
-        """The names of the batches written so far, oldest first."""
+        """The name of the latest batch of each series."""
         return list(self._manifest.batches)
 
+    @property
+    def inherited(self) -> list[str]:
+        return self._manifest.inherited
+
     @property
     def locations(self) -> list[str]:
         """The Parquet folders that hold the current rows, for readers outside this library."""
-        return [*self._manifest.inherited, *map(self._absolute, self._manifest.folders)]
+        return [*self.inherited, *map(self._absolute, self._manifest.folders)]
+
+    @property
+    def schema(self) -> StructType:
+        if not self.exists:
+            raise FileNotFoundError(f"No complete table has been written to {self.path}")
+        return StructType.fromJson(self._manifest.schema)
+
+    def has(self, batch: str | None) -> bool:
+        """Whether the batch, or a later one of its numbered series, has been written."""
+        if batch is None or batch in self.batches:
+            return batch is not None
+        series, number = _split(batch)
+        latest = dict(map(_split, self.batches)).get(series)
+        return None not in (number, latest) and number <= latest
 
     def read(self) -> DataFrame:
         rows = self._scan(self._manifest.folders)
         # Inherited data is read apart, since it may be laid out in partitions of its own.
-        for location in self._manifest.inherited:
+        for location in self.inherited:
             inherited = self.spark.read.schema(rows.schema).parquet(location)
             rows = rows.union(inherited.select(*rows.columns))
         return rows
 
     def read_batch(self, batch: str) -> DataFrame:
-        """The rows that were written under a batch name."""
+        """The rows of the latest batch of a series."""
         return self._scan([self._manifest.batches[batch]])
 
+    def arrivals(self) -> list[str]:
+        """The folders in ``data_path`` in which the table's own rows arrived, before any merge."""
+        versions = map(self._read_manifest, range(self.base_version, self.version + 1))
+        return [manifest.added for manifest in versions if manifest.added]
+
     def inherit(self, locations: Iterable[str], schema: StructType) -> None:
         """Start as a copy of existing Parquet data without moving it; it must then not change."""
         inherited = [files.qualified(self.spark, location) for location in locations]
-        self._commit(_Manifest(1, schema.jsonValue(), inherited=inherited))
+        self._commit(schema=schema.jsonValue(), inherited=inherited)
+
+    def redeclare(self, schema: StructType) -> None:
+        """Store other rules for the same columns, without touching a row."""
+        self._commit(schema=schema.jsonValue())
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add rows, cast to the columns that the table already has."""
-        if self.exists:
-            if unknown := set(rows.columns) - set(self._schema().names):
-                raise SchemaError(f"{self.path} has no column {', '.join(sorted(unknown))}")
-            rows = rows.to(self._schema())
-        self._write(rows, batch, self._manifest.folders, self._manifest.inherited)
+        if self.has(batch):
+            return
+        if not self.exists:
+            self.replace(rows, batch)
+            return
+        if unknown := set(rows.columns) - set(self.schema.names):
+            raise SchemaError(f"{self.path} has no column {', '.join(sorted(unknown))}")
+        folder = self._write(rows.to(self.schema))
+        folders = self._merged({**self._manifest.folders, folder: 0})
+        self._commit(folders=folders, added=folder, batches=self._with_batch(batch, folder))
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> None:
         """Make the rows the whole content of the table."""
-        self._write(rows, batch, [], [])
-
-    def replace_partitions(
-        self, rows: DataFrame, values: Iterable, batch: str | None = None
-    ) -> None:
-        """Make the rows the content of the partitions with the given dates or numbers."""
-        replaced = tuple(f"/{self.partition_by}={value}" for value in values)
-        kept = [folder for folder in self._manifest.folders if not folder.endswith(replaced)]
-        self._write(rows, batch, kept, [])
-
-    def _write(
-        self, rows: DataFrame, batch: str | None, kept: list[str], inherited: list[str]
-    ) -> None:
-        current = self._manifest
-        if batch in current.batches:
+        if self.has(batch):
             return
-        folder = f"write={current.version + 1:06d}-{uuid4().hex[:12]}"
-        rows.write.parquet(self._absolute(folder), partitionBy=self.partition_by)
-        batches = current.batches if batch is None else {**current.batches, batch: folder}
-        folders = [*kept, *self._leaf_folders(folder)]
-        schema = rows.schema.toNullable().jsonValue()
-        self._commit(_Manifest(current.version + 1, schema, folders, inherited, batches))
-
-    def _leaf_folders(self, folder: str) -> list[str]:
-        if self.partition_by is None:
-            return [folder]
-        names = sorted(files.list_names(self.spark, self._absolute(folder)))
-        return [f"{folder}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
-
-    def _commit(self, manifest: _Manifest) -> None:
-        draft = self._absolute(f"_manifests/{uuid4().hex}.draft")
-        final = self._absolute(f"_manifests/{manifest.version:010d}.json")
-        files.write_text(self.spark, draft, json.dumps(asdict(manifest), indent=1))
-        if not files.rename_if_absent(self.spark, draft, final):
+        folder = self._write(rows)
+        self._commit(
+            schema=rows.schema.toNullable().jsonValue(),
+            # No tier reaches this one, so small appends never rewrite a table's large base.
+            folders={folder: -1},
+            inherited=[],
+            batches=self._with_batch(batch, folder),
+            base=self.version + 1,
+            added=folder,
+        )
+
+    def _write(self, rows: DataFrame) -> str:
+        folder = f"write={self.version + 1:06d}-{uuid4().hex[:12]}"
+        rows.write.parquet(self._absolute(folder))
+        return folder
+
+    def _merged(self, folders: dict[str, int], tier: int = 0) -> dict[str, int]:
+        full = [folder for folder, own in folders.items() if own == tier]
+        if len(full) < FOLDERS_PER_TIER:
+            return folders
+        merged = self._write(self._scan(full).hint("rebalance"))
+        others = {folder: own for folder, own in folders.items() if own != tier}
+        return self._merged({**others, merged: tier + 1}, tier + 1)
+
+    def _with_batch(self, batch: str | None, folder: str) -> dict[str, str]:
+        known = self._manifest.batches
+        if batch is None:
+            return known
+        others = {name: known[name] for name in known if _split(name)[0] != _split(batch)[0]}
+        return {**others, batch: folder}
+
+    def _commit(self, added: str | None = None, **changes) -> None:
+        manifest = replace(self._manifest, version=self.version + 1, added=added, **changes)
+        text = json.dumps(asdict(manifest), indent=1)
+        if not files.commit_text(self.spark, self._manifest_path(manifest.version), text):
             raise ConcurrentWriteError(f"{self.path} was changed by another writer")
         self._manifest = manifest
 
-    def _newest_manifest(self) -> _Manifest:
-        folder = self._absolute("_manifests")
-        names = [name for name in files.list_names(self.spark, folder) if name.endswith(".json")]
-        if not names:
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so doubling and halving finds the last without listing them."""
+        version, step = 0, 1
+        while files.exists(self.spark, self._manifest_path(version + step)):
+            version, step = version + step, step * 2
+        while step := step // 2:
+            version += step * files.exists(self.spark, self._manifest_path(version + step))
+        return version
+
+    def _read_manifest(self, version: int) -> _Manifest:
+        if version == 0:
             return _Manifest()
-        return _Manifest(**json.loads(files.read_text(self.spark, f"{folder}/{max(names)}")))
+        return _Manifest(**json.loads(files.read_text(self.spark, self._manifest_path(version))))
 
-    def _schema(self) -> StructType:
-        if not self.exists:
-            raise FileNotFoundError(f"No complete table has been written to {self.path}")
-        return StructType.fromJson(self._manifest.schema)
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/_manifests/{version:010d}.json"
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        schema = self._schema()
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._absolute, folders)).select(*schema.names)
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*map(self._absolute, folders)).select(*self.schema.names)
 
     def _absolute(self, folder: str) -> str:
-        return f"{self.path}/{folder}"
+        return f"{self.data_path}/{folder}"
+
+
+def _split(batch: str) -> tuple[str, int | None]:
+    """The series of a batch name, and its number if it has one."""
+    if numbered := re.fullmatch(r"([^:]*?)-(-?\d+)", batch):
+        return numbered[1], int(numbered[2])
+    return batch.partition(":")[0], None

@@ -1,6 +1,6 @@
 """The ten stored tables and the two feeds, each declared once with its types and rules."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import (
     DataType,
@@ -19,8 +19,8 @@ GENDER_NAMES = ("MALE", "FEMALE", "NOT APPLICABLE", "NOT KNOWN")
 GENRE_NAMES = ("READING MATERIAL", "ART BOOK", "SCIENCE BOOK", "BIOGRAPHY", "PROFESSIONAL BOOK")
 AUTHOR_ROLES = ("MAIN AUTHOR", "CO-AUTHOR")
 
-# The field metadata key under which a text column's limit travels with a written table.
-MAX_LENGTH = "max_length"
+# The field metadata keys under which a column's rules travel with a written table.
+REQUIRED, MAX_LENGTH, ALLOWED = "required", "max_length", "allowed"
 
 
 @dataclass(frozen=True)
@@ -41,6 +41,23 @@ class ColumnSpec:
         metadata = {} if self.max_length is None else {MAX_LENGTH: self.max_length}
         return StructField(self.name, self.data_type, metadata=metadata)
 
+    @property
+    def rules(self) -> dict:
+        """The metadata that stores the column's rules."""
+        listed = {ALLOWED: list(self.allowed)} if self.allowed else {}
+        return {REQUIRED: self.required, **self.field.metadata, **listed}
+
+    def as_stored_in(self, stored: StructField) -> "ColumnSpec":
+        """This declaration with the type and any rules that a written table has for the column."""
+        rules, is_text = stored.metadata, isinstance(stored.dataType, StringType)
+        return replace(
+            self,
+            data_type=stored.dataType,
+            required=rules.get(REQUIRED, self.required),
+            max_length=rules.get(MAX_LENGTH, self.max_length) if is_text else None,
+            allowed=tuple(rules.get(ALLOWED, self.allowed)),
+        )
+
 
 @dataclass(frozen=True)
 class TableSpec:

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from lendlake.operators.admission import date_fault
 from lendlake.operators.constraints import ACCEPTED
-from lendlake.operators.joins import flag_matching, matching, not_matching
+from lendlake.operators.joins import flag_matching, matching
 from lendlake.plans.lending.desk import LoanDesk
 from lendlake.plans.relations import narrowed_to
 from lendlake.plans.staging import rows_for
 from lendlake.policy import LOAN_LIMIT
 from lendlake.sources.database import Source, open_database
 from lendlake.sources.journal import Journal
+from lendlake.sources.keyed import KeyedTable
 from lendlake.sources.output import OutputTable
 from lendlake.sources.schemas import TABLES
 from lendlake.sources.scratch import new_folder
@@ -55,16 +56,16 @@ def admit_loan_stream(
     """
     output = output or new_folder(spark, "admitted")
     db = open_database(spark, source)
+    desk = LoanDesk(db, output, limit)
 
     def judge(requests: DataFrame, batch: str) -> None:
-        LoanDesk(narrowed_to(db, requests), output, limit).submit(requests)
+        desk.submit(requests, db=narrowed_to(db, requests))
 
     feed = read_stream(db, "loan_requests", pacing)
     run_stream(feed, judge, f"{output}/checkpoints/admission", pacing)
     status = F.col("status")
     return (
-        LoanDesk(db, output, limit)
-        .decisions.read()
+        desk.decisions.read()
         .groupBy("user_id")
         .agg(
             F.count_if(status == ACCEPTED).alias("accepted_count"),
@@ -85,7 +86,7 @@ def stream_hold_orphan_copies(
     output = output or new_folder(spark, "copies")
     db = open_database(spark, source)
     staged_books = Journal(spark, f"{output}/staged_book_ids")
-    held = OutputTable(spark, f"{output}/held_copies")
+    held = KeyedTable(spark, f"{output}/held_copies", ["book_id", "row_id"])
     released = OutputTable(spark, f"{output}/released_copies")
 
     def release(rows: DataFrame, batch: str) -> None:
@@ -95,12 +96,14 @@ def stream_hold_orphan_copies(
         arrivals = rows_for(rows, "book_instances")
         copies = _with_book_status(arrivals, db["books"], staged_books.read())
         is_waiting = F.col("status") == "waiting"
-        held.append(copies.filter(is_waiting), batch)
 
         # A book is journalled once, so a held copy meets it in exactly one batch.
-        freed = matching(held.read(), staged_books.read_batch(batch), "book_id")
+        freed = copies.limit(0)
+        if held.exists:
+            freed = held.read_matching(staged_books.read_batch(batch), ["book_id"])
         freed = freed.withColumn("status", F.lit("staged_book"))
         released.append(copies.filter(~is_waiting).unionByName(freed), batch)
+        held.upsert(copies.filter(is_waiting), batch, removed=freed)
 
     feed = (
         read_stream(db, "staged_rows", pacing)
@@ -108,8 +111,7 @@ def stream_hold_orphan_copies(
         .select("row_id", "table_name", *TABLES["book_instances"].schema.names)
     )
     run_stream(feed.dropDuplicates(["row_id"]), release, f"{output}/checkpoints/copies", pacing)
-    waiting = not_matching(held.read(), staged_books.read(), "book_id")
-    return released.read().unionByName(waiting).select("row_id", "book_id", "status")
+    return released.read().unionByName(held.read()).select("row_id", "book_id", "status")
 
 
 def _with_book_status(copies: DataFrame, stored: DataFrame, staged: DataFrame) -> DataFrame:

@@ -6,10 +6,14 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from lendlake.errors import SourceChangedError
+from lendlake.operators.joins import union_all
 from lendlake.sources import files
 from lendlake.sources.conformance import require_first_file
 from lendlake.sources.database import Database
+from lendlake.sources.output import OutputTable
 from lendlake.sources.schemas import declared_schema
 from lendlake.sources.scratch import Scratch
 
@@ -36,17 +40,47 @@ class Pacing:
 
 
 def read_stream(db: Database, name: str, pacing: Pacing) -> DataFrame:
-    """A table or feed, one file or a growing folder, as a stream with its declared schema."""
-    path, schema = db.export_path(name), declared_schema(name)
-    require_first_file(db.spark, path, schema)
-    reader = db.spark.readStream.schema(schema)
+    """A table or feed as a stream: an export, which may be a growing folder, or a job's output.
+
+    Of a job's output a run sees what has been committed when it starts.
+    """
+    found, schema = db.locate(name), declared_schema(name)
+    if not isinstance(found, OutputTable):
+        require_first_file(db.spark, found, schema)
+        if not files.is_folder(db.spark, found):
+            found = _as_pattern(found)
+        return _file_stream(db.spark, found, schema, pacing)
+    if pacing.interval:
+        raise ValueError(f"{found.path} is written by a job; run again instead of at an interval")
+    paths = [path if files.is_folder(db.spark, path) else _as_pattern(path) for path in found.inherited]
+    paths.append(f"{found.data_path}/{{{','.join(found.arrivals() or ['none'])}}}")
+    return union_all(_file_stream(db.spark, path, found.schema, pacing) for path in paths)
+
+
+def require_same_table(db: Database, name: str, checkpoint: str) -> None:
+    """Refuse to resume on another table or on a rewritten one, whose rows would count again."""
+    found, note = db.locate(name), f"{checkpoint}.source"
+    if isinstance(found, OutputTable):
+        origin = f"{found.path} since version {found.base_version}"
+    else:
+        origin = files.qualified(db.spark, found)
+    if not files.exists(db.spark, note):
+        files.commit_text(db.spark, note, origin)
+    elif (before := files.read_text(db.spark, note)) != origin:
+        raise SourceChangedError(f"The stream has counted {before}, not {origin}; use a new folder")
+
+
+def _as_pattern(file: str) -> str:
+    """The file source refuses a single file, but takes a pattern that matches only that file."""
+    return re.sub(r".$", r"[\g<0>]", file)
+
+
+def _file_stream(spark: SparkSession, path: str, schema: StructType, pacing: Pacing) -> DataFrame:
+    reader = spark.readStream.schema(schema)
     if pacing.max_files:
         reader = reader.option("maxFilesPerTrigger", pacing.max_files)
     else:
         reader = reader.option("maxBytesPerTrigger", pacing.max_bytes)
-    if not files.is_folder(db.spark, path):
-        # The file source refuses a single file, but takes a pattern that matches only that file.
-        path = re.sub(r".$", r"[\g<0>]", path)
     return reader.parquet(path).select(*schema.names)
 
 

@@ -13,7 +13,7 @@ from lendlake.policy import HIGH_DEMAND_LOANS, REPORT_DATE
 from lendlake.sources.database import Source, open_database
 from lendlake.sources.keyed import KeyedTable
 from lendlake.sources.scratch import new_folder
-from lendlake.streaming.runner import Pacing, read_stream, run_stream
+from lendlake.streaming.runner import Pacing, read_stream, require_same_table, run_stream
 
 
 def stream_hourly_library_requests(
@@ -75,7 +75,9 @@ def stream_high_demand_titles(
         in_demand.upsert(windows.filter(F.col("loan_count") >= min_loans), batch)
 
     feed = read_stream(db, "book_loans", pacing).select("instance_id", "loan_date")
-    run_stream(feed, count, f"{output}/checkpoints/demand", pacing)
+    checkpoint = f"{output}/checkpoints/demand"
+    require_same_table(db, "book_loans", checkpoint)
+    run_stream(feed, count, checkpoint, pacing)
     return in_demand.read()
 
 
@@ -110,5 +112,7 @@ def stream_member_debts(
         accounts.accumulate(changes.join(named["users"].select("user_id"), "user_id"), batch)
 
     feed = read_stream(db, "book_loans", pacing).select("instance_id", "user_id", "due_date")
-    run_stream(feed, post, f"{output}/checkpoints/accounts-{as_of}", pacing)
+    checkpoint = f"{output}/checkpoints/accounts-{as_of}"
+    require_same_table(db, "book_loans", checkpoint)
+    run_stream(feed, post, checkpoint, pacing)
     return accounts.read()

@@ -2,10 +2,11 @@
 
 from collections import Counter
 from datetime import date, datetime
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from lendlake import Database, OutputTable
+from lendlake import Database
 from lendlake.plans.circulation.stock import book_availability, copy_utilisation
 from lendlake.plans.circulation.transfers import plan_copy_transfers
 from lendlake.plans.circulation.warehouse import loan_fact_table, refresh_monthly_circulation
@@ -40,14 +41,15 @@ def test_rebuilding_a_month_replaces_only_its_folder(spark, export, output):
     days = [date(2023, month, 9) for month in (1, 2, 3)]
     original = export(book_loans=[(day.month, None, 1, day, day) for day in days])
     loan_fact_table(spark, original, output)
-    before = OutputTable(spark, f"{output}/loan_facts").locations
-    names = [folder.rsplit("/", 1)[1] for folder in before]
+    before = set(Path(output, "loan_facts").rglob("*.parquet"))
+    names = sorted(folder.name for folder in Path(output, "loan_facts").glob("*=*"))
     assert names == [f"loan_month=2023-0{month}-01" for month in (1, 2, 3)]
 
     corrected = export(book_loans=[(day.month, None, 2, day, day) for day in days])
     facts = loan_fact_table(spark, corrected, output, months=[days[1]])
     assert_same_rows(facts.select("loan_id", "user_id"), [(1, 1), (2, 2), (3, 1)])
-    assert set(before) - set(OutputTable(spark, f"{output}/loan_facts").locations) == {before[1]}
+    assert_same_rows(spark.read.parquet(f"{output}/loan_facts").select(*facts.columns), facts)
+    assert {file.parent.name for file in before if not file.exists()} == {names[1]}
 
 
 def test_the_monthly_summary_does_not_depend_on_cuts_stops_or_repeats(spark, awkward, output):

@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from lendlake import Database, OutputTable
-from lendlake.errors import RefusedRowsError
+from lendlake.errors import RefusedRowsError, SourceChangedError
 from lendlake.plans.lending.admissions import admit_loans, admit_loans_then_bill, borrow_books
 from lendlake.plans.lending.alternatives import admit_loans_free_copy, admit_loans_three_at_a_time
 from tests.support import models
@@ -97,3 +97,22 @@ def test_a_stopped_year_end_bills_no_loan_twice(spark, awkward, output):
     run_with_stops(lambda: admit_loans_then_bill(spark, awkward, output), commits_per_run=6)
     debts = OutputTable(spark, f"{output}/debts").read()
     assert_same_rows(debts, defined_result(admit_loans_then_bill, awkward))
+
+
+def test_both_ways_of_lending_share_a_desk_and_its_limit(spark, export, output):
+    def asking(*keys: int) -> str:
+        requests = [(key, NOON, None, 1, DAY, DAY) for key in keys]
+        return export(users=[(1, "Ana")], loan_requests=requests)
+
+    admit_loans(spark, asking(1, 2), output)
+    calls = borrow_books(spark, asking(3, 4), output).select("loan_id", "fee_per_day", "status")
+    accepted = [(1, None, "accepted"), (2, None, "accepted"), (3, 40, "accepted")]
+    assert_same_rows(calls, [*accepted, (None, 40, "over_limit")])
+
+
+def test_a_desk_refuses_a_newer_export_of_the_loans(spark, export, output):
+    tables = {"users": [(1, "Ana")], "loan_requests": [(1, NOON, None, 1, DAY, DAY)]}
+    loans = [(key, None, 1, date(2020, 1, key), DAY) for key in (1, 2)]
+    admit_loans(spark, export(**tables, book_loans=loans[:1]), output)
+    with pytest.raises(SourceChangedError):
+        admit_loans(spark, export(**tables, book_loans=loans), output)

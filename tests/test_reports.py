@@ -5,7 +5,6 @@ from decimal import Decimal
 
 import pytest
 
-from lendlake import OutputTable
 from lendlake.plans.reports import catalogue, loans
 from lendlake.plans.reports.batch import numbered_reports, run_all_reports
 from lendlake.plans.variants.loans import accrued_member_debts
@@ -115,7 +114,7 @@ def test_a_second_run_of_all_reports_replaces_the_first(spark, empty, awkward, o
     expected_summary = []
     for number, report in numbered_reports(REPORT_DATE).items():
         name, expected = report.func.__name__, defined_result(report.func, awkward)
-        assert_same_rows(OutputTable(spark, f"{output}/{name}").read(), expected)
+        assert_same_rows(spark.read.parquet(f"{output}/{name}"), expected)
         expected_summary.append((number, name, expected.num_rows))
     assert [number for number, _, _ in expected_summary] == [*range(1, 15), 16]
     assert_same_rows(summary, expected_summary)

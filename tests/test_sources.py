@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lendlake import Database, KeyedTable, OutputTable
 from lendlake.errors import ConcurrentWriteError, SchemaError
 from lendlake.plans.audits.profile import scan_table
+from lendlake.sources.published import publish
 from lendlake.sources.schemas import TABLES, generations
 from lendlake.sources.scratch import Scratch, shared_folder
 from tests.support.compare import assert_same_rows
@@ -109,10 +110,19 @@ def test_a_second_writer_is_refused(spark, output):
 
 def test_replacing_partitions_can_empty_one_and_keeps_the_others(spark, output):
     days = [date(2024, 1, day) for day in (1, 2, 3)]
-    table = OutputTable(spark, output, partition_by="day")
-    table.replace(spark.createDataFrame(zip(days, [1, 2, 3]), "day date, id long"))
-    table.replace_partitions(spark.createDataFrame([(days[0], 7)], "day date, id long"), days[:2])
-    assert_same_rows(OutputTable(spark, output).read(), [(days[0], 7), (days[2], 3)])
+    publish(spark.createDataFrame(zip([1, 2, 3], days), "id long, day date"), output, "day")
+    publish(spark.createDataFrame([(7, days[0])], "id long, day date"), output, "day", days[:2])
+    assert_same_rows(spark.read.parquet(output), [(7, days[0]), (3, days[2])])
+
+
+def test_folders_and_manifests_level_off_and_old_batches_stay_done(spark, output, monkeypatch):
+    monkeypatch.setattr("lendlake.sources.output.FOLDERS_PER_TIER", 3)
+    for number in [*range(28), 0, 26]:
+        OutputTable(spark, output).append(spark.range(number, number + 1, 1, 1), f"batch-{number}")
+    table = OutputTable(spark, output)
+    assert ids(table) == list(range(28))
+    assert (len(table.locations), len(table.arrivals()), table.batches) == (2, 28, ["batch-27"])
+    assert max(path.stat().st_size for path in Path(output).glob("_manifests/*.json")) < 700
 
 
 def test_keyed_totals_survive_replays_removals_and_compaction(spark, output):

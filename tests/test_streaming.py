@@ -7,6 +7,9 @@ from pathlib import Path
 import pytest
 
 from lendlake import Database, OutputTable
+from lendlake.errors import SourceChangedError
+from lendlake.plans.lending.admissions import admit_loans
+from lendlake.plans.reports.loans import member_debts
 from lendlake.streaming import Pacing, intake, patterns, totals
 from tests.support.compare import assert_same_rows, defined_result, query
 from tests.support.exports import read_rows, write_rows
@@ -34,6 +37,12 @@ def request(key: int, minute: int, user: int = 1) -> tuple:
     return key, datetime(2024, 1, 8, 9 + minute // 60, minute % 60), None, user, DAY, DAY
 
 
+@pytest.fixture(autouse=True)
+def early_merges(monkeypatch):
+    """Three batches are then enough for every table's history to be merged on the way."""
+    monkeypatch.setattr("lendlake.sources.output.FOLDERS_PER_TIER", 2)
+
+
 @pytest.mark.parametrize("job", FEED_OF, ids=lambda job: job.__name__)
 def test_shuffled_batches_with_a_stop_before_every_commit(spark, awkward, tmp_path, output, job):
     rows = read_rows(awkward, FEED_OF[job])
@@ -43,6 +52,10 @@ def test_shuffled_batches_with_a_stop_before_every_commit(spark, awkward, tmp_pa
     source = Database(spark, tmp_path, awkward)
     result = run_with_stops(lambda: job(spark, source, output, pacing=Pacing(max_files=1)))
     assert_same_rows(result, defined_result(job, awkward))
+    for manifests in Path(output).rglob("_manifests"):
+        table = OutputTable(spark, str(manifests.parent))
+        assert len(table.locations) - len(table.inherited) < len(table.arrivals())
+        assert len(table.batches) <= 2
 
 
 def test_a_feed_without_files_gives_empty_tables_and_can_start_later(spark, tmp_path, output):
@@ -80,3 +93,23 @@ def test_admission_never_counts_its_own_loans_as_history(spark, export, tmp_path
     decisions = OutputTable(spark, f"{output}/loan_decisions").read()
     assert_same_rows(decisions.select("request_id", "loan_id"), [(9, 51), (2, 52), (3, None)])
     assert Database(spark, output)["book_loans"].count() == 3
+
+
+def test_streamed_debts_follow_the_loans_that_the_desk_adds(spark, export, tmp_path, output):
+    stored = export(
+        users=[(1, "Ana")],
+        libraries=[(1, "Central", 0, 1)],
+        book_instances=[(1, None, 1, "a")],
+        book_loans=[(50, 1, 1, DAY, DAY)],
+    )
+    desk, next_day = str(tmp_path / "desk"), date(2024, 1, 9)
+    for loans in (2, 3):
+        deliver(tmp_path, "loan_requests", [(loans, datetime(2024, 1, 8), 1, 1, DAY, DAY)])
+        admit_loans(spark, Database(spark, tmp_path, stored), desk)
+        db = Database(spark, desk, stored)
+        streamed = totals.stream_member_debts(spark, db, output, as_of=next_day)
+        assert_same_rows(streamed, [(1, 0, loans, 40 * loans)])
+        assert_same_rows(member_debts(spark, db, as_of=next_day), [("Ana", str(40 * loans))])
+    OutputTable(spark, f"{desk}/book_loans").replace(db["book_loans"])
+    with pytest.raises(SourceChangedError):
+        totals.stream_member_debts(spark, Database(spark, desk, stored), output, as_of=next_day)
