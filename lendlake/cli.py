@@ -1,15 +1,26 @@
 """Run any job from the command line. A job's keyword arguments become its options."""
 
 import inspect
+import json
 from argparse import ArgumentParser, RawDescriptionHelpFormatter
 from collections.abc import Sequence
 from datetime import date
+from typing import get_args
+
+from pyspark.sql.types import StructField
 
 from lendlake.jobs import Job, all_jobs
+from lendlake.plans.loading.migrations import Add, Drop, Fills, Resize, Retype
+from lendlake.plans.loading.typed_inserts import Insert, Rows, Step
+from lendlake.plans.loading.value_lists import ValueList
 from lendlake.session import build_session
 from lendlake.sources.database import Database
+from lendlake.sources.schemas import ColumnSpec
 from lendlake.streaming import Pacing
 
+_STEP_KINDS = {kind.__name__.lower(): kind for kind in (Insert, Add, Drop, Retype, Resize)}
+_FILLS_HELP = 'a list of {name, type, fill as SQL} with optional "required", "max_length", "allowed"'
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
@@ -41,7 +52,7 @@ def _add_options(command: ArgumentParser, job: Job) -> None:
     command.set_defaults(job=job)
     command.add_argument("source", nargs="+", help="folders of tables; the first with a table wins")
     command.add_argument("--save-to", help="write the result to this new Parquet folder")
-    converters = {int: int, float: float, str: str, date: _day}
+    converters = {int: int, float: float, str: str, str | None: str, Rows: str, date: _day}
     for name, parameter in inspect.signature(job).parameters.items():
         flag, kind, default = f"--{name.replace('_', '-')}", parameter.annotation, parameter.default
         if name == "output":
@@ -59,11 +70,47 @@ def _add_options(command: ArgumentParser, job: Job) -> None:
             command.add_argument(flag, action="store_true")
         elif kind == Sequence[date] | None:
             command.add_argument(flag, type=_day, nargs="+")
+        elif kind == Fills | None:
+            command.add_argument(flag, type=_fills_option, metavar="JSON", help=_FILLS_HELP)
+        elif kind in (Sequence[Resize], Sequence[ValueList]):
+            [change] = get_args(kind)
+            command.add_argument(
+                flag,
+                type=lambda text, change=change: change(**json.loads(text)),
+                nargs="+",
+                default=default,
+                metavar="JSON",
+                help=f"each with {', '.join(change._fields)}",
+            )
+        elif kind == Sequence[Step]:
+            kinds = "; ".join(f"{key}: {', '.join(step._fields)}" for key, step in _STEP_KINDS.items())
+            usage = f'each with a "kind" and its fields ({kinds}); fills are {_FILLS_HELP}'
+            command.add_argument(flag, type=_step, nargs="+", required=True, metavar="JSON", help=usage)
+        elif default is parameter.empty and parameter.kind is parameter.KEYWORD_ONLY:
+            command.add_argument(flag, type=converters[kind], required=True)
         elif kind in converters:
             command.add_argument(
                 flag, type=converters[kind], default=default, help="default: %(default)s"
             )
 
 
+def _step(text: str) -> Step:
+    fields = json.loads(text)
+    if fields.get("kind") not in _STEP_KINDS:
+        raise ValueError(text)
+    if "fills" in fields:
+        fields["fills"] = dict(_fill(**column) for column in fields["fills"])
+    return _STEP_KINDS[fields.pop("kind")](**fields)
+
+
+def _fills_option(text: str) -> Fills:
+    return dict(_fill(**column) for column in json.loads(text))
+
+
+def _fill(name: str, type: str, fill: str, allowed: Sequence[str] = (), **rules) -> tuple:
+    data_type = StructField.fromJson({"name": name, "type": type}).dataType
+    return ColumnSpec(name, data_type, allowed=tuple(map(str.upper, allowed)), **rules), fill
+
+
 def _day(text: str) -> date:
     return date.today() if text == "today" else date.fromisoformat(text)
