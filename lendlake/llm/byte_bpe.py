@@ -111,9 +111,8 @@ def encode_texts(
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     texts = docs.select(F.col(key).cast("long").alias("name"), F.col(text).alias("text"))
     is_long = F.zeroifnull(F.octet_length("text")) > chunk_chars + overlap_chars
-    short, long = (
-        texts.filter(wanted).withColumn("text", plain_text("text")) for wanted in (~is_long, is_long)
-    )
+    readable = {"text": plain_text("text")}
+    short, long = (texts.filter(wanted).withColumns(readable) for wanted in (~is_long, is_long))
 
     pieces = text_pieces(long, vocabulary.pattern, chunk_chars, overlap_chars)
     joined = _encode(spread(pieces, *_DOCUMENT, "piece"), shared).groupBy(*_DOCUMENT)
@@ -151,12 +150,10 @@ def _chunks(texts: DataFrame, size: int, overlap: int) -> DataFrame:
         for batch in batches:
             for row, text in enumerate(map(pa.StringScalar.as_py, batch["text"])):
                 starts = range(0, max(1, len(text) - overlap), size)
-                yield (
-                    batch.select(["name", "content"])
-                    .take([row] * len(starts))
-                    .append_column("chunk", pa.array(range(len(starts))))
-                    .append_column("text", pa.array(text[at : at + size + overlap] for at in starts))
-                )
+                parts = pa.array(text[at : at + size + overlap] for at in starts)
+                owner = batch.select(["name", "content"]).take([row] * len(parts))
+                numbered = owner.append_column("chunk", pa.array(range(len(parts))))
+                yield numbered.append_column("text", parts)
 
     schema = "name long, content string, chunk long, text string"
     chunks = map_batches(texts.withColumn("content", F.sha2("text", 256)), cut, schema)
@@ -219,7 +216,8 @@ def _encode(pieces: DataFrame, vocabulary: Broadcast) -> DataFrame:
         for batch in batches:
             for part in text_slices(batch["text"]):
                 ids = map(vocabulary.value.encode, batch["text"][part].to_pylist())
-                others = batch[part].drop_columns("text")
-                yield others.append_column("ids", pa.array(ids, pa.binary()))
+                rest = batch[part].drop_columns("text")
+                yield rest.append_column("ids", pa.array(ids, pa.binary()))
 
-    return map_batches(pieces, encode, f"{pieces.drop('text').schema.toNullable().toDDL()}, ids binary")
+    others = pieces.drop("text").schema.toNullable().toDDL()
+    return map_batches(pieces, encode, f"{others}, ids binary")

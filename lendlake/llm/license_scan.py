@@ -98,8 +98,8 @@ class _Matcher:
         present = Counter()
         for bigram in self._known.intersection(pairwise(words)):
             present.update(self._holders[bigram])
-        candidates = [n for n, held in present.items() if held >= self._least_share * self._sizes[n]]
-        return self._best_spans(text, words, sorted(candidates)) if candidates else []
+        enough = [n for n, held in present.items() if held >= self._least_share * self._sizes[n]]
+        return self._best_spans(text, words, enough) if enough else []
 
     def _best_spans(self, text: str, words: list[str], candidates: list[int]) -> list[dict]:
         starts, stops = zip(*(word.span() for word in _WORD.finditer(_lower(text))))
@@ -107,9 +107,9 @@ class _Matcher:
         breaks = sorted({0, len(words), *inner})
         bigrams = list(pairwise(words))
         found = [
-            (-score, first - after, -TERMS.index(self._templates[number].terms), number, first, after)
-            for number in candidates
-            for score, first, after in self._spans(bigrams, breaks, number)
+            (-score, first - after, -TERMS.index(self._templates[n].terms), n, first, after)
+            for n in candidates
+            for score, first, after in self._spans(bigrams, breaks, n)
         ]
         taken, chosen = bytearray(len(words)), []
         for loss, _, _, number, first, after in sorted(found):

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake.llm.frames import Workspace, keep, private_name
@@ -33,7 +33,8 @@ def pack_best_fit(pieces: DataFrame, capacity: int, length: str = "length") -> D
     columns named like a result are replaced. The steps move only a number and a size per piece.
     """
     number = private_name()
-    numbered = pieces.drop("sequence_id", "offset").withColumn(number, F.monotonically_increasing_id())
+    numbered = pieces.drop("sequence_id", "offset")
+    numbered = numbered.withColumn(number, F.monotonically_increasing_id())
     # Saving needs column names that are distinct, which the caller's need not be.
     plain_names = (f"column_{place}" for place in range(len(numbered.columns)))
     numbered = keep(numbered.toDF(*plain_names)).toDF(*numbered.columns)
@@ -41,12 +42,12 @@ def pack_best_fit(pieces: DataFrame, capacity: int, length: str = "length") -> D
     with Workspace(pieces.sparkSession) as scratch:
         placed = _place(sizes.filter(F.col("size").between(1, capacity)), capacity, scratch)
         offset = F.zeroifnull(F.sum("size").over(preceding(["sequence_id"], ["id"])))
-        places = keep(placed.select(F.col("id").alias(number), "sequence_id", offset.alias("offset")))
-    return numbered.join(places, number, "left").drop(number)
+        places = keep(placed.select("id", "sequence_id", offset.alias("offset")))
+    return numbered.join(places.withColumnRenamed("id", number), number, "left").drop(number)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Per ``sequence_id``, the ``ids`` of its pieces in order and the ``offsets`` where each starts."""
+    """Per ``sequence_id``, the ``ids`` of its pieces in order, and their ``offsets``."""
     return (
         packed.dropna(subset="sequence_id")
         .groupBy("sequence_id")
@@ -143,7 +144,7 @@ def _sweep(ordered: DataFrame, step: _Step, opened: int) -> DataFrame:
     """Each waiting piece with the ``sequence_id`` that it gets in this step, if any."""
     rank, slots = F.col("position") - F.col("first"), F.col("slots")
     top = F.col("depth") + (rank + 1) * slots
-    brackets = F.when(top > F.col("floor"), _between(F.greatest(top - slots, "floor"), top))
+    brackets = F.when(top > F.col("floor"), F.sequence(F.greatest(top - slots, "floor") + 1, top))
     levels = F.when(F.col("is_gap"), brackets).otherwise(F.array(F.col("depth") - rank))
     runs = F.broadcast(ordered.sparkSession.createDataFrame(step.runs))
     events = ordered.join(runs, _RUN).withColumn("level", F.explode(levels))
@@ -154,7 +155,3 @@ def _sweep(ordered: DataFrame, step: _Step, opened: int) -> DataFrame:
     sequence = F.coalesce(gap, F.when(fresh < step.new_sequences, opened + fresh))
     matched = events.withColumn("sequence_id", sequence).filter("NOT is_gap")
     return matched.select("id", "size", "sequence_id")
-
-
-def _between(below: Column, top: Column) -> Column:
-    return F.sequence(below + 1, top)

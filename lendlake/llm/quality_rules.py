@@ -129,7 +129,8 @@ def _counts(text: Column, stop_words: list[str]) -> Column:
 
 def _repeated_words(words: Column) -> Column:
     """Most texts repeat no window, which hashes show cheaply. Only the others are sorted."""
-    all_differ = _let(_windows(words, F.xxhash64), lambda h: F.size(F.array_distinct(h)) == F.size(h))
+    hashes = _windows(words, F.xxhash64)
+    all_differ = _let(hashes, lambda found: F.size(F.array_distinct(found)) == F.size(found))
     windows = _windows(words, lambda left, right: F.concat(left, F.lit(" "), right))
     placed = F.transform(windows, lambda run, at: F.struct(run.alias("run"), at.alias("at")))
     covered = _let(_let(F.sort_array(placed), _repeated_starts), _words_covered)

@@ -51,10 +51,10 @@ def simhash_groups(
     reach. Texts without words link like any others. A row without a key joins its group but never
     names it; a group of only such rows has a null ``component_id``. Other columns are ignored.
     """
-    prints = docs.select(
-        F.col(key).alias("name"), simhash(F.col(text), shingle_words).alias("item")
-    )
-    grouped = _with_lowest_name(keep(prints), max_distance)
+    fingerprint = simhash(F.col(text), shingle_words)
+    prints = keep(docs.select(F.col(key).alias("name"), fingerprint.alias("item")))
+    with Workspace(docs.sparkSession) as scratch:
+        grouped = skew_join(prints, keep(_groups(prints, max_distance, scratch)), "item")
     return grouped.select("name", "item", "lowest").toDF(key, "fingerprint", "component_id")
 
 
@@ -85,11 +85,6 @@ def drop_simhash_duplicates(
     return unique.join(survivors.toDF(holder), holder, "left_semi").drop(holder, place)
 
 
-def _with_lowest_name(prints: DataFrame, max_distance: int) -> DataFrame:
-    with Workspace(prints.sparkSession) as scratch:
-        return skew_join(prints, keep(_groups(prints, max_distance, scratch)), "item")
-
-
 def _groups(prints: DataFrame, max_distance: int, scratch: Workspace) -> DataFrame:
     """Each distinct fingerprint ``item`` with the ``lowest`` name in its group."""
     distinct = scratch.save(prints.groupBy("item").agg(F.min("name").alias("lowest")))

@@ -116,8 +116,8 @@ def _describe(batches: Batches, matching: Matching) -> Batches:
         for passages in found.passages:
             collides = np.isin(passages.buckets, shared)
             chosen = collides.any(axis=1)
-            starts, stops, size = passages.starts[chosen], passages.stops[chosen], passages.run_words
-            owners = found.owners[starts]
+            starts, stops = passages.starts[chosen], passages.stops[chosen]
+            owners, size = found.owners[starts], passages.run_words
             before = found.words.text_bounds[owners]
             runs = found.runs.windows(size)[ranges(starts, stops - size + 1)]
             yield pa.record_batch(
@@ -207,7 +207,8 @@ def jaccard(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def _cut_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
     edits = (
-        _cut(text.as_py(), cuts.values) if cuts.is_valid else None for text, cuts in zip(texts, spans)
+        _cut(text.as_py(), cuts.values) if cuts.is_valid else None
+        for text, cuts in zip(texts, spans)
     )
     return pa.array(edits, _EDIT)
 

@@ -30,7 +30,7 @@ class Tile:
     right: Block
 
     def once(self, matches: np.ndarray) -> np.ndarray:
-        """A left-by-right matrix without the cells that repeat a pair or pair an item with itself."""
+        """A left-by-right matrix in which each pair of different items has one cell."""
         return np.triu(matches, 1) if self.left is self.right else matches
 
 

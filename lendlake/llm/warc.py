@@ -220,7 +220,8 @@ def _members(rows: Iterator[dict], date: str, min_revisit_bytes: int) -> Iterato
             if note := row["original"]:
                 original = f"{date} {note['order']} 0", note["url"]
                 continue
-            name, page_id, payload = f"{date} {order} {next(repeats)}", row["page_id"], row["payload"]
+            name = f"{date} {order} {next(repeats)}"
+            page_id, payload = row["page_id"], row["payload"]
             yield page_id, page_record(name, page_id, row["url"], payload, date, original)
             if original is None and len(payload) >= min_revisit_bytes:
                 original = name, row["url"]

@@ -3,7 +3,7 @@ import pytest
 
 @pytest.fixture(scope="session")
 def scattered(spark):
-    """A session that keeps even tiny tables in several partitions, as a cluster would large ones."""
+    """A session that keeps even tiny tables in several partitions and batches."""
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")

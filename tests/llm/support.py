@@ -67,8 +67,3 @@ def lowest_reachable(items: Iterable, links: Iterable[tuple]) -> dict:
         low, high = sorted(map(root, pair))
         parents[high] = low
     return {item: root(item) for item in parents}
-
-
-def physical_plan(rows: DataFrame, capsys) -> str:
-    rows.explain()
-    return capsys.readouterr().out

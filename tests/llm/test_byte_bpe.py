@@ -48,7 +48,8 @@ def test_ids_equal_tiktokens_and_decode_to_the_text(spark, vocabulary, pattern,
 
 def test_a_long_text_becomes_pieces_of_about_a_chunk(spark):
     text = " ".join(prose(1, 3_000))
-    found = text_pieces(table(spark, [(1, text)], "name long, text string"), SPLIT_PATTERN, 1000, 50)
+    named = table(spark, [(1, text)], "name long, text string")
+    found = text_pieces(named, SPLIT_PATTERN, 1000, 50)
     pieces = [row["text"] for row in records(found.orderBy("piece"))]
     assert "".join(pieces) == text
     assert max(map(len, pieces)) <= 1050
@@ -61,7 +62,8 @@ def test_a_million_spaces_are_encoded_too(vocabulary):
 
 def test_decoding_gives_raw_bytes_or_null(spark, vocabulary):
     half = as_bytes([vocabulary.ranks[b"\xc3"]])
-    rows = [(half, b"\xc3"), (b"", b""), (None, None), (b"\0\0\0", None), (as_bytes([0, 2**31]), None)]
+    rows = [(half, b"\xc3"), (b"", b""), (None, None)]
+    rows += [(b"\0\0\0", None), (as_bytes([0, 2**31]), None)]
     given = table(spark, [(ids, "extra") for ids, _ in rows], "ids binary, decoded string")
     assert_same_rows(decode_ids(given, vocabulary), rows)
 

@@ -21,7 +21,7 @@ TEXTS = {**CLEAN, **JUNK, 80: CLEAN[3].replace(" ", "  "), 81: f"{HOST} {PASSAGE
 
 
 def documents(spark, texts):
-    return table(spark, [(key, text, "en", None, text and len(text) or 0) for key, text in texts], SCHEMA)
+    return table(spark, [(key, text, "en", None, len(text or "")) for key, text in texts], SCHEMA)
 
 
 @pytest.fixture(scope="module")

@@ -27,7 +27,8 @@ def test_links_and_groups_against_comparing_all_pairs(spark, monkeypatch, closen
     spread = unit(chance.standard_normal((500, 32)))
     crowd = at_cosine(np.tile(spread[0], (300, 1)), closeness, chance)
     near, too_far = at_cosine(spread[1:40], 0.97, chance), at_cosine(spread[40:80], 0.9499, chance)
-    vectors = np.vstack([spread, crowd, near * 7, at_cosine(near, 0.97, chance), too_far, crowd[:9]])
+    further = at_cosine(near, 0.97, chance)
+    vectors = np.vstack([spread, crowd, near * 7, further, too_far, crowd[:9]])
     close = (unit(vectors) @ unit(vectors).T >= 0.95) & ~np.eye(len(vectors), dtype=bool)
     lowest = lowest_reachable(range(len(vectors)), np.argwhere(close).tolist())
 
@@ -44,7 +45,8 @@ def test_pairs_right_at_the_threshold_are_found_as_often_as_promised(spark):
     chance = np.random.default_rng(2)
     firsts = unit(chance.standard_normal((1500, 64)))
     vectors = np.vstack([firsts, at_cosine(firsts, 0.950001, chance)])
-    found = embedding_groups(table(spark, enumerate(vectors.tolist()), SCHEMA), Forest(leaf_size=128))
+    rows = table(spark, enumerate(vectors.tolist()), SCHEMA)
+    found = embedding_groups(rows, Forest(leaf_size=128))
     assert np.mean([links for _, links, _, _ in rows_of(found)]) >= 0.998
 
 

@@ -29,10 +29,11 @@ def test_every_template_is_told_from_its_relatives_inside_a_text(spark):
 def test_reworded_notices_are_found_and_mere_mentions_are_not(spark):
     commented = MIT.replace("AUTHORS OR COPYRIGHT HOLDERS", "EXAMPLE LTD").replace("\n", "\n * ")
     both = "İ. Released under the MIT licence. LICENSED UNDER CC BY-NC 4.0!"
+    reworded = "This text is licensed under the GNU General Public License v3.0"
     texts = {
         commented: (["MIT"], "permissive"),
         both: (["CC-BY-NC-4.0", "MIT"], "non-commercial"),
-        "This text is licensed under the GNU General Public License v3.0": (["GPL-3.0"], "copyleft"),
+        reworded: (["GPL-3.0"], "copyleft"),
         f"{FILLER}.\n" * 1000 + "Released under CC0 1.0": (["CC0-1.0"], "public-domain"),
         "She studied at MIT and was released under the usual terms.": ([], None),
         **{text: ([], None) for text in ODD_TEXTS},
@@ -48,7 +49,9 @@ def test_reworded_notices_are_found_and_mere_mentions_are_not(spark):
 def test_the_size_bounds_lose_no_match(spark, threshold):
     chance = random.Random(1)
     wordings = [chance.choices("abcde", k=size) for size in (4, 7, 12, 20)]
-    texts = [[chance.choices("abcdef", k=chance.randint(1, 5)) for _ in range(9)] for _ in range(200)]
+    texts = [
+        [chance.choices("abcdef", k=chance.randint(1, 5)) for _ in range(9)] for _ in range(200)
+    ]
     docs = table(spark, enumerate("\n".join(map(" ".join, lines)) for lines in texts))
     templates = [Template("made-up", "permissive", " ".join(words)) for words in wordings]
     for row in records(scan_licenses(docs, templates, threshold)):

@@ -28,7 +28,8 @@ def docs(spark):
 def model(spark, docs):
     marks = [(key, quality) for key, _, quality in TRAINING]
     ignored = [(None, 1), (0, None), (1, 7), (999, 0), *marks[:9]]
-    return fit_quality_model(docs, table(spark, marks + ignored, LABELS), pooling=0.5, shrinkage=0.1)
+    labels = table(spark, marks + ignored, LABELS)
+    return fit_quality_model(docs, labels, pooling=0.5, shrinkage=0.1)
 
 
 def test_statistics_of_a_small_text():
@@ -69,7 +70,7 @@ def test_odd_texts_get_a_probability_and_null_scores_as_empty(spark, model):
 
 
 @pytest.mark.parametrize(("good", "bound", "score"), [(0, 9, 1 / 2), (8, 9, 9 / 10), (8, 2, 3 / 4)])
-def test_without_both_classes_the_score_is_the_share_of_the_labels_used(spark, docs, good, bound, score):
+def test_one_class_alone_scores_as_its_share_of_the_labels_used(spark, docs, good, bound, score):
     labels = table(spark, [(key, 1) for key in range(good)], LABELS)
     model = fit_quality_model(docs, labels, max_labels=bound)
     assert model.probabilities(text_statistics(pa.array(["", "a b"]))) == pytest.approx([score] * 2)

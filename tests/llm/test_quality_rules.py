@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from lendlake.llm.quality_rules import COUNTS, Rule, apply_quality_rules
-from tests.llm.support import ODD_TEXTS, physical_plan, prose, records, table, with_clashes, words_of
+from tests.llm.support import ODD_TEXTS, prose, records, table, with_clashes, words_of
 
 
 def counted_by_hand(text: str | None) -> dict:
@@ -72,5 +72,5 @@ def test_repeated_rows_extra_columns_and_empty_tables(spark):
 
 
 def test_the_rules_need_no_python_and_no_shuffle(spark, sample, capsys):
-    plan = physical_plan(apply_quality_rules(spark.read.parquet(f"{sample}/documents.parquet")), capsys)
-    assert not re.search("Exchange|Python|Arrow|Generate", plan)
+    apply_quality_rules(spark.read.parquet(f"{sample}/documents.parquet")).explain()
+    assert not re.search("Exchange|Python|Arrow|Generate", capsys.readouterr().out)

@@ -26,7 +26,8 @@ def test_query_matches_its_definition(spark, sample, query):
             connection.read_parquet(f"{sample}/{name}.parquet").create_view(name)
         expected = connection.sql(sql_definition(query)).to_arrow_table()
     actual = query(spark, sample).toArrow()
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)
 
 
@@ -63,4 +64,5 @@ def test_licence_lines_are_found_and_nothing_else(spark, sample):
         (key, ",".join(name for name, notice in notices.items() if notice in text) or None)
         for key, text in column(sample, "documents", "text").items()
     ]
-    assert_same_rows(queries.document_licenses(spark, sample).select("doc_id", "licenses"), expected)
+    found = queries.document_licenses(spark, sample)
+    assert_same_rows(found.select("doc_id", "licenses"), expected)

@@ -73,7 +73,7 @@ def test_links_connect_what_all_close_pairs_connect(scattered):
 def test_one_shingle_gives_sparks_own_hash(spark):
     docs = table(spark, [(1, "ONE\ttwo  Été"), (2, " One ")])
     plain = F.xxhash64(F.when(F.col("doc_id") == 1, "one two Été").otherwise("one"))
-    assert all(ours == theirs for ours, theirs in rows_of(docs.select(simhash(F.col("text")), plain)))
+    assert_same_rows(docs.select("doc_id", simhash(F.col("text"))), docs.select("doc_id", plain))
 
 
 def test_groups_equal_those_of_comparing_all_pairs(spark):

@@ -63,7 +63,9 @@ def test_files_are_sorted_rolled_and_listed(archive):
     folder, manifest = archive
     written = contents(folder)
     listed = [(row["file"], row["bytes"], row["sha256"]) for row in manifest]
-    assert listed == [(n, len(data), hashlib.sha256(data).hexdigest()) for n, data in written.items()]
+    assert listed == [
+        (name, len(data), hashlib.sha256(data).hexdigest()) for name, data in written.items()
+    ]
     assert 1 < len({name[:5] for name in written}) < len(written)
     assert all(row["bytes"] <= LAYOUT.file_bytes or row["records"] == 1 for row in manifest)
 
@@ -104,7 +106,8 @@ def test_small_payloads_stay_responses_and_a_shortened_file_is_noticed(spark, ou
 
 
 def test_files_of_other_writers_are_read(spark, tmp_path):
-    record = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI: a\r\n b\r\nContent-Length: 2\r\n\r\nhi"
+    record = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI: a\r\n b\r\n"
+    record += b"Content-Length: 2\r\n\r\nhi"
     (tmp_path / "plain file.warc").write_bytes(record + b"\r\n\r\n")
     (tmp_path / "whole.warc.gz").write_bytes(gzip.compress((record + b"\r\n\r\n") * 2))
     found = read_warc_files(spark, str(tmp_path)).select("record_type", "url", "payload")
