@@ -83,7 +83,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
-    """The id and text beside the whole ``row``, where no column that an operator adds can hit it."""
+    """The id and text beside the whole ``row``, which no column added by an operator can hit."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
 
 
