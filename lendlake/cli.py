@@ -19,7 +19,8 @@ from lendlake.sources.schemas import ColumnSpec
 from lendlake.streaming import Pacing
 
 _STEP_KINDS = {kind.__name__.lower(): kind for kind in (Insert, Add, Drop, Retype, Resize)}
-_FILLS_HELP = 'a list of {name, type, fill as SQL} with optional "required", "max_length", "allowed"'
+_FILLS_HELP = "a list of {name, type, fill as SQL}, optionally with required, max_length, allowed"
+_STEPS_HELP = "; ".join(f"{name}: {', '.join(kind._fields)}" for name, kind in _STEP_KINDS.items())
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -83,9 +84,10 @@ def _add_options(command: ArgumentParser, job: Job) -> None:
                 help=f"each with {', '.join(change._fields)}",
             )
         elif kind == Sequence[Step]:
-            kinds = "; ".join(f"{key}: {', '.join(step._fields)}" for key, step in _STEP_KINDS.items())
-            usage = f'each with a "kind" and its fields ({kinds}); fills are {_FILLS_HELP}'
-            command.add_argument(flag, type=_step, nargs="+", required=True, metavar="JSON", help=usage)
+            usage = f'each with a "kind" and its fields ({_STEPS_HELP}); fills are {_FILLS_HELP}'
+            command.add_argument(
+                flag, type=_step, nargs="+", required=True, metavar="JSON", help=usage
+            )
         elif default is parameter.empty and parameter.kind is parameter.KEYWORD_ONLY:
             command.add_argument(flag, type=converters[kind], required=True)
         elif kind in converters:

@@ -64,7 +64,7 @@ def check_foreign_key(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def check_domain(spark: SparkSession, source: Source) -> DataFrame:
-    """Stored and staged values, such as genres and author roles, that are off their current list."""
+    """Stored and staged values, such as genres and author roles, that are off their list."""
     db = open_database(spark, source)
     tests = [
         (name, is_off_list(column), [F.col(column.name).alias("bad_value")])

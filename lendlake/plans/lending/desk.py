@@ -74,7 +74,7 @@ class LoanDesk:
         self._carry_out_decisions()
 
     def _require_same_loans(self) -> None:
-        """A newer export would hold loans that the tally lacks, under ids that the desk gives out."""
+        """A newer export holds loans that the tally lacks, under ids that the desk gives out."""
         counted = self._tally.read_batch("stored-loans")
         count, highest = counted.agg(F.zeroifnull(F.sum("loans_held")), F.max("loan_id")).first()
         loans = self._db["book_loans"].select(*TABLES["book_loans"].schema.names)

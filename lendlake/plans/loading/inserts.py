@@ -143,7 +143,8 @@ def _carry_out(journal: Journal, db: Database, output: str) -> None:
 
     def extend(name: str) -> None:
         table = db.working_copy(name, output)
-        journal.forward(table, lambda rows: _typed_rows(rows, Database(db.spark, output).spec(name)))
+        spec = Database(db.spark, output).spec(name)
+        journal.forward(table, lambda decisions: _typed_rows(decisions, spec))
 
     for names in generations(STAGING_TARGETS):
         side_by_side(db.spark, extend, names)

@@ -104,7 +104,8 @@ def run_script(
             judged = insert_rows(
                 spark, db, output, table=table, rows=step.rows, order_by=step.order_by, batch=batch
             )
-            found = judged.select(F.lit(number), F.lit(table), "arrival", TABLES[table].key, "status")
+            key = TABLES[table].key
+            found = judged.select(F.lit(number), F.lit(table), "arrival", key, "status")
             outcomes.append(found.toDF(*outcomes[0].columns))
         else:
             apply_change(db, step, output, batch)
@@ -127,7 +128,8 @@ def _aligned(rows: DataFrame, spec: TableSpec, order_by: str | None) -> DataFram
 def _judge(rows: DataFrame, spec: TableSpec, db: Database, scratch: Scratch) -> DataFrame:
     key, stored, passes = spec.key, db[spec.name].select(spec.key), F.col("fault").isNull()
     parents = {column.name: db[column.parent] for column in spec.references}
-    flagged = flag_matching(constraints.flag_unknown_references(rows, parents), stored, key, "taken")
+    flagged = constraints.flag_unknown_references(rows, parents)
+    flagged = flag_matching(flagged, stored, key, "taken")
     fault = constraints.first_fault(
         **constraints.value_faults(spec.values),
         unknown_reference=F.col("unknown_reference"),

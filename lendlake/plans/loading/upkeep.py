@@ -15,7 +15,7 @@ from lendlake.sources.scratch import new_folder
 
 
 def maintain_catalogue(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Append the staged rows, apply their corrections to books, fold duplicates, and list the books.
+    """Append the staged rows, apply their corrections, fold duplicate books, and list the books.
 
     Each stage works on the tables that the one before left in ``output``, and runs once per feed:
     a stopped run resumes and a repeated one changes nothing. The refusals of all stages are listed
@@ -24,9 +24,10 @@ def maintain_catalogue(spark: SparkSession, source: Source, output: str | None =
     """
     output = output or new_folder(spark, "catalogue")
     db = open_database(spark, source)
-    feed = db["staged_rows"].select("row_id").distinct().agg(F.bit_xor(F.xxhash64("row_id"))).first()
+    row_ids = db["staged_rows"].select("row_id").distinct()
+    feed = row_ids.agg(F.hex(F.zeroifnull(F.bit_xor(F.xxhash64("row_id"))))).first()[0]
     for stage in (append_rows, upsert_books, merge_duplicate_books):
-        finished = f"{output}/_stages/{feed[0]}/{stage.__name__}"
+        finished = f"{output}/_stages/{feed}/{stage.__name__}"
         if not files.exists(spark, finished):
             stage(spark, db, output)
             files.commit_text(spark, finished, "")

@@ -89,10 +89,8 @@ def _growth(history: DataFrame, prior_loans: float) -> float:
     days_ago = F.col("days_ago")
     recent = days_ago <= F.least(F.lit(_YEAR_DAYS), F.col("age") - _YEAR_DAYS)
     earlier = days_ago.between(_YEAR_DAYS + 1, 2 * _YEAR_DAYS)
-    now, then = (
-        F.zeroifnull(F.sum(F.when(days, F.col("loans")))) + prior_loans for days in (recent, earlier)
-    )
-    return history.agg(now / then).first()[0]
+    now, then = (F.zeroifnull(F.sum(F.when(days, F.col("loans")))) for days in (recent, earlier))
+    return history.agg((now + prior_loans) / (then + prior_loans)).first()[0]
 
 
 def _pattern(

@@ -47,12 +47,10 @@ def read_stream(db: Database, name: str, pacing: Pacing) -> DataFrame:
     found, schema = db.locate(name), declared_schema(name)
     if not isinstance(found, OutputTable):
         require_first_file(db.spark, found, schema)
-        if not files.is_folder(db.spark, found):
-            found = _as_pattern(found)
-        return _file_stream(db.spark, found, schema, pacing)
+        return _file_stream(db.spark, _streamable(db.spark, found), schema, pacing)
     if pacing.interval:
         raise ValueError(f"{found.path} is written by a job; run again instead of at an interval")
-    paths = [path if files.is_folder(db.spark, path) else _as_pattern(path) for path in found.inherited]
+    paths = [_streamable(db.spark, path) for path in found.inherited]
     paths.append(f"{found.data_path}/{{{','.join(found.arrivals() or ['none'])}}}")
     return union_all(_file_stream(db.spark, path, found.schema, pacing) for path in paths)
 
@@ -70,9 +68,9 @@ def require_same_table(db: Database, name: str, checkpoint: str) -> None:
         raise SourceChangedError(f"The stream has counted {before}, not {origin}; use a new folder")
 
 
-def _as_pattern(file: str) -> str:
+def _streamable(spark: SparkSession, path: str) -> str:
     """The file source refuses a single file, but takes a pattern that matches only that file."""
-    return re.sub(r".$", r"[\g<0>]", file)
+    return path if files.is_folder(spark, path) else re.sub(r".$", r"[\g<0>]", path)
 
 
 def _file_stream(spark: SparkSession, path: str, schema: StructType, pacing: Pacing) -> DataFrame:

@@ -15,7 +15,7 @@ TODAY, YESTERDAY, BORN = date(2023, 12, 15), date(2023, 12, 14), date(1970, 1, 1
 NOON = datetime(2024, 1, 8, 12)
 
 TABLES = {
-    "countries": [(1, "Alba", 1, Decimal(1)), (2, "Alba", 1, Decimal(1)), (3, "Bria", 1, Decimal(1))],
+    "countries": [(*named, 1, Decimal(1)) for named in enumerate(["Alba", "Alba", "Bria"], 1)],
     "book_types": [(1, "Reading Material"), (2, "Comic")],
     "libraries": [(1, "Quay", 0, 1), (2, "Quay", 0, 1), (3, "Hill", 0, 1), (4, "Attic", 0, 1)],
     "users": [(1, "Ana"), (2, "Ivo")],
@@ -68,7 +68,10 @@ EXPECTED = {
         ("stored", "authorship", 3, "Editor"),
         ("staged", "genders", 3, "male "),
     ],
-    "check_loan_dates": [("book_loans", 5, MONDAY, SATURDAY), ("loan_requests", 1, TODAY, YESTERDAY)],
+    "check_loan_dates": [
+        ("book_loans", 5, MONDAY, SATURDAY),
+        ("loan_requests", 1, TODAY, YESTERDAY),
+    ],
     "enforce_loan_limit": [
         (1, 1, 4, False),
         (2, 2, 1, True),

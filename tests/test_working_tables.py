@@ -146,15 +146,17 @@ def test_changes_can_be_given_on_the_command_line(spark, export, output, monkeyp
     source = export(users=[(1, "Ana")])
     column = {"table_name": "users", "column_name": "initial"}
     initial = {"name": "initial", "type": "string", "fill": "left(user_name, 1)", "max_length": 1}
+    drop = {"kind": "drop", "table_name": "users", "column_name": "user_name"}
     for job, option, value in [
         ("add_columns", "--fills", [initial]),
         ("resize_text_column", "--changes", {**column, "old_limit": 1, "new_limit": 2}),
         ("add_constraint", "--changes", {**column, "allowed": ["a"]}),
-        ("run_script", "--name=one --steps", {**column, "kind": "drop", "column_name": "user_name"}),
+        ("run_script", "--name=one --steps", drop),
     ]:
         cli.main([job, source, "--output", output, *option.split(), json.dumps(value)])
     [added] = Database(spark, output).spec("users").values
-    assert (added.name, added.required, added.max_length, added.allowed) == ("initial", True, 2, ("A",))
+    assert added.name == "initial"
+    assert added.rules == {"required": True, "max_length": 2, "allowed": ["A"]}
 
 
 def test_stopped_upkeep_equals_its_stages_one_after_another(spark, awkward, export, output):
@@ -164,7 +166,7 @@ def test_stopped_upkeep_equals_its_stages_one_after_another(spark, awkward, expo
     }
     appended = export(**tables, staged_rows=read_rows(awkward, "staged_rows"))
     tables["books"] = [row[:4] for row in rows_of(defined_result(upsert_books, appended))]
-    kept = {row[0]: row[1] for row in rows_of(defined_result(merge_duplicate_books, export(**tables)))}
+    kept = dict(row[:2] for row in rows_of(defined_result(merge_duplicate_books, export(**tables))))
     merged, stored = Counter(kept.values()), {row["book_id"] for row in read_rows(awkward, "books")}
     copies = Counter(kept.get(row[1], row[1]) for row in tables["book_instances"])
     credits = Counter(kept.get(row[2], row[2]) for row in tables["authorship"])
