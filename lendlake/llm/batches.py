@@ -14,18 +14,28 @@ from pyspark.sql import functions as F
 SLICE_BYTES = 1 << 19
 SLICE_ROWS = 1 << 12
 
+# Several copies of a batch are in flight per task, outside the JVM's heap. Spark's default of
+# 64 MB is meant for narrow rows, which never reach it.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 Batches = Iterator[pa.RecordBatch]
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that uses this package."""
-    _expose_package()
-    return rows.mapInArrow(function, schema)
+    _prepare_session(rows.sparkSession)
+
+    def on_partition(batches: Batches) -> Batches:
+        yield from function(batches)
+        # The worker outlives the task, and would keep its peak memory while it waits for the next.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(on_partition, schema)
 
 
 def array_function(function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """A column function from one that maps Arrow arrays to an array of the same length."""
-    _expose_package()
+    _prepare_session(SparkSession.active())
 
     def on_arrays(*arrays: pa.Array) -> pa.Array:
         return function(*arrays)
@@ -80,9 +90,11 @@ def lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets(sizes).astype(np.int32), values)
 
 
-def _expose_package() -> None:
-    """Let the workers of a local session import this package even if it is not installed."""
-    environment = SparkSession.active().sparkContext.environment
+def _prepare_session(spark: SparkSession) -> None:
+    """Bound the batches unless the session does, and let local workers import this package."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    environment = spark.sparkContext.environment
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if (root := str(Path(__file__).resolve().parents[2])) not in paths:
         environment["PYTHONPATH"] = os.pathsep.join([*paths, root])

@@ -19,7 +19,7 @@ from lendlake.llm.batches import Batches, map_batches, plain_text, slices
 
 ID_TYPE = np.dtype("<u4")
 
-_TEXT_BYTES_AT_ONCE = 12 << 20
+_TEXT_BYTES_AT_ONCE = 4 << 20
 # A word of Latin-1 letters with any ASCII punctuation after it.
 _PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!-/:;?]*)$"
 _PROBE = "The  QUICK\tfox's Größe, déjà-vu!\n\n(1984) it's  naïve... ΟΔΟΣ 書物 ÉTÉ?! end "
