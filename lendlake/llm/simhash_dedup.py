@@ -12,7 +12,7 @@ from lendlake.llm.batches import Batches, map_batches, map_texts
 from lendlake.llm.components import lowest_in_component
 from lendlake.llm.frames import Workspace, keep, private_name
 from lendlake.llm.golay import fuzzy_keys, key_families
-from lendlake.llm.tiles import Block, deal_tiles, verified_links
+from lendlake.llm.tiles import Block, verified_links
 from lendlake.operators.joins import skew_join, spread
 from lendlake.operators.ranking import top_per_group
 
@@ -88,10 +88,10 @@ def drop_simhash_duplicates(
 def _groups(prints: DataFrame, max_distance: int, scratch: Workspace) -> DataFrame:
     """Each distinct fingerprint ``item`` with the ``lowest`` name in its group."""
     distinct = scratch.save(prints.groupBy("item").agg(F.min("name").alias("lowest")))
-    return lowest_in_component(distinct, close_links(distinct, max_distance), scratch)
+    return lowest_in_component(distinct, close_links(distinct, max_distance, scratch), scratch)
 
 
-def close_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+def close_links(fingerprints: DataFrame, max_distance: int, scratch: Workspace) -> DataFrame:
     """Links ``a``, ``b`` that connect all distinct fingerprints ``item`` within the distance."""
     families = key_families(max_distance)
 
@@ -107,7 +107,7 @@ def close_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
 
     items = spread(fingerprints.select("item"), "item")
     members = map_batches(items, keys, "item long, bucket long")
-    return verified_links(deal_tiles(members, _BLOCK_SIZE), close)
+    return verified_links(members, close, _BLOCK_SIZE, scratch)
 
 
 def _fingerprint(data: bytes, shingle_words: int) -> bytes:

@@ -27,7 +27,7 @@ from lendlake.llm.batches import (
 from lendlake.llm.components import lowest_in_component
 from lendlake.llm.frames import Workspace, keep, private_name
 from lendlake.llm.passages import Matching, Slice
-from lendlake.llm.tiles import Block, deal_tiles, verified_links
+from lendlake.llm.tiles import Block, verified_links
 from lendlake.operators.joins import matching as having
 from lendlake.operators.joins import skew_join
 
@@ -166,7 +166,7 @@ def _paragraph_owners(paragraphs: DataFrame, similarity: float, scratch: Workspa
     weight = F.greatest(F.lit(1), F.size("runs") / _USUAL_SHINGLES).alias("weight")
     members = paragraphs.select("item", weight, F.explode("buckets").alias("bucket"))
     shingles = paragraphs.select("item", F.array_distinct("runs").alias("runs"))
-    links = verified_links(deal_tiles(members, _BLOCK_SIZE, shingles, F.col("weight")), similar)
+    links = verified_links(members, similar, _BLOCK_SIZE, scratch, shingles, F.col("weight"))
     return lowest_in_component(paragraphs.drop("buckets", "runs"), links, scratch)
 
 

@@ -2,23 +2,34 @@
 
 Pairs never become rows. A bucket is cut into blocks of bounded size, every two blocks form a tile,
 and tiles are dealt over the cluster and compared as matrices. Most buckets are a single tile.
+
+Counting links needs every tile. Connecting items does not: two items that are both connected to a
+third need no comparison, so a bucket of near copies costs time in proportion to its size.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.llm.batches import Batches, map_batches, run_starts
-from lendlake.llm.components import Links, contract
+from lendlake.llm.components import Links, contract, stars
 from lendlake.operators.joins import skew_join, spread
+from lendlake.sources.scratch import Scratch
 
 _TILE = ("bucket", "left_block", "right_block")
+_VERDICT = "a long, b long, bucket long, weight double, stray boolean"
+# The guests of a crowded bucket visit all its blocks. They are one in so many of its first block.
+_ITEMS_PER_GUEST = 16
 
 Block = dict[str, np.ndarray]
+# Whether each left item links with each right one. The order of the two must not matter.
+Match = Callable[[Block, Block], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -34,20 +45,72 @@ class Tile:
         return np.triu(matches, 1) if self.left is self.right else matches
 
 
-def deal_tiles(
+def deal_tiles(members: DataFrame, block_size: int, details: DataFrame | None = None) -> DataFrame:
+    """Lay out ``members``, distinct rows of ``bucket`` and ``item``, for ``each_tile``.
+
+    A block holds about ``block_size`` items. Of buckets with the very same items only the lowest is
+    kept. ``details`` has the columns of each item that the comparison needs; they are joined last,
+    so that only items with a partner are moved.
+    """
+    placed = _in_blocks(members, block_size, F.lit(1))
+    other = F.explode(_numbers_below(F.col("blocks"))).alias("other")
+    return _lay_out(placed.select("bucket", "item", "block", other), details)
+
+
+def each_tile(batches: Batches) -> Iterator[Tile]:
+    """The tiles in one partition of ``deal_tiles``."""
+    rest = None
+    for batch in batches:
+        rows = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names}
+        if rest is not None:
+            rows = {name: np.concatenate([rest[name], rows[name]]) for name in rows}
+        starts = run_starts(*(rows[name] for name in _TILE))
+        for start, stop in pairwise(starts):
+            yield from _tile(_rows(rows, slice(start, stop)))
+        rest = _rows(rows, slice(starts[-1], None))
+    if rest is not None:
+        yield from _tile(rest)
+
+
+def verified_links(
     members: DataFrame,
+    match: Match,
     block_size: int,
+    scratch: Scratch,
     details: DataFrame | None = None,
     weight: Column | None = None,
 ) -> DataFrame:
-    """Lay out ``members``, distinct rows of ``bucket`` and ``item``, for ``each_tile``.
+    """Few links ``a``, ``b`` that connect what all matching pairs within buckets would connect.
 
-    A block holds about ``block_size`` items, or that much ``weight``. Of buckets with the very same
-    items only the lowest is kept. ``details`` has the columns of each item that the comparison
-    needs; they are joined last, so that only items with a partner are moved.
+    Each block is first compared within itself and with its bucket's guests. The guest that matches
+    most other guests is the anchor, the same in every block. Only the strays, which their block
+    does not connect to the anchor, are then compared with the rest of the bucket.
+
+    The arguments are those of ``deal_tiles``; with ``weight`` a block holds that much of it. The
+    result reads from ``scratch``.
     """
+    placed = _in_blocks(members, block_size, F.lit(1) if weight is None else weight)
+    blocks = _lay_out(_with_guests(placed), details)
+    verdicts = scratch.save(map_batches(blocks, partial(_judge_blocks, match), _VERDICT))
+    links = verdicts.select("a", "b")
+    if not verdicts.filter("stray").isEmpty():
+        tiles = _lay_out(_around_strays(verdicts, block_size), details)
+        links = links.union(map_batches(tiles, partial(_link_tiles, match), "a long, b long"))
+    return links.filter(F.col("a") != F.col("b"))
+
+
+def _numbers_below(count: Column) -> Column:
+    return F.sequence(F.lit(0), count - 1)
+
+
+def _block_among(count: Column) -> Column:
+    return F.pmod(F.xxhash64("item"), count)
+
+
+def _in_blocks(members: DataFrame, block_size: int, weight: Column) -> DataFrame:
+    """The members that have a partner, with their ``block`` of the bucket's ``blocks``."""
     buckets = members.groupBy("bucket").agg(
-        F.ceil(F.sum(F.lit(1) if weight is None else weight) / block_size).alias("blocks"),
+        F.ceil(F.sum(weight) / block_size).alias("blocks"),
         F.min("item").alias("first"),
         F.max("item").alias("last"),
         F.bit_xor(F.xxhash64("item")).alias("content"),
@@ -56,12 +119,45 @@ def deal_tiles(
     different = shared.groupBy("first", "last", "content", "blocks").agg(
         F.min("bucket").alias("bucket")
     )
-    placed = skew_join(members, different.select("bucket", "blocks"), "bucket").select(
+    return skew_join(members, different.select("bucket", "blocks"), "bucket").select(
         "bucket",
         "item",
-        F.pmod(F.xxhash64("item"), "blocks").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
+        weight.cast("double").alias("weight"),
+        "blocks",
+        _block_among(F.col("blocks")).alias("block"),
     )
+
+
+def _with_guests(placed: DataFrame) -> DataFrame:
+    """Each block as a tile of its own, which also holds the guests from their ``home`` block."""
+    blocks = F.col("blocks")
+    guest = _block_among(blocks * _ITEMS_PER_GUEST) == 0
+    visits = F.when(guest, _numbers_below(blocks)).otherwise(F.array("home"))
+    marked = placed.withColumnRenamed("block", "home").withColumn("guest", guest)
+    return marked.withColumn("block", F.explode(visits)).withColumn("other", F.col("block"))
+
+
+def _around_strays(verdicts: DataFrame, block_size: int) -> DataFrame:
+    """New blocks, those of the strays first, and the tiles that have strays on either side."""
+    stray = F.col("stray")
+    crowd = verdicts.dropna(subset="bucket").withColumnRenamed("a", "item")
+
+    def blocks_for(wanted: Column) -> Column:
+        return F.ceil(F.sum(F.when(wanted, F.col("weight")).otherwise(0)) / block_size)
+
+    sizes = crowd.groupBy("bucket").agg(
+        blocks_for(stray).alias("loose"), blocks_for(~stray).alias("anchored")
+    )
+    loose, anchored = F.col("loose"), F.col("anchored")
+    block = F.when(stray, _block_among(loose)).otherwise(loose + _block_among(anchored))
+    others = _numbers_below(F.when(stray, loose + anchored).otherwise(loose))
+    return skew_join(crowd, sizes.filter(loose > 0), "bucket").select(
+        "bucket", "item", block.alias("block"), F.explode(others).alias("other")
+    )
+
+
+def _lay_out(placed: DataFrame, details: DataFrame | None) -> DataFrame:
+    """Bring each row to the tile of its ``block`` and the ``other`` one."""
     tiled = placed.withColumns(
         {"left_block": F.least("block", "other"), "right_block": F.greatest("block", "other")}
     ).drop("other")
@@ -70,32 +166,43 @@ def deal_tiles(
     return spread(tiled, *_TILE).sortWithinPartitions(*_TILE, "block")
 
 
-def each_tile(batches: Batches) -> Iterator[Tile]:
-    """The tiles in one partition of ``deal_tiles``."""
-    rest = None
-    for batch in batches:
-        rows = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names}
-        if rest is not None:
-            rows = {name: np.concatenate([rest[name], rows[name]]) for name in rows}
-        starts = run_starts(*(rows[name] for name in _TILE))
-        for start, stop in pairwise(starts):
-            yield from _tile(_rows(rows, slice(start, stop)))
-        rest = _rows(rows, slice(starts[-1], None))
-    if rest is not None:
-        yield from _tile(rest)
-
-
-def verified_links(tiles: DataFrame, match: Callable[[Block, Block], np.ndarray]) -> DataFrame:
-    """Few links ``a``, ``b`` that connect what all pairs accepted by ``match`` would connect."""
-
-    def links(tile: Tile) -> Links:
-        left, right = np.nonzero(tile.once(match(tile.left, tile.right)))
-        return tile.left["item"][left], tile.right["item"][right]
-
-    def verify(batches: Batches) -> Batches:
-        return contract(map(links, each_tile(batches)))
-
-    return map_batches(tiles, verify, "a long, b long").filter(F.col("a") != F.col("b"))
+def _links(match: Match, tile: Tile) -> Links:
+    left, right = np.nonzero(tile.once(match(tile.left, tile.right)))
+    return tile.left["item"][left], tile.right["item"][right]
+
+
+def _link_tiles(match: Match, batches: Batches) -> Batches:
+    return contract(_links(match, tile) for tile in each_tile(batches))
+
+
+def _judge_blocks(match: Match, batches: Batches) -> Batches:
+    """Links within each block. Only those of a crowded bucket have the other columns."""
+    for crowded, tiles in groupby(each_tile(batches), lambda tile: tile.left["blocks"][0] > 1):
+        if crowded:
+            yield from (_judge_crowd(match, tile.left) for tile in tiles)
+            continue
+        for links in contract(_links(match, tile) for tile in tiles):
+            rest = {"bucket": pa.int64(), "weight": pa.float64(), "stray": pa.bool_()}
+            nulls = {name: pa.nulls(len(links), kind) for name, kind in rest.items()}
+            yield pa.record_batch({"a": links["a"], "b": links["b"], **nulls})
+
+
+def _judge_crowd(match: Match, block: Block) -> pa.RecordBatch:
+    """Each item's link to the lowest of its piece. Its home block also says if it is a stray."""
+    items, guests = block["item"], np.flatnonzero(block["guest"])
+    matches = match(block, block) | np.eye(len(items), dtype=bool)
+    left, right = np.nonzero(np.triu(matches))
+    ordered, roots = stars(items[left], items[right])
+    roots = roots[np.searchsorted(ordered, items)]
+    stray = np.ones(len(items), bool)
+    if len(guests):
+        friends = matches[np.ix_(guests, guests)].sum(axis=1)
+        anchor = guests[np.lexsort((items[guests], -friends))[0]]
+        stray = roots != roots[anchor]
+    away = block["home"] != block["block"]
+    verdicts = {"bucket": block["bucket"], "weight": block["weight"], "stray": stray}
+    at_home = {name: pa.array(values, mask=away) for name, values in verdicts.items()}
+    return pa.record_batch({"a": items, "b": roots, **at_home})
 
 
 def _rows(columns: Block, part: slice) -> Block:

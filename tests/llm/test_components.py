@@ -3,13 +3,14 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from lendlake.llm.batches import map_batches
 from lendlake.llm.components import lowest_in_component, stars
 from lendlake.llm.frames import Workspace
-from lendlake.llm.tiles import deal_tiles, each_tile
+from lendlake.llm.tiles import deal_tiles, each_tile, verified_links
 from tests.llm.support import lowest_reachable, table
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -46,3 +47,41 @@ def test_tiles_hold_every_pair_of_a_crowded_bucket_once_and_stay_small(scattered
     tiles = deal_tiles(table(scattered, members, "bucket long, item long"), block_size=20)
     expected = [(n, *pair) for n in (1, 2, 5) for pair in combinations(buckets[n], 2)]
     assert_same_rows(map_batches(tiles, pairs, "bucket long, a long, b long"), expected)
+
+
+def links_within(spark, buckets: dict, reach: int, block_size: int) -> tuple[list, int]:
+    """Links for the numbers at most ``reach`` apart, and how many comparisons they took."""
+    compared = spark.sparkContext.accumulator(0)
+
+    def close(left, right):
+        compared.add(len(left["item"]) * len(right["item"]))
+        return np.abs(left["item"][:, None] - right["item"]) <= reach
+
+    rows = [(bucket, item) for bucket, items in buckets.items() for item in items]
+    members = table(spark, rows, "bucket long, item long")
+    with Workspace(spark) as scratch:
+        return rows_of(verified_links(members, close, block_size, scratch)), compared.value
+
+
+@pytest.mark.parametrize("block_size", [4, 64])
+def test_crowded_buckets_are_connected_as_by_comparing_all_pairs(scattered, block_size):
+    buckets = {
+        # A crowd with a thin tail, pairs far from it, and loners.
+        1: [*range(300), *range(399, 2000, 100), 5000, 5100, 6000, 6001, 7000, 7101],
+        # Two crowds that one pair joins, two that none does, and a bare chain.
+        2: [*range(10_000, 10_100), *range(10_199, 10_300)],
+        3: [*range(20_000, 20_100), *range(20_200, 20_300)],
+        4: range(30_000, 45_000, 100),
+        5: [7101, 7102],
+    }
+    links, _ = links_within(scattered, buckets, 100, block_size)
+    close = [(a, b) for own in buckets.values() for a, b in combinations(own, 2) if b - a <= 100]
+    items = set().union(*buckets.values())
+    assert lowest_reachable(items, links) == lowest_reachable(items, close)
+
+
+def test_a_crowd_of_near_copies_costs_in_proportion_to_its_size(scattered):
+    crowd, loners, block_size = range(20_000), [10**6, 10**7], 128
+    links, compared = links_within(scattered, {1: [*crowd, *loners]}, len(crowd), block_size)
+    assert set(lowest_reachable([*crowd, *loners], links).values()) == {0, *loners}
+    assert compared < 2 * block_size * len(crowd)

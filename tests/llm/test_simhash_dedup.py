@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from lendlake.llm.frames import Workspace
 from lendlake.llm.golay import SEGMENT_BITS, fuzzy_keys, key_families, nearby_codewords
 from lendlake.llm.simhash_dedup import close_links, drop_simhash_duplicates, simhash, simhash_groups
 from tests.llm.support import (
@@ -65,9 +66,10 @@ def test_links_connect_what_all_close_pairs_connect(scattered):
         flips = sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, 4)))
         prints.append(chance.choice(prints) ^ flips)
     items = {value - 2**63 for value in prints}
-    links = close_links(table(scattered, zip(items), "item long"), 3)
+    with Workspace(scattered) as scratch:
+        links = rows_of(close_links(table(scattered, zip(items), "item long"), 3, scratch))
     close = [pair for pair in combinations(items, 2) if distance(*pair) <= 3]
-    assert lowest_reachable(items, rows_of(links)) == lowest_reachable(items, close)
+    assert lowest_reachable(items, links) == lowest_reachable(items, close)
 
 
 def test_one_shingle_gives_sparks_own_hash(spark):
