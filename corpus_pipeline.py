@@ -1,12 +1,13 @@
 """From raw documents to packed training sequences.
 
-    python corpus_pipeline.py <folder of tables> <new output folder>
+    python corpus_pipeline.py <folder of tables> <output folder>
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables
 from which its model learns. All stages but the last return the columns that they were given.
 """
 
 from argparse import ArgumentParser
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from lendlake.llm import queries
 from lendlake.llm.frames import Workspace, keep, private_name
 from lendlake.llm.language_id import UNDETERMINED, identify_languages
 from lendlake.llm.quality_classifier import score_quality
+from lendlake.llm.run_folder import RunFolder
 from lendlake.llm.simhash_dedup import drop_simhash_duplicates
 from lendlake.llm.substring_dedup import remove_repeated_passages
 
@@ -82,6 +84,23 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return keep(pack(spark, docs, sf_dir))
 
 
+def build_corpus(spark: SparkSession, sf_dir: str, output: str) -> dict[str, int]:
+    """Write each stage's result and the training ``sequences`` to ``output``; count their rows.
+
+    Run again after a stop, it goes on after the last table that was finished. It refuses an
+    ``output`` that was started on other documents or labels.
+    """
+    sources = [f"{sf_dir}/{name}.parquet" for name in ("documents", "labels")]
+    folder = RunFolder(spark, output, sources)
+    rows = queries.read_table(spark, sf_dir, "documents")
+    tables = {"documents": rows}
+    for name, stage in STAGES:
+        rows = tables[name] = folder.table(name, partial(stage, spark, rows, sf_dir))
+    *_, clean, plan = tables.values()
+    tables["sequences"] = folder.table("sequences", lambda: queries.training_sequences(clean, plan))
+    return {name: table.count() for name, table in tables.items()}
+
+
 def _boxed(docs: DataFrame) -> DataFrame:
     """The id and text beside the whole ``row``, which no column added by an operator can hit."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
@@ -90,6 +109,7 @@ def _boxed(docs: DataFrame) -> DataFrame:
 if __name__ == "__main__":
     parser = ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("source", help="folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="new Parquet folder for the packed pieces")
+    parser.add_argument("output", help="folder for each stage's result and the sequences")
     options = parser.parse_args()
-    run(build_session(), options.source).write.parquet(options.output)
+    for name, count in build_corpus(build_session(), options.source, options.output).items():
+        print(f"{name}: {count:,} rows")

@@ -13,7 +13,7 @@ from lendlake.llm.embedding_dedup import embedding_groups
 from lendlake.llm.frames import keep
 from lendlake.llm.language_id import LanguageModel, fit_language_model, identify_languages
 from lendlake.llm.license_scan import scan_licenses
-from lendlake.llm.packing import pack_best_fit
+from lendlake.llm.packing import assemble_sequences, pack_best_fit
 from lendlake.llm.quality_classifier import QualityModel, fit_quality_model, score_quality
 from lendlake.llm.quality_rules import apply_quality_rules
 from lendlake.llm.simhash_dedup import simhash_groups
@@ -52,12 +52,30 @@ def quality_model(spark: SparkSession, folder: str) -> QualityModel:
 
 def packing_plan(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """Where each piece of the documents goes, with the CRC-32 of its ids in place of the ids."""
-    path = tokenizer_file(PACKING_TOKENIZER, tokenizers)
-    pieces = token_pieces(docs, path, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    digested = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    digested = _pieces(docs, tokenizers).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return pack_best_fit(digested, SEQUENCE_TOKENS)
 
 
+def training_sequences(
+    docs: DataFrame, plan: DataFrame, tokenizers: str | None = None
+) -> DataFrame:
+    """Carry out the ``packing_plan`` of the documents: each sequence with its ids and offsets.
+
+    A planned piece that the documents no longer give is an error.
+    """
+    name = F.struct("doc_id", "piece", "length", "ids_crc32").alias("name")
+    pieces = _pieces(docs, tokenizers).withColumn("ids_crc32", F.crc32("ids"))
+    distinct = pieces.select(name, "ids").dropDuplicates(["name"])
+    placed = plan.select(name, "sequence_id", "offset").join(distinct, "name", "left")
+    lost = F.raise_error(F.format_string("Document %s does not match the plan", "name.doc_id"))
+    return assemble_sequences(placed.withColumn("ids", F.coalesce("ids", lost)))
+
+
+def _pieces(docs: DataFrame, tokenizers: str | None) -> DataFrame:
+    path = tokenizer_file(PACKING_TOKENIZER, tokenizers)
+    return token_pieces(docs, path, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+
+
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts and whether the quality rules keep it.
 

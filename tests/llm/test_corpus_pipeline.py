@@ -5,6 +5,9 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from lendlake.errors import SourceChangedError
+from lendlake.llm.queries import packing_plan, training_sequences
+from lendlake.llm.run_folder import RunFolder
 from lendlake.llm.tokens import tokenizer_file
 from tests.llm.support import ODD_TEXTS, prose, records, table, with_clashes
 from tests.support.compare import assert_same_rows
@@ -44,6 +47,57 @@ def test_only_clean_text_is_packed_and_all_of_it(spark, corpus):
     assert_same_rows(packed.select("doc_id", "length", "ids_crc32"), expected)
 
 
+def token_ids(texts) -> list[list[int]]:
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    encoded = (tokenizer.encode(text or "", add_special_tokens=False) for text in texts)
+    return sorted([*document.ids, 0] for document in encoded)
+
+
+def pieces_in(sequences) -> list[list[int]]:
+    return sorted(
+        piece.tolist()
+        for row in records(sequences)
+        for piece in np.split(np.frombuffer(row["ids"], "<u4"), row["offsets"][1:])
+    )
+
+
+def test_a_stopped_build_goes_on_after_its_last_finished_stage(spark, corpus, output, monkeypatch):
+    def stop(*arguments):
+        raise InterruptedError
+
+    stages = corpus_pipeline.STAGES
+    stopping = [(name, stop) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + stopping[2:])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.build_corpus(spark, corpus, output)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stopping[:2] + stages[2:])
+    counts = corpus_pipeline.build_corpus(spark, corpus, output)
+    assert list(counts.values())[:-1] == [82, 62, 62, 61, 61, 61]
+    sequences = spark.read.parquet(f"{output}/sequences")
+    assert pieces_in(sequences) == token_ids([*CLEAN.values(), HOST])
+
+
+def test_sequences_hold_odd_rows_as_planned_and_refuse_changed_ones(spark):
+    texts = [(1, "twice"), (1, "twice"), (1, "same key"), (None, "no key"), (2, None), (3, "")]
+    docs = documents(spark, texts)
+    plan = packing_plan(docs)
+    assert pieces_in(training_sequences(docs, plan)) == token_ids(text for _, text in texts)
+    with pytest.raises(Exception, match="Document 1 does not match"):
+        training_sequences(documents(spark, texts[2:]), plan).collect()
+
+
+def test_a_run_folder_holds_no_half_table_and_refuses_other_sources(spark, tmp_path, output):
+    source = str(tmp_path / "numbers")
+    spark.range(3).write.parquet(source)
+    failing = spark.range(9).selectExpr("if(id < 8, id, raise_error('lost')) AS id")
+    with pytest.raises(Exception, match="lost"):
+        RunFolder(spark, output, [source]).table("ids", lambda: failing)
+    assert RunFolder(spark, output, [source]).table("ids", lambda: spark.range(0)).isEmpty()
+    spark.range(1).write.mode("append").parquet(source)
+    with pytest.raises(SourceChangedError):
+        RunFolder(spark, output, [source])
+
+
 @pytest.mark.parametrize(
     ("stage", "stay", "go"),
     [
