@@ -9,13 +9,16 @@ from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from lendlake.errors import SchemaError
 from lendlake.sources import files
 
+# Text that converts to every declared type: a string, a number, a date or a timestamp.
+_ANY_VALUE = "1970"
+
 
 def require_first_file(spark: SparkSession, path: str, declared: StructType) -> None:
     """Compare the footer of one file under the path, if it has any, with the declared schema."""
@@ -28,7 +31,8 @@ def require_every_file(spark: SparkSession, path: str, declared: StructType) ->
     """Check all files of a table whose first file has passed.
 
     Merging the footers exposes conflicting types but hides a column that only some files lack.
-    Such a column reads as null throughout its file, so only those files are opened one by one.
+    Such a column reads as null throughout its file, but unlike stored nulls it takes a default.
+    Two scans tell the two apart, however many files there are.
     """
     table = spark.read.schema(declared).parquet(path)
     if len(table.inputFiles()) < 2:
@@ -41,14 +45,26 @@ def require_every_file(spark: SparkSession, path: str, declared: StructType) ->
         raise SchemaError(f"The files in {path} disagree on a column's type") from error
     _compare(merged, declared, path)
 
-    fewest_values = F.least(F.count("*"), *(F.count(name) for name in declared.names))
-    suspects = (
-        table.groupBy(F.col("_metadata.file_path").alias("uri"))
-        .agg(fewest_values.alias("fewest_values"))
-        .filter(F.col("fewest_values") == 0)
-    )
-    for suspect in suspects.toLocalIterator():
-        require_first_file(spark, unquote(suspect.uri), declared)
+    suspects = _all_null_columns(spark, path, declared)
+    if suspects.isEmpty():
+        return
+    stored_as_null = _all_null_columns(spark, path, StructType([*map(_with_default, declared)]))
+    if absent := suspects.subtract(stored_as_null).first():
+        require_first_file(spark, unquote(absent.uri), declared)
+
+
+def _all_null_columns(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The ``uri`` of each file with each ``column`` in which it shows no value."""
+    table = spark.read.schema(schema).parquet(path)
+    empty = F.array_compact(F.array(*(F.when(F.count(name) == 0, name) for name in schema.names)))
+    per_file = table.groupBy(F.col("_metadata.file_path").alias("uri")).agg(empty.alias("columns"))
+    return per_file.select("uri", F.explode("columns").alias("column"))
+
+
+def _with_default(field: StructField) -> StructField:
+    """The field as ``ADD COLUMN ... DEFAULT`` declares it for the files written before."""
+    default = f"CAST('{_ANY_VALUE}' AS {field.dataType.simpleString()})"
+    return StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": default})
 
 
 @lru_cache(maxsize=256)

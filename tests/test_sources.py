@@ -46,6 +46,22 @@ def test_verifying_finds_one_bad_file_among_good_ones(spark, tmp_path, fault):
         Database(spark, folder.parent).verify("users")
 
 
+def test_verifying_takes_no_job_per_file_and_tells_nulls_from_absence(spark, tmp_path):
+    folder = tmp_path / "book_loans.parquet"
+    for number in range(30):
+        write_rows(folder / f"{number}.parquet", "book_loans", [(number, None, None, None, None)])
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "verify")
+    Database(spark, tmp_path).verify("book_loans")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("verify")) < 15
+
+    undated = pq.read_table(folder / "0.parquet").drop_columns("due_date")
+    pq.write_table(undated, folder / "undated.parquet")
+    with pytest.raises(SchemaError, match="undated.parquet: due_date"):
+        Database(spark, tmp_path).verify("book_loans")
+
+
 def test_scanned_tables_can_be_queried_by_name(spark, export):
     scan_table(spark, export(users=[(1, "Ana"), (2, "Ivo")]))
     assert spark.sql("SELECT max(user_name) FROM users").first()[0] == "Ivo"
