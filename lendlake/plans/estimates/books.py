@@ -9,27 +9,28 @@ from lendlake.operators.similarity import similar_sets
 from lendlake.plans.relations import book_readers, with_book
 from lendlake.sources.database import Source, open_database
 
-# Books are dealt into shards with a sketch each, so that no one task merges a whole year.
-_SHARDS = 16
 # A frequent-items sketch that tracks n books overcounts by less than this many n-ths of its loans.
 _SKETCH_ERROR_FACTOR = 3.5
 
 
 def approx_frequent_books(
-    spark: SparkSession, source: Source, *, min_share: float = 0.0005
+    spark: SparkSession, source: Source, *, min_share: float = 0.0005, shards: int = 16
 ) -> DataFrame:
     """The books with at least ``min_share`` of a year's loans, with estimated counts.
 
     Uses frequent-items sketches of a size that depends on ``min_share`` alone. An estimate is
     never too low, and too high by less than half of ``min_share`` of the year's loans. So no such
     book is missed, and none with under half that share is listed.
+
+    A year's books are dealt into ``shards`` with a sketch each, so that no one task merges a whole
+    year. Raise it on a large cluster; the bounds hold for any number.
     """
     db = open_database(spark, source)
     tracked = F.lit(math.ceil(_SKETCH_ERROR_FACTOR / (min_share / 2)))
-    shards = (
+    sketches = (
         with_book(db["book_loans"], db)
         .groupBy(
-            F.year("loan_date").alias("loan_year"), F.pmod(F.xxhash64("book_id"), F.lit(_SHARDS))
+            F.year("loan_date").alias("loan_year"), F.pmod(F.xxhash64("book_id"), F.lit(shards))
         )
         .agg(
             F.count("*").alias("loans"),
@@ -38,7 +39,7 @@ def approx_frequent_books(
         .withColumn("year_loans", F.sum("loans").over(Window.partitionBy("loan_year")))
     )
     return (
-        shards.select("*", F.inline("books").alias("book_id", "loan_estimate"))
+        sketches.select("*", F.inline("books").alias("book_id", "loan_estimate"))
         .filter(F.col("loan_estimate") / F.col("year_loans") >= min_share)
         .select("loan_year", "book_id", "year_loans", "loan_estimate")
     )
