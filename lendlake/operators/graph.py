@@ -6,17 +6,22 @@ Progress is saved to shared scratch space, so a lost executor costs one saved st
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.operators.joins import matching, not_matching, skew_join, union_all
+from lendlake.operators.joins import matching, not_matching, skew_join, spread, union_all
 from lendlake.sources.scratch import Scratch, materialize
 
 # Most networks are exhausted in fewer levels. What is left after them is mostly chains.
 _PLAIN_LEVELS = 8
 _RANK_STEPS_PER_SAVE = 4
+# The links of one item or group are divided into lanes of about this many, each for one task.
+_LINKS_PER_LANE = 1 << 16
+_ITEM_LANE = ["item", "lane"]
+_GROUP_LANE = ["group", "private", "lane"]
 
 
 def group_stars(links: DataFrame) -> DataFrame:
@@ -85,11 +90,11 @@ def page_rank(
     rank 1; dividing by their total gives the usual scores. Iteration ends once every item's
     equation holds to within ``tolerance`` of its rank.
     """
-    with Scratch(links.sparkSession) as scratch:
+    with Scratch(links.sparkSession) as scratch, ExitStack() as layouts:
         channels = scratch.save(_rank_channels(links))
-        step = _rank_step(channels, damping)
+        step = _rank_step(*layouts.enter_context(_laid_out(channels)), damping)
         mean_rank = F.lit(1 / (1 - damping))
-        ranks = channels.filter("private").select("item").withColumns(
+        ranks = channels.filter("private").select("item", "groups").withColumns(
             {"rank": mean_rank, "earlier": mean_rank}
         )
         for _ in range(0, max_steps, _RANK_STEPS_PER_SAVE):
@@ -183,11 +188,41 @@ def _rank_channels(links: DataFrame) -> DataFrame:
         F.sum("partners").alias("strength"), F.count("*").alias("groups")
     )
     private = items.withColumns({"group": F.col("item"), "private": F.lit(True)})
-    public = skew_join(shared.drop("partners"), items, "item").withColumn("private", F.lit(False))
-    return public.unionByName(private)
+    public = skew_join(shared, items, "item").withColumn("private", F.lit(False))
+    return public.unionByName(private.withColumn("partners", F.lit(0)))
+
+
+def _last_lane(links: str) -> Column:
+    return F.floor(F.col(links) / _LINKS_PER_LANE)
+
 
+@contextmanager
+def _laid_out(channels: DataFrame) -> Iterator[list[DataFrame]]:
+    """The channels partitioned by item and by group, once, so that no step shuffles them again.
 
-def _rank_step(channels: DataFrame, damping: float) -> Callable[[DataFrame], DataFrame]:
+    The layouts are cached. A part that is lost with its executor is rebuilt from the saved table.
+    """
+    item_lane = F.pmod(F.xxhash64("group"), _last_lane("groups") + 1).alias("lane")
+    group_lane = F.pmod(F.xxhash64("item"), _last_lane("partners") + 1).alias("lane")
+    ends = ["item", "group", "private"]
+    sides = [
+        (channels.select(*ends, "strength", "partners", item_lane), _ITEM_LANE),
+        (channels.select(*ends, "groups", group_lane), _GROUP_LANE),
+    ]
+    layouts = [spread(rows, *key).sortWithinPartitions(*key).persist() for rows, key in sides]
+    try:
+        for layout in layouts:
+            # Spark relies on a cache's partitioning only once the cache has been filled.
+            layout.count()
+        yield layouts
+    finally:
+        for layout in layouts:
+            layout.unpersist()
+
+
+def _rank_step(
+    by_item: DataFrame, by_group: DataFrame, damping: float
+) -> Callable[[DataFrame], DataFrame]:
     """Items send their rank to their groups and take back each sum less their own part.
 
     The network is undirected, which permits Richardson's second-order iteration: adding momentum
@@ -199,6 +234,7 @@ def _rank_step(channels: DataFrame, damping: float) -> Callable[[DataFrame], Dat
         F.sum(F.col("rank") / F.col("strength")).alias("flow"),
         F.sum("rank").alias("rank"),
         F.sum("earlier").alias("earlier"),
+        F.max("partners").alias("partners"),
     ]
     inflow = F.sum(F.when(private, -F.col("groups")).otherwise(1) * F.col("flow"))
     rank, earlier = (F.sum(F.when(private, F.col(name))) for name in ("rank", "earlier"))
@@ -207,10 +243,16 @@ def _rank_step(channels: DataFrame, damping: float) -> Callable[[DataFrame], Dat
         (rank + (1 + momentum) * residual + momentum * (rank - earlier)).alias("rank"),
         rank.alias("earlier"),
         residual.alias("residual"),
+        F.max("groups").alias("groups"),
     ]
 
+    def in_every_lane(values: DataFrame, links: str) -> DataFrame:
+        return values.withColumn("lane", F.explode(F.sequence(F.lit(0), _last_lane(links))))
+
     def step(ranks: DataFrame) -> DataFrame:
-        groups = skew_join(channels, ranks, "item").groupBy("group", "private").agg(*per_group)
-        return skew_join(channels, groups, ["group", "private"]).groupBy("item").agg(*per_item)
+        sent = by_item.join(in_every_lane(ranks, "groups"), _ITEM_LANE)
+        groups = sent.groupBy("group", "private").agg(*per_group)
+        returned = by_group.join(in_every_lane(groups, "partners"), _GROUP_LANE)
+        return returned.groupBy("item").agg(*per_item)
 
     return step

@@ -3,11 +3,13 @@
 import inspect
 import re
 
+import numpy as np
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from lendlake.jobs import all_jobs
+from lendlake.operators import graph
 from lendlake.operators.joins import skew_join
 
 JOBS = all_jobs()
@@ -18,6 +20,14 @@ READ_ONLY_JOBS = [
     if job.__module__.split(".")[2] in READ_ONLY_PACKAGES
     and "output" not in inspect.signature(job).parameters
 ]
+JOBS_THAT_SAVE_STEPS = [
+    "retype_column",
+    "drop_column",
+    "add_columns",
+    "merge_duplicate_books",
+    "coauthor_groups",
+]
+GLOBAL_WINDOW = r"Window .*\n(.*(Sort|WindowGroupLimit) .*\n)*.*SinglePartition"
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +51,48 @@ def plan_of(rows: DataFrame, capsys) -> str:
 def test_no_product_forced_broadcast_python_or_global_window(large, sample, capsys, name):
     plan = plan_of(JOBS[name](large, sample), capsys)
     assert not re.search("CartesianProduct|Broadcast|EvalPython|InPandas", plan)
-    assert not re.search(r"Window .*\n(.*(Sort|WindowGroupLimit) .*\n)*.*SinglePartition", plan)
+    assert not re.search(GLOBAL_WINDOW, plan)
+
+
+@pytest.fixture
+def written_plans(monkeypatch, capsys) -> list[str]:
+    """Gathers the plan of everything that is written as Parquet, saved steps included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        plans.append(plan_of(writer._df, capsys))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return plans
+
+
+@pytest.mark.parametrize("name", JOBS_THAT_SAVE_STEPS)
+def test_no_written_step_has_a_product_broadcast_or_global_window(
+    large, awkward, written_plans, name
+):
+    JOBS[name](large, awkward)
+    assert written_plans
+    for plan in written_plans:
+        assert not re.search("CartesianProduct|Broadcast|BatchEvalPython", plan)
+        assert not re.search(GLOBAL_WINDOW, plan)
+
+
+def test_page_rank_divides_hubs_and_shuffles_its_links_only_once(spark, written_plans, monkeypatch):
+    monkeypatch.setattr(graph, "_LINKS_PER_LANE", 4)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    links = [(item, 0) for item in range(15)] + [(end, n) for n in range(10, 30) for end in (0, n)]
+    found = graph.page_rank(session.createDataFrame(links, "item long, group long"), 0.5, 1e-4)
+
+    member = np.zeros((30, 30))
+    member[tuple(zip(*links))] = 1
+    shared = member @ member.T * (1 - np.eye(30))
+    expected = np.linalg.solve(np.eye(30) - 0.5 * shared / shared.sum(axis=0), np.ones(30))
+    assert [rank for _, rank in sorted(found.collect())] == pytest.approx(expected, rel=1e-3)
+    steps = [plan for plan in written_plans if "InMemoryTableScan" in plan]
+    assert steps
+    assert not re.search(r"Exchange .*\n(.*(Filter|Project) .*\n)*.*InMemoryTable", "".join(steps))
 
 
 @pytest.mark.parametrize(
