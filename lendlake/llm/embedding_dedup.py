@@ -3,11 +3,14 @@
 Every node splits by a random hyperplane through the origin, and vectors close to the plane spill
 to both sides. The plane follows from the node's id, so no tree is stored or broadcast, and the
 chance of parting two vectors depends on their angle alone. That fixes the number of trees.
+
+A vector falls into dozens of leaves, but only its sketch goes there. The vector itself moves only
+if a sketch in one of them is close to its own, and a crowd of near copies is counted as a clique.
 """
 
 import math
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from statistics import NormalDist
 
 import numpy as np
@@ -20,11 +23,13 @@ from lendlake.llm.batches import Batches, map_batches, slices
 from lendlake.llm.components import lowest_in_component, stars
 from lendlake.llm.frames import Workspace, keep
 from lendlake.llm.text_arrays import mix
-from lendlake.llm.tiles import Tile, deal_tiles, each_tile
+from lendlake.llm.tiles import Tile, deal_tiles, each_tile, whole_tiles
+from lendlake.llm.vector_crowds import resolve_crowds
+from lendlake.llm.vectors import SKETCH, SKETCH_SCHEMA, sketch_reach, sketches, unit, unit_rows
 from lendlake.operators.joins import matching, not_matching, skew_join, spread, union_all
 
 # Nodes that are still crowded grow by these numbers of levels. What stays crowded after that is
-# a dense cluster that planes hardly divide, and it is compared block by block.
+# a dense cluster that planes hardly divide.
 _FURTHER_LEVELS = (4, 4)
 _DIRECTIONS = 2048
 _COMPONENTS_AT_ONCE = 1 << 15
@@ -50,6 +55,10 @@ class Forest:
         if not (0 < self.threshold < 1 and 0 < self.recall < 1):
             raise ValueError("The threshold and the recall must lie between 0 and 1")
 
+    @property
+    def angle(self) -> float:
+        return math.acos(self.threshold)
+
     @property
     def margin(self) -> float:
         return self.spill * math.sqrt(2 - 2 * self.threshold)
@@ -72,9 +81,9 @@ def embedding_groups(
 ) -> DataFrame:
     """For every row its key, ``n_links``, ``component_id`` and ``kept``.
 
-    Two rows link if they meet in a leaf and their cosine, in double precision, reaches the
-    threshold. ``n_links`` counts the rows linked directly, ``component_id`` is the lowest key that
-    links reach, and ``kept`` marks the rows with that key.
+    Two rows link if their leaves bring them together and their cosine, in double precision,
+    reaches the threshold. ``n_links`` counts the rows linked directly, ``component_id`` is the
+    lowest key that links reach, and ``kept`` marks the rows with that key.
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing;
     nor do vectors of different lengths. Equal vectors are searched once and always link, repeated
@@ -86,16 +95,7 @@ def embedding_groups(
         copies = rows.filter(usable).groupBy("vector")
         copies = copies.agg(F.count("*").alias("copies"), F.min("name").alias("lowest"))
         items = scratch.save(copies.withColumn("item", F.monotonically_increasing_id()))
-        members = _leaf_members(items, forest, scratch)
-        leaves = members.groupBy("item").agg(F.collect_list("bucket").alias("leaves"))
-        tiles = deal_tiles(members, _BLOCK_SIZE, items.drop("lowest").join(leaves, "item"))
-        found = scratch.save(
-            map_batches(
-                tiles,
-                lambda batches: _compare(batches, forest.threshold),
-                "item long, root long, links long",
-            )
-        )
+        found = _find_links(items.drop("lowest"), forest, scratch)
         links = found.select("item", "root").toDF("a", "b")
         totals = found.groupBy("item").agg(F.sum("links").alias("links"))
         grouped = lowest_in_component(items, links, scratch).join(totals, "item", "left")
@@ -117,29 +117,64 @@ def _has_direction(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda value: value != 0), F.lit(False))
 
 
-def _leaf_members(items: DataFrame, forest: Forest, scratch: Workspace) -> DataFrame:
-    """The ``bucket`` of every leaf that each ``item`` falls into. Trees are deeper where denser."""
+def _find_links(items: DataFrame, forest: Forest, scratch: Workspace) -> DataFrame:
+    """Rows of a linked ``item``, a ``root`` that it is connected to, and some of its ``links``."""
+    settled, crowded = _leaf_members(items, forest, scratch)
+    reach = sketch_reach(forest.angle)
+    if crowded.isEmpty():
+        alone = items.withColumn("clique", F.col("item"))
+        return _verify(_screen(settled, reach), alone, forest, scratch)
+
+    cliques, homes, leaves = resolve_crowds(crowded, items, forest.angle, scratch)
+    small, large = _by_size(leaves, _crowded(leaves, forest, scratch))
+    screened = _screen(settled.unionByName(small.drop("stray")), reach)
+    candidates = scratch.save(union_all([screened, homes, large.select(*homes.columns)]))
+    spans = _with_clique(candidates, cliques).groupBy("bucket")
+    mixed = spans.agg((F.min("clique") != F.max("clique")).alias("mixed")).filter("mixed")
+    unsettled = matching(candidates, mixed, "bucket")
+    within = cliques.withColumnRenamed("clique", "root")
+    return _verify(unsettled, _with_clique(items, cliques), forest, scratch).unionByName(within)
+
+
+def _with_clique(rows: DataFrame, cliques: DataFrame) -> DataFrame:
+    """An item that is in no ``clique`` is one by itself."""
+    marked = rows.join(cliques.select("item", "clique"), "item", "left")
+    return marked.withColumn("clique", F.coalesce("clique", "item"))
+
+
+def _crowded(members: DataFrame, forest: Forest, scratch: Workspace) -> DataFrame:
+    return scratch.save(members.groupBy("bucket").count().filter(F.col("count") > forest.leaf_size))
+
+
+def _by_size(members: DataFrame, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return not_matching(members, crowded, "bucket"), skew_join(members, crowded, "bucket")
+
+
+def _leaf_members(
+    items: DataFrame, forest: Forest, scratch: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    """Each ``item`` in each leaf ``bucket``: the small leaves, and those that stay crowded."""
     levels = forest.levels(items.count())
     trees = F.sequence(F.lit(1), F.lit(forest.trees(levels + sum(_FURTHER_LEVELS))))
     roots = F.transform(trees, lambda tree: F.xxhash64(tree, F.size("vector"), F.lit(forest.seed)))
     at_roots = spread(items.withColumn("nodes", roots), "item")
     placed, settled = scratch.save(_descend(at_roots, levels, forest)), []
-    for levels in _FURTHER_LEVELS:
-        crowded = placed.groupBy("bucket").count().filter(F.col("count") > forest.leaf_size)
-        if crowded.isEmpty():
+    for levels in (*_FURTHER_LEVELS, 0):
+        crowded = _crowded(placed, forest, scratch)
+        small, crowds = _by_size(placed, crowded)
+        settled.append(small)
+        if not levels or crowded.isEmpty():
             break
-        settled.append(not_matching(placed, crowded, "bucket"))
-        unsettled = matching(placed, crowded, "bucket").groupBy("item")
-        at_nodes = unsettled.agg(F.collect_list("bucket").alias("nodes")).join(items, "item")
-        placed = scratch.save(_descend(at_nodes, levels, forest))
-    return scratch.save(union_all([placed, *settled])) if settled else placed
+        at_nodes = crowds.groupBy("item").agg(F.collect_list("bucket").alias("nodes"))
+        placed = scratch.save(_descend(at_nodes.join(items, "item"), levels, forest))
+    return union_all(settled), crowds
 
 
 def _descend(items: DataFrame, levels: int, forest: Forest) -> DataFrame:
-    """The nodes, as ``bucket``, that each item reaches so many levels below its ``nodes``."""
+    """Each item's sketch at every ``bucket`` that it reaches so many levels below its ``nodes``."""
 
     def route(batch: pa.RecordBatch) -> pa.RecordBatch:
-        vectors = _unit(batch["vector"].flatten().to_numpy().reshape(len(batch), -1))
+        vectors = unit_rows(batch["vector"])
         directions = _directions(vectors.shape[1], forest.seed)
         rows = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["nodes"]))
         nodes = batch["nodes"].flatten().to_numpy().view(np.uint64)
@@ -148,8 +183,10 @@ def _descend(items: DataFrame, levels: int, forest: Forest) -> DataFrame:
             below, above = heights <= forest.margin, heights > -forest.margin
             rows = np.concatenate([rows[below], rows[above]])
             nodes = mix(np.concatenate([nodes[below] + 1, nodes[above] + 2]))
-        columns = [batch["item"].take(rows), nodes.view(np.int64)]
-        return pa.record_batch(columns, names=["item", "bucket"])
+        # Kept together, the repeats of an item and its sketch take no room on disk.
+        order = np.argsort(rows)
+        described = pa.record_batch({"item": batch["item"], **sketches(vectors)}).take(rows[order])
+        return described.append_column("bucket", pa.array(nodes[order].view(np.int64)))
 
     def route_all(batches: Batches) -> Batches:
         for batch in batches:
@@ -159,7 +196,8 @@ def _descend(items: DataFrame, levels: int, forest: Forest) -> DataFrame:
                 for part in slices(np.full(len(alike), length), _COMPONENTS_AT_ONCE):
                     yield route(alike[part])
 
-    return map_batches(items.select("item", "vector", "nodes"), route_all, "item long, bucket long")
+    schema = f"item long, {SKETCH_SCHEMA}, bucket long"
+    return map_batches(items.select("item", "vector", "nodes"), route_all, schema)
 
 
 @lru_cache(maxsize=2)
@@ -167,10 +205,36 @@ def _directions(length: int, seed: int) -> np.ndarray:
     return np.random.default_rng(seed).standard_normal((_DIRECTIONS, length))
 
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    """Rows of length 1. Scaling comes first, so that no square overflows or vanishes."""
-    scaled = vectors.astype(np.float64) / np.abs(vectors).max(axis=1, keepdims=True)
-    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+def _screen(members: DataFrame, reach: int) -> DataFrame:
+    """Cut each leaf down to the sets of items that close sketches connect.
+
+    A set's ``bucket`` is a hash of its items, so one that many trees find is verified once.
+    """
+
+    def close_sets(batches: Batches) -> Batches:
+        for tile in each_tile(batches):
+            words = (tile.left[name].view(np.uint64) for name in SKETCH)
+            distances = sum(np.bitwise_count(word[:, None] ^ word) for word in words)
+            left, right = np.nonzero(tile.once(distances <= reach))
+            if len(left):
+                items, roots = stars(tile.left["item"][left], tile.left["item"][right])
+                sets, hashes = np.searchsorted(items, roots), np.zeros(len(items), np.uint64)
+                np.add.at(hashes, sets, mix(items.view(np.uint64) + 1))
+                yield pa.record_batch({"item": items, "bucket": hashes[sets].view(np.int64)})
+
+    sets = map_batches(whole_tiles(members), close_sets, "item long, bucket long")
+    return sets.distinct().withColumn("stray", F.lit(True))
+
+
+def _verify(
+    candidates: DataFrame, items: DataFrame, forest: Forest, scratch: Workspace
+) -> DataFrame:
+    """Compare the vectors within each bucket, except those of the same ``clique``."""
+    candidates = scratch.save(candidates)
+    leaves = candidates.groupBy("item").agg(F.collect_list("bucket").alias("leaves"))
+    tiles = deal_tiles(candidates, _BLOCK_SIZE, items.join(leaves, "item"), F.col("stray"))
+    compare = partial(_compare, threshold=forest.threshold)
+    return scratch.save(map_batches(tiles, compare, "item long, root long, links long"))
 
 
 def _compare(batches: Batches, threshold: float) -> Batches:
@@ -187,9 +251,10 @@ def _compare(batches: Batches, threshold: float) -> Batches:
 
 
 def _new_pairs(tile: Tile, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """The close pairs of a tile that share no lower leaf, so that the forest counts each once."""
-    left, right = (_unit(np.stack(block["vector"])) for block in (tile.left, tile.right))
-    close = tile.once(left @ right.T >= threshold)
+    """The close pairs of a tile that share no clique or lower leaf, so that each counts once."""
+    left, right = (unit(np.stack(block["vector"])) for block in (tile.left, tile.right))
+    apart = tile.left["clique"][:, None] != tile.right["clique"]
+    close = tile.once((left @ right.T >= threshold) & apart)
     rows = _by_lower_leaf(tile.left["leaves"], close.any(axis=1), tile.bucket)
     columns = _by_lower_leaf(tile.right["leaves"], close.any(axis=0), tile.bucket)
     for leaf in rows.keys() & columns.keys():

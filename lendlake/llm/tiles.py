@@ -3,8 +3,8 @@
 Pairs never become rows. A bucket is cut into blocks of bounded size, every two blocks form a tile,
 and tiles are dealt over the cluster and compared as matrices. Most buckets are a single tile.
 
-Counting links needs every tile. Connecting items does not: two items that are both connected to a
-third need no comparison, so a bucket of near copies costs time in proportion to its size.
+Two items that are known to be connected need no comparison. Only the others, the strays, meet their
+whole bucket, so a bucket of near copies costs time in proportion to its size.
 """
 
 from collections.abc import Callable, Iterator
@@ -45,20 +45,30 @@ class Tile:
         return np.triu(matches, 1) if self.left is self.right else matches
 
 
-def deal_tiles(members: DataFrame, block_size: int, details: DataFrame | None = None) -> DataFrame:
+def deal_tiles(
+    members: DataFrame,
+    block_size: int,
+    details: DataFrame | None = None,
+    stray: Column | bool = True,
+) -> DataFrame:
     """Lay out ``members``, distinct rows of ``bucket`` and ``item``, for ``each_tile``.
 
-    A block holds about ``block_size`` items. Of buckets with the very same items only the lowest is
-    kept. ``details`` has the columns of each item that the comparison needs; they are joined last,
-    so that only items with a partner are moved.
+    A block holds about ``block_size`` items, and two items meet if at least one is a ``stray``. Of
+    buckets with the very same items only the lowest is kept. ``details`` has the columns of each
+    item that the comparison needs; they are joined last, so that only items with a partner move.
     """
-    placed = _in_blocks(members, block_size, F.lit(1))
-    other = F.explode(_numbers_below(F.col("blocks"))).alias("other")
-    return _lay_out(placed.select("bucket", "item", "block", other), details)
+    crowd = members.withColumns({"stray": F.lit(stray), "weight": F.lit(1)})
+    sizes = _different_buckets(crowd, *_block_counts(block_size))
+    return _lay_out(_around_strays(crowd, sizes), details)
+
+
+def whole_tiles(members: DataFrame) -> DataFrame:
+    """Lay out buckets that are known to be small as one tile each, with all their columns."""
+    return _lay_out(members.withColumns({"block": F.lit(0), "other": F.lit(0)}), None)
 
 
 def each_tile(batches: Batches) -> Iterator[Tile]:
-    """The tiles in one partition of ``deal_tiles``."""
+    """The tiles in one partition of ``deal_tiles`` or ``whole_tiles``."""
     rest = None
     for batch in batches:
         rows = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names}
@@ -94,7 +104,9 @@ def verified_links(
     verdicts = scratch.save(map_batches(blocks, partial(_judge_blocks, match), _VERDICT))
     links = verdicts.select("a", "b")
     if not verdicts.filter("stray").isEmpty():
-        tiles = _lay_out(_around_strays(verdicts, block_size), details)
+        crowd = verdicts.dropna(subset="bucket").withColumnRenamed("a", "item")
+        sizes = crowd.groupBy("bucket").agg(*_block_counts(block_size))
+        tiles = _lay_out(_around_strays(crowd, sizes), details)
         links = links.union(map_batches(tiles, partial(_link_tiles, match), "a long, b long"))
     return links.filter(F.col("a") != F.col("b"))
 
@@ -107,19 +119,23 @@ def _block_among(count: Column) -> Column:
     return F.pmod(F.xxhash64("item"), count)
 
 
-def _in_blocks(members: DataFrame, block_size: int, weight: Column) -> DataFrame:
-    """The members that have a partner, with their ``block`` of the bucket's ``blocks``."""
+def _different_buckets(members: DataFrame, *measures: Column) -> DataFrame:
+    """The ``measures`` of each bucket that has two items or more and repeats no lower one."""
     buckets = members.groupBy("bucket").agg(
-        F.ceil(F.sum(weight) / block_size).alias("blocks"),
+        *measures,
         F.min("item").alias("first"),
         F.max("item").alias("last"),
         F.bit_xor(F.xxhash64("item")).alias("content"),
     )
     shared = buckets.filter(F.col("first") != F.col("last"))
-    different = shared.groupBy("first", "last", "content", "blocks").agg(
-        F.min("bucket").alias("bucket")
-    )
-    return skew_join(members, different.select("bucket", "blocks"), "bucket").select(
+    different = shared.groupBy(*shared.drop("bucket").columns).agg(F.min("bucket").alias("bucket"))
+    return different.drop("first", "last", "content")
+
+
+def _in_blocks(members: DataFrame, block_size: int, weight: Column) -> DataFrame:
+    """The members that have a partner, with their ``block`` of the bucket's ``blocks``."""
+    different = _different_buckets(members, F.ceil(F.sum(weight) / block_size).alias("blocks"))
+    return skew_join(members, different, "bucket").select(
         "bucket",
         "item",
         weight.cast("double").alias("weight"),
@@ -137,18 +153,19 @@ def _with_guests(placed: DataFrame) -> DataFrame:
     return marked.withColumn("block", F.explode(visits)).withColumn("other", F.col("block"))
 
 
-def _around_strays(verdicts: DataFrame, block_size: int) -> DataFrame:
-    """New blocks, those of the strays first, and the tiles that have strays on either side."""
-    stray = F.col("stray")
-    crowd = verdicts.dropna(subset="bucket").withColumnRenamed("a", "item")
+def _block_counts(block_size: int) -> list[Column]:
+    """The ``loose`` blocks that a bucket's strays fill, and the ``anchored`` ones of the rest."""
 
     def blocks_for(wanted: Column) -> Column:
         return F.ceil(F.sum(F.when(wanted, F.col("weight")).otherwise(0)) / block_size)
 
-    sizes = crowd.groupBy("bucket").agg(
-        blocks_for(stray).alias("loose"), blocks_for(~stray).alias("anchored")
-    )
-    loose, anchored = F.col("loose"), F.col("anchored")
+    stray = F.col("stray")
+    return [blocks_for(stray).alias("loose"), blocks_for(~stray).alias("anchored")]
+
+
+def _around_strays(crowd: DataFrame, sizes: DataFrame) -> DataFrame:
+    """New blocks, those of the strays first, and the tiles that have strays on either side."""
+    stray, loose, anchored = F.col("stray"), F.col("loose"), F.col("anchored")
     block = F.when(stray, _block_among(loose)).otherwise(loose + _block_among(anchored))
     others = _numbers_below(F.when(stray, loose + anchored).otherwise(loose))
     return skew_join(crowd, sizes.filter(loose > 0), "bucket").select(

@@ -3,6 +3,7 @@ import pytest
 
 from lendlake.llm import embedding_dedup
 from lendlake.llm.embedding_dedup import Forest, embedding_groups
+from lendlake.llm.tiles import deal_tiles
 from tests.llm.support import lowest_reachable, table, with_clashes
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -19,6 +20,12 @@ def at_cosine(vectors: np.ndarray, cosine: float, chance: np.random.Generator) -
     return cosine * vectors + np.sqrt(1 - cosine**2) * sideways
 
 
+def compared_by_hand(vectors: np.ndarray) -> list[tuple]:
+    close = (unit(vectors) @ unit(vectors).T >= 0.95) & ~np.eye(len(vectors), dtype=bool)
+    lowest = lowest_reachable(range(len(vectors)), np.argwhere(np.triu(close)).tolist())
+    return [(key, int(close[key].sum()), root, key == root) for key, root in lowest.items()]
+
+
 @pytest.mark.parametrize(("closeness", "recall"), [(0.995, 1), (0.98, Forest.recall)])
 def test_links_and_groups_against_comparing_all_pairs(spark, monkeypatch, closeness, recall):
     """The pairs of a tight crowd are all found; those of a loose one lie around the threshold."""
@@ -50,6 +57,37 @@ def test_pairs_right_at_the_threshold_are_found_as_often_as_promised(spark):
     assert np.mean([links for _, links, _, _ in rows_of(found)]) >= 0.998
 
 
+def test_neighbouring_cliques_and_their_fringes_are_counted_exactly(scattered, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "_BLOCK_SIZE", 100)
+    chance = np.random.default_rng(3)
+    spread = unit(chance.standard_normal((200, 12)))
+    centres = np.vstack([spread[:1], at_cosine(spread[:1], 0.955, chance), spread[1:2]])
+    shells = {0.999: 100, 0.9874: 20, 0.96: 20, 0.9: 10, 0.6: 20}
+    around = [at_cosine(centres.repeat(n, axis=0), cosine, chance) for cosine, n in shells.items()]
+    vectors = np.vstack([spread, *around, around[0][::30], around[2][::7]])
+    rows = table(scattered, enumerate(vectors.tolist()), SCHEMA)
+    found = embedding_groups(rows, Forest(leaf_size=48, recall=1 - 1e-7))
+    assert_same_rows(found, compared_by_hand(vectors))
+
+
+def test_only_vectors_with_a_partner_outside_their_clique_are_moved(spark, monkeypatch):
+    moved = []
+
+    def counted(*arguments):
+        tiles = deal_tiles(*arguments)
+        moved.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(embedding_dedup, "deal_tiles", counted)
+    chance = np.random.default_rng(4)
+    spread = unit(chance.standard_normal((5001, 64)))
+    crowd = at_cosine(np.tile(spread[-1], (10_000, 1)), 0.995, chance)
+    vectors = np.vstack([spread[:-1], at_cosine(spread[:100], 0.97, chance), crowd])
+    found = embedding_groups(table(spark, enumerate(vectors.tolist()), SCHEMA))
+    assert_same_rows(found.groupBy("n_links").count(), [(0, 4900), (1, 200), (9999, 10_000)])
+    assert sum(moved) < 1000
+
+
 def test_odd_vectors_link_with_nothing(spark):
     nan, infinite = float("nan"), float("inf")
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [1.0, infinite]] * 2
