@@ -60,8 +60,10 @@ def number_rows(
     block = [*section, "_block"]
 
     blocks = placed.groupBy(*block).agg(F.count("*").alias("_rows"))
-    sections = blocks.groupBy(*section).agg(F.sum("_rows").alias("_rows"))
-    offsets = blocks.select(*block, _rows_before(section, ["_block"]).alias("_in_section")).join(
+    blocks = blocks.withColumn("_in_section", _rows_before(section, ["_block"]))
+    # Taken from the running sum, the sections' sizes share its shuffle.
+    sections = blocks.groupBy(*section).agg(F.max(F.expr("_in_section + _rows")).alias("_rows"))
+    offsets = blocks.drop("_rows").join(
         sections.select(*section, _rows_before(group, [*leading, "_section"]).alias("_in_group")),
         section,
     )

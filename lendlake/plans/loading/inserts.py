@@ -60,12 +60,12 @@ def append_rows(
     journal = Journal(spark, f"{output}/insert_decisions")
     _carry_out(journal, db, output)
     with Scratch(spark) as scratch:
-        batch = scratch.save(journal.unrecorded(db["staged_rows"].distinct(), "row_id"))
+        batch = scratch.save(_by_table(journal.unrecorded(db["staged_rows"].distinct(), "row_id")))
         if not (journal.exists and batch.isEmpty()):
             decisions = _decide(batch, db.with_working_copies(output, *STAGING_TARGETS), scratch)
             if strict:
                 constraints.require_all_accepted(decisions)
-            journal.record(decisions)
+            journal.record(_by_table(decisions))
             _carry_out(journal, db, output)
     return journal.read().select("row_id", "table_name", "status", "row_key")
 
@@ -82,6 +82,11 @@ def _parsed(column: ColumnSpec) -> Column:
     )
 
 
+def _by_table(rows: DataFrame) -> DataFrame:
+    """Saved in this order, one table's rows are read without the Parquet pages of the others."""
+    return rows.sortWithinPartitions("table_name", "row_id")
+
+
 def _decide(batch: DataFrame, db: Database, scratch: Scratch) -> DataFrame:
     """The batch with ``status`` and ``row_key``, judged one generation of tables at a time."""
     keys = {name: db[name].select(TABLES[name].key) for name in STAGING_TARGETS}
@@ -93,21 +98,19 @@ def _decide(batch: DataFrame, db: Database, scratch: Scratch) -> DataFrame:
         for name in names:
             keys[name] = keys[name].union(rows_for(admitted[-1], name).select("row_key"))
 
-    accepted_keys = union_all(admitted).select("row_id", F.col("row_key").alias("accepted_key"))
+    accepted = union_all(admitted).withColumnRenamed("row_key", "accepted_key")
+    findings = union_all(screened).unionByName(accepted, allowMissingColumns=True)
+    verdicts = findings.groupBy("row_id").agg(
+        *(F.max(name).alias(name) for name in ("fault", "row_key", "accepted_key"))
+    )
     status = (
         F.when(~F.col("table_name").isin(*STAGING_TARGETS), "unknown_table")
         .when(F.col("accepted_key").isNotNull(), constraints.ACCEPTED)
         .otherwise(F.coalesce("fault", F.lit("duplicate_key")))
     )
-    return (
-        batch.join(union_all(screened).drop("table_name"), "row_id", "left")
-        .join(accepted_keys, "row_id", "left")
-        .select(
-            *batch.columns,
-            status.alias("status"),
-            F.coalesce("accepted_key", "row_key").alias("row_key"),
-        )
-    )
+    row_key = F.coalesce("accepted_key", "row_key")
+    decided = batch.join(verdicts, "row_id", "left")
+    return decided.select(*batch.columns, status.alias("status"), row_key.alias("row_key"))
 
 
 def _screen(batch: DataFrame, spec: TableSpec, keys: dict[str, DataFrame]) -> DataFrame:
