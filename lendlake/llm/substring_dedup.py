@@ -178,7 +178,9 @@ def _stretch_owners(stretches: DataFrame, window_words: int) -> DataFrame:
         "item", "lowest", "bucket", F.posexplode("runs").alias("offset", "window")
     )
     firsts = windows.groupBy("bucket", "window").agg(F.min("lowest").alias("first"))
-    late = skew_join(windows, firsts, ["bucket", "window"]).filter(F.col("lowest") > F.col("first"))
+    # Spark sizes both sides by the stretches, not by their windows, and would broadcast one.
+    dated = skew_join(windows.hint("merge"), firsts, ["bucket", "window"])
+    late = dated.filter(F.col("lowest") > F.col("first"))
     parts = late.groupBy("item").agg(
         F.min("offset").alias("late_start"), (F.max("offset") + window_words).alias("late_stop")
     )

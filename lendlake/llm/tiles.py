@@ -135,7 +135,8 @@ def _different_buckets(members: DataFrame, *measures: Column) -> DataFrame:
 def _in_blocks(members: DataFrame, block_size: int, weight: Column) -> DataFrame:
     """The members that have a partner, with their ``block`` of the bucket's ``blocks``."""
     different = _different_buckets(members, F.ceil(F.sum(weight) / block_size).alias("blocks"))
-    return skew_join(members, different, "bucket").select(
+    # Spark sizes both sides by the items, not by their many keys, and would broadcast one of them.
+    return skew_join(members.hint("merge"), different, "bucket").select(
         "bucket",
         "item",
         weight.cast("double").alias("weight"),

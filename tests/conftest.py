@@ -21,6 +21,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         # A zone with daylight saving shows up any job that converts wall-clock times.
         "spark.sql.session.timeZone": "Europe/Zagreb",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # Tests of costs look up the stages that a whole job has run.
+        "spark.ui.retainedStages": "3000",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
