@@ -1,14 +1,41 @@
-"""Communities in the two-sided network of members and the books that they have read."""
+"""Communities in the two-sided network of members and the books that they have read.
 
+The links are partitioned once. Every node keeps a tally of its neighbours' communities, and only a
+node that moves sends them corrections, so a sweep shuffles little more than what has changed.
+
+The tables have these columns:
+
+- links: node, neighbour
+- labels: node, community, links, inside, and the node's earlier community
+- news: node, links, community, and the votes that each neighbour is to add for it
+- tallies: node, community, votes
+"""
+
+import math
+import sys
+from collections.abc import Callable
+from contextlib import ExitStack
+from functools import partial
 from typing import NamedTuple
 
+import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.operators.blocks import Blocks, Table, scatter
 from lendlake.operators.joins import skew_join
-from lendlake.operators.ranking import top_per_group
 from lendlake.sources.scratch import Scratch
 
+# Executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_MEMBER, _BOOK = "user_id", "book_id"
+_SMALLEST_BLOCK, _LARGEST_BLOCK = 1 << 16, 1 << 21
+# The links of one node are divided into lanes of about this many, each in another block.
+_LINKS_PER_LANE = 1 << 16
+_SWEEPS_PER_SAVE = 20
+
 
 class Communities(NamedTuple):
     """Each side has its id, its ``community``, its ``links`` and how many lie ``inside`` it."""
@@ -26,47 +53,209 @@ def find_communities(readings: DataFrame, scratch: Scratch, max_sweeps: int = 50
     at a time, modularity never falls. Ties go to the lower community, so the sweeps come to rest.
     They go on until no member moves; needing more than ``max_sweeps`` is an error.
     """
-    total = readings.count()
-    readings = scratch.save(_with_degrees(readings))
-    members = scratch.save(_seed(readings))
-    for _ in range(max_sweeps):
-        books = scratch.save(_move(readings, "book_id", members, "user_id", total))
-        before, members = members, scratch.save(_move(readings, "user_id", books, "book_id", total))
-        if members.join(before, ["user_id", "community"], "left_anti").isEmpty():
-            return Communities(members, books)
+    spark, total = readings.sparkSession, readings.count()
+    columns = {side: (side, "community", "links", "inside") for side in (_MEMBER, _BOOK)}
+    if not total:
+        nothing = spark.range(0).select("id", "id", "id", "id")
+        return Communities(*(nothing.toDF(*names) for names in columns.values()))
+    busy_cores = min(spark.sparkContext.defaultParallelism, total // _SMALLEST_BLOCK)
+    count = max(busy_cores, math.ceil(total / _LARGEST_BLOCK))
+
+    with ExitStack() as caches:
+
+        def keep(table: Blocks) -> Blocks:
+            caches.callback(table.unpersist)
+            return table.persist()
+
+        degrees = {side: scratch.save(readings.groupBy(side).count()) for side in columns}
+        links = {
+            side: keep(_lay_out(readings.select(side, other), degrees[side], count, scratch))
+            for side, other in ((_MEMBER, _BOOK), (_BOOK, _MEMBER))
+        }
+        audiences = Blocks.of(degrees[_BOOK], count).map(lambda books: np.vstack([books, books]))
+        members = _tell(audiences, links[_BOOK], _two_most_read).map(_seed)
+        for done in range(0, max_sweeps, _SWEEPS_PER_SAVE):
+            sweeps = min(_SWEEPS_PER_SAVE, max_sweeps - done)
+            labels, at_rest = _sweep(keep(members), links, total, sweeps, keep)
+            found = [scratch.save(labels[side].rows(spark, *columns[side])) for side in columns]
+            if at_rest:
+                return Communities(*found)
+            # Starting afresh from the saved members cuts the lineage.
+            members = Blocks.of(found[0], count).map(_in_order)
     raise RuntimeError(f"Members were still moving after {max_sweeps} sweeps")
 
 
-def _with_degrees(readings: DataFrame) -> DataFrame:
-    """Add ``user_id_links`` and ``book_id_links``: how many readings each end has."""
-    annotated = readings
-    for side in ("user_id", "book_id"):
-        degrees = readings.groupBy(side).agg(F.count("*").alias(f"{side}_links"))
-        annotated = skew_join(annotated, degrees, side)
-    return annotated
+def _lay_out(pairs: DataFrame, degrees: DataFrame, count: int, scratch: Scratch) -> Blocks:
+    """The links in the blocks of their first node's lanes."""
+    side = pairs.columns[0]
+    hubs = scratch.save(degrees.filter(F.col("count") >= _LINKS_PER_LANE))
+    lanes = (F.floor(F.zeroifnull("count") / _LINKS_PER_LANE) + 1).alias("lanes")
+    laned = skew_join(pairs, hubs, side, "left").select(*pairs.columns, lanes)
+    dealt = Blocks.of(laned, count, lambda rows: scatter(rows[0]) + scatter(rows[1]) % rows[2])
+    return dealt.map(lambda rows: _in_order(rows[:2]))
+
+
+def _sweep(
+    members: Blocks,
+    links: dict[str, Blocks],
+    total: int,
+    sweeps: int,
+    keep: Callable[[Blocks], Blocks],
+) -> tuple[dict[str, Blocks], bool]:
+    """The labels of both sides after at most so many sweeps, and whether they are at rest."""
+    labels, tallies = {_MEMBER: members}, {}
+    news = members.map(_arrivals)
+    largest = members.total(_largest_volume)
+    for side, other in ((_BOOK, _MEMBER), (_MEMBER, _BOOK)) * sweeps:
+        outdated = [tables[side] for tables in (labels, tallies) if side in tables]
+        votes = _tell(news, links[other], _summed)
+        counted = tallies[side].map(_corrected, votes) if side in tallies else votes.map(_summed)
+        tallies[side] = keep(counted)
+        options = keep(counted.map(partial(_options, largest / total)))
+        best = options.map(partial(_choose, total), _volumes_for(options, labels[other]))
+        if side in labels:
+            labels[side] = keep(best.map(lambda now, old: np.vstack([now, old[1]]), labels[side]))
+            news = labels[side].map(_moves)
+            moved, largest = labels[side].total(_progress)
+        else:
+            labels[side] = keep(best)
+            news, largest = best.map(_arrivals), best.total(_largest_volume)
+        for table in (*outdated, options):
+            table.unpersist()
+        if side == _MEMBER and not moved:
+            return labels, True
+    return labels, False
+
+
+def _tell(news: Blocks, links: Blocks, condense: Callable[[Table], Table]) -> Blocks:
+    """Bring news to all neighbours as tallies, which are condensed before they are shuffled."""
+    lane_size, count = _LINKS_PER_LANE, links.count
 
+    def in_every_lane(rows: Table) -> Table:
+        # Further lanes wrap around, to blocks that have the news already.
+        lanes = np.minimum(rows[1] // lane_size + 1, count)
+        return np.vstack([rows.repeat(lanes, axis=1), _ranges(np.zeros_like(lanes), lanes)])
 
-def _seed(readings: DataFrame) -> DataFrame:
+    def pass_on(known: Table, rows: Table) -> Table:
+        node, _, community, votes, _ = rows
+        first = np.searchsorted(known[0], node)
+        sizes = np.searchsorted(known[0], node, "right") - first
+        neighbour = known[1][_ranges(first, sizes)]
+        return condense(np.stack([neighbour, community.repeat(sizes), votes.repeat(sizes)]))
+
+    delivered = news.map(in_every_lane).deal(lambda rows: scatter(rows[0]) + rows[4])
+    return links.map(pass_on, delivered).deal()
+
+
+def _volumes_for(options: Blocks, settled: Blocks) -> Blocks:
+    """In each block, the communities between which its nodes must choose, and their volumes."""
+    count = options.count
+
+    def ask(rows: Table) -> Table:
+        _, sizes = _runs(rows[0])
+        wanted = np.unique(rows[1][(sizes > 1).repeat(sizes)])
+        return np.stack([wanted, (scatter(rows[0][:1]) % count).repeat(len(wanted))])
+
+    def answer(asked: Table, shares: Table) -> Table:
+        community, volume = _summed(shares)
+        return np.stack([asked[0], volume[np.searchsorted(community, asked[0])], asked[1]])
+
+    answers = options.map(ask).deal().map(answer, settled.map(_volumes).deal())
+    return answers.deal(lambda rows: rows[2])
+
+
+def _two_most_read(tallies: Table) -> Table:
+    member, book, readers = tallies
+    ranked = tallies.take(np.lexsort((book, -readers, member)), axis=1)
+    starts, sizes = _runs(ranked[0])
+    kept = np.minimum(sizes, 2)
+    # The first row of a member also stands for those that are left out.
+    stands_for = np.ones_like(member)
+    stands_for[starts] += sizes - kept
+    return np.vstack([ranked, stands_for]).take(_ranges(starts, kept), axis=1)
+
+
+def _seed(leading: Table) -> Table:
     """Start each member with their second most read book, or their only one.
 
     The most read one is often a set text, which says nothing about taste.
     """
-    leading = top_per_group(readings, ["user_id"], [F.desc("book_id_links"), "book_id"], 2)
-    return leading.filter(F.col("place") == F.least("user_id_links", F.lit(2))).select(
-        "user_id", F.col("book_id").alias("community"), F.col("user_id_links").alias("links")
-    )
-
-
-def _move(readings: DataFrame, side: str, settled: DataFrame, other: str, total: int) -> DataFrame:
-    """Give each node of one side its best community, given those of the other side."""
-    volumes = settled.groupBy("community").agg(F.sum("links").alias("volume"))
-    placed = skew_join(settled.select(other, "community"), volumes, "community")
-    surplus = F.col("inside") - F.col("links") * (F.col("volume") / max(total, 1))
-    scored = (
-        skew_join(readings, placed, other)
-        .groupBy(side, F.col(f"{side}_links").alias("links"), "community", "volume")
-        .agg(F.count("*").alias("inside"))
-        .withColumn("surplus", surplus)
-    )
-    best = top_per_group(scored, [side], [F.desc("surplus"), "community"], 1)
-    return best.select(side, "community", "links", "inside")
+    member, book, _, links = leading.take(np.lexsort((leading[1], -leading[2], leading[0])), axis=1)
+    starts, sizes = _runs(member)
+    return np.stack([member[starts], book[starts + (sizes > 1)], np.add.reduceat(links, starts)])
+
+
+def _corrected(tallies: Table, votes: Table) -> Table:
+    """Only the nodes that got votes are summed again."""
+    starts, sizes = _runs(tallies[0])
+    touched = np.isin(tallies[0][starts], votes[0]).repeat(sizes)
+    changed = _summed(np.hstack([tallies.compress(touched, axis=1), votes]))
+    return _in_order(np.hstack([tallies.compress(~touched, axis=1), changed]))
+
+
+def _options(largest_share: float, tallies: Table) -> Table:
+    """As labels, the communities that could win if none has a larger share of all links."""
+    node, community, inside = tallies
+    starts, sizes = _runs(node)
+    links = np.add.reduceat(inside, starts)
+    assured = np.maximum.reduceat(inside, starts) - links * largest_share
+    labels = np.stack([node, community, links.repeat(sizes), inside])
+    return labels.compress(inside >= assured.repeat(sizes), axis=1)
+
+
+def _choose(total: int, options: Table, volumes: Table) -> Table:
+    """Each node's first option with the highest surplus. A sole option wins at any volume."""
+    node, community, links, inside = options
+    known, volume, _ = _in_order(volumes)
+    surplus = inside - links * (np.append(volume, 0)[np.searchsorted(known, community)] / total)
+    starts, sizes = _runs(node)
+    best = options.compress(surplus == np.maximum.reduceat(surplus, starts).repeat(sizes), axis=1)
+    return best.take(_runs(best[0])[0], axis=1)
+
+
+def _arrivals(labels: Table) -> Table:
+    node, community, links = labels[:3]
+    return np.stack([node, links, community, np.ones_like(node)])
+
+
+def _moves(labels: Table) -> Table:
+    moved = labels.compress(labels[1] != labels[4], axis=1)
+    node, _, links, _, earlier = moved
+    return np.hstack([_arrivals(moved), np.stack([node, links, earlier, -np.ones_like(node)])])
+
+
+def _volumes(labels: Table) -> Table:
+    return _summed(labels[1:3])
+
+
+def _largest_volume(labels: Table) -> np.ndarray:
+    """Summed over the blocks, this bounds the volume of every community."""
+    return _volumes(labels)[1].max(initial=0)
+
+
+def _progress(labels: Table) -> np.ndarray:
+    return np.array([np.count_nonzero(labels[1] != labels[4]), _largest_volume(labels)])
+
+
+def _summed(table: Table) -> Table:
+    """The sums of the last column that are not zero, ordered by the other columns."""
+    ordered = table.take(np.lexsort(table[-2::-1]), axis=1)
+    starts, _ = _runs(*ordered[:-1])
+    sums = np.add.reduceat(ordered[-1], starts)
+    return np.vstack([ordered[:-1].take(starts[sums != 0], axis=1), sums[sums != 0]])
+
+
+def _in_order(table: Table) -> Table:
+    return table.take(np.argsort(table[0], kind="stable"), axis=1)
+
+
+def _runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the size of each run of equal rows."""
+    changed = np.ones(len(columns[0]), bool)
+    changed[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    starts = np.flatnonzero(changed)
+    return starts, np.diff(starts, append=len(changed))
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return np.arange(sizes.sum()) + (starts - np.cumsum(sizes) + sizes).repeat(sizes)
