@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.operators.communities import find_communities
-from lendlake.operators.joins import matching, skew_join
+from lendlake.operators.joins import matching, not_matching, skew_join
 from lendlake.operators.ranking import expand_range, number_rows, top_per_group
 from lendlake.plans.relations import book_readers
 from lendlake.sources.database import Source, open_database
 from lendlake.sources.output import OutputTable
 from lendlake.sources.scratch import Scratch, new_folder
 
+# The longest list of books in one cell. Spark cuts rankings to this length before the shuffle.
+_LIST_LENGTH = 999
+
 
 def recommend_books(
     spark: SparkSession,
@@ -39,37 +42,73 @@ def recommend_books(
     with Scratch(spark) as scratch:
         readings = scratch.save(matching(book_readers(db, loans), db["users"], "user_id"))
         members = find_communities(readings, scratch).members
-        scores = scratch.save(_community_scores(readings, members, k, prior_members))
-        candidates = _leading_books(members, scores, ["community"], k)
-        unread = candidates.join(readings, ["user_id", "book_id"], "left_anti")
-        best = top_per_group(unread, ["user_id"], ["position"], k)
-        table.replace(best.select("user_id", "place", "book_id", "score"))
+        communities = scratch.save(
+            members.groupBy("community").agg(
+                F.count("*").alias("members"), F.max("links").alias("links")
+            )
+        )
+        members = skew_join(members.drop("inside"), communities.drop("links"), "community")
+        avid = scratch.save(members.filter(F.col("links") + k > _LIST_LENGTH))
+        by_member = not_matching(readings, avid, "user_id").groupBy("user_id")
+        shelves = by_member.agg(F.collect_list("book_id").alias("read"))
+        shelves = scratch.save(shelves.join(members, "user_id"))
+        avid_readings = skew_join(readings, avid, "user_id")
+
+        read = shelves.select("community", "members", F.explode("read").alias("book_id"))
+        read = read.unionByName(avid_readings.select(*read.columns))
+        prior_readers = F.count("*") * prior_members / max(shelves.count() + avid.count(), 1)
+        chain = scratch.save(readings.groupBy("book_id").agg(prior_readers.alias("score")))
+        scores = scratch.save(_community_scores(read, communities, chain, k, prior_members))
+        best = _best_from_lists(shelves, scores, k)
+        if not avid.isEmpty():
+            best = best.unionByName(_best_from_rows(avid, avid_readings, scores, k))
+        table.replace(best)
     return table.read()
 
 
 def _community_scores(
-    readings: DataFrame, members: DataFrame, k: int, prior_members: float
+    read: DataFrame, communities: DataFrame, chain: DataFrame, k: int, prior_members: float
 ) -> DataFrame:
     """The ``score`` of every book that could reach the list of one of a community's members.
 
-    Those are the books read in the community, and of the others only the chain's most read.
+    Those are the books ``read`` in the community, and of the others only the chain's most read.
     """
-    prior_readers = F.count("*") * prior_members / max(members.count(), 1)
-    chain = readings.groupBy("book_id").agg(prior_readers.alias("score"))
-    communities = members.groupBy("community").agg(
-        F.count("*").alias("members"), F.max("links").alias("links")
+    popular = _leading_books(communities, chain, [], k).select(*read.columns)
+    own_readers = (
+        read.withColumn("readers", F.lit(1))
+        .unionByName(popular.withColumn("readers", F.lit(0)))
+        .groupBy(*read.columns)
+        .agg(F.sum("readers").alias("readers"))
     )
-    own_readers = skew_join(readings, members, "user_id").groupBy("community", "book_id").count()
-    read_here = skew_join(own_readers, chain, "book_id").select(
-        "community", "book_id", (F.col("count") + F.col("score")).alias("score")
+    score = (F.col("readers") + F.col("score")) / (F.col("members") + prior_members)
+    blended = skew_join(own_readers, chain, "book_id", "left")
+    return blended.select("community", "book_id", score.alias("score"))
+
+
+def _best_from_lists(shelves: DataFrame, scores: DataFrame, k: int) -> DataFrame:
+    """Strike what a member has ``read`` off their community's list; no candidate is shuffled."""
+    leading = top_per_group(scores, ["community"], [F.desc("score"), "book_id"], _LIST_LENGTH)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "book_id", "score")))
+    rankings = leading.groupBy("community").agg(
+        in_order["book_id"].alias("books"), in_order["score"].alias("scores")
     )
-    readers = (
-        read_here.unionByName(_leading_books(communities, chain, [], k).select(*read_here.columns))
-        .groupBy("community", "book_id")
-        .agg(F.max("score").alias("readers"))
+    unread = F.array_except(F.slice("books", 1, F.size("read") + k), "read")
+    picks = skew_join(shelves, rankings.hint("merge"), "community").select(
+        "user_id", "books", "scores", F.posexplode(F.slice(unread, 1, k)).alias("ahead", "book_id")
     )
-    score = (F.col("readers") / (F.col("members") + prior_members)).alias("score")
-    return skew_join(readers, communities, "community").select("community", "book_id", score)
+    score = F.element_at("scores", F.array_position("books", F.col("book_id")).cast("int"))
+    place = F.col("ahead") + 1
+    return picks.select("user_id", place.alias("place"), "book_id", score.alias("score"))
+
+
+def _best_from_rows(
+    members: DataFrame, readings: DataFrame, scores: DataFrame, k: int
+) -> DataFrame:
+    """The same for members with too many books for a list, with a row for every candidate."""
+    candidates = _leading_books(members, matching(scores, members, "community"), ["community"], k)
+    unread = candidates.join(readings, ["user_id", "book_id"], "left_anti")
+    best = top_per_group(unread, ["user_id"], ["position"], k)
+    return best.select("user_id", "place", "book_id", "score")
 
 
 def _leading_books(owners: DataFrame, scores: DataFrame, group: list[str], k: int) -> DataFrame:
@@ -77,4 +116,5 @@ def _leading_books(owners: DataFrame, scores: DataFrame, group: list[str], k: in
     descending = scores.withColumn("order", -F.col("score"))
     ranking = number_rows(descending, ["order", "book_id"], group, "position")
     slots = expand_range(owners, F.lit(1), F.col("links") + k, "position")
-    return skew_join(slots, ranking, [*group, "position"])
+    # Spark sizes the slots by their few owners, and would broadcast them.
+    return skew_join(slots.hint("merge"), ranking, [*group, "position"])
