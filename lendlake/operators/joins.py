@@ -1,11 +1,14 @@
 """Combining rows so that tasks stay balanced when one key holds much of the data."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_ROWS_PER_TASK = 1 << 19
+
 
 def skew_join(
     rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -50,5 +53,15 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def in_portions(rows: DataFrame, size: int, *keys: str) -> DataFrame:
+    """Repartition for a step that holds up to ``size`` rows in memory, a bounded share per task.
+
+    Spark sizes partitions by their compressed bytes and never makes more than the session allows.
+    An aggregate with nearly as many groups as rows needs many times those bytes.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(size / _ROWS_PER_TASK)), *keys)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)

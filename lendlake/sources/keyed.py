@@ -46,6 +46,10 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self._current(self._log.read())
 
+    def logged_rows(self, recent: Column) -> int:
+        """No fewer than the current rows that are ``recent``, found without a shuffle."""
+        return self._log.read().filter(recent).count()
+
     def read_batch(self, batch: str) -> DataFrame:
         """The rows as a batch left them."""
         return _present(self._log.read_batch(batch))

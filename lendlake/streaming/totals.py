@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lendlake.functions.dates import hour_start, is_active, is_overdue
 from lendlake.functions.tariff import flat_late_fee
 from lendlake.operators.activity import ActivitySummary
+from lendlake.operators.joins import in_portions
 from lendlake.plans.relations import narrowed_to, with_book, with_library
 from lendlake.policy import HIGH_DEMAND_LOANS, REPORT_DATE
 from lendlake.sources.database import Source, open_database
@@ -57,16 +58,17 @@ def stream_high_demand_titles(
     def count(loans: DataFrame, batch: str) -> None:
         first_window = loans.select(F.date_sub(F.min(week), 7 * (weeks - 1))).scalar()
         recent = F.col("week") >= first_window
+        titled = with_book(loans, narrowed_to(db, loans)).select(week.alias("week"), "title")
         new = (
-            with_book(loans, narrowed_to(db, loans))
-            .groupBy(week.alias("week"), "title")
+            in_portions(titled, loans.count(), "week", "title")
+            .groupBy("week", "title")
             .agg(F.count("*").alias("loan_count"))
         )
         weekly.accumulate(new, batch, recent)
+        totals = weekly.read_matching(weekly.read_batch(batch), ["title"], recent)
         windows = (
-            weekly.read_matching(weekly.read_batch(batch), ["title"], recent)
             # A title has one row per week, and is shuffled before it fans out into windows.
-            .repartition("title")
+            in_portions(totals, weeks * weekly.logged_rows(recent), "title")
             .withColumn("window_start", windows_of_week)
             .filter(F.col("window_start") >= first_window)
             .groupBy("window_start", "title")
