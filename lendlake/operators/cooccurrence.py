@@ -11,7 +11,7 @@ that is in more hubs than a list holds. No link is left out of any count.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.operators.joins import matching, skew_join, spread
+from lendlake.operators.joins import in_portions, matching, not_matching, skew_join, spread
 from lendlake.operators.ranking import top_per_group
 from lendlake.sources.scratch import Scratch, materialize
 
@@ -54,12 +54,19 @@ def top_partners(links: DataFrame, min_shared: int, k: int, hub_size: int = HUB_
     """
     best = [F.desc("shared"), "other"]
     with Scratch(links.sparkSession) as scratch:
-        able = links.groupBy("item").count().filter(F.col("count") >= min_shared)
-        links = scratch.save(matching(links, able, "item"))
-        lists = scratch.save(_hub_lists(links, hub_size))
-        shared = (F.col("in_open") + F.col("in_hubs")).alias("shared")
-        met = _open_pairs(links, lists, scratch).select("item", "other", shared)
-        met = _both_ways(met.filter(F.col("shared") >= min_shared))
+        able = scratch.save(links.groupBy("item").count().filter(F.col("count") >= min_shared))
+        sizes = scratch.save(links.groupBy("group").count())
+        hubs = scratch.save(sizes.filter(F.col("count") > hub_size))
+        hub_links = scratch.save(matching(matching(links, hubs, "group"), able, "item"))
+        lists = scratch.save(_hub_lists(hub_links, hubs))
+        meetings = _later_partners(skew_join(not_matching(links, hubs, "group"), able, "item"))
+        pairs = _total(sizes.filter(F.col("count") <= hub_size), "count * (count - 1) DIV 2")
+        if not lists.filter(F.size("hubs") == _HUBS_PER_ITEM).isEmpty():
+            further = scratch.save(_open_pairs(hub_links, lists, scratch))
+            meetings = meetings.unionByName(_as_meetings(further, able))
+            pairs += further.count()
+        met = _both_ways(_shared_groups(in_portions(meetings, pairs, "item"), lists, min_shared))
+        met = top_per_group(met, ["item"], best, k).drop("place")
 
         # A partner met only in hubs ties with its whole class, so just the lowest few can win.
         lists = lists.filter(F.size("hubs") >= min_shared)
@@ -80,7 +87,8 @@ def top_partners(links: DataFrame, min_shared: int, k: int, hub_size: int = HUB_
 def partner_counts(links: DataFrame, hub_size: int = HUB_SIZE) -> DataFrame:
     """For each ``item`` that shares a group, the number of distinct ``partners`` it shares with."""
     with Scratch(links.sparkSession) as scratch:
-        lists = scratch.save(_hub_lists(links, hub_size))
+        hubs = links.groupBy("group").count().filter(F.col("count") > hub_size)
+        lists = scratch.save(_hub_lists(links, hubs))
         only_in_open = _open_pairs(links, lists, scratch).filter(F.col("in_hubs") == 0)
         singly = only_in_open.select(F.explode(F.array("item", "other")), F.lit(1))
         by_class = skew_join(lists, _class_reach(lists), "hubs").select("item", F.col("reach") - 1)
@@ -88,9 +96,56 @@ def partner_counts(links: DataFrame, hub_size: int = HUB_SIZE) -> DataFrame:
         return materialize(counts.groupBy("item").agg(F.sum("partners").alias("partners")))
 
 
-def _hub_lists(links: DataFrame, hub_size: int) -> DataFrame:
+def _total(rows: DataFrame, expression: str) -> int:
+    return rows.select(F.zeroifnull(F.sum(F.expr(expression)))).first()[0]
+
+
+def _later_partners(links: DataFrame) -> DataFrame:
+    """For each link of a small group, the ``others`` in it whose ``count`` of groups is higher.
+
+    Pairs thus travel as lists, and to the rarer of their items, so a very common item gets few.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("count", "item")))["item"]
+    groups = links.groupBy("group").agg(in_order.alias("items"))
+    all_but_last = F.slice("items", 1, F.size("items") - 1)
+    others = F.slice("items", F.col("ahead") + 2, F.size("items")).alias("others")
+    placed = groups.select("items", F.posexplode(all_but_last).alias("ahead", "item"))
+    return placed.select("item", others, F.lit(1).cast("long").alias("times"))
+
+
+def _as_meetings(pairs: DataFrame, counts: DataFrame) -> DataFrame:
+    """Counted pairs in the form and direction of ``_later_partners``."""
+    both = skew_join(skew_join(pairs, counts, "item"), counts.toDF("other", "rival"), "other")
+    forward = F.col("count") <= F.col("rival")
+    return both.select(
+        F.when(forward, F.col("item")).otherwise(F.col("other")).alias("item"),
+        F.array(F.when(forward, F.col("other")).otherwise(F.col("item"))).alias("others"),
+        F.col("in_open").alias("times"),
+    )
+
+
+def _shared_groups(meetings: DataFrame, lists: DataFrame, min_shared: int) -> DataFrame:
+    """The pairs that meet and have enough ``shared`` groups, hubs included.
+
+    Meetings are partitioned by item, so pairs are counted in place. Only those that could reach
+    ``min_shared`` with all of the item's hubs go on to look up the other's.
+    """
+    pairs = meetings.select("item", F.explode("others").alias("other"), "times")
+    counted = pairs.groupBy("item", "other").agg(F.sum("times").alias("in_open"))
+    no_hubs = F.array().cast("array<bigint>")
+    # A hash join spares sorting the pairs; a portion has far fewer items than pairs.
+    listed = counted.join(lists.hint("shuffle_hash"), "item", "left")
+    hopeful = listed.withColumn("hubs", F.coalesce("hubs", no_hubs)).filter(
+        F.col("in_open") + F.size("hubs") >= min_shared
+    )
+    both = skew_join(hopeful, lists.toDF("other", "other_hubs"), "other", "left")
+    both = both.withColumn("other_hubs", F.coalesce("other_hubs", no_hubs))
+    shared = (F.col("in_open") + _shared_hubs("hubs", "other_hubs")).alias("shared")
+    return both.select("item", "other", shared).filter(F.col("shared") >= min_shared)
+
+
+def _hub_lists(links: DataFrame, hubs: DataFrame) -> DataFrame:
     """Each ``item`` that is in a hub, with its largest ``hubs`` in falling order of size."""
-    hubs = links.groupBy("group").count().filter(F.col("count") > hub_size)
     largest = top_per_group(
         skew_join(links, hubs, "group"), ["item"], [F.desc("count"), "group"], _HUBS_PER_ITEM
     )
