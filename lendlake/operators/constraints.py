@@ -15,6 +15,7 @@ from lendlake.functions.literals import parse_literal
 from lendlake.functions.text import text_length
 from lendlake.operators.joins import flag_matching
 from lendlake.sources.schemas import ColumnSpec
+from lendlake.sources.scratch import Scratch
 
 ACCEPTED = "accepted"
 
@@ -60,20 +61,35 @@ def first_fault(**faults: Column) -> Column:
     return F.coalesce(*(F.when(condition, name) for name, condition in faults.items()))
 
 
-def flag_unknown_references(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+def flag_unknown_references(
+    rows: DataFrame, parents: Mapping[str, DataFrame], scratch: Scratch | None = None
+) -> DataFrame:
     """Add ``unknown_reference``: some foreign key is set but is no key of its parent.
 
     ``parents`` maps each foreign key to the table in which a column of that name is the key.
+    With ``scratch``, the unknown values are first found from the keys alone and saved there.
+    They are usually few enough for Spark to broadcast, and whole rows are then never shuffled.
     """
     flagged = rows.withColumn("unknown_reference", F.lit(False))
     for key, parent in parents.items():
-        unknown = F.col("unknown_reference") | (F.col(key).isNotNull() & ~F.col("_found"))
-        flagged = flag_matching(flagged, parent, key, "_found").select(
-            *rows.columns, unknown.alias("unknown_reference")
+        listed, is_unknown = parent, F.col(key).isNotNull() & ~F.col("_found")
+        if scratch is not None:
+            values = rows.select(key).dropna().distinct()
+            listed = scratch.save(values.join(parent, key, "left_anti"))
+            is_unknown = F.col("_found")
+        flagged = flag_matching(flagged, listed, key, "_found").select(
+            *rows.columns, (F.col("unknown_reference") | is_unknown).alias("unknown_reference")
         )
     return flagged
 
 
+def has_repeated_ids(rows: DataFrame, key: str) -> bool:
+    """Whether a non-null bigint occurs twice. Ids are shuffled 64 to a word, one bit each."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(key, 64).cast("int"))
+    repeats = (F.count(key) > F.bit_count(F.bit_or(bit))).alias("repeats")
+    return not rows.groupBy(F.shiftright(key, 6)).agg(repeats).filter("repeats").isEmpty()
+
+
 def repeated_keys(rows: DataFrame, *key: str) -> DataFrame:
     """The non-null keys that more than one row has."""
     counts = rows.dropna(subset=list(key)).groupBy(*key).count()

@@ -1,5 +1,6 @@
 """Fill an empty database from an export."""
 
+from contextlib import ExitStack
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,12 +68,11 @@ def _load_table(export: Database, name: str, output: str, limit: int) -> None:
     if table.exists:
         return
     spec = export.spec(name)
-    with Scratch(spark) as scratch:
-        judged = _screen(export.verify(name), spec, Database(spark, output))
-        if spec.references:
-            judged = scratch.save(judged)
+    with Scratch(spark) as scratch, ExitStack() as caches:
+        judged = _screen(export.verify(name), spec, Database(spark, output), scratch)
         if name == "book_loans":
-            judged = scratch.save(apply_loan_limit(judged, None, limit, arrival=spec.key))
+            judged = apply_loan_limit(judged, None, limit, arrival=spec.key).persist()
+            caches.callback(judged.unpersist)
         # The table is written last, since its existence marks the step as complete.
         refused = judged.filter(F.col("fault").isNotNull()).withColumnRenamed("fault", "status")
         OutputTable(spark, f"{output}/quarantine/{name}").replace(refused)
@@ -80,17 +80,17 @@ def _load_table(export: Database, name: str, output: str, limit: int) -> None:
         table.replace(passed.select(*map(constraints.as_stored, spec.columns)))
 
 
-def _screen(rows: DataFrame, spec: TableSpec, loaded: Database) -> DataFrame:
+def _screen(rows: DataFrame, spec: TableSpec, loaded: Database, scratch: Scratch) -> DataFrame:
     """Add ``fault``. An export has no order of arrival, so all rows sharing a key are refused."""
     parents = {column.name: loaded[column.parent] for column in spec.references}
-    flagged = constraints.flag_unknown_references(rows, parents)
+    flagged = constraints.flag_unknown_references(rows, parents, scratch)
 
     # Keys rarely repeat, and finding that out shuffles only keys instead of whole rows.
-    repeated = constraints.repeated_keys(rows, spec.key)
-    if repeated.isEmpty():
-        flagged = flagged.withColumn("duplicate_key", F.lit(False))
-    else:
+    if constraints.has_repeated_ids(rows, spec.key):
+        repeated = scratch.save(constraints.repeated_keys(rows, spec.key))
         flagged = flag_matching(flagged, repeated, spec.key, "duplicate_key")
+    else:
+        flagged = flagged.withColumn("duplicate_key", F.lit(False))
 
     fault = constraints.first_fault(
         bad_dates=is_reversed() if spec.name == "book_loans" else F.lit(False),
