@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.operators.joins import spread
+from lendlake.operators.joins import in_portions
 
 
 def join_sorted(
@@ -22,17 +22,23 @@ def join_sorted(
     return counted.groupBy(*keys).agg(F.array_join(repeated, separator).alias(name))
 
 
-def cube_distinct(rows: DataFrame, dimensions: Sequence[str], ids: Mapping[str, str]) -> DataFrame:
+def cube_distinct(
+    rows: DataFrame, dimensions: Sequence[str], ids: Mapping[str, str], size: int | None = None
+) -> DataFrame:
     """For every cell of a cube, its ``row_count`` and exact numbers of distinct ids, in one pass.
 
     ``ids`` maps the name of each count to the column that it counts.
     ``rolled_up`` is the cell's grouping id. Ids are packed 64 to a word, one bit each, and words
     merge with OR. The finest cells are partitioned by word, so all subtotals are built in place
     and only counts are shuffled after that; ``DataFrame.cube`` would shuffle every subtotal.
+    ``size``, the number of rows, decides how many tasks share them. It is counted unless given.
     """
+    entries = len(ids) * (rows.count() if size is None else size)
+    subsets, cell = 2 ** len(dimensions), ["kind", "word", *dimensions]
     stacked = rows.select(*dimensions, F.posexplode(F.array(*ids.values())).alias("kind", "id"))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("id", 64).cast("int"))
-    finest = stacked.groupBy("kind", F.shiftright("id", 6).alias("word"), *dimensions).agg(
+    words = in_portions(stacked.withColumn("word", F.shiftright("id", 6)), entries, *cell)
+    finest = words.groupBy(*cell).agg(
         F.count("*").alias("row_count"), F.bit_or(F.zeroifnull(bit)).alias("bits")
     )
     kept = {
@@ -44,8 +50,8 @@ def cube_distinct(rows: DataFrame, dimensions: Sequence[str], ids: Mapping[str,
         return F.sum(F.when(F.col("kind") == kind, F.col(column))).alias(name)
 
     return (
-        spread(finest, "kind", "word")
-        .withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(dimensions))))))
+        in_portions(finest, subsets * entries, "kind", "word")
+        .withColumn("rolled_up", F.explode(F.lit(list(range(subsets)))))
         .withColumns(kept)
         .groupBy("kind", "word", "rolled_up", *dimensions)
         .agg(F.sum("row_count").alias("rows"), F.bit_count(F.bit_or("bits")).alias("ids"))

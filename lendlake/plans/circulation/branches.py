@@ -32,7 +32,8 @@ def circulation_rollup(spark: SparkSession, source: Source) -> DataFrame:
     loans = skew_join(db["book_loans"], copy_details(db), "instance_id", "left").withColumn(
         "loan_year", F.year("loan_date")
     )
-    cells = cube_distinct(loans, dimensions, {"reader_count": "user_id", "book_count": "book_id"})
+    ids = {"reader_count": "user_id", "book_count": "book_id"}
+    cells = cube_distinct(loans, dimensions, ids, db["book_loans"].count())
     return cells.withColumnRenamed("row_count", "loan_count")
 
 
