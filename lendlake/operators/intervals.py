@@ -1,7 +1,7 @@
 """Questions about overlapping loan periods, answered by sweeping the calendar.
 
 Periods run from ``loan_date`` through ``due_date``, both included; reversed ones hold no day.
-Loans are first summed to one row per key and day, which Spark does before the shuffle. A window
+Loans are first summed to one row per key and day, in portions of bounded size. A window
 therefore sees at most one row per calendar day, however many loans a key has, and no loan is
 ever paired with another or expanded into its days.
 """
@@ -13,19 +13,21 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lendlake.functions.dates import is_reversed
-from lendlake.operators.joins import flag_matching
+from lendlake.operators.joins import flag_matching, in_portions
 from lendlake.operators.ranking import id_block, preceding
 from lendlake.sources.scratch import materialize
 
 _WORD_BITS = 64
 
 
-def open_loan_steps(loans: DataFrame, keys: Sequence[str]) -> DataFrame:
+def open_loan_steps(loans: DataFrame, keys: Sequence[str], size: int | None = None) -> DataFrame:
     """One row per key and ``day`` on which a loan starts or has just ended.
 
     ``started`` counts the loans that begin that day. ``open_loans`` are out from that day until
-    the next row's, and ``open_before`` were out the day before.
+    the next row's, and ``open_before`` were out the day before. ``size``, the number of loans or a
+    bound on it, decides how many tasks share them. It is counted unless given.
     """
+    event_count = 2 * (loans.count() if size is None else size)
     events = loans.filter(~is_reversed()).select(
         *keys,
         F.inline(
@@ -35,11 +37,14 @@ def open_loan_steps(loans: DataFrame, keys: Sequence[str]) -> DataFrame:
             )
         ),
     )
-    days = events.groupBy(*keys, "day").agg(
-        F.sum("started").alias("started"), F.sum("change").alias("change")
+    days = (
+        in_portions(events, event_count, *keys, "day")
+        .groupBy(*keys, "day")
+        .agg(F.sum("started").alias("started"), F.sum("change").alias("change"))
     )
     return (
-        days.withColumn("open_loans", F.sum("change").over(_days_so_far(keys)))
+        in_portions(days, event_count, *keys)
+        .withColumn("open_loans", F.sum("change").over(_days_so_far(keys)))
         .withColumn("open_before", F.col("open_loans") - F.col("change"))
         .drop("change")
     )

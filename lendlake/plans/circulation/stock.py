@@ -73,7 +73,7 @@ def peak_book_demand(spark: SparkSession, source: Source) -> DataFrame:
     """The most loans that each book had out at once, the first such day, and its copies."""
     db = open_database(spark, source)
     loans = skew_join(db["book_loans"], db["book_instances"], "instance_id")
-    steps = open_loan_steps(loans, ["book_id"])
+    steps = open_loan_steps(loans, ["book_id"], db["book_loans"].count())
     return (
         top_per_group(steps, ["book_id"], [F.desc("open_loans"), "day"], 1)
         .join(db["books"], "book_id", "left_semi")

@@ -30,7 +30,7 @@ def plan_copy_transfers(
     db = open_database(spark, source)
     copies = shelved_copies(db).filter(F.col("book_id").isNotNull())
     requests = distinct_requests(db, "instance_id", "loan_date", "due_date").filter(~is_reversed())
-    balances = materialize(_balances(copies, requests))
+    balances = materialize(_balances(copies, requests, db["loan_requests"].count()))
     short = balances.filter(F.col("surplus") < 0)
     idle = _idle_copies(copies, requests, db, as_of - timedelta(days=idle_days))
     overstocked = balances.filter(F.col("surplus") > 0).join(short, "book_id", "left_semi")
@@ -59,9 +59,9 @@ def _demand(short: DataFrame) -> DataFrame:
     return expand_range(queued, last_turn - F.col("shortage") + 1, last_turn, "turn")
 
 
-def _balances(copies: DataFrame, requests: DataFrame) -> DataFrame:
+def _balances(copies: DataFrame, requests: DataFrame, size: int) -> DataFrame:
     """Per book and library, the ``surplus`` of copies over peak demand; negative if short."""
-    steps = open_loan_steps(skew_join(requests, copies, "instance_id"), _SHELF)
+    steps = open_loan_steps(skew_join(requests, copies, "instance_id"), _SHELF, size)
     peaks = steps.groupBy(*_SHELF).agg(F.max("open_loans").alias("peak"))
     held = copies.groupBy(*_SHELF).count().join(peaks, _SHELF, "left")
     return held.select(*_SHELF, (F.col("count") - F.zeroifnull("peak")).alias("surplus"))
