@@ -1,7 +1,7 @@
 """Graph algorithms on DataFrames.
 
 Networks here come from shared groups, such as the authors of a book. They are given as ``links``,
-distinct rows of ``item`` and ``group``, and are never expanded into the pairs within a group.
+distinct rows of ``item`` and ``group``, and only tiny groups are ever expanded into their pairs.
 Progress is saved to shared scratch space, so a lost executor costs one saved step at most.
 """
 
@@ -20,8 +20,8 @@ _PLAIN_LEVELS = 8
 _RANK_STEPS_PER_SAVE = 4
 # The links of one item or group are divided into lanes of about this many, each for one task.
 _LINKS_PER_LANE = 1 << 16
-_ITEM_LANE = ["item", "lane"]
-_GROUP_LANE = ["group", "private", "lane"]
+# With so few partners in a group, it is cheaper to send to each than to go through the group.
+_DIRECT_PARTNERS = 3
 
 
 def group_stars(links: DataFrame) -> DataFrame:
@@ -91,10 +91,10 @@ def page_rank(
     equation holds to within ``tolerance`` of its rank.
     """
     with Scratch(links.sparkSession) as scratch, ExitStack() as layouts:
-        channels = scratch.save(_rank_channels(links))
+        channels = scratch.save(_rank_channels(links, scratch))
         step = _rank_step(*layouts.enter_context(_laid_out(channels)), damping)
         mean_rank = F.lit(1 / (1 - damping))
-        ranks = channels.filter("private").select("item", "groups").withColumns(
+        ranks = channels.filter("own").select("item", "groups").withColumns(
             {"rank": mean_rank, "earlier": mean_rank}
         )
         for _ in range(0, max_steps, _RANK_STEPS_PER_SAVE):
@@ -176,20 +176,38 @@ def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_merged", column)).drop("_merged")
 
 
-def _rank_channels(links: DataFrame) -> DataFrame:
-    """The links of shared groups, plus a private group for each item.
+def _rank_channels(links: DataFrame, scratch: Scratch) -> DataFrame:
+    """The ``share`` of its rank that each item sends to a group, shared or private.
 
-    The private group carries an item's own values through a step. A step thus reads the previous
-    one only once, and several can be chained in one job without the plan doubling each time.
+    The private group carries an item's ``own`` values through a step. A step thus reads the
+    previous one only once, and several can be chained in one job without the plan doubling each
+    time. It also takes what partners in tiny groups send, and cancels the item's part in the sums
+    of its larger groups.
     """
     partners = links.groupBy("group").agg((F.count("*") - 1).alias("partners"))
-    shared = skew_join(links, partners.filter(F.col("partners") > 0), "group")
+    shared = scratch.save(skew_join(links, partners.filter(F.col("partners") > 0), "group"))
+    is_tiny = F.col("partners") <= _DIRECT_PARTNERS
     items = shared.groupBy("item").agg(
-        F.sum("partners").alias("strength"), F.count("*").alias("groups")
+        F.sum("partners").alias("strength"),
+        F.count("*").alias("groups"),
+        F.count_if(~is_tiny).alias("large_groups"),
+    )
+    tiny = shared.filter(is_tiny).select("item", "group")
+    pairs = tiny.join(tiny.toDF("other", "group"), "group").filter("item != other")
+    to_partners = pairs.groupBy("item", "other").count()
+    private = to_partners.union(items.select("item", "item", -F.col("large_groups")))
+    private = private.toDF("item", "group", "weight").withColumn("partners", F.lit(0))
+    public = shared.filter(~is_tiny).withColumn("weight", F.lit(1))
+    is_private = F.col("partners") == 0
+    return skew_join(public.unionByName(private), items, "item").select(
+        "item",
+        "group",
+        "partners",
+        "groups",
+        is_private.alias("private"),
+        (is_private & (F.col("item") == F.col("group"))).alias("own"),
+        (F.col("weight") / F.col("strength")).alias("share"),
     )
-    private = items.withColumns({"group": F.col("item"), "private": F.lit(True)})
-    public = skew_join(shared, items, "item").withColumn("private", F.lit(False))
-    return public.unionByName(private.withColumn("partners", F.lit(0)))
 
 
 def _last_lane(links: str) -> Column:
@@ -202,14 +220,20 @@ def _laid_out(channels: DataFrame) -> Iterator[list[DataFrame]]:
 
     The layouts are cached. A part that is lost with its executor is rebuilt from the saved table.
     """
-    item_lane = F.pmod(F.xxhash64("group"), _last_lane("groups") + 1).alias("lane")
-    group_lane = F.pmod(F.xxhash64("item"), _last_lane("partners") + 1).alias("lane")
-    ends = ["item", "group", "private"]
-    sides = [
-        (channels.select(*ends, "strength", "partners", item_lane), _ITEM_LANE),
-        (channels.select(*ends, "groups", group_lane), _GROUP_LANE),
+    most = channels.select(F.max("groups"), F.max("partners")).toDF("groups", "partners").first()
+
+    def lay_out(rows: DataFrame, key: list[str], links: str, other_end: str) -> DataFrame:
+        # Without hubs there are no lanes, and sums arrive where the links lie at no further cost.
+        if (most[links] or 0) >= _LINKS_PER_LANE:
+            rows = rows.withColumn("lane", F.pmod(F.xxhash64(other_end), _last_lane(links) + 1))
+            key = [*key, "lane"]
+        return spread(rows.drop(links), *key).sortWithinPartitions(*key).persist()
+
+    returning = channels.filter("own OR NOT private").drop("own", "share")
+    layouts = [
+        lay_out(channels, ["item"], "groups", "group"),
+        lay_out(returning, ["group", "private"], "partners", "item"),
     ]
-    layouts = [spread(rows, *key).sortWithinPartitions(*key).persist() for rows, key in sides]
     try:
         for layout in layouts:
             # Spark relies on a cache's partitioning only once the cache has been filled.
@@ -229,15 +253,12 @@ def _rank_step(
     from the ``earlier`` rank takes about a third of the steps of plain power iteration.
     """
     momentum = 2 / (1 + math.sqrt(1 - damping**2)) - 1
-    private = F.col("private")
     per_group = [
-        F.sum(F.col("rank") / F.col("strength")).alias("flow"),
-        F.sum("rank").alias("rank"),
-        F.sum("earlier").alias("earlier"),
+        F.sum(F.col("rank") * F.col("share")).alias("flow"),
+        *(F.sum(F.when(F.col("own"), F.col(name))).alias(name) for name in ("rank", "earlier")),
         F.max("partners").alias("partners"),
     ]
-    inflow = F.sum(F.when(private, -F.col("groups")).otherwise(1) * F.col("flow"))
-    rank, earlier = (F.sum(F.when(private, F.col(name))) for name in ("rank", "earlier"))
+    inflow, rank, earlier = F.sum("flow"), F.sum("rank"), F.sum("earlier")
     residual = 1 + damping * inflow - rank
     per_item = [
         (rank + (1 + momentum) * residual + momentum * (rank - earlier)).alias("rank"),
@@ -246,13 +267,17 @@ def _rank_step(
         F.max("groups").alias("groups"),
     ]
 
-    def in_every_lane(values: DataFrame, links: str) -> DataFrame:
-        return values.withColumn("lane", F.explode(F.sequence(F.lit(0), _last_lane(links))))
+    def meet(layout: DataFrame, values: DataFrame, key: list[str], links: str) -> DataFrame:
+        if "lane" in layout.columns:
+            values = values.withColumn("lane", F.explode(F.sequence(F.lit(0), _last_lane(links))))
+            key = [*key, "lane"]
+        # The layout is sorted already, whereas a broadcast would be built anew in every step.
+        return layout.join(values.hint("merge"), key)
 
     def step(ranks: DataFrame) -> DataFrame:
-        sent = by_item.join(in_every_lane(ranks, "groups"), _ITEM_LANE)
+        sent = meet(by_item, ranks, ["item"], "groups")
         groups = sent.groupBy("group", "private").agg(*per_group)
-        returned = by_group.join(in_every_lane(groups, "partners"), _GROUP_LANE)
+        returned = meet(by_group, groups, ["group", "private"], "partners")
         return returned.groupBy("item").agg(*per_item)
 
     return step
