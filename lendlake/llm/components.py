@@ -2,6 +2,9 @@
 
 Duplicate graphs are mostly stars and small cliques, which union-find inside the tasks settles in
 one or two passes. Any other shape shrinks by a constant factor per pass.
+
+All joins are merge joins. Their sides grow with the graph, and Spark would broadcast them by the
+size of their compressed files, which is a fraction of the memory that they take.
 """
 
 from collections.abc import Iterable, Iterator
@@ -27,8 +30,10 @@ def lowest_in_component(items: DataFrame, links: DataFrame, scratch: Scratch) ->
     ``links`` joins items ``a`` and ``b``. The result reads from ``scratch``.
     """
     labels = _components(scratch.save(links), scratch)
-    least = labels.join(items, "item").groupBy("component").agg(F.min("lowest").alias("least"))
-    improved = items.join(skew_join(labels, least, "component"), "item", "left")
+    linked = labels.hint("merge").join(items, "item")
+    least = linked.groupBy("component").agg(F.min("lowest").alias("least"))
+    reached = skew_join(labels.hint("merge"), least, "component")
+    improved = items.join(reached.hint("merge"), "item", "left")
     return improved.withColumn("lowest", F.coalesce("least", "lowest")).drop("component", "least")
 
 
@@ -86,13 +91,14 @@ def _components(links: DataFrame, scratch: Scratch) -> DataFrame:
         disputed = names.filter(F.col("component") != F.col("highest"))
         if disputed.isEmpty():
             break
-        bridges = skew_join(named, disputed, "a").select(F.col("component").alias("a"), "b")
+        rivals = skew_join(named.hint("merge"), disputed, "a")
+        bridges = rivals.select(F.col("component").alias("a"), "b")
         links = scratch.save(bridges.filter(F.col("a") != F.col("b")).distinct())
 
     labels = passes.pop()
     while passes:
         later = labels.select(F.col("item").alias("component"), F.col("component").alias("merged"))
-        joined = skew_join(passes.pop(), later, "component", "left")
+        joined = skew_join(passes.pop(), later.hint("merge"), "component", "left")
         labels = joined.select("item", F.coalesce("merged", "component").alias("component"))
         labels = scratch.save(labels)
     return labels

@@ -54,7 +54,9 @@ def simhash_groups(
     fingerprint = simhash(F.col(text), shingle_words)
     prints = keep(docs.select(F.col(key).alias("name"), fingerprint.alias("item")))
     with Workspace(docs.sparkSession) as scratch:
-        grouped = skew_join(prints, keep(_groups(prints, max_distance, scratch)), "item")
+        groups = keep(_groups(prints, max_distance, scratch))
+    # Both sides grow with the corpus, and take several times their files' size if broadcast.
+    grouped = skew_join(prints.hint("merge"), groups, "item")
     return grouped.select("name", "item", "lowest").toDF(key, "fingerprint", "component_id")
 
 
@@ -82,7 +84,8 @@ def drop_simhash_duplicates(
     holder, place = private_name(), private_name()
     whole_row = F.xxhash64(F.struct("*").cast("string"))
     unique = top_per_group(docs.withColumn(holder, name), [holder], [whole_row], 1, place)
-    return unique.join(survivors.toDF(holder), holder, "left_semi").drop(holder, place)
+    kept = unique.join(survivors.toDF(holder).hint("merge"), holder, "left_semi")
+    return kept.drop(holder, place)
 
 
 def _groups(prints: DataFrame, max_distance: int, scratch: Workspace) -> DataFrame:

@@ -169,7 +169,8 @@ def _around_strays(crowd: DataFrame, sizes: DataFrame) -> DataFrame:
     stray, loose, anchored = F.col("stray"), F.col("loose"), F.col("anchored")
     block = F.when(stray, _block_among(loose)).otherwise(loose + _block_among(anchored))
     others = _numbers_below(F.when(stray, loose + anchored).otherwise(loose))
-    return skew_join(crowd, sizes.filter(loose > 0), "bucket").select(
+    # Spark takes the crowd for the smaller side, as its rows are narrower, and would broadcast it.
+    return skew_join(crowd.hint("merge"), sizes.filter(loose > 0), "bucket").select(
         "bucket", "item", block.alias("block"), F.explode(others).alias("other")
     )
 

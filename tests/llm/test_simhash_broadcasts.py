@@ -1,10 +1,14 @@
 """A fingerprint has about 48 keys, which Spark's estimate of their size leaves out."""
 
 import re
+from itertools import pairwise
 
-from lendlake.llm.simhash_dedup import simhash_groups
-from tests.llm.support import prose, table
-from tests.support.compare import assert_same_rows
+from lendlake.llm.components import lowest_in_component
+from lendlake.llm.frames import Workspace, keep
+from lendlake.llm.simhash_dedup import drop_simhash_duplicates, simhash_groups
+from lendlake.llm.tiles import verified_links
+from tests.llm.support import lowest_reachable, prose, table
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.costs import plans_written
 
 
@@ -14,3 +18,40 @@ def test_fingerprint_keys_meet_their_buckets_on_the_executors(spark):
         groups = simhash_groups(docs)
     assert re.findall(r"(\w+Join) \[bucket#", "".join(plans)) == ["SortMergeJoin"]
     assert_same_rows(groups.drop("fingerprint"), [(key, key % 5) for key in range(10)])
+
+
+def broadcast_keys(plans: list[str]) -> list[str]:
+    return re.findall(r"Broadcast\w+Join \[?(\w+)", "".join(plans))
+
+
+def test_documents_meet_their_groups_on_the_executors(spark):
+    docs = table(spark, [(key, " ".join(prose(key % 5, 120))) for key in range(10)])
+    with plans_written() as plans:
+        groups, unique = keep(simhash_groups(docs)), keep(drop_simhash_duplicates(docs))
+    assert broadcast_keys(plans) == []
+    assert_same_rows(groups.drop("fingerprint"), [(key, key % 5) for key in range(10)])
+    assert_same_rows(unique, docs.filter("doc_id < 5"))
+
+
+def test_crowded_buckets_meet_their_sizes_on_the_executors(spark):
+    def same_ten(left, right):
+        return left["item"][:, None] // 10 == right["item"] // 10
+
+    items = range(40)
+    members = table(spark, [(1, item) for item in items], "bucket long, item long")
+    with Workspace(spark) as scratch, plans_written() as plans:
+        links = rows_of(scratch.save(verified_links(members, same_ten, 8, scratch)))
+    assert "Join [bucket#" in plans[-1]
+    assert broadcast_keys(plans) == []
+    assert lowest_reachable(items, links) == {item: item // 10 * 10 for item in items}
+
+
+def test_components_that_take_several_passes_are_joined_on_the_executors(scattered):
+    items = range(12)
+    named = table(scattered, zip(items, items), "item long, lowest long")
+    chain = table(scattered, pairwise(items), "a long, b long")
+    with Workspace(scattered) as scratch, plans_written() as plans:
+        found = rows_of(scratch.save(lowest_in_component(named, chain, scratch)))
+    assert "Join [a#" in "".join(plans)
+    assert broadcast_keys(plans) == []
+    assert dict(found) == dict.fromkeys(items, 0)
